@@ -1,0 +1,223 @@
+"""Joins and group totals that stay balanced when a few keys hold a large share of the rows.
+
+Adaptive execution splits a crowded partition only in the simplest joins: not in a full outer join,
+not on the optional side of a left join, and not when a side comes straight out of an aggregation
+or an earlier join on the same key. Wide datasets consist of exactly those joins, so hot keys are
+looked for before joining and salted. Hot keys are only hints: any set of them gives the same rows.
+
+Salts are hashes of row values, never random numbers, so a task that is run again after the loss of
+an executor sends every row where it sent it before.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
+
+from orthoweave.runtime.session import broadcast_threshold, input_bytes, shuffle_partitions
+from orthoweave.runtime.workspace import materialize
+
+# A key is hot when it alone would fill this much of an average shuffle partition.
+HOT_PARTITION_SHARE = 0.5
+# A hot key is cut into slots that each fill about this much of one.
+SLOT_PARTITION_SHARE = 0.125
+# Keys beyond the hottest thousand hold under 0.1% of the rows each; they are joined unsalted.
+MAX_HOT_KEYS = 1000
+
+_SAMPLE_BYTES_PER_PARTITION = 16 * 1024
+_MIN_SAMPLE_BYTES = 2 * 1024 * 1024
+_MIN_BUCKETS = 64
+
+_LEFT_SLOT, _RIGHT_SLOT, _RIGHT_KEY, _BUCKET = "_left_slot", "_right_slot", "_right_key", "_bucket"
+
+HotKeys = Mapping[Any, float]
+"""Hot key values, each with its share of the rows."""
+
+
+@dataclass(frozen=True)
+class JoinSide:
+    """One input of a join: its rows, its key column, and what is known about the key's skew.
+
+    ``spread_by`` names columns that tell rows of one key apart. They are hashed to spread the rows
+    of hot keys and of the null key.
+    """
+
+    rows: DataFrame
+    key: str
+    spread_by: tuple[str, ...] = ()
+    hot_keys: HotKeys = field(default_factory=dict)
+
+
+def one(rows: DataFrame, key: str) -> JoinSide:
+    """A side with at most one row per key, or a fixed few."""
+    return JoinSide(rows, key)
+
+
+def many(
+    rows: DataFrame, key: str, spread_by: Sequence[str], like: DataFrame | None = None
+) -> JoinSide:
+    """A side with any number of rows per key.
+
+    Its hot keys are measured at once. Where ``rows`` is costly to compute, pass as ``like`` the
+    table its key column comes from, and that is measured instead.
+    """
+    return JoinSide(rows, key, tuple(spread_by), find_hot_keys(rows if like is None else like, key))
+
+
+def find_hot_keys(rows: DataFrame, key: str, distinct_on: Sequence[str] = ()) -> HotKeys:
+    """Estimate which non-null values of ``key`` would overload a shuffle partition.
+
+    This reads the key column once and counts a sample of it. Tables small enough to broadcast
+    cannot overload anything and are not read. With ``distinct_on``, rows of a key that agree in
+    those columns count once.
+    """
+    spark = rows.sparkSession
+    size = input_bytes(rows)
+    if size is not None and size <= broadcast_threshold(spark):
+        return {}
+    partitions = shuffle_partitions(spark)
+    sample_bytes = max(_MIN_SAMPLE_BYTES, partitions * _SAMPLE_BYTES_PER_PARTITION)
+    probe = rows.select(key, *distinct_on)
+    if size is not None and size > sample_bytes:
+        probe = probe.sample(sample_bytes / size, seed=1)
+    if distinct_on:
+        probe = probe.distinct()
+    # The rollup's grand total is the greatest count, so it comes first.
+    counts = probe.rollup(key).agg(F.count("*").alias("_rows")).orderBy(F.desc("_rows"))
+    top = counts.take(min(MAX_HOT_KEYS, math.ceil(partitions / HOT_PARTITION_SHARE)) + 2)
+    shares = {value: count / top[0]["_rows"] for value, count in top if value is not None}
+    return {
+        value: share for value, share in shares.items() if share * partitions >= HOT_PARTITION_SHARE
+    }
+
+
+def number_copies(rows: DataFrame, name: str) -> DataFrame:
+    """Add a column by which a crowd of identical rows can be spread; 0 if there is no such crowd.
+
+    The numbers are written to a table, since numbering anew after a failure could differ.
+    """
+    if not find_hot_keys(rows.select(F.xxhash64(*rows.columns).alias(name)), name):
+        return rows.withColumn(name, F.lit(0))
+    return materialize(rows.withColumn(name, F.monotonically_increasing_id()), "copies")
+
+
+def skew_join(left: JoinSide, right: JoinSide, how: str = "left") -> DataFrame:
+    """Equi-join two sides ("inner", "left" or "full"), spreading hot and null keys over tasks.
+
+    The rows of a hot key are dealt into slots, and the other side's rows of that key are repeated
+    in every slot. Without hot keys this is Spark's own join, free to broadcast a small side.
+    A key column that both sides name alike appears once.
+    """
+    if how not in ("inner", "left", "full"):
+        raise ValueError(f"Unknown join type {how!r}")
+    if left.key == right.key:
+        renamed = replace(right, rows=right.rows.withColumnRenamed(right.key, _RIGHT_KEY))
+        spread_by = tuple(name for name in right.spread_by if name != right.key)
+        joined = skew_join(left, replace(renamed, key=_RIGHT_KEY, spread_by=spread_by), how)
+        if how == "full":
+            joined = joined.withColumn(left.key, F.coalesce(left.key, _RIGHT_KEY))
+        return joined.drop(_RIGHT_KEY)
+
+    keeps_left, keeps_right = how != "inner", how == "full"
+    left_salt = _Salt.of(left, _LEFT_SLOT, confirm=keeps_right)
+    right_salt = _Salt.of(right, _RIGHT_SLOT, confirm=keeps_left)
+    left_key, left_guard = _matching_key(left, keeps_left)
+    right_key, right_guard = _matching_key(right, keeps_right)
+
+    left_rows, right_rows = left.rows, right.rows
+    conditions = [left_key == right_key, *left_guard, *right_guard]
+    if left_salt:
+        right_rows = left_salt.repeat(right_rows, right.key)
+        conditions.append(left_salt.same_slot(left))
+    if right_salt:
+        left_rows = right_salt.repeat(left_rows, left.key)
+        conditions.append(right_salt.same_slot(right))
+
+    joined = left_rows.join(right_rows, conditions, how)
+    if left_salt and keeps_right:
+        joined = left_salt.drop_idle_repeats(joined, right.key, left.key)
+    if right_salt and keeps_left:
+        joined = right_salt.drop_idle_repeats(joined, left.key, right.key)
+    return joined.drop(_LEFT_SLOT, _RIGHT_SLOT) if left_salt or right_salt else joined
+
+
+def with_group_totals(
+    rows: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    **totals: tuple[Callable[[Column | str], Column], Column | str],
+) -> DataFrame:
+    """Give every row totals of its whole group, as a window would, without gathering the group.
+
+    Each total is ``name=(aggregate, values)`` with an aggregate that can be applied to its own
+    results, such as ``F.sum`` or ``F.min``. Groups are cut into buckets, and only one row per
+    bucket meets in the window. ``keys`` must not be null.
+    """
+    buckets = max(_MIN_BUCKETS, shuffle_partitions(rows.sparkSession))
+    cell = [*keys, _BUCKET]
+    bucketed = rows.withColumn(_BUCKET, F.pmod(F.xxhash64(*spread_by), F.lit(buckets)))
+    partial = bucketed.groupBy(*cell).agg(
+        *(aggregate(values).alias(name) for name, (aggregate, values) in totals.items())
+    )
+    group = Window.partitionBy(*keys)
+    whole = partial.select(
+        *cell, *(aggregate(name).over(group).alias(name) for name, (aggregate, _) in totals.items())
+    )
+    return bucketed.join(whole, cell).select(*rows.columns, *totals)
+
+
+@dataclass(frozen=True)
+class _Salt:
+    """How the hot keys of one side are cut into slots."""
+
+    values: list
+    slots: int
+    column: str
+
+    @classmethod
+    def of(cls, side: JoinSide, column: str, confirm: bool) -> _Salt | None:
+        """With ``confirm``, only keys that really occur in the side are salted."""
+        values = sorted(side.hot_keys) if side.spread_by else []
+        if values and confirm:
+            present = side.rows.select(side.key).where(F.col(side.key).isin(values)).distinct()
+            values = sorted(value for (value,) in present.collect())
+        if not values:
+            return None
+        share = max(side.hot_keys[value] for value in values)
+        slots = math.ceil(share * shuffle_partitions(side.rows.sparkSession) / SLOT_PARTITION_SHARE)
+        return cls(values, slots, column)
+
+    def repeat(self, rows: DataFrame, key: str) -> DataFrame:
+        last_slot = F.when(F.col(key).isin(self.values), self.slots - 1).otherwise(0)
+        return rows.withColumn(self.column, F.explode(F.sequence(F.lit(0), last_slot)))
+
+    def same_slot(self, side: JoinSide) -> Column:
+        slot = F.pmod(F.hash(*side.spread_by), F.lit(self.slots))
+        return F.when(F.col(side.key).isin(self.values), slot).otherwise(0) == F.col(self.column)
+
+    def drop_idle_repeats(self, joined: DataFrame, repeated_key: str, salted_key: str) -> DataFrame:
+        """A confirmed key has a match in some slot, so repeats that found none are not results."""
+        idle = F.col(repeated_key).isin(self.values) & F.col(salted_key).isNull()
+        return joined.where(~F.coalesce(idle, F.lit(False)))
+
+
+def _matching_key(side: JoinSide, keeps_unmatched: bool) -> tuple[Column, list[Column]]:
+    """The expression to join a side on, and the condition that must go with it.
+
+    An outer join would send all null keys to one task. They get scattered stand-in values instead,
+    which the condition keeps from matching.
+    """
+    key = F.col(side.key)
+    spread_by = [name for name in side.spread_by if name != side.key]
+    if not (keeps_unmatched and spread_by):
+        return key, []
+    key_type = side.rows.schema[side.key].dataType
+    if not isinstance(key_type, (NumericType, StringType)):
+        return key, []
+    return F.coalesce(key, F.hash(*spread_by).try_cast(key_type)), [key.isNotNull()]
