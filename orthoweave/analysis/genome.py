@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orthoweave.operators.intervals import overlapping_pairs
 from orthoweave.operators.ordering import label_runs
-from orthoweave.operators.skew import many, one, skew_join
+from orthoweave.operators.joins import many, one, skew_join
 from orthoweave.sources import Origin, Sources
 
 # The chromosome of a location such as 07q21.3 or Xp11: what stands before the arm.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orthoweave.functions.text import comma_items
-from orthoweave.operators.skew import one
+from orthoweave.operators.joins import one
 from orthoweave.operators.star import Star
 from orthoweave.runtime.workspace import materialize
 from orthoweave.sources import SPECIES, Origin, Sources

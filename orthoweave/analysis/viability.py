@@ -8,23 +8,28 @@ from pyspark.sql import functions as F
 from orthoweave.functions.numbers import finite
 from orthoweave.functions.text import fold_name
 from orthoweave.operators.ordering import with_rank
-from orthoweave.operators.skew import many, one, skew_join
-from orthoweave.sources import HUMAN, ExtractFolder, Origin, Sources
-from orthoweave.sources.genes import gene_ids, lethal_mouse_genes, tested_mouse_genes
+from orthoweave.operators.joins import many, one, skew_join
+from orthoweave.sources import HUMAN, Origin, Sources
+from orthoweave.sources.genes import (
+    gene_ids,
+    lethal_mouse_genes,
+    tested_mouse_genes,
+    viability_tests,
+)
 
 VERDICTS = ("lethal", "subviable", "viable")
 
 
-def gene_viability_consensus(spark: SparkSession, folder: str) -> DataFrame:
+def gene_viability_consensus(spark: SparkSession, origin: Origin) -> DataFrame:
     """Reduce the tests of each mouse gene and stage to counts per category and one verdict.
 
     The verdict is the category with strictly the most tests, 'tied' if there is no such category,
     and 'unknown' if no test has one of the three. Categories compare whatever their case and outer
-    spaces. Every stage in the extract is reported, not only those that are sources.
+    spaces.
     """
-    extracts = ExtractFolder(folder)
+    sources = Sources(spark, origin)
     counts = (
-        extracts.table(spark, "viability")
+        viability_tests(sources)
         .withColumn("category", fold_name("category"))
         .groupBy("mouse_gene_id", "stage")
         .agg(
@@ -38,7 +43,7 @@ def gene_viability_consensus(spark: SparkSession, folder: str) -> DataFrame:
     for name in VERDICTS:
         rivals = F.greatest(*(other for other in VERDICTS if other != name))
         verdict = verdict.when(F.col(name) > rivals, name)
-    symbols = extracts.table(spark, "mouse_gene").selectExpr("id AS mouse_gene_id", "symbol")
+    symbols = sources.plain("mouse_gene").selectExpr("id AS mouse_gene_id", "symbol")
     return counts.join(symbols, "mouse_gene_id").select(
         "mouse_gene_id",
         "symbol",
@@ -68,12 +73,14 @@ def candidate_gene_ranking(spark: SparkSession, origin: Origin) -> DataFrame:
         .groupBy("human_gene_id")
         .agg(F.min("oe_lof_upper").alias("oe_lof_upper"))
     )
+    # Counted first, since an anti join would shuffle all of a much-curated gene's rows.
+    curations = sources.plain("clingen").groupBy("human_gene_id").count()
     candidates = (
         sources.plain("human_gene")
         .selectExpr("id AS human_gene_id", "hgnc_acc_id", "symbol")
         .join(constraint, "human_gene_id")
         .join(lethal_partners, "human_gene_id")
-        .join(_rows_per_gene(sources.plain("clingen")), "human_gene_id", "left")
+        .join(curations, "human_gene_id", "left")
         .where(F.col("count").isNull())
         .drop("count")
     )
@@ -116,7 +123,3 @@ def _calls_of(sources: Sources, mouse_genes: DataFrame) -> DataFrame:
     """The ortholog calls of the given mouse genes, with those genes' columns."""
     calls = many(sources.plain("ortholog"), "mouse_gene_id", ["id"])
     return skew_join(calls, one(mouse_genes, "mouse_gene_id"), "inner")
-
-
-def _rows_per_gene(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("human_gene_id").count()

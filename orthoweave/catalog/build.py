@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orthoweave.catalog.model import Catalog, Node
 from orthoweave.operators.columns import prefixed, project, require_columns, require_distinct_names
-from orthoweave.operators.skew import JoinSide
+from orthoweave.operators.joins import JoinSide
 from orthoweave.operators.star import Star
 from orthoweave.plans.wide import gene_records
 from orthoweave.runtime.threads import run_together

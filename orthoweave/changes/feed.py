@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orthoweave.sinks.batch_table import VERSION, newest_per_key
-from orthoweave.sources import ExtractFolder
+from orthoweave.sources import Sources
 
 CALL_FIELDS = (
     "mouse_gene_id",
@@ -22,25 +22,29 @@ DELETED = "deleted"
 _VERSION_TYPE = "struct<changed_at: bigint, change_id: bigint>"
 
 
-def ortholog_changes(spark: SparkSession, folder: str) -> DataFrame:
+def ortholog_changes(sources: Sources) -> DataFrame:
     """All changes as they were delivered."""
-    return ExtractFolder(folder).table(spark, "ortholog_change")
+    return sources.feed("ortholog_change")
 
 
-def winning_changes(changes: DataFrame) -> DataFrame:
-    """Per ortholog, the row as its latest upsert or delete leaves it; other operations are ignored.
+def as_versions(changes: DataFrame) -> DataFrame:
+    """Each upsert and delete as the row it leaves behind; other operations are ignored.
 
     Returns ``id``, the call's fields, ``deleted`` and ``version``. Versions order changes by time
     and then by id. A delete keeps a row, so that an older upsert arriving later can lose to it.
     """
     version = F.struct(F.unix_micros("changed_at").alias("changed_at"), "change_id")
-    rows = changes.where(F.col("op").isin("upsert", "delete")).select(
+    return changes.where(F.col("op").isin("upsert", "delete")).select(
         F.col("ortholog_id").alias("id"),
         *CALL_FIELDS,
         (F.col("op") == "delete").alias(DELETED),
         version.alias(VERSION),
     )
-    return newest_per_key(rows, ["id"])
+
+
+def winning_changes(changes: DataFrame) -> DataFrame:
+    """Per ortholog, the latest of its versions."""
+    return newest_per_key(as_versions(changes), ["id"])
 
 
 def as_unchanged(rows: DataFrame) -> DataFrame:

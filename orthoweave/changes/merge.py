@@ -14,7 +14,7 @@ from orthoweave.changes.feed import (
 )
 from orthoweave.runtime.workspace import output_folder
 from orthoweave.sinks.batch_table import VERSION, BatchTable, newest_wins
-from orthoweave.sources import Sources
+from orthoweave.sources import Origin, Sources
 
 
 def stored_orthologs(calls: DataFrame, path: str) -> BatchTable:
@@ -32,13 +32,13 @@ def current_orthologs(table: BatchTable) -> DataFrame:
     return table.read().where(~F.col(DELETED)).select("id", *CALL_FIELDS, last_change)
 
 
-def ortholog_merge(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
+def ortholog_merge(spark: SparkSession, origin: Origin, table_path: str | None = None) -> DataFrame:
     """Merge the feed's inserts, updates and deletes into the stored calls and return the table.
 
     The table remembers which change each row comes from, so changes may be merged in any order
     and any number of times, and a stopped merge is completed by running it again.
     """
-    calls = Sources(spark, folder).plain("ortholog")
-    table = stored_orthologs(calls, output_folder(spark, table_path, "orthologs"))
-    table.add(winning_changes(ortholog_changes(spark, folder)))
+    sources, path = Sources(spark, origin), output_folder(spark, table_path, "orthologs")
+    table = stored_orthologs(sources.plain("ortholog"), path)
+    table.add(winning_changes(ortholog_changes(sources)))
     return current_orthologs(table)

@@ -8,18 +8,19 @@ from pyspark.sql import functions as F
 from orthoweave.changes.feed import CALL_FIELDS, DELETED, ortholog_changes, winning_changes
 from orthoweave.functions.lists import names_where
 from orthoweave.operators.columns import prefix_columns
-from orthoweave.operators.skew import many, one, skew_join
-from orthoweave.sources import SPECIES, Sources
+from orthoweave.operators.joins import many, one, skew_join
+from orthoweave.sources import SPECIES, Origin, Sources
 from orthoweave.sources.genes import genes
 
 
-def mapping_release_diff(spark: SparkSession, folder: str) -> DataFrame:
+def mapping_release_diff(spark: SparkSession, origin: Origin) -> DataFrame:
     """The calls that the changes add, remove or alter, with both genes' old and new accessions.
 
     Changes without effect give no row. Only calls that have a change can differ, so the new release
     is never built in full.
     """
-    sources, changes = Sources(spark, folder), ortholog_changes(spark, folder)
+    sources = Sources(spark, origin)
+    changes = ortholog_changes(sources)
     old = prefix_columns(sources.plain("ortholog"), "old")
     was_there, is_there = F.col("old_id").isNotNull(), ~F.col(DELETED)
     new = winning_changes(changes).select(
@@ -31,13 +32,12 @@ def mapping_release_diff(spark: SparkSession, folder: str) -> DataFrame:
         name: was_there & is_there & ~F.col(f"old_{name}").eqNullSafe(F.col(f"new_{name}"))
         for name in sorted(CALL_FIELDS)
     }
+    change_type = F.when(~was_there, "added").when(~is_there, "removed").otherwise("changed")
     differences = (
         new.join(old, F.col("ortholog_id") == F.col("old_id"), "left")
         .withColumn("changed_columns", names_where(altered))
         .where((was_there != is_there) | (F.size("changed_columns") > 0))
-        .withColumn(
-            "change_type", F.when(~was_there, "added").when(~is_there, "removed").otherwise("changed")
-        )
+        .withColumn("change_type", change_type)
     )
 
     accessions = []

@@ -40,3 +40,17 @@ LEFT JOIN human_gene ah ON ah.id = a.human_gene_id
 LEFT JOIN human_gene bh ON bh.id = b.human_gene_id
 WHERE change_type <> 'changed' OR changed_columns <> []
 """
+
+ORTHOLOG_HISTORY = f"""
+WITH versions AS (
+    SELECT DISTINCT * REPLACE (make_timestamp(epoch_us(changed_at)) AS changed_at)
+    FROM ortholog_change WHERE op IN ('upsert', 'delete')
+    UNION ALL BY NAME
+    SELECT 'upsert' AS op, id AS ortholog_id, * EXCLUDE (id) FROM ortholog
+)
+SELECT ortholog_id, change_id, changed_at AS valid_from,
+       lead(changed_at) OVER in_time AS valid_to, {", ".join(_FIELDS)}
+FROM versions
+WINDOW in_time AS (PARTITION BY ortholog_id ORDER BY changed_at NULLS FIRST, change_id)
+QUALIFY op = 'upsert' AND coalesce(valid_from < valid_to, true)
+"""

@@ -25,11 +25,8 @@ def raw_words(text: Column | str) -> Column:
 
 
 def keywords(text: Column | str) -> Column:
-    """The distinct lower-cased words of ``text``.
-
-    Words are cut before they are lower-cased, since lower-casing can add combining marks.
-    """
-    return F.array_distinct(F.transform(raw_words(text), lambda word: F.lower(word)))
+    """The distinct words of ``text`` once it is in lower case."""
+    return F.array_distinct(raw_words(F.lower(text)))
 
 
 def comma_items(text: Column | str) -> Column:

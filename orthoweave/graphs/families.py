@@ -15,7 +15,8 @@ from orthoweave.operators.graph import (
     with_anchor,
     with_component,
 )
-from orthoweave.operators.skew import many, one, skew_join, with_group_totals
+from orthoweave.operators.groups import with_group_totals
+from orthoweave.operators.joins import many, one, skew_join
 from orthoweave.runtime.workspace import materialize
 from orthoweave.sources import HUMAN, MOUSE, SPECIES, Origin, Sources
 from orthoweave.sources.genes import for_each_species, gene_ids, gene_pairs, lethal_mouse_genes
@@ -38,15 +39,19 @@ def ortholog_groups(spark: SparkSession, origin: Origin) -> DataFrame:
     families = with_group_totals(
         members,
         ["component"],
-        ["gene_id"],
-        group_gene_id=(F.min, F.when(is_mouse, F.col("gene_id"))),
-        mouse_genes=(F.sum, is_mouse.cast("long")),
-        human_genes=(F.sum, (~is_mouse).cast("long")),
-    ).selectExpr(
-        "species", "gene_id", "'mouse' AS group_species", "group_gene_id", "mouse_genes", "human_genes"
-    )
+        group_gene_id=F.min(F.when(is_mouse, F.col("gene_id"))),
+        mouse_genes=F.count_if(is_mouse),
+        human_genes=F.count_if(~is_mouse),
+    ).withColumn("group_species", F.lit(MOUSE.name))
     unlinked = gene_ids(sources, HUMAN, "gene_id").rows.join(anchors, "gene_id", "left_anti")
-    return families.union(unlinked.selectExpr("'human'", "gene_id", "'human'", "gene_id", "0L", "1L"))
+    return unlinked.selectExpr(
+        "'human' AS species",
+        "gene_id",
+        "'human' AS group_species",
+        "gene_id AS group_gene_id",
+        "0L AS mouse_genes",
+        "1L AS human_genes",
+    ).unionByName(families.drop("component"))
 
 
 def lethal_evidence_distance(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orthoweave.operators.graph import connected_components, with_anchor, with_component
-from orthoweave.operators.skew import with_group_totals
+from orthoweave.operators.groups import with_group_totals
 from orthoweave.sources import Origin, Sources, Species
 from orthoweave.sources.genes import folded_names, for_each_species, gene_ids, gene_synonyms
 
@@ -27,7 +27,6 @@ def synonym_clusters(spark: SparkSession, origin: Origin) -> DataFrame:
     return with_group_totals(
         for_each_species(sources, components),
         ["species", "component"],
-        ["gene_id"],
-        cluster_id=(F.min, "gene_id"),
-        cluster_genes=(F.sum, F.lit(1)),
+        cluster_id=F.min("gene_id"),
+        cluster_genes=F.count("*"),
     ).drop("component")

@@ -8,51 +8,52 @@ from pyspark.sql import functions as F
 from orthoweave.catalog.model import Catalog
 from orthoweave.lookups.entries import ENTRY_COLUMNS, list_entries, of_species, once_each
 from orthoweave.operators.columns import project
-from orthoweave.operators.skew import one, skew_join
+from orthoweave.operators.joins import one, skew_join
 from orthoweave.operators.star import Star
 from orthoweave.plans.wide import human_star, mouse_star
-from orthoweave.sources import HUMAN, MOUSE, Sources, Species
+from orthoweave.sources import HUMAN, MOUSE, Origin, Sources, Species
 from orthoweave.sources.genes import for_each_species, genes
 from orthoweave.sources.registry import HUMAN_EVIDENCE
 
 
 def lookup_mouse_accessions(
-    spark: SparkSession, folder: str, catalog_path: str | None = None
+    spark: SparkSession, origin: Origin, catalog_path: str | None = None
 ) -> DataFrame:
     """Answer mouse lines with the gene's display columns, once per allele; nulls if unknown."""
-    entity = Catalog.load(catalog_path).entity("mouse_gene")
+    sources, entity = Sources(spark, origin), Catalog.load(catalog_path).entity("mouse_gene")
     answers = skew_join(
-        once_each(of_species(list_entries(spark, folder), MOUSE)),
-        mouse_star(Sources(spark, folder)).on(entity.public_id),
+        once_each(of_species(list_entries(sources), MOUSE)),
+        mouse_star(sources).on(entity.public_id),
     )
     shown = [*ENTRY_COLUMNS, "mg_id", "cav_allele_accession_id", *entity.display_columns]
     return project(answers, shown)
 
 
 def lookup_human_accessions(
-    spark: SparkSession, folder: str, catalog_path: str | None = None
+    spark: SparkSession, origin: Origin, catalog_path: str | None = None
 ) -> DataFrame:
     """Answer human lines with the gene's display columns; nulls if unknown.
 
     A gene is shown once per combination of its evidence rows. Sources that have no display
     columns are not joined, so they do not repeat answers.
     """
-    entity = Catalog.load(catalog_path).entity("human_gene")
+    sources, entity = Sources(spark, origin), Catalog.load(catalog_path).entity("human_gene")
     displayed = {section.table for section in entity.sections if section.display}
     evidence = [source for source in HUMAN_EVIDENCE if source in displayed]
     answers = skew_join(
-        once_each(of_species(list_entries(spark, folder), HUMAN)),
-        human_star(Sources(spark, folder), evidence).on(entity.public_id),
+        once_each(of_species(list_entries(sources), HUMAN)),
+        human_star(sources, evidence).on(entity.public_id),
     )
     return project(answers, [*ENTRY_COLUMNS, "hg_id", *entity.display_columns])
 
 
-def list_ortholog_translation(spark: SparkSession, folder: str) -> DataFrame:
+def list_ortholog_translation(spark: SparkSession, origin: Origin) -> DataFrame:
     """Translate mouse and human lines into the other species: one row per line and ortholog.
 
     A line whose gene is unknown or has no ortholog appears once, with nulls.
     """
-    sources, entries = Sources(spark, folder), list_entries(spark, folder)
+    sources = Sources(spark, origin)
+    entries = list_entries(sources)
 
     def translate(species: Species) -> DataFrame:
         own, other = species.gene_key, species.other.gene_key

@@ -7,22 +7,22 @@ from pyspark.sql import functions as F
 
 from orthoweave.functions.numbers import hypergeometric_tail
 from orthoweave.lookups.entries import list_entries, of_species
-from orthoweave.operators.skew import many, one, skew_join
+from orthoweave.operators.joins import many, one, skew_join
 from orthoweave.runtime.workspace import materialize
-from orthoweave.sources import HUMAN, Sources
+from orthoweave.sources import HUMAN, Origin, Sources
 from orthoweave.sources.genes import human_gene_bins
 
 SMALLEST_P_VALUE = 1e-100
 
 
-def list_bin_enrichment(spark: SparkSession, folder: str) -> DataFrame:
+def list_bin_enrichment(spark: SparkSession, origin: Origin) -> DataFrame:
     """Per list of human accessions and bin it shares a gene with: the overlap and its chance.
 
     The universe is the genes that are in some bin. ``fold`` is the bin's share of the list over
     its share of the universe, and ``p_value`` the one-sided hypergeometric probability, not
     corrected for multiple tests.
     """
-    sources = Sources(spark, folder)
+    sources = Sources(spark, origin)
     # A null bin code stands for the universe itself, so list sizes come from the same join.
     in_bins = F.explode(F.array_append("bin_codes", F.lit(None).cast("string")))
     by_accession = materialize(
@@ -36,7 +36,7 @@ def list_bin_enrichment(spark: SparkSession, folder: str) -> DataFrame:
     bin_sizes = by_accession.groupBy("bin_code").agg(F.sum("genes").alias("bin_genes"))
     universe_size = by_accession.where(is_universe).agg(F.sum("genes")).scalar()
 
-    terms = of_species(list_entries(spark, folder), HUMAN).select("list_id", "term")
+    terms = of_species(list_entries(sources), HUMAN).select("list_id", "term")
     listed = many(terms.distinct(), "term", ["list_id"], like=terms)
     list_size = F.max(F.when(is_universe, F.col("hits"))).over(Window.partitionBy("list_id"))
     overlaps = (

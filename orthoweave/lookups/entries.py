@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orthoweave.operators.skew import JoinSide, many
-from orthoweave.sources import SPECIES, ExtractFolder, Species
+from orthoweave.operators.joins import JoinSide, many
+from orthoweave.sources import SPECIES, Sources, Species
 
 ENTRY_COLUMNS = ("entry_id", "list_id", "term")
 
 
-def list_entries(spark: SparkSession, folder: str) -> DataFrame:
+def list_entries(sources: Sources) -> DataFrame:
     """All lines as they were delivered, some of them twice."""
-    return ExtractFolder(folder).table(spark, "gene_list_entry")
+    return sources.feed("gene_list_entry")
 
 
 def of_species(entries: DataFrame, species: Species) -> DataFrame:

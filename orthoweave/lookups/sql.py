@@ -54,6 +54,14 @@ SELECT entry_id, list_id, coalesce(['accession', 'symbol', 'synonym'][level], 'n
 FROM {s.ENTRIES} e LEFT JOIN best ON best.species = e.species AND name = {s.folded("term")}
 """
 
+RESOLUTION_SUMMARY = f"""
+SELECT list_id, count(*) AS lines, count(gene_id) AS resolved,
+       count(gene_id) FILTER (matched_by = 'synonym') AS by_synonym,
+       count(*) FILTER (gene_count > 1) AS ambiguous,
+       count(*) FILTER (matched_by = 'none') AS "unknown"
+FROM ({TERM_RESOLUTION}) GROUP BY list_id
+"""
+
 # Two texts are one edit apart if one code point of either, or of both in the same place, can be
 # masked to make them equal, a gap counting as maskable in the shorter one.
 _MASKED = """

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orthoweave.functions.numbers import or_zero
 from orthoweave.functions.text import fold_name, is_filled
 from orthoweave.lookups.entries import list_entries, of_species, once_each, within_species
 from orthoweave.operators.columns import stack
+from orthoweave.operators.joins import one, skew_join
 from orthoweave.operators.near_matches import one_edit_pairs
-from orthoweave.operators.skew import one, skew_join
 from orthoweave.runtime.workspace import materialize
 from orthoweave.sources import Origin, Sources, Species
 from orthoweave.sources.genes import folded_names, for_each_species, gene_synonyms, genes
@@ -19,37 +19,18 @@ from orthoweave.sources.genes import folded_names, for_each_species, gene_synony
 MATCH_LEVELS = ("accession", "symbol", "synonym")
 
 
-def list_term_resolution(spark: SparkSession, folder: str) -> DataFrame:
-    """Resolve each line to one gene by accession, else by symbol, else by synonym.
+def resolve_terms(sources: Sources, entries: DataFrame) -> DataFrame:
+    """Resolve each line of ``entries`` to one gene by accession, else by symbol, else by synonym.
 
     ``matched_by`` is the first level that matches, or 'none', and ``gene_count`` the genes that
     match there. ``gene_id`` is given only if that is exactly one.
     """
-    sources = Sources(spark, folder)
-    names = for_each_species(sources, lambda species: _names(sources, species, MATCH_LEVELS))
-    bearers = [F.when(F.col("level") == level, F.col("gene_id")) for level in MATCH_LEVELS]
-    best_match = F.coalesce(
-        *(
-            F.when(
-                F.count(gene) > 0,
-                F.struct(
-                    F.lit(level).alias("matched_by"),
-                    F.count(gene).alias("gene_count"),
-                    F.when(F.count(gene) == 1, F.min(gene)).alias("gene_id"),
-                ),
-            )
-            for level, gene in zip(MATCH_LEVELS, bearers)
-        )
-    )
     index = (
-        names.select(within_species("name").alias("key"), "level", "gene_id")
-        .distinct()
-        .groupBy("key")
-        .agg(best_match.alias("match"))
-    )
-    lines = list_entries(spark, folder).select(
-        "entry_id", "list_id", within_species(fold_name("term")).alias("key")
+        for_each_species(sources, lambda species: _names_by_level(sources, species))
+        .groupBy(within_species("name").alias("key"))
+        .agg(F.coalesce(*map(_match_at, MATCH_LEVELS)).alias("match"))
     )
+    lines = entries.select("entry_id", "list_id", within_species(fold_name("term")).alias("key"))
     return skew_join(once_each(lines, "key"), one(index, "key")).select(
         "entry_id",
         "list_id",
@@ -59,12 +40,38 @@ def list_term_resolution(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def list_term_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+def list_term_resolution(spark: SparkSession, origin: Origin) -> DataFrame:
+    """Resolve every line of every list to one gene, or flag it as ambiguous or unknown."""
+    sources = Sources(spark, origin)
+    return resolve_terms(sources, list_entries(sources))
+
+
+def list_resolution_summary(spark: SparkSession, origin: Origin) -> DataFrame:
+    """Per list, how many lines were resolved, ambiguous or unknown: the receipt its sender gets.
+
+    ``by_synonym`` counts the resolved lines that rest on the least trusted kind of name.
+    """
+    matches = F.col("gene_count")
+    return (
+        list_term_resolution(spark, origin)
+        .groupBy("list_id")
+        .agg(
+            F.count("*").alias("lines"),
+            F.count_if(matches == 1).alias("resolved"),
+            F.count_if((matches == 1) & (F.col("matched_by") == "synonym")).alias("by_synonym"),
+            F.count_if(matches > 1).alias("ambiguous"),
+            F.count_if(matches == 0).alias("unknown"),
+        )
+    )
+
+
+def list_term_suggestions(spark: SparkSession, origin: Origin) -> DataFrame:
     """For each typed term that is no symbol, suggest all symbols exactly one edit away.
 
     ``entries`` counts the lines with the term and ``genes`` the genes with the suggested symbol.
     """
-    sources, entries = Sources(spark, folder), list_entries(spark, folder)
+    sources = Sources(spark, origin)
+    entries = list_entries(sources)
 
     def uses(species: Species) -> DataFrame:
         typed = (
@@ -96,10 +103,18 @@ def ambiguous_gene_names(spark: SparkSession, origin: Origin) -> DataFrame:
     Per name: its ``genes``, how many of them have it as their symbol, and the smallest gene id.
     """
     sources = Sources(spark, origin)
+
+    def names(species: Species) -> DataFrame:
+        symbols = folded_names(genes(sources, species), "symbol")
+        synonyms = folded_names(gene_synonyms(sources, species), "synonym")
+        return symbols.withColumn("is_symbol", F.lit(True)).unionByName(
+            synonyms.withColumn("is_symbol", F.lit(False))
+        )
+
     return (
-        for_each_species(sources, lambda species: _names(sources, species, ("symbol", "synonym")))
+        for_each_species(sources, names)
         .groupBy("species", "name", "gene_id")
-        .agg(F.bool_or(F.col("level") == "symbol").alias("is_symbol"))
+        .agg(F.bool_or("is_symbol").alias("is_symbol"))
         .groupBy("species", F.col("name").alias("gene_name"))
         .agg(
             F.count("*").alias("genes"),
@@ -110,17 +125,25 @@ def ambiguous_gene_names(spark: SparkSession, origin: Origin) -> DataFrame:
     )
 
 
-def _names(sources: Sources, species: Species, levels: tuple[str, ...]) -> DataFrame:
-    """``gene_id``, folded ``name`` and ``level`` of the names of the given levels."""
+def _names_by_level(sources: Sources, species: Species) -> DataFrame:
+    """The distinct ``gene_id``, folded ``name`` and ``level`` of all names of a species' genes."""
     own = genes(sources, species)
-    texts = [
-        ("accession", own, "accession"),
-        ("accession", own, "ensembl_gene_acc_id"),
-        ("symbol", own, "symbol"),
-        ("synonym", gene_synonyms(sources, species), "synonym"),
+    two_accessions = ~fold_name("ensembl_gene_acc_id").eqNullSafe(fold_name("accession"))
+    names = [
+        ("accession", folded_names(own, "accession")),
+        ("accession", folded_names(own.where(two_accessions), "ensembl_gene_acc_id")),
+        ("symbol", folded_names(own, "symbol")),
+        ("synonym", folded_names(gene_synonyms(sources, species), "synonym").distinct()),
     ]
-    return stack(
-        folded_names(rows, column).withColumn("level", F.lit(level))
-        for level, rows, column in texts
-        if level in levels
+    return stack(rows.withColumn("level", F.lit(level)) for level, rows in names)
+
+
+def _match_at(level: str) -> Column:
+    """Aggregate over the bearers of one name: the match at ``level``, or null if there is none."""
+    gene = F.when(F.col("level") == level, F.col("gene_id"))
+    match = F.struct(
+        F.lit(level).alias("matched_by"),
+        F.count(gene).alias("gene_count"),
+        F.when(F.count(gene) == 1, F.min(gene)).alias("gene_id"),
     )
+    return F.when(F.count(gene) > 0, match)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orthoweave.functions.numbers import finite
-from orthoweave.operators.skew import many, one, skew_join
+from orthoweave.operators.joins import many, one, skew_join
 from orthoweave.sources import Sources
 
 CONSTRAINT_FEATURES = ("log_oe_lof", "log_oe_lof_upper", "oe_lof", "oe_mis", "pli")

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from orthoweave.operators.columns import stack
 from orthoweave.operators.graph_tasks import merge_linked_nodes, search_groups
-from orthoweave.operators.skew import JoinSide, many, one, skew_join, with_group_totals
+from orthoweave.operators.groups import with_group_totals
+from orthoweave.operators.joins import JoinSide, many, one, skew_join
 from orthoweave.runtime.workspace import materialize
 
 # The most links of one group that are searched inside a task: about 200 MB of working memory.
@@ -23,7 +24,7 @@ def with_anchor(memberships: DataFrame, member: str, shared: str) -> DataFrame:
     Linking each member to its anchor connects the same members as linking every two of them
     would, with one link per row.
     """
-    return with_group_totals(memberships, [shared], [member], anchor=(F.min, member))
+    return with_group_totals(memberships, [shared], anchor=F.min(member))
 
 
 def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orthoweave.operators.skew import many, skew_join
+from orthoweave.operators.joins import many, skew_join
 
 # Each grid has cells 2**4 times as wide as the one before.
 _BITS_PER_GRID = 4

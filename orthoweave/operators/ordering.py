@@ -1,4 +1,4 @@
-"""Ranks, medians and runs over an order too long for one task.
+"""Ranks, successors, medians and runs over an order too long for one task.
 
 A window would sort each group, or the whole table, in a single task. These operators sort across
 the cluster instead, work on each slice of the order by itself, and stitch the slices together from
@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orthoweave.operators.skew import many, one, skew_join
+from orthoweave.operators.joins import many, one, skew_join
 from orthoweave.runtime.workspace import materialize
 
 _SLICE, _PLACE, _POSITION = "_slice", "_place", "_position"
@@ -39,6 +39,17 @@ def with_rank(rows: DataFrame, value: str, row_id: str, name: str) -> DataFrame:
     return ranked.select(*rows.columns, name)
 
 
+def with_next(rows: DataFrame, key: str, order: Sequence[str], **values: str) -> DataFrame:
+    """Add ``name=column`` of the row that follows in ``order`` among those of a non-null ``key``."""
+    placed = with_position(rows, [key, *order], _POSITION)
+    following = placed.select(
+        key,
+        (F.col(_POSITION) - 1).alias(_POSITION),
+        *(F.col(column).alias(name) for name, column in values.items()),
+    )
+    return placed.join(following, [key, _POSITION], "left").select(*rows.columns, *values)
+
+
 def summarize_with_median(
     rows: DataFrame, keys: Sequence[str], value: str, row_id: str
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orthoweave.functions.lists import sorted_set
-from orthoweave.operators.skew import JoinSide, skew_join
+from orthoweave.operators.joins import JoinSide, skew_join
 
 
 def sets_via_bridge(
@@ -32,12 +32,13 @@ def distinct_with_set(
     so its set is empty.
     """
     keyed = reduce(and_, (F.col(key).isNotNull() for key in keys))
-    detail = F.struct(*details)
+    # Rows with a null key share no set, so they need not be gathered either.
+    apart = F.when(~keyed, F.xxhash64(*details)).alias("_apart")
     return (
-        rows.select(*keys, *details, F.when(keyed, F.col(value)).alias(value))
-        .distinct()
-        # Rows with a null key share no set, so they need not be gathered either.
-        .groupBy(*keys, F.when(~keyed, F.xxhash64(*details)).alias("_apart"))
-        .agg(F.collect_set(detail).alias("_details"), sorted_set(value).alias(value))
+        rows.groupBy(*keys, apart)
+        .agg(
+            F.collect_set(F.struct(*details)).alias("_details"),
+            sorted_set(F.when(keyed, F.col(value))).alias(value),
+        )
         .select(*keys, F.inline("_details"), value)
     )

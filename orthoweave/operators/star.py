@@ -7,7 +7,8 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 
-from orthoweave.operators.skew import HotKeys, JoinSide, find_hot_keys, skew_join
+from orthoweave.operators.hot_keys import HotKeys, find_hot_keys
+from orthoweave.operators.joins import JoinSide, skew_join
 
 
 @dataclass(frozen=True)
@@ -30,7 +31,7 @@ class Star:
     def around(cls, centre: DataFrame, *identity: str, like: DataFrame | None = None) -> Star:
         """Start from a table whose rows differ in the ``identity`` columns.
 
-        ``like`` is a cheaper table to look for hot keys in, as for :func:`skew.many`.
+        ``like`` is a cheaper table to look for hot keys in, as for :func:`joins.many`.
         """
         unique = {identity[0]: {}} if len(identity) == 1 else {}
         return cls(centre, identity, centre if like is None else like, unique)

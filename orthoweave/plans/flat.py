@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orthoweave.operators.columns import project
-from orthoweave.operators.skew import JoinSide
+from orthoweave.operators.joins import JoinSide
 from orthoweave.sources import HUMAN, MOUSE, Origin, Sources, Species
 from orthoweave.sources.registry import column_of
 

@@ -11,6 +11,8 @@ from orthoweave.operators.star import Star
 from orthoweave.sources import HUMAN, MOUSE, SPECIES, Origin, Sources, Species
 from orthoweave.sources.registry import column_of
 
+MAPPING_SOURCES = ("ortholog", MOUSE.genes, MOUSE.filters, HUMAN.genes, HUMAN.filters)
+
 
 class FilterKey(Enum):
     """The column of a filter row that is compared with an ortholog's gene id.

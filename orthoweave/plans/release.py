@@ -7,57 +7,73 @@ from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orthoweave.operators.columns import stack
-from orthoweave.operators.preview import limit_rows, preview_cells
-from orthoweave.plans.mapping import ortholog_mapping
-from orthoweave.plans.wide import gene_records
-from orthoweave.runtime.workspace import child_path, output_folder, scratch_folder
+from orthoweave.operators.preview import limit_rows
+from orthoweave.plans.mapping import MAPPING_SOURCES, ortholog_mapping
+from orthoweave.plans.wide import RECORD_SOURCES, gene_records
+from orthoweave.runtime.workspace import child_path, output_folder
 from orthoweave.sinks.folders import publish_all
-from orthoweave.sources import SOURCES, Database, Origin, Sources
-from orthoweave.sources.landing import land
+from orthoweave.sources import Origin, Sources
+from orthoweave.sources.landing import landed_if_database
 
 GENE_RECORDS = "gene_records"
 ORTHOLOG_MAPPING = "ortholog_mapping"
-DATASETS = {GENE_RECORDS: gene_records, ORTHOLOG_MAPPING: ortholog_mapping}
-RELEASE_SOURCES = tuple(name for name in SOURCES if name != "embryo_viability")
+DATASETS = (GENE_RECORDS, ORTHOLOG_MAPPING)
 
 NO_LIMIT = -1
 TRIAL_LIMITS = (NO_LIMIT, 100, 0)
-PREVIEW_ROWS = 10
+
+_BUILDERS = {GENE_RECORDS: gene_records, ORTHOLOG_MAPPING: ortholog_mapping}
+_INPUTS = {GENE_RECORDS: RECORD_SOURCES, ORTHOLOG_MAPPING: MAPPING_SOURCES}
+_TRIAL_SCHEMA = pa.schema(
+    {
+        "row_limit": pa.int32(),
+        "dataset": pa.string(),
+        "row_count": pa.int64(),
+        "column_count": pa.int32(),
+    }
+)
 
 log = logging.getLogger(__name__)
 
 
-def publish_release(
-    spark: SparkSession, origin: Origin, output_root: str, row_limit: int = NO_LIMIT
+def build_datasets(
+    spark: SparkSession, origin: Origin, names: Sequence[str] = DATASETS
+) -> dict[str, DataFrame]:
+    """The named datasets of a release, ready to be published."""
+    sources = Sources(spark, origin)
+    log.info("Reading %s", sources.store)
+    sources = landed_if_database(sources, {source for name in names for source in _INPUTS[name]})
+    return {name: _BUILDERS[name](sources) for name in names}
+
+
+def publish_datasets(
+    spark: SparkSession, datasets: Mapping[str, DataFrame], root: str, row_limit: int = NO_LIMIT
 ) -> dict[str, DataFrame]:
-    """Replace the folders of both datasets below ``output_root`` and return what they hold.
+    """Replace each dataset's folder below ``root`` and return what the folders hold.
 
     The outcome does not depend on what the root held before, so a stopped run is completed by
     running it again. A row limit of 0 or more applies to each finished dataset; 0 leaves the
     schemas only.
-
-    A database is first copied to scratch space. It is then read once, though both datasets use
-    some of its tables, and a task that has to be repeated sees the same rows as before.
     """
-    sources = Sources(spark, origin)
-    log.info("Reading %s", sources.store)
-    if isinstance(sources.store, Database):
-        sources = Sources(spark, land(sources, scratch_folder(spark, "landing"), RELEASE_SOURCES))
-    return _publish(sources, list(DATASETS), output_root, row_limit)
+    for name in datasets:
+        log.info("Writing %s to %s", name, child_path(root, name))
+    limited = {name: limit_rows(rows, row_limit) for name, rows in datasets.items()}
+    return publish_all(spark, limited, root)
 
 
 def describe_release(published: Mapping[str, DataFrame]) -> DataFrame:
     """Per dataset: its rows and columns, and its distinct orthologs and public accessions."""
     return stack(
-        rows.selectExpr(
-            f"'{name}' AS dataset",
-            "count(*) AS row_count",
-            f"{len(rows.columns)} AS column_count",
-            "count(DISTINCT o_id) AS orthologs",
-            "count(DISTINCT mg_mgi_gene_acc_id) AS mouse_accessions",
-            "count(DISTINCT hg_hgnc_acc_id) AS human_accessions",
+        rows.select(
+            F.lit(name).alias("dataset"),
+            F.count("*").alias("row_count"),
+            F.lit(len(rows.columns)).alias("column_count"),
+            F.count_distinct("o_id").alias("orthologs"),
+            F.count_distinct("mg_mgi_gene_acc_id").alias("mouse_accessions"),
+            F.count_distinct("hg_hgnc_acc_id").alias("human_accessions"),
         )
         for name, rows in published.items()
     )
@@ -68,7 +84,7 @@ def release_build(
 ) -> DataFrame:
     """Publish a release and describe what each of its two folders holds afterwards."""
     root = output_folder(spark, output_root, "release")
-    return describe_release(publish_release(spark, origin, root, row_limit))
+    return describe_release(publish_datasets(spark, build_datasets(spark, origin), root, row_limit))
 
 
 def release_build_limited(
@@ -82,55 +98,32 @@ def release_build_limited(
     This rehearses that a release wholly replaces the one before it, down to an empty one.
     """
     root = output_folder(spark, output_root, "trial-release")
+    datasets = build_datasets(spark, origin)
     # The next run replaces the folders, so they are counted straight away.
     sizes = [
-        (limit, name, rows.count(), len(rows.columns))
+        dict(zip(_TRIAL_SCHEMA.names, (limit, name, rows.count(), len(rows.columns))))
         for limit in row_limits
-        for name, rows in publish_release(spark, origin, root, limit).items()
+        for name, rows in publish_datasets(spark, datasets, root, limit).items()
     ]
-    names = ["row_limit", "dataset", "row_count", "column_count"]
-    schema = "row_limit int, dataset string, row_count bigint, column_count int"
-    return spark.createDataFrame(pa.table(list(map(list, zip(*sizes))), names), schema)
+    return spark.createDataFrame(pa.Table.from_pylist(sizes, _TRIAL_SCHEMA))
 
 
 def gene_records_publish(
     spark: SparkSession, origin: Origin, output_root: str | None = None
 ) -> DataFrame:
     """Publish the wide cross-species dataset alone and return what its folder holds."""
-    root = output_folder(spark, output_root, "release")
-    return _publish(Sources(spark, origin), [GENE_RECORDS], root)[GENE_RECORDS]
+    return _publish_alone(spark, origin, GENE_RECORDS, output_root)
 
 
 def ortholog_mapping_publish(
     spark: SparkSession, origin: Origin, output_root: str | None = None
 ) -> DataFrame:
     """Publish the mapping between mouse and human accessions alone, and return what it holds."""
-    root = output_folder(spark, output_root, "release")
-    return _publish(Sources(spark, origin), [ORTHOLOG_MAPPING], root)[ORTHOLOG_MAPPING]
-
+    return _publish_alone(spark, origin, ORTHOLOG_MAPPING, output_root)
 
-def preview_parquet(
-    spark: SparkSession, path: str, row_count: int = PREVIEW_ROWS, order_by: Sequence[str] = ()
-) -> DataFrame:
-    """The first rows of any Parquet dataset, cell by cell, with the schema found in its files."""
-    return preview_cells(spark.read.parquet(path), row_count, order_by)
 
-
-def dataset_preview(
-    spark: SparkSession,
-    folder: str,
-    dataset: str = "mouse_gene.parquet",
-    row_count: int = PREVIEW_ROWS,
-    order_by: Sequence[str] = ("id",),
+def _publish_alone(
+    spark: SparkSession, origin: Origin, name: str, output_root: str | None
 ) -> DataFrame:
-    """Preview one dataset of a folder; by default the mouse genes of an extract, by id."""
-    return preview_parquet(spark, child_path(folder, dataset), row_count, order_by)
-
-
-def _publish(
-    sources: Sources, names: Sequence[str], root: str, row_limit: int = NO_LIMIT
-) -> dict[str, DataFrame]:
-    datasets = {name: limit_rows(DATASETS[name](sources), row_limit) for name in names}
-    for name in names:
-        log.info("Writing %s to %s", name, child_path(root, name))
-    return publish_all(sources.spark, datasets, root)
+    root = output_folder(spark, output_root, "release")
+    return publish_datasets(spark, build_datasets(spark, origin, [name]), root)[name]

@@ -9,17 +9,26 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orthoweave.functions.lists import or_empty
 from orthoweave.operators.columns import project
+from orthoweave.operators.hot_keys import find_hot_keys
+from orthoweave.operators.joins import JoinSide, one
 from orthoweave.operators.rollups import distinct_with_set, sets_via_bridge
-from orthoweave.operators.skew import JoinSide, find_hot_keys, one
 from orthoweave.operators.star import Star
 from orthoweave.runtime.threads import run_together
-from orthoweave.sources import HUMAN, MOUSE, Origin, Sources, Species
+from orthoweave.sources import HUMAN, MOUSE, SPECIES, Origin, Sources, Species
 from orthoweave.sources.registry import HUMAN_EVIDENCE, column_of
 
 ALLELE = ("cav_allele_accession_id", "cav_allele_symbol")
+RECORD_SOURCES = (
+    "ortholog",
+    "fusil",
+    "combined_adult_viability",
+    *HUMAN_EVIDENCE,
+    *(name for species in SPECIES for name in (species.genes, species.synonyms, species.links)),
+)
 
 
 def synonym_lists(sources: Sources, species: Species) -> JoinSide:
@@ -41,10 +50,15 @@ def allele_results(sources: Sources) -> JoinSide:
     Tests are reduced to alleles before any join, so a much-tested gene is hot only if it also has
     a great many alleles.
     """
-    tests, gene = sources.prefixed("combined_adult_viability"), "cav_mouse_gene_id"
-    accession, symbol = ALLELE
-    alleles = distinct_with_set(tests, [gene, accession], [symbol], "cav_category")
-    return JoinSide(alleles, gene, ALLELE, find_hot_keys(tests, gene, distinct_on=ALLELE))
+    gene, (accession, symbol) = "cav_mouse_gene_id", ALLELE
+    tests = sources.prefixed("combined_adult_viability").where(F.col(gene).isNotNull())
+    hot_genes = find_hot_keys(tests, gene, distinct_on=ALLELE)
+    results = tests.select(gene, *ALLELE, "cav_category").distinct()
+    if not hot_genes:
+        # One shuffle by gene then serves both the grouping and the join that follows.
+        results = results.repartition(gene)
+    alleles = distinct_with_set(results, [gene, accession], [symbol], "cav_category")
+    return JoinSide(alleles, gene, ALLELE, hot_genes)
 
 
 def named_genes_star(sources: Sources, species: Species) -> Star:

@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 from orthoweave.functions.lists import names_where
 from orthoweave.functions.numbers import at_least_one, or_zero
 from orthoweave.functions.text import comma_items
-from orthoweave.operators.skew import one
+from orthoweave.operators.columns import stack
+from orthoweave.operators.groups import with_group_totals
+from orthoweave.operators.joins import one
 from orthoweave.operators.star import Star
 from orthoweave.quality.coverage import rows_per_human_gene
+from orthoweave.runtime.threads import run_together
 from orthoweave.runtime.workspace import materialize, output_folder
 from orthoweave.sinks.folders import publish_all
-from orthoweave.sources import MOUSE, SPECIES, Origin, Sources
+from orthoweave.sources import MOUSE, SPECIES, Origin, Sources, Species
 from orthoweave.sources.genes import gene_ids
 from orthoweave.sources.registry import HUMAN_EVIDENCE
 
@@ -75,6 +78,44 @@ def ortholog_validation(
     )
 
 
+def stale_best_match_flags(spark: SparkSession, origin: Origin) -> DataFrame:
+    """The supplier's best-match flags that the support counts no longer bear out.
+
+    A flag compares the calls of the gene it starts from. Its ``problem`` is 'outranked' if it says
+    'max' though another call has more support, and 'unflagged' if the call has the most support but
+    neither it nor any call it ties with says 'max'. Calls without that gene or a count are ignored.
+    """
+    calls = Sources(spark, origin).plain("ortholog")
+
+    def stale_flags(species: Species) -> DataFrame:
+        flag = f"is_max_{species.name}_to_{species.other.name}"
+        own = calls.dropna(subset=[species.gene_key, "support_count"]).select(
+            F.col("id").alias("ortholog_id"),
+            F.col(species.gene_key).alias("gene_id"),
+            "support_count",
+            F.col(flag).eqNullSafe("max").alias("flagged"),
+        )
+        support, best, flagged = F.col("support_count"), F.col("best_support"), F.col("flagged")
+        problem = F.when(flagged & (support < best), "outranked").when(
+            (support == best) & ~best.eqNullSafe(F.col("best_flagged")), "unflagged"
+        )
+        return with_group_totals(
+            own,
+            ["gene_id"],
+            best_support=F.max(support),
+            best_flagged=F.max(F.when(flagged, support)),
+        ).select(
+            "ortholog_id",
+            F.lit(flag).alias("flag"),
+            problem.alias("problem"),
+            "gene_id",
+            "support_count",
+            "best_support",
+        )
+
+    return stack(run_together(spark, stale_flags, SPECIES)).where(F.col("problem").isNotNull())
+
+
 def record_fanout_forecast(spark: SparkSession, origin: Origin) -> DataFrame:
     """How many wide records each ortholog will have, and which side multiplies them.
 

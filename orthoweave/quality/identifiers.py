@@ -1,13 +1,19 @@
-"""Checks on the public identifiers by which genes are looked up and synonyms assigned."""
+"""Checks on the public identifiers by which genes, alleles and synonyms are matched."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orthoweave.operators.skew import JoinSide, many, one, skew_join
+from orthoweave.operators.joins import JoinSide, many, one, skew_join
 from orthoweave.sources import Origin, Sources, Species
-from orthoweave.sources.genes import for_each_species, gene_ids, genes, synonym_links
+from orthoweave.sources.genes import (
+    for_each_species,
+    gene_ids,
+    genes,
+    synonym_links,
+    viability_tests,
+)
 
 
 def duplicate_public_ids(spark: SparkSession, origin: Origin) -> DataFrame:
@@ -37,6 +43,29 @@ def duplicate_public_ids(spark: SparkSession, origin: Origin) -> DataFrame:
     )
 
 
+def allele_identity_conflicts(spark: SparkSession, origin: Origin) -> DataFrame:
+    """The allele accessions that tests of any stage report under several genes or symbols.
+
+    A second symbol repeats an allele in the wide records, and a second gene splits its results.
+    Null genes and symbols are not counted as different ones, but their tests are counted.
+    """
+    return (
+        viability_tests(Sources(spark, origin))
+        .where(F.col("allele_accession_id").isNotNull())
+        .groupBy("allele_accession_id", "mouse_gene_id", "allele_symbol")
+        .count()
+        .groupBy("allele_accession_id")
+        .agg(
+            F.count_distinct("mouse_gene_id").alias("genes"),
+            F.count_distinct("allele_symbol").alias("symbols"),
+            F.min("mouse_gene_id").alias("first_gene_id"),
+            F.max("mouse_gene_id").alias("last_gene_id"),
+            F.sum("count").alias("tests"),
+        )
+        .where("genes > 1 OR symbols > 1")
+    )
+
+
 def synonym_route_differences(spark: SparkSession, origin: Origin) -> DataFrame:
     """The genes and synonyms that are tied by the relation table or by accession, but not by both.
 

@@ -56,20 +56,10 @@ def foreign_key_audit(spark: SparkSession, origin: Origin) -> DataFrame:
     Rows are counted per key before anything is joined, so hot keys cost no more than others, and
     all foreign keys share one join with the ids they point at.
     """
-    sources = Sources(spark, origin)
-    targets = sorted({key.target for key in FOREIGN_KEYS})
-    ids = stack(
-        sources.plain(target).selectExpr(f"{number} AS target", "bigint(id) AS key", "true AS known")
-        for number, target in enumerate(targets)
-    )
-    target = F.lit([targets.index(key.target) for key in FOREIGN_KEYS])[F.col("number")]
-    counts = _rows_per_key(sources, FOREIGN_KEYS).withColumn("target", target)
     no_rows = spark.range(0, len(FOREIGN_KEYS), 1, 1).selectExpr("int(id) AS number", "0L AS rows")
-
-    rows, is_null = F.col("rows"), F.col("key").isNull()
-    is_orphan = ~is_null & F.col("known").isNull()
+    rows, is_null, is_orphan = F.col("rows"), F.col("key").isNull(), F.col("is_orphan")
     return (
-        counts.join(ids, ["target", "key"], "left")
+        _checked_keys(Sources(spark, origin))
         .unionByName(no_rows, allowMissingColumns=True)
         .groupBy("number")
         .agg(
@@ -84,6 +74,19 @@ def foreign_key_audit(spark: SparkSession, origin: Origin) -> DataFrame:
     )
 
 
+def dangling_keys(spark: SparkSession, origin: Origin) -> DataFrame:
+    """Each id that a source points at in vain, such as a withdrawn gene's, with its rows there.
+
+    These are the orphans that the audit counts, as a work list for those who keep the sources.
+    """
+    orphans = _checked_keys(Sources(spark, origin)).where("is_orphan")
+    return orphans.select(
+        _name_of_number(FOREIGN_KEYS),
+        F.col("key").alias("key_value"),
+        F.col("rows").alias("row_count"),
+    )
+
+
 def hot_join_keys(spark: SparkSession, origin: Origin, share: float = HOT_KEY_SHARE) -> DataFrame:
     """The genes and synonyms that hold at least ``share`` of a foreign key's non-null rows.
 
@@ -146,5 +149,21 @@ def _rows_per_key(sources: Sources, foreign_keys: Sequence[ForeignKey]) -> DataF
     return _keys(sources, foreign_keys).groupBy("number", "key").agg(F.count("*").alias("rows"))
 
 
+def _checked_keys(sources: Sources) -> DataFrame:
+    """The rows per key of all foreign keys, and whether the key ``is_orphan``."""
+    targets = sorted({key.target for key in FOREIGN_KEYS})
+    ids = stack(
+        sources.plain(name).selectExpr(f"{number} AS target", "bigint(id) AS key", "true AS known")
+        for number, name in enumerate(targets)
+    )
+    target = F.lit([targets.index(key.target) for key in FOREIGN_KEYS])[F.col("number")]
+    return (
+        _rows_per_key(sources, FOREIGN_KEYS)
+        .withColumn("target", target)
+        .join(ids, ["target", "key"], "left")
+        .withColumn("is_orphan", F.col("key").isNotNull() & F.col("known").isNull())
+    )
+
+
 def _name_of_number(foreign_keys: Sequence[ForeignKey]) -> Column:
     return F.lit([key.name for key in foreign_keys])[F.col("number")].alias("reference")

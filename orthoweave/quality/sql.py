@@ -31,6 +31,15 @@ FOREIGN_KEY_AUDIT = " UNION ALL ".join(
     for column, target in _TARGETS.items()
 )
 
+DANGLING_KEYS = " UNION ALL ".join(
+    f"""
+    SELECT '{column}' AS reference, k AS key_value, count(*) AS row_count
+    FROM {_values(column)} ANTI JOIN {s.BY_PREFIX[target]} ON k = {target}_id
+    WHERE k IS NOT NULL GROUP BY k
+    """
+    for column, target in _TARGETS.items()
+)
+
 HOT_JOIN_KEYS = " UNION ALL ".join(
     f"""
     SELECT '{column}' AS reference, k AS key_value, total_rows, count(*) AS rows_estimate
@@ -70,6 +79,24 @@ FROM (
 )
 """
 
+STALE_BEST_MATCH_FLAGS = " UNION ALL ".join(
+    f"""
+    SELECT id AS ortholog_id, '{flag}' AS flag,
+           if(support_count < best_support, 'outranked', 'unflagged') AS problem,
+           {gene} AS gene_id, support_count, best_support
+    FROM (
+        SELECT *, max(support_count) OVER (PARTITION BY {gene}) AS best_support,
+               count(*) FILTER ({flag} = 'max') OVER (PARTITION BY {gene}, support_count) AS flags
+        FROM ortholog WHERE {gene} IS NOT NULL AND support_count IS NOT NULL
+    )
+    WHERE if(support_count < best_support, {flag} = 'max', flags = 0)
+    """
+    for flag, gene in (
+        ("is_max_mouse_to_human", "mouse_gene_id"),
+        ("is_max_human_to_mouse", "human_gene_id"),
+    )
+)
+
 RECORD_FANOUT = f"""
 SELECT id AS ortholog_id, coalesce(b.n, 0) AS bin_rows, coalesce(m.n, 0) AS mouse_rows,
        coalesce(h.n, 0) AS human_rows, r.n AS record_rows
@@ -104,6 +131,13 @@ DUPLICATE_PUBLIC_IDS = " UNION ALL ".join(
     for column in (accession, "ensembl_gene_acc_id")
 )
 
+ALLELE_IDENTITY_CONFLICTS = """
+SELECT allele_accession_id, count(DISTINCT mouse_gene_id) AS genes,
+       count(DISTINCT allele_symbol) AS symbols, min(mouse_gene_id) AS first_gene_id,
+       max(mouse_gene_id) AS last_gene_id, count(*) AS tests
+FROM viability WHERE allele_accession_id IS NOT NULL GROUP BY ALL HAVING genes > 1 OR symbols > 1
+"""
+
 SYNONYM_ROUTE_DIFFERENCES = f"""
 WITH related AS {s.GENE_SYNONYMS}, coined AS (
     SELECT g.species, g.gene_id, n.id AS synonym_id, n.synonym

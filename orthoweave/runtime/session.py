@@ -47,13 +47,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def broadcast_threshold(spark: SparkSession) -> int:
-    """The size in bytes up to which the session treats a table as small; negative for never."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = _BYTE_SIZE.fullmatch(setting.strip().lower()).groups()
-    return int(number) * 1024 ** _UNITS.index(unit)
-
-
 def input_bytes(rows: DataFrame) -> int | None:
     """Total size of the tables that ``rows`` reads, or None if Spark does not know it.
 
@@ -64,6 +57,14 @@ def input_bytes(rows: DataFrame) -> int | None:
     return size if size < _UNKNOWN_SIZE else None
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether all that ``rows`` reads is within the size up to which the session broadcasts."""
+    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = _BYTE_SIZE.fullmatch(setting.strip().lower()).groups()
+    size = input_bytes(rows)
+    return size is not None and size <= int(number) * 1024 ** _UNITS.index(unit)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply runtime settings for the length of a block, then put the earlier ones back."""

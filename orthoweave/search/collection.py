@@ -78,8 +78,13 @@ def search_documents(
 
     The id is a digest of the ``identity`` columns. It is the same in every release and in every
     attempt of a task, so a document that is sent twice replaces itself. NaN and infinities, which
-    search services refuse, become null.
+    search services refuse, become null. The defaults suit both published datasets: columns that
+    ``records`` lacks are passed over.
     """
+    identity = [name for name in identity if name in records.columns]
+    searched = [name for name in searched if name in records.columns]
+    if not identity:
+        raise ValueError("The records have none of the columns that identify a document")
     fields = [
         finite(column.name).alias(column.name) if column.dataType == DoubleType() else column.name
         for column in records.schema

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orthoweave.functions.lists import or_empty, sorted_set
-from orthoweave.operators.skew import JoinSide, one
+from orthoweave.operators.joins import JoinSide, one
 from orthoweave.plans.wide import ALLELE, named_genes_star
 from orthoweave.runtime.workspace import child_path, output_folder
 from orthoweave.sinks.folders import publish

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orthoweave.functions.lists import names_where
 from orthoweave.functions.text import raw_words
 from orthoweave.operators.columns import stack
-from orthoweave.operators.skew import with_group_totals
+from orthoweave.operators.groups import with_group_totals
 from orthoweave.sources import Origin, Sources, Species
 from orthoweave.sources.genes import for_each_species, gene_synonyms, genes
 
@@ -44,6 +44,4 @@ def gene_name_postings(spark: SparkSession, origin: Origin) -> DataFrame:
     per gene, since a common word is in too many genes for a list.
     """
     postings = gene_words(Sources(spark, origin))
-    return with_group_totals(
-        postings, ["species", "word"], ["gene_id"], word_genes=(F.sum, F.lit(1))
-    )
+    return with_group_totals(postings, ["species", "word"], word_genes=F.count("*"))

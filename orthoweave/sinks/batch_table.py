@@ -27,6 +27,9 @@ from orthoweave.runtime.workspace import child_path, finished_folders
 VERSION = "version"
 BATCHES_PER_SNAPSHOT = 32
 
+# Some clusters turn the _SUCCESS marker off, and here it is what commits a folder.
+_MARK_COMMITS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 Merge = Callable[[DataFrame | None, DataFrame], DataFrame]
 """Combines a snapshot, if there is one, with the rows of the batches after it."""
 
@@ -50,11 +53,11 @@ class BatchTable:
 
     def add(self, rows: DataFrame, batch: int | None = None) -> None:
         """Store a batch with at most one row per key, by default as the next one."""
-        snapshot, batches = self._current()
         if batch is None:
+            snapshot, batches = self._current()
             batch = batches[-1] + 1 if batches else snapshot or 0
         self._write(rows, "batch", batch)
-        if self.merge and len({*batches, batch}) >= self.batches_per_snapshot:
+        if self.merge and (batch + 1) % self.batches_per_snapshot == 0:
             self.compact()
 
     def read(self) -> DataFrame:
@@ -69,7 +72,7 @@ class BatchTable:
         return updates if base is None else base.unionByName(updates)
 
     def compact(self) -> None:
-        """Fold the batches into a new snapshot. Older folders stay for readers that still use them."""
+        """Fold the batches into a new snapshot. Older folders stay for their last readers."""
         _, batches = self._current()
         if batches:
             self._write(self.read(), "snapshot", batches[-1] + 1)
@@ -102,7 +105,8 @@ class BatchTable:
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def _write(self, rows: DataFrame, kind: str, number: int) -> None:
-        rows.write.mode("overwrite").parquet(self._folder(kind, number))
+        writer = rows.write.mode("overwrite").option(_MARK_COMMITS, True)
+        writer.parquet(self._folder(kind, number))
 
 
 def newest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

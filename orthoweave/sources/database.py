@@ -9,12 +9,14 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orthoweave.operators.columns import prefix_columns
+from orthoweave.operators.columns import lower_case_columns, prefix_columns
 from orthoweave.sources.registry import SourceSpec, source_spec
 
 # The customary split of a table on a cluster: this many ranges, between these keys.
 CLUSTER_RANGES = 5000
 CUSTOMARY_BOUNDS = (0, 999_999)
+# Below this many rows, a range of its own is not worth a query and a task.
+ROWS_PER_RANGE = 100_000
 
 _URL_LOGIN = re.compile(r"^((?:\w+:)+(?://)?)[^?;]*@")
 _URL_PARAMETERS = re.compile(r"[?;].*", re.DOTALL)
@@ -56,15 +58,17 @@ Split = EvenRanges | ExplicitRanges
 class Database:
     """A JDBC database with one table per source. Printing it never shows the password.
 
-    Sources are read in ``ranges`` even ranges of their split key, unless ``splits`` has an entry
-    for them. ``table_names`` gives the tables whose name is not that of their source.
+    A source is read in as many even ranges of its split key as its size is worth, ``max_ranges``
+    at most, unless ``splits`` has an entry for it. ``table_names`` gives the tables whose name is
+    not that of their source.
     """
 
     url: str
     user: str | None = None
     password: str | None = None
     driver: str | None = None
-    ranges: int = 1
+    max_ranges: int = CLUSTER_RANGES
+    rows_per_range: int = ROWS_PER_RANGE
     splits: Mapping[str, Split] = field(default_factory=dict)
     table_names: Mapping[str, str] = field(default_factory=dict)
     fetch_size: int = 10_000
@@ -77,19 +81,21 @@ class Database:
         if isinstance(split, ExplicitRanges):
             predicates = split.predicates()
             return spark.read.jdbc(self.url, name, predicates=predicates, properties=properties)
-        lower, upper = split.bounds or self._extremes(spark, name, split.column)
+        lower, upper = split.bounds or self._measure(spark, name, split.column).bounds
         return spark.read.jdbc(
             self.url, name, split.column, lower, upper, split.count, properties=properties
         )
 
     def read(self, spark: SparkSession, source: SourceSpec) -> DataFrame:
-        even = EvenRanges(source.split_key, self.ranges) if self.ranges > 1 else None
-        return self._source_rows(spark, source, self.splits.get(source.name, even))
+        table, split = self.table_names.get(source.name, source.name), self.splits.get(source.name)
+        if split is None and self.max_ranges > 1:
+            split = self._measure(spark, table, source.split_key)
+        return lower_case_columns(self.table(spark, table, split))
 
     def extract(self, spark: SparkSession, source: str, split: Split | None = None) -> DataFrame:
         """One source with prefixed columns, read whole or in the given ranges."""
-        spec = source_spec(source)
-        return prefix_columns(self._source_rows(spark, spec, split), spec.prefix)
+        prefix, table = source_spec(source).prefix, self.table_names.get(source, source)
+        return prefix_columns(lower_case_columns(self.table(spark, table, split)), prefix)
 
     def properties(self) -> dict[str, str]:
         """The connection properties. Without a fetch size, PostgreSQL sends a range all at once."""
@@ -97,17 +103,12 @@ class Database:
         present = {name: value for name, value in given.items() if value is not None}
         return {**present, "fetchsize": str(self.fetch_size)}
 
-    def _source_rows(
-        self, spark: SparkSession, source: SourceSpec, split: Split | None
-    ) -> DataFrame:
-        rows = self.table(spark, self.table_names.get(source.name, source.name), split)
-        # Some databases report unquoted names in capitals.
-        return rows.toDF(*(name.lower() for name in rows.columns))
-
-    def _extremes(self, spark: SparkSession, table: str, column: str) -> tuple[int, int]:
-        query = f"(SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {table}) extremes"
-        lowest, highest = self.table(spark, query).first()
-        return int(lowest or 0), int(highest or 0)
+    def _measure(self, spark: SparkSession, table: str, column: str) -> EvenRanges:
+        """The split that suits a table's size and its keys, which the database is asked for."""
+        figures = f"COUNT(*) AS total, MIN({column}) AS lowest, MAX({column}) AS highest"
+        total, lowest, highest = self.table(spark, f"(SELECT {figures} FROM {table}) sizes").first()
+        count = min(self.max_ranges, int(total) // self.rows_per_range + 1)
+        return EvenRanges(column, count, (int(lowest or 0), int(highest or 0)))
 
     def __repr__(self) -> str:
         address = _URL_PARAMETERS.sub("", _URL_LOGIN.sub(r"\1", self.url))

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from orthoweave.functions.text import fold_name, is_filled
 from orthoweave.operators.columns import stack
-from orthoweave.operators.skew import JoinSide, one
+from orthoweave.operators.joins import JoinSide, one
 from orthoweave.operators.star import Star
 from orthoweave.runtime.threads import run_together
+from orthoweave.sources.extracts import ExtractFolder
 from orthoweave.sources.reader import Sources
-from orthoweave.sources.registry import HUMAN, MOUSE, SPECIES, Species
+from orthoweave.sources.registry import HUMAN, MOUSE, SOURCES, SPECIES, Species
 
 
 def for_each_species(sources: Sources, build: Callable[[Species], DataFrame]) -> DataFrame:
@@ -70,6 +71,14 @@ def gene_pairs(sources: Sources) -> Star:
     return Star.around(calls.distinct(), MOUSE.gene_key, HUMAN.gene_key, like=calls)
 
 
+def viability_tests(sources: Sources) -> DataFrame:
+    """The tests of all stages, with their ``stage``. An extract may have more than the two usual."""
+    if isinstance(sources.store, ExtractFolder):
+        return sources.feed("viability")
+    stages = {spec.name: spec.selector[1] for spec in SOURCES.values() if spec.extract == "viability"}
+    return stack(sources.plain(name).withColumn("stage", F.lit(stages[name])) for name in stages)
+
+
 def tested_mouse_genes(sources: Sources) -> DataFrame:
     """Existing mouse genes with an adult test: ``mouse_gene_id``, and whether any was ``lethal``."""
     tested = (

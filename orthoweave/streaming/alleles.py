@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orthoweave.functions.lists import sorted_set
-from orthoweave.operators.skew import many, one, skew_join
+from orthoweave.operators.joins import many, one, skew_join
 from orthoweave.runtime.workspace import output_folder
 from orthoweave.sinks.batch_table import VERSION, BatchTable, newest_wins
 from orthoweave.sources import ExtractFolder
-from orthoweave.streaming.runner import Pace, follow
+from orthoweave.streaming.runner import CATCH_UP, Pace, follow
 
 _ALLELE = ("mouse_gene_id", "allele_accession_id")
 _SCHEMA = (
@@ -20,7 +20,7 @@ _SCHEMA = (
 
 
 def stream_allele_categories(
-    spark: SparkSession, folder: str, state_folder: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, folder: str, state_folder: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each allele's set of adult categories and its number of tests as tests arrive.
 
@@ -44,5 +44,5 @@ def stream_allele_categories(
 
     path = output_folder(spark, state_folder, "allele-stream")
     table = BatchTable(spark, path, _SCHEMA, newest_wins(*_ALLELE))
-    follow(results, table, with_symbols, pace)
+    follow(results, table, with_symbols, pace, cache_batches=True)
     return table.read().drop(VERSION)

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from orthoweave.functions.numbers import or_zero, utc_date
 from orthoweave.functions.text import fold_name, is_filled
 from orthoweave.lookups.entries import within_species
-from orthoweave.operators.skew import many, one, skew_join
+from orthoweave.operators.joins import many, one, skew_join
 from orthoweave.runtime.workspace import materialize, output_folder
 from orthoweave.sinks.batch_table import BatchTable, counts_add_up
 from orthoweave.sources import ExtractFolder, Sources, Species
 from orthoweave.sources.genes import for_each_species, gene_pairs, genes
-from orthoweave.streaming.runner import Pace, first_sightings, follow
+from orthoweave.streaming.runner import CATCH_UP, Pace, first_sightings, follow
 
 _ANSWER_SCHEMA = (
     "entry_id bigint, list_id bigint, gene_count bigint, gene_id bigint, symbol string, "
@@ -24,7 +24,7 @@ _DAILY_SCHEMA = "lookup_day date, species string, term string, entries bigint, l
 
 
 def stream_accession_lookup(
-    spark: SparkSession, folder: str, state_folder: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, folder: str, state_folder: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Answer each entry once: how many genes have its accession, and which if there is one.
 
@@ -39,12 +39,12 @@ def stream_accession_lookup(
         return answers.withColumn("gene_count", or_zero("gene_count")).drop("key")
 
     table = BatchTable(spark, output_folder(spark, state_folder, "answer-stream"), _ANSWER_SCHEMA)
-    follow(first_sightings(questions), table, answer, pace)
+    follow(first_sightings(questions), table, answer, pace, cache_batches=True)
     return table.read()
 
 
 def stream_daily_lookup_counts(
-    spark: SparkSession, folder: str, state_folder: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, folder: str, state_folder: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Count the entries and lists that look up each term, by the UTC day they were submitted.
 

@@ -11,11 +11,11 @@ from orthoweave.runtime.workspace import output_folder
 from orthoweave.sinks.batch_table import VERSION, BatchTable, newest_wins
 from orthoweave.sources import ExtractFolder, Sources
 from orthoweave.sources.registry import column_of
-from orthoweave.streaming.runner import Pace, follow
+from orthoweave.streaming.runner import CATCH_UP, Pace, follow
 
 
 def stream_mapping_upsert(
-    spark: SparkSession, folder: str, state_folder: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, folder: str, state_folder: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Publish the mapping, apply ortholog changes to it as they arrive, and return it.
 

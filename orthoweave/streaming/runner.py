@@ -8,11 +8,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orthoweave.runtime.session import session_settings
+from orthoweave.runtime.session import is_small, session_settings
 from orthoweave.runtime.workspace import child_path
 from orthoweave.sinks.batch_table import BatchTable
 from orthoweave.sources.extracts import FILES_PER_BATCH
 
+PROGRESS_FOLDER = "_progress"
+
 # No row is ever too late for these jobs, so their state is never dropped and must live on disk.
 # A session that has its own settings keeps them.
 STATE_SETTINGS = {
@@ -36,25 +38,39 @@ class Pace:
     interval: str | None = None
 
 
+CATCH_UP = Pace()
+
+
 def follow(
     stream: DataFrame,
     table: BatchTable,
     prepare: Callable[[DataFrame, int], DataFrame],
     pace: Pace,
+    cache_batches: bool = False,
 ) -> None:
     """Add ``prepare(rows, batch number)`` to the table for each batch of updated rows.
 
     Progress is kept in the table's folder. A batch that was cut short is replayed under the same
-    number and replaces itself, so nothing is lost or doubled.
+    number and replaces itself, so nothing is lost or doubled. Set ``cache_batches`` if ``prepare``
+    reads the rows of a stateful stream more than once, as the search for hot keys does.
     """
+
+    def add_batch(rows: DataFrame, batch: int) -> None:
+        if cache_batches and not is_small(rows):
+            rows.persist()
+        try:
+            table.add(prepare(rows, batch), batch)
+        finally:
+            rows.unpersist()
+
     spark = stream.sparkSession
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     settings = {name: spark.conf.get(name, None) or value for name, value in STATE_SETTINGS.items()}
     with session_settings(spark, settings):
         query = (
             stream.writeStream.outputMode("update")
-            .option("checkpointLocation", child_path(table.path, "_progress"))
-            .foreachBatch(lambda rows, batch: table.add(prepare(rows, batch), batch))
+            .option("checkpointLocation", child_path(table.path, PROGRESS_FOLDER))
+            .foreachBatch(add_batch)
             .trigger(**trigger)
             .start()
         )
