@@ -1,50 +1,58 @@
-"""Compare a job's result with SQL that DuckDB runs over the same folder of extracts."""
+"""Compare results with each other, or with SQL that DuckDB runs over a folder of extracts."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
+from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from orthoweave.sources.extracts import TABLE_SCHEMAS
 
+Rows = DataFrame | pa.Table | Iterable[tuple]
 
-def query(folder: str, sql: str) -> duckdb.DuckDBPyRelation:
-    """Run ``sql`` with a view for every table in the folder."""
-    connection = duckdb.connect()
-    for table in TABLE_SCHEMAS:
-        path = Path(folder, f"{table}.parquet")
-        files = path / "*.parquet" if path.is_dir() else path
-        connection.sql(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")
-    return connection.sql(sql)
-
-
-def rows_of(result: DataFrame) -> list[tuple]:
-    """The result as tuples in a fixed order, with lists and structs as tuples too."""
-    return ordered(result.collect())
 
-
-def ordered(rows) -> list[tuple]:
+def query(folder: str, sql: str) -> pa.Table:
+    """Run ``sql`` with a view for every table in the folder."""
+    with duckdb.connect() as connection:
+        for table in TABLE_SCHEMAS:
+            path = Path(folder, f"{table}.parquet")
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.sql(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")
+        return connection.sql(sql).to_arrow_table()
+
+
+def rows_of(rows: Rows) -> list[tuple]:
+    """The rows as tuples in a fixed order, with lists and structs as tuples too."""
+    if isinstance(rows, DataFrame):
+        rows = rows.toArrow()
+    if isinstance(rows, pa.Table):
+        rows = zip(*(column.to_pylist() for column in rows.columns), strict=True)
     return sorted(map(_plain, rows), key=_sort_key)
 
 
-def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
+def assert_same_rows(actual: Rows, expected: Rows) -> None:
     """Rows must agree as multisets, doubles to nine digits."""
-    actual, expected = ordered(actual), ordered(expected)
-    for got, wanted in zip(actual, expected):
+    actual, expected = rows_of(actual), rows_of(expected)
+    for got, wanted in zip(actual, expected, strict=False):
+        assert len(got) == len(wanted)
         assert got == wanted or all(map(_same_value, got, wanted)), f"{got} != {wanted}"
     assert len(actual) == len(expected)
 
 
 def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
     expected = query(folder, sql)
-    assert result.columns == expected.columns
-    assert_same_rows(result.collect(), expected.fetchall())
+    assert result.columns == expected.column_names
+    assert_same_rows(result, expected)
 
 
 def _plain(value):
+    if isinstance(value, datetime) and value.tzinfo:
+        return value.astimezone(UTC).replace(tzinfo=None)
     if isinstance(value, dict):
         value = list(value.values())
     return tuple(map(_plain, value)) if isinstance(value, (list, tuple)) else value
@@ -59,5 +67,6 @@ def _sort_key(row: tuple) -> tuple[str, str]:
 
 def _same_value(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=1e-9) or (math.isnan(got) and math.isnan(wanted))
+        both_nan = math.isnan(got) and math.isnan(wanted)
+        return both_nan or math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-15)
     return got == wanted
