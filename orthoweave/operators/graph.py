@@ -5,18 +5,21 @@ from __future__ import annotations
 from functools import partial
 from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orthoweave.operators.columns import stack
 from orthoweave.operators.graph_tasks import merge_linked_nodes, search_groups
 from orthoweave.operators.groups import with_group_totals
+from orthoweave.operators.hot_keys import find_hot_keys
 from orthoweave.operators.joins import JoinSide, many, one, skew_join
-from orthoweave.runtime.workspace import materialize
+from orthoweave.runtime.workspace import materialize, materialize_if_large
 
 # The most links of one group that are searched inside a task: about 200 MB of working memory.
 LINKS_PER_TASK = 1_000_000
 
+_LOWEST_RANK = -(2**63)
+
 
 def with_anchor(memberships: DataFrame, member: str, shared: str) -> DataFrame:
     """Add ``anchor``, the smallest ``member`` among the rows with the same ``shared`` value.
@@ -33,25 +36,28 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     Every pass ranks the nodes by a new hash, deals each link to the task of its higher-ranked end,
     and lets each task merge what its own links connect. A node that several tasks saw ties their
     roots together, and these ties are the much smaller graph of the next pass. The passes grow with
-    the logarithm of a component's size, not with the length of its chains. Links may be dealt in
-    any way without harm, so Spark is free to split the links of a hub over many tasks.
+    the logarithm of a component's size, not with the length of its chains. Hubs rank lowest, so
+    their links are dealt by their other ends and spread over all tasks.
     """
     links = links.select(F.col(a).cast("long").alias("a"), F.col(b).cast("long").alias("b"))
+    links = materialize_if_large(links.where("a <> b"), "links")
+    hubs = find_hot_keys(links.select(F.explode(F.array("a", "b")).alias("node")), "node")
     passes = []
     for seed in count():
-        merged = materialize(_merge_within_tasks(links, seed), "components")
+        merged = materialize(_merge_within_tasks(links, list(hubs), seed), "components")
         if len(merged.inputFiles()) <= 1:
             # A single task saw all that was left, so no node has two roots.
             break
-        passes.append(merged)
+        hubs = find_hot_keys(merged, "root")
+        roots = merged.groupBy("node").agg(F.min("root").alias("root"))
+        passes.append(JoinSide(roots, "root", ("node",), hubs))
         # A node has at most one row per task here, however many links it has.
         first_root = F.min("root").over(Window.partitionBy("node"))
-        links = merged.select(F.col("root").alias("a"), first_root.alias("b"))
+        links = merged.select(F.col("root").alias("a"), first_root.alias("b")).where("a <> b")
 
     labels = merged.withColumnRenamed("root", "component")
-    for merged in reversed(passes):
-        roots = merged.groupBy("node").agg(F.min("root").alias("root"))
-        labels = with_component(many(roots, "root", ["node"], like=merged), labels).drop("root")
+    for roots in reversed(passes):
+        labels = with_component(roots, labels).drop("root")
     return materialize(labels, "components") if passes else labels
 
 
@@ -84,18 +90,22 @@ def nearest_sources(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> D
     return stack(found)
 
 
-def _merge_within_tasks(links: DataFrame, seed: int) -> DataFrame:
+def _merge_within_tasks(links: DataFrame, hubs: list[int], seed: int) -> DataFrame:
+    def rank(node: Column) -> Column:
+        return F.when(node.isin(hubs), _LOWEST_RANK).otherwise(F.xxhash64(F.lit(seed), node))
+
     a, b = F.col("a"), F.col("b")
-    a_rank, b_rank = F.xxhash64(F.lit(seed), a), F.xxhash64(F.lit(seed), b)
-    a_is_higher = a_rank > b_rank
+    a_is_higher = rank(a) > rank(b)
+    directed = links.select(
+        F.when(a_is_higher, a).otherwise(b).alias("a"),
+        F.when(a_is_higher, b).otherwise(a).alias("b"),
+    )
+    if hubs:
+        # A link between two hubs has no other end to be spread by, so its copies are merged.
+        directed = directed.distinct()
     return (
-        links.where(a != b)
-        .select(
-            F.when(a_is_higher, a).otherwise(b).alias("a"),
-            F.when(a_is_higher, b).otherwise(a).alias("b"),
-        )
-        .hint("rebalance", "a")
-        .withColumns({"a_rank": a_rank, "b_rank": b_rank})
+        directed.hint("rebalance", "a")
+        .withColumns({"a_rank": rank(a), "b_rank": rank(b)})
         .mapInArrow(merge_linked_nodes, "node long, root long")
     )
 

@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orthoweave.operators.hot_keys import find_hot_keys
-from orthoweave.runtime.session import is_small
-from orthoweave.runtime.workspace import materialize
+from orthoweave.runtime.workspace import materialize_if_large
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
@@ -21,8 +20,7 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) ->
 
     >>> with_group_totals(orders, ["customer"], orders=F.count("*"), first=F.min("placed_at"))
     """
-    if not is_small(rows):
-        rows = materialize(rows, "groups")
+    rows = materialize_if_large(rows, "groups")
     group = F.xxhash64(*keys)
     hot_groups = list(find_hot_keys(rows.select(group.alias("group")), "group"))
     in_window = {name: total.over(Window.partitionBy(*keys)) for name, total in totals.items()}

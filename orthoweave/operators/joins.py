@@ -12,7 +12,7 @@ an executor sends every row where it sent it before.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,13 +28,15 @@ class JoinSide:
     """One input of a join: its rows, its key column, and what is known about the key's skew.
 
     ``spread_by`` names columns that tell rows of one key apart. They are hashed to spread the rows
-    of hot keys and of the null key.
+    of hot keys and of the null key. ``same_keys`` is a table that is cheaper to read than ``rows``
+    and has exactly the same non-null keys, if there is one.
     """
 
     rows: DataFrame
     key: str
     spread_by: tuple[str, ...] = ()
     hot_keys: HotKeys = field(default_factory=dict)
+    same_keys: DataFrame | None = None
 
 
 def one(rows: DataFrame, key: str) -> JoinSide:
@@ -100,7 +102,8 @@ class _Salt:
         """With ``confirm``, only keys that really occur in the side are salted."""
         slots = dict(side.hot_keys) if side.spread_by else {}
         if slots and confirm:
-            hot = side.rows.select(side.key).where(F.col(side.key).isin(list(slots)))
+            keys = (side.rows if side.same_keys is None else side.same_keys).select(side.key)
+            hot = keys.where(F.col(side.key).isin(list(slots)))
             present = {value for (value,) in hot.distinct().collect()}
             slots = {value: number for value, number in slots.items() if value in present}
         return cls(slots, column) if slots else None
@@ -126,13 +129,12 @@ class _Salt:
 
 
 def _join_on_shared_name(left: JoinSide, right: JoinSide, how: str) -> DataFrame:
-    renamed = replace(
-        right,
-        rows=right.rows.withColumnRenamed(right.key, _RIGHT_KEY),
-        key=_RIGHT_KEY,
-        spread_by=tuple(name for name in right.spread_by if name != right.key),
-    )
-    joined = skew_join(left, renamed, how)
+    def renamed(rows: DataFrame | None) -> DataFrame | None:
+        return None if rows is None else rows.withColumnRenamed(right.key, _RIGHT_KEY)
+
+    spread_by = tuple(name for name in right.spread_by if name != right.key)
+    rows, same_keys = renamed(right.rows), renamed(right.same_keys)
+    joined = skew_join(left, JoinSide(rows, _RIGHT_KEY, spread_by, right.hot_keys, same_keys), how)
     if how == "full":
         joined = joined.withColumn(left.key, F.coalesce(left.key, _RIGHT_KEY))
     return joined.drop(_RIGHT_KEY)

@@ -24,8 +24,10 @@ class Star:
 
     rows: DataFrame
     _spread_by: tuple[str, ...]
-    _measured_on: DataFrame
     _hot_keys: dict[str, HotKeys]
+    # Cheaper stand-ins for the rows: one as skewed as they are, one with the same centre values.
+    _same_skew: DataFrame
+    _same_keys: DataFrame
 
     @classmethod
     def around(cls, centre: DataFrame, *identity: str, like: DataFrame | None = None) -> Star:
@@ -34,13 +36,13 @@ class Star:
         ``like`` is a cheaper table to look for hot keys in, as for :func:`joins.many`.
         """
         unique = {identity[0]: {}} if len(identity) == 1 else {}
-        return cls(centre, identity, centre if like is None else like, unique)
+        return cls(centre, identity, unique, centre if like is None else like, centre)
 
     def on(self, column: str) -> JoinSide:
         """The star as one side of a join on a column of its centre."""
         if column not in self._hot_keys:
-            self._hot_keys[column] = find_hot_keys(self._measured_on, column)
-        return JoinSide(self.rows, column, self._spread_by, self._hot_keys[column])
+            self._hot_keys[column] = find_hot_keys(self._same_skew, column)
+        return JoinSide(self.rows, column, self._spread_by, self._hot_keys[column], self._same_keys)
 
     def attach(self, column: str, side: JoinSide, how: str = "left") -> Star:
         """Join ``side`` to a column of the centre.
@@ -49,13 +51,15 @@ class Star:
         in later matches, so the order of full attachments matters.
         """
         own = self.on(column)
-        rows = skew_join(own, side, how)
-        spread_by = self._spread_by
+        star = replace(self, rows=skew_join(own, side, how))
         if side.hot_keys or how == "full":
-            spread_by = (*spread_by, side.key, *side.spread_by)
+            star = replace(star, _spread_by=(*self._spread_by, side.key, *side.spread_by))
         if side.hot_keys:
-            return Star(rows, spread_by, rows, {column: {**own.hot_keys, **side.hot_keys}})
-        return Star(rows, spread_by, self._measured_on, self._hot_keys)
+            hot_keys = {column: {**own.hot_keys, **side.hot_keys}}
+            star = replace(star, _hot_keys=hot_keys, _same_skew=star.rows)
+        if how == "inner" or (how == "full" and side.key == column):
+            star = replace(star, _same_keys=star.rows)
+        return star
 
     def attach_all(self, column: str, sides: Iterable[JoinSide]) -> Star:
         """Left-join several tables to one column.

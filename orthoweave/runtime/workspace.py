@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orthoweave.runtime.session import is_local
+from orthoweave.runtime.session import is_local, is_small
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -44,6 +44,11 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_if_large(rows: DataFrame, label: str) -> DataFrame:
+    """Like :func:`materialize`, unless ``rows`` reads so little that computing it again is cheaper."""
+    return rows if is_small(rows) else materialize(rows, label)
+
+
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """Names of the folders in ``parent`` whose write was committed."""
     file_system, pattern = _locate(spark, child_path(parent, "*/_SUCCESS"))
