@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orthoweave.operators.intervals import overlapping_pairs
-from orthoweave.operators.ordering import label_runs
 from orthoweave.operators.joins import many, one, skew_join
+from orthoweave.operators.ordering import label_runs
 from orthoweave.sources import Origin, Sources
 
 # The chromosome of a location such as 07q21.3 or Xp11: what stands before the arm.
@@ -43,7 +43,7 @@ def synteny_runs(spark: SparkSession, origin: Origin) -> DataFrame:
     # A set of chromosomes has one member exactly if its least and greatest are equal.
     chromosomes = (
         sources.plain("hgnc_gene")
-        .select("human_gene_id", F.regexp_extract("location_sortable", _CHROMOSOME, 1).alias("name"))
+        .withColumn("name", F.regexp_extract("location_sortable", _CHROMOSOME, 1))
         .where(F.col("name") != "")
         .groupBy("human_gene_id")
         .agg(F.min("name").alias("least"), F.max("name").alias("greatest"))

@@ -92,9 +92,10 @@ def support_method_agreement(spark: SparkSession, origin: Origin) -> DataFrame:
         "methods",
     )
     agreement = Star.around(together.where("method_a < method_b"), "method_a", "method_b")
+    alone = together.where("method_a = method_b")
     for side in "ab":
         method = f"method_{side}"
-        own = together.where("method_a = method_b").selectExpr(method, f"calls_both AS calls_{side}")
+        own = alone.selectExpr(method, f"calls_both AS calls_{side}")
         agreement = agreement.attach(method, one(own, method), "inner")
     return agreement.rows.selectExpr(
         "method_a",

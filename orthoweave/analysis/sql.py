@@ -62,7 +62,8 @@ WITH measured AS (
     UNION ALL SELECT human_gene_id, 'pli', pli FROM gnomad_plof
     UNION ALL SELECT age_human_gene_id, 'mean_gene_effect', age_mean_gene_effect FROM {s.AGE}
 ), per_gene AS (
-    SELECT human_gene_id, score, avg(value) AS value FROM measured WHERE isfinite(value) GROUP BY ALL
+    SELECT human_gene_id, score, avg(value) AS value
+    FROM measured WHERE isfinite(value) GROUP BY ALL
 )
 SELECT bin_code, score, count(*) AS genes, avg(value) AS mean_value, median(value) AS median_value
 FROM {s.HUMAN_GENE_BINS} JOIN per_gene USING (human_gene_id) GROUP BY ALL

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from orthoweave.functions.numbers import finite
 from orthoweave.functions.text import fold_name
-from orthoweave.operators.ordering import with_rank
 from orthoweave.operators.joins import many, one, skew_join
+from orthoweave.operators.ordering import with_rank
 from orthoweave.sources import HUMAN, Origin, Sources
 from orthoweave.sources.genes import (
     gene_ids,
@@ -102,7 +102,8 @@ def drug_target_lethality_rollup(spark: SparkSession, origin: Origin) -> DataFra
     # Lethal is null for a gene without a tested ortholog.
     outcomes = gene_ids(sources, HUMAN).rows.join(knockouts, "human_gene_id", "left")
     targets = many(sources.plain("idg"), "human_gene_id", ["id"])
-    level = F.lit(["family_tdl", "family", "tdl", "all"])[F.grouping("family") * 2 + F.grouping("tdl")]
+    levels = F.lit(["family_tdl", "family", "tdl", "all"])
+    level = levels[F.grouping("family") * 2 + F.grouping("tdl")]
     gene = ["human_gene_id"]
     groupings = [[*gene, "family", "tdl"], [*gene, "family"], [*gene, "tdl"], gene]
     return (

@@ -13,7 +13,8 @@ _FIELDS = (
 MERGED_ORTHOLOGS = f"""
 WITH winners AS (
     SELECT * FROM ortholog_change WHERE op IN ('upsert', 'delete')
-    QUALIFY row_number() OVER (PARTITION BY ortholog_id ORDER BY changed_at DESC, change_id DESC) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY ortholog_id ORDER BY changed_at DESC, change_id DESC) = 1
 )
 SELECT ortholog_id AS id, {", ".join(_FIELDS)}, change_id AS last_change_id
 FROM winners WHERE op = 'upsert'

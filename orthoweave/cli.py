@@ -7,6 +7,7 @@ import logging
 import os
 from collections.abc import Callable, Sequence
 from itertools import groupby
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -73,6 +74,16 @@ def build(options: argparse.Namespace) -> None:
     publish(build_dataset(sources, declared), options.output)
 
 
+def sql(options: argparse.Namespace) -> None:
+    """Run a query of your own, in which each source is a table, and write its rows to OUTPUT."""
+    query = options.file.read_text(encoding="utf-8")
+    sources = Sources(_session(options), _store(options))
+    log.info("Running %s on %s into %s", options.file, sources.store, options.output)
+    # Sources that the query cannot be using need not exist.
+    sources.create_views([name for name in SOURCES if name in query.lower()], not options.plain)
+    publish(sources.spark.sql(query), options.output)
+
+
 def extract(options: argparse.Namespace) -> None:
     """Copy one source from a database to OUTPUT, with prefixed columns."""
     column = options.column or SOURCES[options.name].split_key
@@ -123,7 +134,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(command: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
-        own = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
+        purpose = command.__doc__
+        own = commands.add_parser(command.__name__, help=purpose, description=purpose)
         own.set_defaults(command=command)
         return own
 
@@ -147,6 +159,11 @@ def _parser() -> argparse.ArgumentParser:
     _add_source_and_output(own)
     own.add_argument("--catalog", help="a catalog file; by default the supplied one")
 
+    own = add(sql)
+    own.add_argument("file", type=Path, metavar="FILE", help="one query in Spark SQL")
+    _add_source_and_output(own)
+    own.add_argument("--plain", action="store_true", help="columns have no prefixes")
+
     own = add(extract)
     own.add_argument("name", choices=SOURCES, metavar="NAME", help=", ".join(SOURCES))
     _add_source_and_output(own)

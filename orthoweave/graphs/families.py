@@ -71,15 +71,15 @@ def lethal_evidence_distance(
         many(links, "mouse_gene_id", ["human_gene_id"]), one(mice, "mouse_gene_id"), "inner"
     ).selectExpr("component AS group", "mouse_gene_id AS near", "human_gene_id AS far", "source")
 
-    themselves = mice.where("source IS NOT NULL").selectExpr("source AS node", "0 AS distance", "source")
+    themselves = mice.selectExpr("source AS node", "0 AS distance", "source").dropna()
     found = themselves.unionByName(nearest_sources(searched, links_per_task)).selectExpr(
         "if(distance % 2 = 0, 'mouse', 'human') AS species",
         "node AS gene_id",
         "distance",
         "source AS lethal_gene_id",
     )
-    all_genes = for_each_species(sources, lambda species: gene_ids(sources, species, "gene_id").rows)
-    return all_genes.join(found, ["species", "gene_id"], "left")
+    genes = for_each_species(sources, lambda species: gene_ids(sources, species, "gene_id").rows)
+    return genes.join(found, ["species", "gene_id"], "left")
 
 
 def _linked_families(sources: Sources) -> tuple[DataFrame, DataFrame]:

@@ -1,4 +1,4 @@
-"""What the graph jobs return, in DuckDB SQL: labels spread one link at a time until none improves."""
+"""What the graph jobs return, in DuckDB SQL: labels spread link by link until none improves."""
 
 from orthoweave.sources import sql as s
 

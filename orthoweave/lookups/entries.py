@@ -27,6 +27,6 @@ def once_each(entries: DataFrame, key: str = "term") -> JoinSide:
 
 
 def within_species(name: Column | str) -> Column:
-    """One join key for a row's ``species`` and a name; null for a species that has no genes here."""
+    """One join key for a row's ``species`` and a name; null for an unknown species."""
     known = F.col("species").isin([species.name for species in SPECIES])
     return F.when(known, F.concat("species", F.lit(":"), name))

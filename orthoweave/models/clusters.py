@@ -23,10 +23,8 @@ def constraint_clusters(spark: SparkSession, origin: Origin, classes: int = CLAS
 
     ``distance`` is a row's distance from the mean of its class; a large one marks an outlier.
     """
-    scores = Sources(spark, origin).plain("gnomad_plof")
-    complete = scores.select(
-        F.col("id").alias("gnp_id"), "human_gene_id", *(finite(name).alias(name) for name in PROFILE)
-    ).dropna(subset=list(PROFILE))
+    scores = Sources(spark, origin).plain("gnomad_plof").withColumnRenamed("id", "gnp_id")
+    complete = scores.withColumns({name: finite(name) for name in PROFILE}).dropna(subset=PROFILE)
     if complete.isEmpty():
         return complete.selectExpr("gnp_id", "human_gene_id", "0 AS cluster", "0d AS distance")
     points = _standardized(complete).withColumn("point", array_to_vector(F.array(*PROFILE)))
@@ -50,7 +48,8 @@ def constraint_clusters(spark: SparkSession, origin: Origin, classes: int = CLAS
     table = [list(centres.get(number, [0.0] * len(PROFILE))) for number in range(classes)]
     centre = F.lit(table)[F.col("cluster")]
     squares = [(F.col(name) - centre[axis]) ** 2 for axis, name in enumerate(PROFILE)]
-    return assigned.select("gnp_id", "human_gene_id", "cluster", F.sqrt(sum(squares)).alias("distance"))
+    distance = F.sqrt(sum(squares)).alias("distance")
+    return assigned.select("gnp_id", "human_gene_id", "cluster", distance)
 
 
 def _standardized(rows: DataFrame) -> DataFrame:

@@ -25,15 +25,16 @@ def cross_fit(
     estimator: Callable[..., Estimator],
     prediction: Column,
     fallback: Column,
+    folds: int = FOLDS,
 ) -> DataFrame:
     """Add ``predicted`` to ``examples``, which is read many times and should be a stored table.
 
-    Rows are dealt into folds by a hash of ``row_id``. Each fold is scored by a model that
+    Rows are dealt into ``folds`` by a hash of ``row_id``. Each fold is scored by a model that
     ``estimator`` fits to the rows of the other folds with a non-null ``target``; the models are
     fitted side by side. ``prediction`` picks the answer from a model's output. ``fallback`` is the
     answer where there is no other label to learn from.
     """
-    fold, labelled_folds = _deal_folds(examples.where(target.isNotNull()), row_id)
+    fold, labelled_folds = _deal_folds(examples.where(target.isNotNull()), row_id, folds)
     if not labelled_folds:
         return examples.withColumn("predicted", fallback)
     rows = examples.withColumns(
@@ -42,7 +43,7 @@ def cross_fit(
     is_labelled = F.col("_target").isNotNull()
     if len(labelled_folds) == 1:
         # Only the one label's own row has to do without it.
-        fold = F.when(is_labelled, fold).otherwise((min(labelled_folds) + 1) % FOLDS)
+        fold = F.when(is_labelled, fold).otherwise((min(labelled_folds) + 1) % folds)
 
     def score(number: int) -> DataFrame:
         held_out = rows.where(fold == number)
@@ -52,13 +53,13 @@ def cross_fit(
         model = learner.fit(rows.where(is_labelled & (fold != number)))
         return model.transform(held_out).select(*examples.columns, prediction.alias("predicted"))
 
-    return stack(run_together(examples.sparkSession, score, range(FOLDS)))
+    return stack(run_together(examples.sparkSession, score, range(folds)))
 
 
-def _deal_folds(labelled: DataFrame, row_id: str) -> tuple[Column, set[int]]:
+def _deal_folds(labelled: DataFrame, row_id: str, folds: int) -> tuple[Column, set[int]]:
     """A fold for every row, and the folds that have labels: at least two, given two labels."""
     for seed in count():
-        fold = F.pmod(F.xxhash64(F.lit(seed), row_id), F.lit(FOLDS))
+        fold = F.pmod(F.xxhash64(F.lit(seed), row_id), F.lit(folds))
         sizes = dict(labelled.groupBy(fold).count().collect())
         if len(sizes) >= min(2, sum(sizes.values())):
             return fold, set(sizes)

@@ -20,7 +20,7 @@ _EFFECT_BOUNDS = (-5.0, 5.0)
 
 
 def human_evidence(sources: Sources, with_cell_effect: bool = True) -> DataFrame:
-    """Per ``human_gene_id`` that has any evidence, the mean of each feature; null where it has none.
+    """Per ``human_gene_id`` with any evidence, the mean of each feature; null where it has none.
 
     ``curated`` is 1 for a gene whose dosage sensitivity has been assessed, else 0.
     """

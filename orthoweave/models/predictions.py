@@ -29,6 +29,8 @@ from orthoweave.sources.genes import gene_ids
 
 # The bin model chooses among this many of the commonest codes, should stray ones abound.
 MAX_BIN_CLASSES = 32
+# Lethality scores are ranked across folds, so their models should share most of their examples.
+RANKING_FOLDS = 5
 
 _logistic = partial(LogisticRegression, regParam=0.005, maxIter=20, tol=1e-3)
 _ridge = partial(LinearRegression, regParam=0.001, solver="normal")
@@ -65,6 +67,7 @@ def lethality_prediction(spark: SparkSession, origin: Origin) -> DataFrame:
         estimator=partial(_logistic, family="binomial"),
         prediction=vector_to_array("probability")[1],
         fallback=F.lit(0.5),
+        folds=RANKING_FOLDS,
     )
     return scored.selectExpr("mouse_gene_id", "label", "predicted AS lethal_score")
 

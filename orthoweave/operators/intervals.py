@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orthoweave.operators.joins import many, skew_join
+from orthoweave.operators.joins import JoinSide, many, skew_join
 
 # Each grid has cells 2**4 times as wide as the one before.
 _BITS_PER_GRID = 4
@@ -37,10 +37,10 @@ def overlapping_pairs(
     def cell_of(position: str) -> Column:
         return F.call_function("shiftright", F.col(position).cast("long"), F.col("_bits"))
 
-    def filed(rows: DataFrame, suffix: str):
+    def filed(rows: DataFrame, suffix: str) -> JoinSide:
         slot = F.xxhash64(track, "_bits", "_cell").alias("_slot")
-        renamed = rows.select(slot, *(F.col(name).alias(name + suffix) for name in [*names, "_bits"]))
-        return many(renamed, "_slot", [row_id + suffix])
+        renamed = [F.col(name).alias(name + suffix) for name in [*names, "_bits"]]
+        return many(rows.select(slot, *renamed), "_slot", [row_id + suffix])
 
     # At most sixteen grids cover all 64-bit lengths.
     grids = spans.select("_bits").distinct().agg(F.collect_list("_bits")).scalar()

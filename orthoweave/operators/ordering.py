@@ -40,7 +40,7 @@ def with_rank(rows: DataFrame, value: str, row_id: str, name: str) -> DataFrame:
 
 
 def with_next(rows: DataFrame, key: str, order: Sequence[str], **values: str) -> DataFrame:
-    """Add ``name=column`` of the row that follows in ``order`` among those of a non-null ``key``."""
+    """Add ``name=column`` of the next row in ``order`` that has the same non-null ``key``."""
     placed = with_position(rows, [key, *order], _POSITION)
     following = placed.select(
         key,
@@ -72,7 +72,7 @@ def label_runs(rows: DataFrame, track: str, position: str, row_id: str, label: s
     """The longest stretches of consecutive rows with one ``label`` along each ``track``.
 
     Rows are ordered by ``position``, ties by ``row_id``; none of the four may be null. Returns the
-    track, ``run_no`` from 1, the label, and each run's ``first`` and ``last`` position and ``size``.
+    track, ``run_no`` from 1, the label, the ``first`` and ``last`` position, and the ``size``.
     """
     in_slice = Window.partitionBy(track, _SLICE).orderBy(position, row_id)
     starts_piece = ~F.col(label).eqNullSafe(F.lag(label).over(in_slice))
@@ -105,7 +105,11 @@ def label_runs(rows: DataFrame, track: str, position: str, row_id: str, label: s
     return (
         pieces.join(offsets, [track, _SLICE])
         .groupBy(track, (F.col("_offset") + F.col("_piece")).alias("run_no"), label)
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("size").alias("size"))
+        .agg(
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            F.sum("size").alias("size"),
+        )
     )
 
 

@@ -22,7 +22,8 @@ def mouse_gene_flat(spark: SparkSession, origin: Origin) -> DataFrame:
         *sources.all_keyed(["fusil", embryo, adult], "mouse_gene_id"),
     ]
     report = sources.star("mouse_gene").attach_all("mg_id", satellites)
-    return project(report.rows, sources.columns("mouse_gene", "fusil", MOUSE.synonyms, adult, embryo))
+    columns = sources.columns("mouse_gene", "fusil", MOUSE.synonyms, adult, embryo)
+    return project(report.rows, columns)
 
 
 def human_gene_flat(spark: SparkSession, origin: Origin) -> DataFrame:

@@ -62,9 +62,13 @@ FROM {NAMED_HUMAN_GENES}
 {owned_by_human_gene("age", "clin", "gnp", "hgnc", "idg", "pharos")}
 """
 
-ORTHOLOG_MOUSE_WIDE = f"SELECT * FROM {s.O} LEFT JOIN ({MOUSE_GENE_WIDE}) ON o_mouse_gene_id = mg_id"
+ORTHOLOG_MOUSE_WIDE = (
+    f"SELECT * FROM {s.O} LEFT JOIN ({MOUSE_GENE_WIDE}) ON o_mouse_gene_id = mg_id"
+)
 
-ORTHOLOG_HUMAN_WIDE = f"SELECT * FROM {s.O} LEFT JOIN ({HUMAN_GENE_WIDE}) ON o_human_gene_id = hg_id"
+ORTHOLOG_HUMAN_WIDE = (
+    f"SELECT * FROM {s.O} LEFT JOIN ({HUMAN_GENE_WIDE}) ON o_human_gene_id = hg_id"
+)
 
 GENE_RECORDS = f"""
 WITH mouse AS ({MOUSE_GENE_WIDE}), human AS ({HUMAN_GENE_WIDE})
@@ -81,9 +85,13 @@ MOUSE_MAPPING = f"SELECT * FROM {s.MG} LEFT JOIN {s.MMF} ON mg_id = mmf_mouse_ge
 
 HUMAN_MAPPING = f"SELECT * FROM {s.HG} LEFT JOIN {s.HMF} ON hg_id = hmf_human_gene_id"
 
-ORTHOLOG_MOUSE_MAPPING = f"SELECT * FROM {s.O} LEFT JOIN ({MOUSE_MAPPING}) ON o_mouse_gene_id = mg_id"
+ORTHOLOG_MOUSE_MAPPING = (
+    f"SELECT * FROM {s.O} LEFT JOIN ({MOUSE_MAPPING}) ON o_mouse_gene_id = mg_id"
+)
 
-ORTHOLOG_HUMAN_MAPPING = f"SELECT * FROM {s.O} LEFT JOIN ({HUMAN_MAPPING}) ON o_human_gene_id = hg_id"
+ORTHOLOG_HUMAN_MAPPING = (
+    f"SELECT * FROM {s.O} LEFT JOIN ({HUMAN_MAPPING}) ON o_human_gene_id = hg_id"
+)
 
 ORTHOLOG_MAPPING_FLAT = (
     f"{ORTHOLOG_HUMAN_MAPPING} LEFT JOIN ({MOUSE_MAPPING}) ON o_mouse_gene_id = mg_id"
@@ -126,7 +134,8 @@ RELEASE_SUMMARY = " UNION ALL ".join(
 )
 
 TRIAL_RELEASE_SIZES = f"""
-SELECT row_limit, dataset, if(row_limit < 0, size, least(size, row_limit)) AS row_count, column_count
+SELECT row_limit, dataset, if(row_limit < 0, size, least(size, row_limit)) AS row_count,
+       column_count
 FROM (
     SELECT unnest([-1, 100, 0]) AS row_limit, dataset, row_count AS size, column_count
     FROM ({RELEASE_SUMMARY})

@@ -92,15 +92,15 @@ def gene_records(sources: Sources) -> DataFrame:
     Nothing is lost. A bin, mouse gene or human gene that no ortholog names keeps rows of its own,
     with nulls elsewhere; a bin is never attached through its own mouse gene.
     """
-    mouse, human = run_together(sources.spark, lambda build: build(sources), [mouse_star, human_star])
+    mouse, human = run_together(sources.spark, lambda star: star(sources), [mouse_star, human_star])
     records = (
         sources.star("ortholog")
         .attach("o_id", sources.keyed("fusil", "ortholog_id"), "full")
         .attach("o_mouse_gene_id", mouse.on("mg_id"), "full")
         .attach("o_human_gene_id", human.on("hg_id"), "full")
     )
-    columns = sources.columns("ortholog", "fusil") + _mouse_columns(sources) + _human_columns(sources)
-    return project(records.rows, columns)
+    gene_columns = _mouse_columns(sources) + _human_columns(sources)
+    return project(records.rows, sources.columns("ortholog", "fusil") + gene_columns)
 
 
 def ortholog_calls(spark: SparkSession, origin: Origin) -> DataFrame:

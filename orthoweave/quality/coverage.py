@@ -29,7 +29,8 @@ def rows_per_human_gene(sources: Sources, names: Sequence[str]) -> DataFrame:
     """
     tables = [gene_ids(sources, HUMAN).rows, *map(sources.plain, names)]
     mentions = stack(
-        rows.selectExpr("human_gene_id", f"{number} AS source") for number, rows in enumerate(tables)
+        rows.selectExpr("human_gene_id", f"{number} AS source")
+        for number, rows in enumerate(tables)
     )
     counts = [
         F.count_if(F.col("source") == number).alias(name)
@@ -40,7 +41,7 @@ def rows_per_human_gene(sources: Sources, names: Sequence[str]) -> DataFrame:
 
 
 def evidence_coverage(spark: SparkSession, origin: Origin) -> DataFrame:
-    """Count human genes by the combination of sources that have a row for them, to show the gaps."""
+    """Count human genes by the combination of sources that cover them, to show the gaps."""
     sources = Sources(spark, origin)
     all_genes = sources.plain("human_gene").agg(F.count("*")).scalar()
     return (

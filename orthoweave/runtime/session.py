@@ -8,12 +8,18 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# These apply unless the cluster or the caller has chosen a value.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Wide rows are costly to sort, so joins hash one side when all its partitions prove small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Joins multiply rows here, so even a little shuffled data is worth a task on an idle core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
+
+# These can only be chosen before the session starts.
+STARTUP_SETTINGS = {
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A release has more stages than the default cache of generated code holds. Jobs add no jars
@@ -37,7 +43,15 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for name, value in unless_chosen(spark, DEFAULT_SETTINGS).items():
+        spark.conf.set(name, value)
+    return spark
+
+
+def unless_chosen(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """Those of the ``defaults`` for which the session has no value of its own."""
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
 
 
 def is_local(spark: SparkSession) -> bool:

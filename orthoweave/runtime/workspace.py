@@ -45,7 +45,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 def materialize_if_large(rows: DataFrame, label: str) -> DataFrame:
-    """Like :func:`materialize`, unless ``rows`` reads so little that computing it again is cheaper."""
+    """Like :func:`materialize`, unless ``rows`` reads so little that recomputing is cheaper."""
     return rows if is_small(rows) else materialize(rows, label)
 
 

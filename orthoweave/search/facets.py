@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from orthoweave.functions.lists import or_empty
 from orthoweave.plans.wide import gene_records
 from orthoweave.sources import Origin, Sources
 
@@ -26,24 +27,24 @@ FACETS = (
 def count_facets(records: DataFrame, facets: Sequence[str] = FACETS) -> DataFrame:
     """Per ``facet`` and non-null ``value``: its records, and their distinct genes of each species.
 
-    A record counts once under each element of a list. The distinct counts are shuffled by value
-    and gene together, so a value that most records have is not counted by a single task.
+    A record counts once under each element of a list. Records are first counted by value and gene
+    together, so a value that most of them have is not counted by a single task.
     """
-
-    def entries(facet: str) -> str:
-        if isinstance(records.schema[facet].dataType, ArrayType):
-            entry = f"named_struct('facet', '{facet}', 'value', element)"
-            return f"transform(coalesce({facet}, array()), element -> {entry})"
-        return f"array(named_struct('facet', '{facet}', 'value', {facet}))"
-
+    values = [_values_of(records, facet) for facet in facets]
+    numbers = [F.array_repeat(F.lit(number), F.size(own)) for number, own in enumerate(values)]
+    entries = F.arrays_zip(F.concat(*numbers).alias("number"), F.concat(*values).alias("value"))
+    by_mouse, by_human = ["number", "value", "mg_id"], ["number", "value", "hg_id"]
     return (
-        records.selectExpr("mg_id", "hg_id", f"inline(concat({', '.join(map(entries, facets))}))")
+        records.select("mg_id", "hg_id", F.inline(entries))
         .where(F.col("value").isNotNull())
-        .groupBy("facet", "value")
+        .groupingSets([by_mouse, by_human], "number", "value", "mg_id", "hg_id")
+        # Both groupings see every record, so only one of them counts the records.
+        .agg(F.when(F.grouping("hg_id") == 1, F.count("*")).alias("records"))
+        .groupBy(F.lit(list(facets))[F.col("number")].alias("facet"), "value")
         .agg(
-            F.count("*").alias("records"),
-            F.count_distinct("mg_id").alias("mouse_genes"),
-            F.count_distinct("hg_id").alias("human_genes"),
+            F.sum("records").alias("records"),
+            F.count("mg_id").alias("mouse_genes"),
+            F.count("hg_id").alias("human_genes"),
         )
     )
 
@@ -51,3 +52,8 @@ def count_facets(records: DataFrame, facets: Sequence[str] = FACETS) -> DataFram
 def facet_counts(spark: SparkSession, origin: Origin) -> DataFrame:
     """Count the wide records and their genes for every value of every search filter."""
     return count_facets(gene_records(Sources(spark, origin)))
+
+
+def _values_of(records: DataFrame, facet: str) -> Column:
+    is_list = isinstance(records.schema[facet].dataType, ArrayType)
+    return (or_empty(facet) if is_list else F.array(facet)).cast("array<string>")

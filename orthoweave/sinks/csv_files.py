@@ -33,12 +33,10 @@ def publish_csv(rows: DataFrame, path: str) -> DataFrame:
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The rows that :func:`publish_csv` wrote with this ``schema``."""
     nested = _nested(schema)
-    flat = StructType(
-        [StructField(field.name, StringType()) if field.name in nested else field for field in schema]
-    )
+    fields = [StructField(f.name, StringType()) if f.name in nested else f for f in schema]
     # By default the reader takes a quoted empty string for null too; no text equals this marker.
-    reader = spark.read.schema(flat).options(**_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex)
-    return reader.csv(path).withColumns(
+    reader = spark.read.options(**_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex)
+    return reader.csv(path, StructType(fields)).withColumns(
         {name: F.from_json(quoted(name), data_type) for name, data_type in nested.items()}
     )
 

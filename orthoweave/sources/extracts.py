@@ -52,10 +52,13 @@ TABLE_SCHEMAS = {
 
 FILES_PER_BATCH = 1000
 
+# By default a stream silently skips a file that is a week older than the newest it has seen.
+_ANY_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class ExtractFolder:
-    """A folder that holds each table as ``<table>.parquet``, either one file or a folder of them."""
+    """A folder that holds each table as ``<table>.parquet``: one file or a folder of them."""
 
     path: str
 
@@ -70,8 +73,8 @@ class ExtractFolder:
         """A table as a stream of the files it has and those it gains."""
         # A file stream takes a plain path for a folder; a pattern also matches a single file.
         pattern = child_path(self.path, f"{{{name}.parquet}}")
-        reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+        reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
+        return reader.schema(TABLE_SCHEMAS[name]).parquet(pattern)
 
     def read(self, spark: SparkSession, source: SourceSpec) -> DataFrame:
         rows = self.table(spark, source.extract)

@@ -29,7 +29,11 @@ def for_each_species(sources: Sources, build: Callable[[Species], DataFrame]) ->
 def genes(sources: Sources, species: Species) -> DataFrame:
     """``gene_id``, public ``accession``, ``ensembl_gene_acc_id``, ``symbol`` and ``name``."""
     return sources.plain(species.genes).selectExpr(
-        "id AS gene_id", f"{species.accession} AS accession", "ensembl_gene_acc_id", "symbol", "name"
+        "id AS gene_id",
+        f"{species.accession} AS accession",
+        "ensembl_gene_acc_id",
+        "symbol",
+        "name",
     )
 
 
@@ -72,15 +76,18 @@ def gene_pairs(sources: Sources) -> Star:
 
 
 def viability_tests(sources: Sources) -> DataFrame:
-    """The tests of all stages, with their ``stage``. An extract may have more than the two usual."""
+    """All tests with their ``stage``. An extract may hold stages besides the two sources."""
     if isinstance(sources.store, ExtractFolder):
         return sources.feed("viability")
-    stages = {spec.name: spec.selector[1] for spec in SOURCES.values() if spec.extract == "viability"}
-    return stack(sources.plain(name).withColumn("stage", F.lit(stages[name])) for name in stages)
+    return stack(
+        sources.plain(name).withColumn("stage", F.lit(spec.selector[1]))
+        for name, spec in SOURCES.items()
+        if spec.extract == "viability"
+    )
 
 
 def tested_mouse_genes(sources: Sources) -> DataFrame:
-    """Existing mouse genes with an adult test: ``mouse_gene_id``, and whether any was ``lethal``."""
+    """Existing genes with adult tests: ``mouse_gene_id``, and whether any test was ``lethal``."""
     tested = (
         sources.plain("combined_adult_viability")
         .groupBy("mouse_gene_id")

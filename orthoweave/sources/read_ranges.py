@@ -50,10 +50,9 @@ def balanced_read_ranges(
     """
     sources = Sources(spark, origin)
     splits = balanced_splits(sources, names, range_count)
+    cuts = {name: split.cuts for name, split in splits.items()}
     return stack(
-        _count_ranges(
-            _keys(sources, name), source_spec(name).prefix, splits[name].cuts if name in splits else []
-        )
+        _count_ranges(_keys(sources, name), source_spec(name).prefix, cuts.get(name, []))
         for name in names
     )
 

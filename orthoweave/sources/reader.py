@@ -15,7 +15,7 @@ from orthoweave.operators.star import Star
 from orthoweave.runtime.threads import run_together
 from orthoweave.sources.database import Database
 from orthoweave.sources.extracts import ExtractFolder
-from orthoweave.sources.registry import SourceSpec, column_of, source_spec
+from orthoweave.sources.registry import SOURCES, SourceSpec, column_of, source_spec
 
 
 class Store(Protocol):
@@ -63,6 +63,12 @@ class Sources:
         """A source with the column names it has in the datasets."""
         return prefix_columns(self.plain(name), source_spec(name).prefix)
 
+    def create_views(self, names: Iterable[str] = SOURCES, with_prefixes: bool = True) -> None:
+        """Make the named sources available to SQL, replacing earlier views of their names."""
+        for name in names:
+            rows = self.prefixed(name) if with_prefixes else self.plain(name)
+            rows.createOrReplaceTempView(name)
+
     def columns(self, *names: str) -> list[str]:
         """The prefixed columns of the named sources, in order."""
         return [column_of(name, column) for name in names for column in self.plain(name).columns]

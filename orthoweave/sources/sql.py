@@ -6,7 +6,8 @@ no regard for scale, and the tests hold the jobs to it.
 
 
 def _prefixed(prefix: str, columns: str, rows: str) -> str:
-    return f"(SELECT COLUMNS('.*') AS '{prefix}_\\0' FROM (SELECT {columns} FROM {rows})) AS {prefix}"
+    own = f"(SELECT {columns} FROM {rows})"
+    return f"(SELECT COLUMNS('.*') AS '{prefix}_\\0' FROM {own}) AS {prefix}"
 
 
 def _annotation(prefix: str, provider: str, facts: str = "") -> str:

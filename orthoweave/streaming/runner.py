@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orthoweave.runtime.session import is_small, session_settings
+from orthoweave.runtime.session import is_small, session_settings, unless_chosen
 from orthoweave.runtime.workspace import child_path
 from orthoweave.sinks.batch_table import BatchTable
 from orthoweave.sources.extracts import FILES_PER_BATCH
@@ -65,8 +65,7 @@ def follow(
 
     spark = stream.sparkSession
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    settings = {name: spark.conf.get(name, None) or value for name, value in STATE_SETTINGS.items()}
-    with session_settings(spark, settings):
+    with session_settings(spark, unless_chosen(spark, STATE_SETTINGS)):
         query = (
             stream.writeStream.outputMode("update")
             .option("checkpointLocation", child_path(table.path, PROGRESS_FOLDER))

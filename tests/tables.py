@@ -45,14 +45,15 @@ def write_extracts(folder: Path | str, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
-def deliver(folder: Path | str, table: str, rows: Iterable[Mapping]) -> None:
-    """Add one file of rows to a table."""
+def deliver(folder: Path | str, table: str, rows: Iterable[Mapping]) -> Path:
+    """Add one file of rows to a table, and return its path."""
     columns = (column.split() for column in TABLE_SCHEMAS[table].split(","))
     schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in columns])
     path = Path(folder, f"{table}.parquet")
     path.mkdir(parents=True, exist_ok=True)
-    number = len(list(path.iterdir()))
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), path / f"part-{number:04d}.parquet")
+    file = path / f"part-{len(list(path.iterdir())):04d}.parquet"
+    pq.write_table(pa.Table.from_pylist(list(rows), schema), file)
+    return file
 
 
 def records(names: str, *rows: Sequence) -> list[dict]:
@@ -60,6 +61,11 @@ def records(names: str, *rows: Sequence) -> list[dict]:
     return [dict(zip(names.split(), row, strict=True)) for row in rows]
 
 
+def numbered(names: str, rows: Iterable[Sequence]) -> list[dict]:
+    """Like :func:`records`, with an ``id`` that counts the rows."""
+    return [{"id": number, **row} for number, row in enumerate(records(names, *rows))]
+
+
 class OddTables:
     """Tables with every kind of dirt, in which one value holds a third of each foreign key."""
 
@@ -208,4 +214,5 @@ class OddTables:
             ortholog_id=self._key(),
             **self._call(),
         )
-        return [{**row, "change_id": row["id"]} for row in changes if row["ortholog_id"] is not None]
+        addressed = (change for change in changes if change["ortholog_id"] is not None)
+        return [{**change, "change_id": change["id"]} for change in addressed]

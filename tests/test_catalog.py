@@ -63,8 +63,8 @@ def test_unknown_names_are_refused():
 
 
 def test_display_columns_come_from_the_catalog_file(spark, empty_extracts, tmp_path):
-    shown = gene_records_display(spark, empty_extracts, display_catalog(tmp_path, "bin_code", "bin"))
-    assert shown.columns == ["f_bin_code", "f_bin"]
+    catalog = display_catalog(tmp_path, "bin_code", "bin")
+    assert gene_records_display(spark, empty_extracts, catalog).columns == ["f_bin_code", "f_bin"]
 
 
 def test_a_display_column_that_the_dataset_lacks_is_refused(spark, empty_extracts, tmp_path):

@@ -75,6 +75,20 @@ def test_a_declared_dataset(spark, tiny_extracts, output):
     assert_matches_sql(spark.read.parquet(output), tiny_extracts, catalog_sql.ORTHOLOG_EVIDENCE)
 
 
+@pytest.mark.parametrize(
+    ("text", "flags"),
+    [
+        ("SELECT clin_human_gene_id AS gene FROM clingen;", []),
+        ("SELECT c.human_gene_id AS gene FROM CLINGEN c", ["--plain"]),
+    ],
+)
+def test_a_query_of_the_users_own(spark, tiny_extracts, tmp_path, output, text, flags):
+    (tmp_path / "query.sql").write_text(text)
+    main(["sql", str(tmp_path / "query.sql"), tiny_extracts, output, *flags])
+    expected = "SELECT human_gene_id AS gene FROM human_annotation WHERE provider = 'clingen'"
+    assert_matches_sql(spark.read.parquet(output), tiny_extracts, expected)
+
+
 def test_a_stream_leaves_a_table_to_resume(spark, tiny_extracts, tmp_path):
     main(["stream", "stream_allele_categories", tiny_extracts, str(tmp_path)])
     assert (tmp_path / "batch-000000").exists()

@@ -9,7 +9,7 @@ from orthoweave.graphs.families import lethal_evidence_distance
 from orthoweave.operators.graph import connected_components, nearest_sources
 from orthoweave.runtime.session import session_settings
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.tables import records, write_extracts
+from tests.tables import numbered, records, write_extracts
 
 
 def components_of(labels):
@@ -25,7 +25,8 @@ def components_of(labels):
 def test_components_of_a_long_chain_a_hub_and_pairs(spark, at_scale, adaptive):
     chain = random.Random(0).sample(range(-(2**62), -1), 1000)
     spokes = range(1, 500)
-    links = [*pairwise(chain), *((0, spoke) for spoke in spokes), (900, 901), (901, 900), (950, 950)]
+    pairs = [(900, 901), (901, 900), (950, 950)]
+    links = [*pairwise(chain), *((0, spoke) for spoke in spokes), *pairs]
     with session_settings(spark, {"spark.sql.adaptive.enabled": adaptive}):
         labels = connected_components(spark.createDataFrame(links, "x long, y long"), "x", "y")
         assert components_of(labels) == [sorted(chain), [0, *spokes], [900, 901]]
@@ -37,7 +38,8 @@ def test_nearest_sources_in_tasks_and_level_by_level(spark, at_scale, links_per_
     sources = {0: 70, 4: 40}
     path = [(0, n + step, n, sources.get(n + step)) for n in range(4) for step in (0, 1)]
     unreachable = [(1, 8, 8, None), (1, 9, 8, None)]
-    links = spark.createDataFrame(path + unreachable, "group long, near long, far long, source long")
+    schema = "group long, near long, far long, source long"
+    links = spark.createDataFrame(path + unreachable, schema)
     assert_same_rows(
         nearest_sources(links, links_per_task),
         [(0, 1, 70), (3, 1, 40), (1, 2, 70), (3, 2, 40), (1, 3, 70), (2, 3, 40), (2, 4, 40)],
@@ -51,7 +53,7 @@ def test_lethal_evidence_is_carried_along_a_chain_of_any_length(spark, tmp_path)
         tmp_path,
         mouse_gene=genes,
         human_gene=genes,
-        ortholog=records("id mouse_gene_id human_gene_id", *((n, *p) for n, p in enumerate(pairs))),
+        ortholog=numbered("mouse_gene_id human_gene_id", pairs),
         viability=records("id stage mouse_gene_id category", (1, "adult", 0, "lethal")),
     )
     expected = [("mouse", n, 2 * n, 0) for n in range(150)]

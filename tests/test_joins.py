@@ -130,8 +130,8 @@ def test_group_totals_are_exact_and_leave_a_hot_group_spread(spark, spread_wide)
     with session_settings(spark, {"spark.sql.files.minPartitionNum": str(PARTITIONS)}):
         totals = with_group_totals(rows, ["key"], size=F.count("*"), last=F.max("id"))
         assert largest_share(totals.where("size > 0")) < 2 / PARTITIONS
-    expected = [(n, 7, ROWS // 3, ROWS - 3) if n % 3 == 0 else (n, n + 100, 1, n) for n in range(ROWS)]
-    assert_same_rows(totals, expected)
+    hot = [(n, 7, ROWS // 3, ROWS - 3) for n in range(0, ROWS, 3)]
+    assert_same_rows(totals, hot + [(n, n + 100, 1, n) for n in range(ROWS) if n % 3])
 
 
 def test_sets_through_a_bridge_are_distinct_null_free_and_in_code_point_order(spark):
@@ -141,7 +141,8 @@ def test_sets_through_a_bridge_are_distinct_null_free_and_in_code_point_order(sp
     labels = spark.createDataFrame(
         [(1, "b"), (2, "𝒜"), (3, "Ａ"), (4, ""), (5, None)], "id int, text string"
     )
-    sets = sets_via_bridge(many(bridge, "label", ["owner"]), one(labels, "id"), "owner", "text", "all")
+    by_label = many(bridge, "label", ["owner"])
+    sets = sets_via_bridge(by_label, one(labels, "id"), "owner", "text", "texts")
     assert_same_rows(sets, [(1, ["", "b", "Ａ", "𝒜"]), (2, [])])
 
 

@@ -75,14 +75,16 @@ def test_no_model_sees_the_label_it_predicts(spark):
     # A tree that saw the one outlier would single it out and give it back.
     examples = spark.range(24).selectExpr("id", "if(id = 23, 1000d, 0d) AS label")
     tree = partial(DecisionTreeRegressor, maxDepth=2)
-    scored = cross_fit(examples, "id", ["id"], F.col("label"), tree, F.col("prediction"), F.lit(-1.0))
+    label, prediction = F.col("label"), F.col("prediction")
+    scored = cross_fit(examples, "id", ["id"], label, tree, prediction, fallback=F.lit(-1.0))
     assert scored.where("id = 23").first().predicted == 0
     assert scored.count() == 24
 
 
 def test_constraint_classes_are_tight(spark, sample_extracts):
-    classes = constraint_clusters(spark, sample_extracts).toPandas().set_index("gnp_id").sort_index()
-    scores = query(sample_extracts, sql.COMPLETE_PROFILES).to_pandas().set_index("gnp_id").sort_index()
+    classes = constraint_clusters(spark, sample_extracts).toPandas()
+    scores = query(sample_extracts, sql.COMPLETE_PROFILES).to_pandas()
+    classes, scores = (rows.set_index("gnp_id").sort_index() for rows in (classes, scores))
     assert classes.index.equals(scores.index)
     points = ((scores - scores.mean()) / scores.std(ddof=0)).to_numpy()
     centres = np.array([points[classes.cluster == number].mean(axis=0) for number in range(5)])
@@ -97,7 +99,7 @@ def test_constraint_classes_are_tight(spark, sample_extracts):
 def test_few_distinct_profiles_each_get_a_class(spark, tmp_path, profiles):
     # Most rows are copies of the first profile, and three of the four scores are constant.
     values = [*range(profiles), *[0] * (200 if profiles else 0), None, float("nan")]
-    rows = [{"id": n, **dict.fromkeys(PROFILE, 0.1), "pli": value} for n, value in enumerate(values)]
+    rows = [{"id": n, **dict.fromkeys(PROFILE, 0.1), "pli": pli} for n, pli in enumerate(values)]
     classes = constraint_clusters(spark, write_extracts(tmp_path, gnomad_plof=rows)).collect()
     assert len(classes) == len(values) - 2
     assert len({row.cluster for row in classes}) == profiles

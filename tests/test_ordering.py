@@ -1,6 +1,6 @@
 import random
-import statistics
 from itertools import groupby
+from statistics import mean, median
 
 import pytest
 
@@ -53,7 +53,7 @@ def test_each_row_gets_its_successor_within_its_group(rows):
 
 def test_medians_are_exact(rows):
     values = {name: [row[2] for row in members] for name, members in in_groups().items()}
-    expected = [(name, len(v), statistics.mean(v), statistics.median(v)) for name, v in values.items()]
+    expected = [(name, len(v), mean(v), median(v)) for name, v in values.items()]
     assert_same_rows(summarize_with_median(rows, ["grp"], "value", "id"), expected)
 
 

@@ -21,7 +21,8 @@ def test_overlaps_of_intervals_of_every_length(spark, at_scale):
     for _ in range(200):
         start = draw.randint(-3000, 3000) + draw.choice([0, 2**40])
         spans.append((start, start + draw.choice([0, 3, 15, 16, 63, 64, 1000, 2**41])))
-    rows = [(n, draw.choice(["1", "1", "2", None]) if n > 7 else "1", *s) for n, s in enumerate(spans)]
+    tracks = ["1"] * 8 + draw.choices(["1", "1", "2", None], k=200)
+    rows = [(number, tracks[number], *span) for number, span in enumerate(spans)]
     sound = [row for row in rows if None not in row and row[2] <= row[3]]
     expected = [
         (a[0], b[0])

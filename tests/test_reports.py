@@ -11,7 +11,7 @@ from orthoweave.quality.calls import QUARANTINE_FOLDER, VALID_FOLDER, ortholog_v
 from orthoweave.quality.profile import profile_columns, record_column_profile
 from orthoweave.sources.registry import CONSTRAINT_SCORES
 from tests.comparison import assert_matches_sql, assert_same_rows, query
-from tests.tables import records, write_extracts
+from tests.tables import numbered, records, write_extracts
 
 
 def test_the_profile_counts_exactly_and_estimates_closely(spark, extracts):
@@ -53,7 +53,8 @@ def test_validation_writes_every_call_to_exactly_one_table(spark, odd_extracts,
     valid = spark.read.parquet(str(tmp_path / VALID_FOLDER))
     quarantine = spark.read.parquet(str(tmp_path / QUARANTINE_FOLDER))
     assert quarantine.where("size(problems) = 0").isEmpty()
-    assert_matches_sql(valid.unionByName(quarantine.drop("problems")), odd_extracts, "FROM ortholog")
+    written = valid.unionByName(quarantine.drop("problems"))
+    assert_matches_sql(written, odd_extracts, "FROM ortholog")
 
 
 def test_candidates_are_uncurated_with_a_finite_score_and_ties_share_a_rank(
@@ -65,11 +66,11 @@ def test_candidates_are_uncurated_with_a_finite_score_and_ties_share_a_rank(
         tmp_path,
         mouse_gene=[{"id": 1}, {"id": 2}],
         human_gene=[{"id": gene} for gene in range(1, 6)],
-        ortholog=records("id mouse_gene_id human_gene_id", *((n, *p) for n, p in enumerate(pairs))),
+        ortholog=numbered("mouse_gene_id human_gene_id", pairs),
         viability=records(
             "id stage mouse_gene_id category", *((n, "adult", n, "lethal") for n in (1, 2, 9))
         ),
-        gnomad_plof=records("id human_gene_id oe_lof_upper", *((n, *s) for n, s in enumerate(scores))),
+        gnomad_plof=numbered("human_gene_id oe_lof_upper", scores),
         human_annotation=records("id provider human_gene_id", (1, "clingen", 5)),
     )
     ranking = candidate_gene_ranking(spark, folder).drop("hgnc_acc_id", "symbol")

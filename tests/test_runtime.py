@@ -3,7 +3,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from orthoweave.runtime.session import is_small, session_settings
+from orthoweave.runtime.session import build_session, is_small, session_settings
 from orthoweave.runtime.threads import run_together
 from orthoweave.runtime.workspace import SHARED_FOLDER_SETTING, materialize, scratch_folder
 
@@ -27,6 +27,11 @@ def test_what_is_small_follows_the_broadcast_threshold(spark, threshold, small):
         assert is_small(spark.range(10_000)) == small
 
 
+def test_a_session_keeps_the_settings_it_has_chosen(spark):
+    with session_settings(spark, {"spark.sql.session.timeZone": "Europe/London"}):
+        assert build_session().conf.get("spark.sql.session.timeZone") == "Europe/London"
+
+
 def test_settings_are_put_back_after_a_failure(spark):
     settings = {"spark.sql.shuffle.partitions": "99", "orthoweave.test": "on"}
     before = [spark.conf.get(name, None) for name in settings]

@@ -1,5 +1,6 @@
 """Arrival order, batch sizes, redelivery and restarts do not change what a stream's table holds."""
 
+import os
 import random
 
 import pytest
@@ -63,3 +64,14 @@ def test_a_late_upsert_does_not_bring_back_a_deleted_mapping(spark, tmp_path):
     late = records(columns, (3, "upsert", START, 1), (4, "upsert", START, 3))
     deliver(folder, "ortholog_change", late)
     assert_same_rows(stream_mapping_upsert(spark, folder, state).select("o_id"), [(2,)])
+
+
+def test_a_file_that_was_written_long_before_it_arrived_is_read(spark, tmp_path):
+    columns = "entry_id list_id term submitted_at"
+    on_time, late = records(columns, (1, 1, "Aa", START)), records(columns, (2, 1, "AA ", START))
+    folder = write_extracts(tmp_path / "extracts", gene_list_entry=on_time)
+    state = str(tmp_path / "state")
+    stream_daily_lookup_counts(spark, folder, state)
+    os.utime(deliver(folder, "gene_list_entry", late), (START.timestamp(), START.timestamp()))
+    counts = stream_daily_lookup_counts(spark, folder, state)
+    assert_same_rows(counts, [(START.date(), None, "aa", 2, 1)])
