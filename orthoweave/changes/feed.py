@@ -24,7 +24,7 @@ _VERSION_TYPE = "struct<changed_at: bigint, change_id: bigint>"
 
 def ortholog_changes(sources: Sources) -> DataFrame:
     """All changes as they were delivered."""
-    return sources.feed("ortholog_change")
+    return sources.plain("ortholog_change")
 
 
 def as_versions(changes: DataFrame) -> DataFrame:

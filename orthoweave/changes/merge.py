@@ -12,10 +12,12 @@ from orthoweave.changes.feed import (
     ortholog_changes,
     winning_changes,
 )
-from orthoweave.runtime.workspace import output_folder
+from orthoweave.runtime.workspace import child_path, output_folder
 from orthoweave.sinks.batch_table import VERSION, BatchTable, newest_wins
 from orthoweave.sources import Origin, Sources
 
+TABLE_FOLDER = "ortholog_table"
+
 
 def stored_orthologs(calls: DataFrame, path: str) -> BatchTable:
     """Open the table at ``path``; if there is none yet, it starts as a copy of ``calls``."""
@@ -32,13 +34,15 @@ def current_orthologs(table: BatchTable) -> DataFrame:
     return table.read().where(~F.col(DELETED)).select("id", *CALL_FIELDS, last_change)
 
 
-def ortholog_merge(spark: SparkSession, origin: Origin, table_path: str | None = None) -> DataFrame:
+def ortholog_merge(
+    spark: SparkSession, origin: Origin, output_root: str | None = None
+) -> DataFrame:
     """Merge the feed's inserts, updates and deletes into the stored calls and return the table.
 
     The table remembers which change each row comes from, so changes may be merged in any order
     and any number of times, and a stopped merge is completed by running it again.
     """
-    sources, path = Sources(spark, origin), output_folder(spark, table_path, "orthologs")
-    table = stored_orthologs(sources.plain("ortholog"), path)
+    sources, root = Sources(spark, origin), output_folder(spark, output_root, "merge")
+    table = stored_orthologs(sources.plain("ortholog"), child_path(root, TABLE_FOLDER))
     table.add(winning_changes(ortholog_changes(sources)))
     return current_orthologs(table)

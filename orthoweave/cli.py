@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from itertools import groupby
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from orthoweave.catalog.build import build_dataset
 from orthoweave.catalog.model import Catalog
@@ -17,9 +17,10 @@ from orthoweave.jobs import PUBLISHERS, REPORTS, STREAMS
 from orthoweave.plans.release import NO_LIMIT, release_build
 from orthoweave.quality.preview import PREVIEW_ROWS, preview_parquet
 from orthoweave.runtime.session import build_session
+from orthoweave.runtime.workspace import child_path
 from orthoweave.search.collection import SearchCollection, search_documents
 from orthoweave.sinks.folders import publish
-from orthoweave.sources import SOURCES, Database, EvenRanges, ExtractFolder, Sources
+from orthoweave.sources import FEEDS, SOURCES, Database, EvenRanges, ExtractFolder, Sources
 from orthoweave.sources.database import CLUSTER_RANGES
 from orthoweave.sources.extracts import FILES_PER_BATCH
 from orthoweave.sources.landing import LandingZone
@@ -28,6 +29,8 @@ from orthoweave.streaming.runner import Pace
 
 PASSWORD_VARIABLE = "ORTHOWEAVE_DB_PASSWORD"
 
+_TABLES = {**SOURCES, **FEEDS}
+
 log = logging.getLogger("orthoweave")
 
 
@@ -50,13 +53,13 @@ def release(options: argparse.Namespace) -> None:
 
 
 def run(options: argparse.Namespace) -> None:
-    """Run a batch job and write its result to OUTPUT."""
+    """Run a batch job and write its result to a folder below OUTPUT."""
     spark, store = _session(options), _store(options)
-    log.info("Running %s on %s into %s", options.job, store, options.output)
+    log.info("Running %s on %s, below %s", options.job, store, options.output)
     if options.job in PUBLISHERS:
         PUBLISHERS[options.job](spark, store, options.output)
     else:
-        publish(REPORTS[options.job](spark, store), options.output)
+        _write(REPORTS[options.job](spark, store), options.output, options.job)
 
 
 def stream(options: argparse.Namespace) -> None:
@@ -67,31 +70,31 @@ def stream(options: argparse.Namespace) -> None:
 
 
 def build(options: argparse.Namespace) -> None:
-    """Build a dataset that a catalog declares and write it to OUTPUT."""
+    """Build a dataset that a catalog declares and write it to a folder below OUTPUT."""
     declared = Catalog.load(options.catalog).dataset(options.dataset)
     sources = Sources(_session(options), _store(options))
-    log.info("Building %s from %s into %s", options.dataset, sources.store, options.output)
-    publish(build_dataset(sources, declared), options.output)
+    log.info("Reading %s", sources.store)
+    _write(build_dataset(sources, declared), options.output, options.dataset)
 
 
 def sql(options: argparse.Namespace) -> None:
-    """Run a query of your own, in which each source is a table, and write its rows to OUTPUT."""
+    """Run a query of your own over the sources; its folder below OUTPUT is named after FILE."""
     query = options.file.read_text(encoding="utf-8")
     sources = Sources(_session(options), _store(options))
-    log.info("Running %s on %s into %s", options.file, sources.store, options.output)
+    log.info("Reading %s", sources.store)
     # Sources that the query cannot be using need not exist.
-    sources.create_views([name for name in SOURCES if name in query.lower()], not options.plain)
-    publish(sources.spark.sql(query), options.output)
+    sources.create_views([name for name in _TABLES if name in query.lower()], not options.plain)
+    _write(sources.spark.sql(query), options.output, options.file.stem)
 
 
 def extract(options: argparse.Namespace) -> None:
-    """Copy one source from a database to OUTPUT, with prefixed columns."""
-    column = options.column or SOURCES[options.name].split_key
+    """Copy one source or feed from a database to a folder below OUTPUT, as landing does."""
+    column = options.column or _TABLES[options.name].split_key
     bounds = tuple(options.bounds) if options.bounds else None
     split = EvenRanges(column, options.ranges, bounds) if options.ranges > 1 else None
     database = _database(options)
-    log.info("Extracting %s from %s into %s", options.name, database, options.output)
-    publish(database.extract(_session(options), options.name, split), options.output)
+    log.info("Reading %s", database)
+    _write(database.extract(_session(options), options.name, split), options.output, options.name)
 
 
 def index(options: argparse.Namespace) -> None:
@@ -165,7 +168,7 @@ def _parser() -> argparse.ArgumentParser:
     own.add_argument("--plain", action="store_true", help="columns have no prefixes")
 
     own = add(extract)
-    own.add_argument("name", choices=SOURCES, metavar="NAME", help=", ".join(SOURCES))
+    own.add_argument("name", choices=_TABLES, metavar="NAME", help=", ".join(_TABLES))
     _add_source_and_output(own)
     own.add_argument("--column", help="the integer column to cut ranges of")
     own.add_argument("--bounds", type=int, nargs=2, help="by default the column's extremes")
@@ -187,7 +190,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_source_and_output(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("source", metavar="SOURCE", help="a JDBC URL or a folder of extracts")
-    parser.add_argument("output", metavar="OUTPUT", help="a folder on any Hadoop file system")
+    parser.add_argument("output", metavar="OUTPUT", help="a root on any Hadoop file system")
     parser.add_argument("--landed", action="store_true", help="SOURCE is from source_landing")
     database = parser.add_argument_group("if SOURCE is a database")
     database.add_argument("--user")
@@ -213,6 +216,11 @@ def _pair(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _write(rows: DataFrame, root: str, name: str) -> None:
+    log.info("Writing %s", child_path(root, name))
+    publish(rows, child_path(root, name))
+
+
 def _session(options: argparse.Namespace) -> SparkSession:
     settings = {"spark.jars": options.jars} if options.jars else None
     return build_session(master=options.master, settings=settings)

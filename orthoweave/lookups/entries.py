@@ -13,7 +13,7 @@ ENTRY_COLUMNS = ("entry_id", "list_id", "term")
 
 def list_entries(sources: Sources) -> DataFrame:
     """All lines as they were delivered, some of them twice."""
-    return sources.feed("gene_list_entry")
+    return sources.plain("gene_list_entry")
 
 
 def of_species(entries: DataFrame, species: Species) -> DataFrame:

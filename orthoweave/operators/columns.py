@@ -24,11 +24,6 @@ def prefix_columns(rows: DataFrame, prefix: str) -> DataFrame:
     return rows.toDF(*(prefixed(prefix, name) for name in rows.columns))
 
 
-def lower_case_columns(rows: DataFrame) -> DataFrame:
-    """Put column names in lower case; some databases report unquoted names in capitals."""
-    return rows.toDF(*(name.lower() for name in rows.columns))
-
-
 def require_columns(rows: DataFrame, names: Iterable[str], owner: str) -> None:
     """Refuse names that are not columns of ``rows``, which the error calls ``owner``."""
     present = set(rows.columns)

@@ -3,9 +3,10 @@
 from orthoweave.sources.database import Database, EvenRanges, ExplicitRanges
 from orthoweave.sources.extracts import ExtractFolder
 from orthoweave.sources.reader import Origin, Sources
-from orthoweave.sources.registry import HUMAN, MOUSE, SOURCES, SPECIES, SourceSpec, Species
+from orthoweave.sources.registry import FEEDS, HUMAN, MOUSE, SOURCES, SPECIES, SourceSpec, Species
 
 __all__ = [
+    "FEEDS",
     "HUMAN",
     "MOUSE",
     "SOURCES",

@@ -9,7 +9,7 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orthoweave.operators.columns import lower_case_columns, prefix_columns
+from orthoweave.operators.columns import prefix_columns
 from orthoweave.sources.registry import SourceSpec, source_spec
 
 # The customary split of a table on a cluster: this many ranges, between these keys.
@@ -90,12 +90,12 @@ class Database:
         table, split = self.table_names.get(source.name, source.name), self.splits.get(source.name)
         if split is None and self.max_ranges > 1:
             split = self._measure(spark, table, source.split_key)
-        return lower_case_columns(self.table(spark, table, split))
+        return _in_lower_case(self.table(spark, table, split))
 
     def extract(self, spark: SparkSession, source: str, split: Split | None = None) -> DataFrame:
         """One source with prefixed columns, read whole or in the given ranges."""
         prefix, table = source_spec(source).prefix, self.table_names.get(source, source)
-        return prefix_columns(lower_case_columns(self.table(spark, table, split)), prefix)
+        return prefix_columns(_in_lower_case(self.table(spark, table, split)), prefix)
 
     def properties(self) -> dict[str, str]:
         """The connection properties. Without a fetch size, PostgreSQL sends a range all at once."""
@@ -113,3 +113,8 @@ class Database:
     def __repr__(self) -> str:
         address = _URL_PARAMETERS.sub("", _URL_LOGIN.sub(r"\1", self.url))
         return f"database {address}" + (f" as {self.user}" if self.user else "")
+
+
+def _in_lower_case(rows: DataFrame) -> DataFrame:
+    """Some databases report unquoted column names in capitals."""
+    return rows.toDF(*(name.lower() for name in rows.columns))

@@ -78,7 +78,7 @@ def gene_pairs(sources: Sources) -> Star:
 def viability_tests(sources: Sources) -> DataFrame:
     """All tests with their ``stage``. An extract may hold stages besides the two sources."""
     if isinstance(sources.store, ExtractFolder):
-        return sources.feed("viability")
+        return sources.store.table(sources.spark, "viability")
     return stack(
         sources.plain(name).withColumn("stage", F.lit(spec.selector[1]))
         for name, spec in SOURCES.items()

@@ -8,7 +8,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orthoweave.operators.columns import lower_case_columns, prefix_columns, prefixed
+from orthoweave.operators.columns import prefix_columns, prefixed
 from orthoweave.operators.hot_keys import number_copies
 from orthoweave.operators.joins import JoinSide
 from orthoweave.operators.star import Star
@@ -24,9 +24,6 @@ class Store(Protocol):
     def read(self, spark: SparkSession, source: SourceSpec) -> DataFrame:
         """The source's rows and own columns, without prefix."""
 
-    def table(self, spark: SparkSession, name: str) -> DataFrame:
-        """Any table of the store, as it is kept."""
-
 
 Origin = str | os.PathLike | Store
 """A store, or a location: a JDBC connection string or the path of a folder of extracts."""
@@ -50,15 +47,11 @@ class Sources:
         self._stars: dict[tuple[str, str], Star] = {}
 
     def plain(self, name: str) -> DataFrame:
-        """A source with the database's column names."""
+        """A source or feed with the database's column names."""
         if name not in self._opened:
             self._opened[name] = self.store.read(self.spark, source_spec(name))
         return self._opened[name]
 
-    def feed(self, name: str) -> DataFrame:
-        """A table that lies beside the sources, with its rows as they were delivered."""
-        return lower_case_columns(self.store.table(self.spark, name))
-
     def prefixed(self, name: str) -> DataFrame:
         """A source with the column names it has in the datasets."""
         return prefix_columns(self.plain(name), source_spec(name).prefix)

@@ -141,12 +141,22 @@ SOURCES: Mapping[str, SourceSpec] = {
     )
 }
 
+# Tables that keep arriving beside the sources and are no part of a release. Rows may come twice.
+FEEDS: Mapping[str, SourceSpec] = {
+    spec.name: spec
+    for spec in (
+        SourceSpec("gene_list_entry", "gle_", "gene_list_entry", split_key="entry_id"),
+        SourceSpec("ortholog_change", "oc_", "ortholog_change", split_key="change_id"),
+    )
+}
+
 
 def source_spec(name: str) -> SourceSpec:
-    """The source of that name; an unknown name is refused with the known ones."""
-    if name not in SOURCES:
-        raise ValueError(f"Unknown source {name!r}; the sources are {', '.join(SOURCES)}")
-    return SOURCES[name]
+    """The source or feed of that name; an unknown name is refused with the known ones."""
+    known = {**SOURCES, **FEEDS}
+    if name not in known:
+        raise ValueError(f"Unknown source {name!r}; the sources are {', '.join(known)}")
+    return known[name]
 
 
 def column_of(source: str, column: str) -> str:

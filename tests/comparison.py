@@ -44,9 +44,9 @@ def assert_same_rows(actual: Rows, expected: Rows) -> None:
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, folder: str, sql: str) -> None:
     expected = query(folder, sql)
-    assert result.columns == expected.column_names
+    assert result.schema.names == expected.schema.names
     assert_same_rows(result, expected)
 
 

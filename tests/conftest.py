@@ -26,7 +26,7 @@ AT_SCALE_SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session("tests", "local[4]", TEST_SETTINGS)
+    session = build_session("tests", "local[*]", TEST_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get(SHARED_FOLDER_SETTING, None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))

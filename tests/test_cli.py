@@ -1,6 +1,7 @@
 import pytest
 
 from orthoweave.catalog import sql as catalog_sql
+from orthoweave.changes import sql as changes_sql
 from orthoweave.cli import PASSWORD_VARIABLE, main
 from orthoweave.jobs import PUBLISHERS, REPORTS, STREAMS
 from orthoweave.plans import sql
@@ -51,7 +52,7 @@ def test_an_extract_in_ranges(spark, database, tiny_extracts, output, monkeypatc
     monkeypatch.setenv(PASSWORD_VARIABLE, PASSWORD)
     ranges = ["--ranges", "3", "--bounds", "0", "999999"]
     main(["extract", "ortholog", database.url, output, "--user", USER, *ranges])
-    assert_matches_sql(spark.read.parquet(output), tiny_extracts, sql.ORTHOLOG_CALLS)
+    assert_matches_sql(spark.read.parquet(f"{output}/ortholog"), tiny_extracts, sql.ORTHOLOG_CALLS)
 
 
 def test_a_trial_release_can_be_previewed_and_indexed(spark, tiny_extracts, output, capsys):
@@ -64,15 +65,20 @@ def test_a_trial_release_can_be_previewed_and_indexed(spark, tiny_extracts, outp
     assert spark.read.json(index).select("id").distinct().count() == 3
 
 
-def test_a_report_from_landed_sources(spark, tiny_extracts, output):
-    main(["run", "source_landing", tiny_extracts, f"{output}/landed"])
-    main(["run", "human_mapping", f"{output}/landed", f"{output}/report", "--landed"])
-    assert_matches_sql(spark.read.parquet(f"{output}/report"), tiny_extracts, sql.HUMAN_MAPPING)
+def test_a_report_from_landed_sources_and_a_feed(spark, tiny_extracts, output):
+    landed = f"{output}/landed"
+    main(["run", "source_landing", tiny_extracts, landed])
+    feed = database_of(spark, tiny_extracts, ["ortholog_change"])
+    main(["extract", "ortholog_change", feed.url, landed, "--user", USER, "--ranges", "2"])
+    main(["run", "mapping_release_diff", landed, output, "--landed"])
+    report = spark.read.parquet(f"{output}/mapping_release_diff")
+    assert_matches_sql(report, tiny_extracts, changes_sql.MAPPING_RELEASE_DIFF)
 
 
 def test_a_declared_dataset(spark, tiny_extracts, output):
     main(["build", "ortholog_evidence", tiny_extracts, output])
-    assert_matches_sql(spark.read.parquet(output), tiny_extracts, catalog_sql.ORTHOLOG_EVIDENCE)
+    dataset = spark.read.parquet(f"{output}/ortholog_evidence")
+    assert_matches_sql(dataset, tiny_extracts, catalog_sql.ORTHOLOG_EVIDENCE)
 
 
 @pytest.mark.parametrize(
@@ -86,7 +92,7 @@ def test_a_query_of_the_users_own(spark, tiny_extracts, tmp_path, output, text,
     (tmp_path / "query.sql").write_text(text)
     main(["sql", str(tmp_path / "query.sql"), tiny_extracts, output, *flags])
     expected = "SELECT human_gene_id AS gene FROM human_annotation WHERE provider = 'clingen'"
-    assert_matches_sql(spark.read.parquet(output), tiny_extracts, expected)
+    assert_matches_sql(spark.read.parquet(f"{output}/query"), tiny_extracts, expected)
 
 
 def test_a_stream_leaves_a_table_to_resume(spark, tiny_extracts, tmp_path):

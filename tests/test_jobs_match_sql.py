@@ -1,5 +1,7 @@
 """Every job whose result can be stated exactly returns what its plain SQL does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from orthoweave.analysis import genome, orthologs, scores, viability
@@ -16,6 +18,7 @@ from orthoweave.plans import flat, mapping, release, wide
 from orthoweave.plans import sql as plans_sql
 from orthoweave.quality import calls, coverage, identifiers, keys, preview
 from orthoweave.quality import sql as quality_sql
+from orthoweave.runtime.session import session_settings
 from orthoweave.search import documents, export, facets, postings
 from orthoweave.search import sql as search_sql
 from orthoweave.sources import landing
@@ -23,6 +26,7 @@ from orthoweave.sources import sql as sources_sql
 from orthoweave.streaming import alleles, lookups, mapping_updates
 from orthoweave.streaming import sql as streaming_sql
 from tests.comparison import assert_matches_sql
+from tests.conftest import AT_SCALE_SETTINGS
 
 SQL_OF_JOB = {
     release.release_build: plans_sql.RELEASE_SUMMARY,
@@ -92,6 +96,29 @@ SQL_OF_JOB = {
 }
 
 
+@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
+def runs(request, spark):
+    """A folder of extracts, and the coming results of the selected jobs on it.
+
+    Small jobs leave most cores idle, so they run side by side, each in a session of its own. On
+    the odd tables they take the paths that they would on huge ones.
+    """
+    folder = request.getfixturevalue(f"{request.param}_extracts")
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
+
+    def run(job):
+        session = spark.newSession()
+        with session_settings(session, AT_SCALE_SETTINGS if request.param == "odd" else {}):
+            return job(session, folder).toArrow()
+
+    pool = ThreadPoolExecutor(4)
+    jobs = [case["job"] for case in cases if case["runs"] == request.param]
+    yield folder, {job: pool.submit(run, job) for job in jobs}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("job", SQL_OF_JOB, ids=lambda job: job.__name__)
-def test_job_matches_its_sql(spark, extracts, job):
-    assert_matches_sql(job(spark, extracts), extracts, SQL_OF_JOB[job])
+def test_job_matches_its_sql(runs, job):
+    folder, results = runs
+    assert_matches_sql(results[job].result(), folder, SQL_OF_JOB[job])

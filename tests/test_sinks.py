@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from orthoweave.changes import sql
-from orthoweave.changes.merge import ortholog_merge
+from orthoweave.changes.merge import TABLE_FOLDER, ortholog_merge
 from orthoweave.sinks.batch_table import BatchTable, counts_add_up, newest_wins
 from orthoweave.sinks.csv_files import publish_csv
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -44,7 +44,7 @@ def test_a_write_that_was_not_committed_is_not_read(spark, tmp_path):
 
 def test_a_merge_can_be_stopped_and_repeated(spark, odd_extracts, tmp_path):
     ortholog_merge(spark, odd_extracts, str(tmp_path))
-    (tmp_path / "batch-000000" / "_SUCCESS").unlink()
+    (tmp_path / TABLE_FOLDER / "batch-000000" / "_SUCCESS").unlink()
     for _ in range(2):
         merged = ortholog_merge(spark, odd_extracts, str(tmp_path))
         assert_matches_sql(merged, odd_extracts, sql.MERGED_ORTHOLOGS)
