@@ -1,5 +1,7 @@
 """What the change jobs return, in DuckDB SQL."""
 
+from orthoweave.plans.sql import RELEASE_SUMMARY
+
 _FIELDS = (
     "mouse_gene_id",
     "human_gene_id",
@@ -22,6 +24,11 @@ UNION ALL
 SELECT *, NULL FROM ortholog ANTI JOIN winners ON id = ortholog_id
 """
 
+NEXT_RELEASE_SUMMARY = f"""
+WITH merged AS ({MERGED_ORTHOLOGS})
+FROM (WITH ortholog AS (SELECT * EXCLUDE (last_change_id) FROM merged) FROM ({RELEASE_SUMMARY}))
+"""
+
 _DIFFERING = ", ".join(
     f"if(a.{name} IS DISTINCT FROM b.{name}, '{name}', NULL)" for name in sorted(_FIELDS)
 )

@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orthoweave.catalog.build import build_dataset
 from orthoweave.catalog.model import Catalog
+from orthoweave.changes.pending import WithChanges
 from orthoweave.jobs import PUBLISHERS, REPORTS, STREAMS
 from orthoweave.plans.release import NO_LIMIT, release_build
 from orthoweave.quality.preview import PREVIEW_ROWS, preview_parquet
+from orthoweave.quality.verification import release_verification
 from orthoweave.runtime.session import build_session
 from orthoweave.runtime.workspace import child_path
 from orthoweave.search.collection import SearchCollection, search_documents
@@ -52,6 +54,14 @@ def release(options: argparse.Namespace) -> None:
     release_build(spark, _store(options), options.output, options.limit).show(truncate=False)
 
 
+def verify(options: argparse.Namespace) -> None:
+    """Hold the release below OUTPUT against its sources, and fail if it is not sound."""
+    checks = release_verification(_session(options), _store(options), options.output).toPandas()
+    print(checks.to_string(index=False))
+    if checks[["missing", "unexpected", "miscounted"]].any(axis=None):
+        raise SystemExit(f"The release in {options.output} does not match its sources")
+
+
 def run(options: argparse.Namespace) -> None:
     """Run a batch job and write its result to a folder below OUTPUT."""
     spark, store = _session(options), _store(options)
@@ -146,6 +156,8 @@ def _parser() -> argparse.ArgumentParser:
     _add_source_and_output(own)
     own.add_argument("--limit", type=int, default=NO_LIMIT, help="rows per dataset; -1 for all")
 
+    _add_source_and_output(add(verify))
+
     own = add(run)
     own.add_argument("job", choices=[*PUBLISHERS, *REPORTS], metavar="JOB", help="see 'jobs'")
     _add_source_and_output(own)
@@ -192,6 +204,7 @@ def _add_source_and_output(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("source", metavar="SOURCE", help="a JDBC URL or a folder of extracts")
     parser.add_argument("output", metavar="OUTPUT", help="a root on any Hadoop file system")
     parser.add_argument("--landed", action="store_true", help="SOURCE is from source_landing")
+    parser.add_argument("--with-changes", action="store_true", help="apply the ortholog changes")
     database = parser.add_argument_group("if SOURCE is a database")
     database.add_argument("--user")
     database.add_argument("--password", help=f"safer in the variable {PASSWORD_VARIABLE}")
@@ -228,8 +241,10 @@ def _session(options: argparse.Namespace) -> SparkSession:
 
 def _store(options: argparse.Namespace) -> Store:
     if options.source.startswith("jdbc:"):
-        return _database(options)
-    return LandingZone(options.source) if options.landed else ExtractFolder(options.source)
+        store = _database(options)
+    else:
+        store = LandingZone(options.source) if options.landed else ExtractFolder(options.source)
+    return WithChanges(store) if options.with_changes else store
 
 
 def _database(options: argparse.Namespace) -> Database:

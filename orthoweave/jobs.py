@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame
 
 from orthoweave.analysis import genome, orthologs, scores, viability
 from orthoweave.catalog import build
-from orthoweave.changes import history, merge, release_notes
+from orthoweave.changes import history, merge, pending, release_notes
 from orthoweave.graphs import families, synonyms
 from orthoweave.lookups import accessions, enrichment, terms
 from orthoweave.models import clusters, predictions
 from orthoweave.plans import flat, mapping, release, wide
-from orthoweave.quality import calls, coverage, identifiers, keys, profile
+from orthoweave.quality import calls, coverage, identifiers, keys, profile, verification
 from orthoweave.search import collection, documents, export, facets, postings
 from orthoweave.sources import landing, read_ranges
 from orthoweave.streaming import alleles, lookups, mapping_updates
@@ -40,6 +40,7 @@ PUBLISHERS = _by_name(
     documents.mouse_gene_documents,
     calls.ortholog_validation,
     merge.ortholog_merge,
+    pending.next_release_build,
 )
 
 # These keep a table and their progress in the folder that is their third argument.
@@ -90,6 +91,7 @@ REPORTS = _by_name(
     identifiers.allele_identity_conflicts,
     identifiers.synonym_route_differences,
     profile.record_column_profile,
+    verification.release_verification,
     orthologs.ortholog_cardinality,
     orthologs.reciprocal_best_orthologs,
     orthologs.support_method_agreement,

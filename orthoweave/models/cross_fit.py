@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from orthoweave.models.features import feature_array
 from orthoweave.operators.columns import stack
 from orthoweave.runtime.threads import run_together
+from orthoweave.runtime.workspace import materialize
 
 FOLDS = 3
 
@@ -27,20 +28,20 @@ def cross_fit(
     fallback: Column,
     folds: int = FOLDS,
 ) -> DataFrame:
-    """Add ``predicted`` to ``examples``, which is read many times and should be a stored table.
+    """Add ``predicted`` to ``examples``.
 
     Rows are dealt into ``folds`` by a hash of ``row_id``. Each fold is scored by a model that
     ``estimator`` fits to the rows of the other folds with a non-null ``target``; the models are
     fitted side by side. ``prediction`` picks the answer from a model's output. ``fallback`` is the
     answer where there is no other label to learn from.
     """
-    fold, labelled_folds = _deal_folds(examples.where(target.isNotNull()), row_id, folds)
-    if not labelled_folds:
-        return examples.withColumn("predicted", fallback)
-    rows = examples.withColumns(
-        {"_features": array_to_vector(feature_array(features)), "_target": target.cast("double")}
-    )
+    vector = array_to_vector(feature_array(features))
+    inputs = {"_features": vector, "_target": target.cast("double")}
+    rows = materialize(examples.withColumns(inputs), "examples")
     is_labelled = F.col("_target").isNotNull()
+    fold, labelled_folds = _deal_folds(rows.where(is_labelled), row_id, folds)
+    if not labelled_folds:
+        return rows.select(*examples.columns, fallback.alias("predicted"))
     if len(labelled_folds) == 1:
         # Only the one label's own row has to do without it.
         fold = F.when(is_labelled, fold).otherwise((min(labelled_folds) + 1) % folds)

@@ -23,7 +23,6 @@ from orthoweave.models.features import (
     calls_with_evidence,
     human_evidence,
 )
-from orthoweave.runtime.workspace import materialize
 from orthoweave.sources import HUMAN, MOUSE, Origin, Sources
 from orthoweave.sources.genes import gene_ids
 
@@ -60,7 +59,7 @@ def lethality_prediction(spark: SparkSession, origin: Origin) -> DataFrame:
         .join(evidence, "mouse_gene_id", "left")
     )
     scored = cross_fit(
-        materialize(genes, "examples"),
+        genes,
         row_id="mouse_gene_id",
         features=EVIDENCE_FEATURES,
         target=F.col("label"),
@@ -86,12 +85,12 @@ def bin_prediction(spark: SparkSession, origin: Origin) -> DataFrame:
         .agg(F.max_by("bin_code", "id").alias("label"))
     )
     calls = calls_with_evidence(sources).selectExpr("id AS ortholog_id", *EVIDENCE_FEATURES)
-    examples = materialize(calls.join(labels, "ortholog_id", "left"), "examples")
-    sizes = examples.where(F.col("label").isNotNull()).groupBy("label").count()
+    known = sources.plain("ortholog").selectExpr("id AS ortholog_id")
+    sizes = labels.join(known, "ortholog_id").groupBy("label").count()
     commonest = sizes.orderBy(F.desc("count"), "label").take(MAX_BIN_CLASSES)
     codes = F.lit(sorted(row.label for row in commonest)).cast("array<string>")
     scored = cross_fit(
-        examples,
+        calls.join(labels, "ortholog_id", "left"),
         row_id="ortholog_id",
         features=EVIDENCE_FEATURES,
         target=F.nullif(F.array_position(codes, F.col("label")), F.lit(0)) - 1,
@@ -116,7 +115,7 @@ def gene_effect_imputation(spark: SparkSession, origin: Origin) -> DataFrame:
         .join(human_evidence(sources, with_cell_effect=False), "human_gene_id", "left")
     )
     scored = cross_fit(
-        materialize(genes, "examples"),
+        genes,
         row_id="human_gene_id",
         features=(*CONSTRAINT_FEATURES, "curated"),
         target=F.col(CELL_EFFECT),

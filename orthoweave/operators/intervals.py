@@ -50,8 +50,9 @@ def overlapping_pairs(
     a, b = ({name: F.col(name + suffix) for name in [*names, "_bits"]} for suffix in ("_a", "_b"))
     starts_later = (a[start] < b[start]) | ((a[start] == b[start]) & (a[row_id] < b[row_id]))
     same_grid = (a[track] == b[track]) & (a["_bits"] == b["_bits"])
+    # Spark's size estimate overlooks that rows were repeated, so it must not choose to broadcast.
     return (
-        skew_join(filed(starts, "_b"), filed(covers, "_a"), "inner")
+        skew_join(filed(starts, "_b"), filed(covers.hint("merge"), "_a"), "inner")
         .where(same_grid & starts_later & (b[start] <= a[stop]))
         .select(*(name + suffix for suffix in ("_a", "_b") for name in names))
     )

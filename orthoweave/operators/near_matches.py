@@ -26,8 +26,9 @@ def one_edit_pairs(
     right_rows = right.withColumn("_right", F.xxhash64(*within, right_text))
     left_forms = _shortened(_in_reach(left_rows, left_text, right, right_text), left_text, within)
     right_forms = _shortened(_in_reach(right_rows, right_text, left, left_text), right_text, within)
+    # Spark's size estimate overlooks that rows were repeated, so it must not choose to broadcast.
     return (
-        left_forms.join(right_forms, "_form")
+        left_forms.join(right_forms.hint("merge"), "_form")
         .select("_left", "_right")
         .distinct()
         .join(left_rows, "_left")

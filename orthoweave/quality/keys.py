@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -90,21 +91,22 @@ def dangling_keys(spark: SparkSession, origin: Origin) -> DataFrame:
 def hot_join_keys(spark: SparkSession, origin: Origin, share: float = HOT_KEY_SHARE) -> DataFrame:
     """The genes and synonyms that hold at least ``share`` of a foreign key's non-null rows.
 
-    Every row is counted, so ``rows_estimate`` is in fact exact.
+    One pass fills a frequent-items sketch per foreign key, so no key is shuffled. The sketch is
+    certain to be right within a fifth of ``share``: no hot key is missed, and none with less than
+    half of that share is reported.
     """
-    sources = Sources(spark, origin)
-    totals = _keys(sources, CROWDED_KEYS).groupBy("number").agg(F.count("key").alias("total_rows"))
+    listed, tracked = math.ceil(2 / share), math.ceil(20 / share)
     return (
-        _rows_per_key(sources, CROWDED_KEYS)
-        # One row per foreign key.
-        .join(F.broadcast(totals), "number")
-        .where(F.col("key").isNotNull() & (F.try_divide("rows", "total_rows") >= share))
-        .select(
-            _name_of_number(CROWDED_KEYS),
-            F.col("key").alias("key_value"),
-            "total_rows",
-            F.col("rows").alias("rows_estimate"),
+        _keys(Sources(spark, origin), CROWDED_KEYS)
+        .where(F.col("key").isNotNull())
+        .groupBy("number")
+        .agg(
+            F.count("*").alias("total_rows"),
+            F.expr(f"approx_top_k(key, {listed}, {tracked})").alias("commonest"),
         )
+        .selectExpr("number", "total_rows", "inline(commonest) AS (key_value, rows_estimate)")
+        .where(F.col("rows_estimate") >= 0.75 * share * F.col("total_rows"))
+        .select(_name_of_number(CROWDED_KEYS), "key_value", "total_rows", "rows_estimate")
     )
 
 
@@ -145,10 +147,6 @@ def _keys(sources: Sources, foreign_keys: Sequence[ForeignKey]) -> DataFrame:
     )
 
 
-def _rows_per_key(sources: Sources, foreign_keys: Sequence[ForeignKey]) -> DataFrame:
-    return _keys(sources, foreign_keys).groupBy("number", "key").agg(F.count("*").alias("rows"))
-
-
 def _checked_keys(sources: Sources) -> DataFrame:
     """The rows per key of all foreign keys, and whether the key ``is_orphan``."""
     targets = sorted({key.target for key in FOREIGN_KEYS})
@@ -158,7 +156,9 @@ def _checked_keys(sources: Sources) -> DataFrame:
     )
     target = F.lit([targets.index(key.target) for key in FOREIGN_KEYS])[F.col("number")]
     return (
-        _rows_per_key(sources, FOREIGN_KEYS)
+        _keys(sources, FOREIGN_KEYS)
+        .groupBy("number", "key")
+        .agg(F.count("*").alias("rows"))
         .withColumn("target", target)
         .join(ids, ["target", "key"], "left")
         .withColumn("is_orphan", F.col("key").isNotNull() & F.col("known").isNull())

@@ -40,11 +40,12 @@ DANGLING_KEYS = " UNION ALL ".join(
     for column, target in _TARGETS.items()
 )
 
-HOT_JOIN_KEYS = " UNION ALL ".join(
+# The exact figures, which the search for hot keys estimates.
+ROWS_PER_JOIN_KEY = " UNION ALL ".join(
     f"""
-    SELECT '{column}' AS reference, k AS key_value, total_rows, count(*) AS rows_estimate
+    SELECT '{column}' AS reference, k AS key_value, total_rows, count(*) AS row_count
     FROM (SELECT k, count(*) OVER () AS total_rows FROM {_values(column)} WHERE k IS NOT NULL)
-    GROUP BY k, total_rows HAVING count(*) * 100 >= total_rows
+    GROUP BY k, total_rows
     """
     for column in _TARGETS
     if column.startswith(("cav_", "o_", "mgsr_", "hgsr_"))
@@ -148,3 +149,16 @@ FROM (FROM related EXCEPT FROM coined)
 UNION ALL
 SELECT species, gene_id, synonym_id, 'accession', synonym FROM (FROM coined EXCEPT FROM related)
 """
+
+SOUND_RELEASE = " UNION ALL ".join(
+    f"""
+    SELECT '{dataset}' AS dataset, '{source}' AS source, count(*) AS ids, 0::BIGINT AS missing,
+           0::BIGINT AS unexpected, 0::BIGINT AS miscounted
+    FROM {source}
+    """
+    for dataset, sources in (
+        ("gene_records", ("ortholog", "fusil", "mouse_gene", "human_gene")),
+        ("ortholog_mapping", ("ortholog",)),
+    )
+    for source in sources
+)

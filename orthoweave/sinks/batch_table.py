@@ -36,11 +36,14 @@ Merge = Callable[[DataFrame | None, DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class BatchTable:
-    """A table at ``path``. Without a ``merge``, batches only add rows and are never rewritten."""
+    """A table at ``path``. Without a ``merge``, batches only add rows and are never rewritten.
+
+    A table that exists can be opened without a ``schema``, and then has that of its files.
+    """
 
     spark: SparkSession
     path: str
-    schema: StructType | str
+    schema: StructType | str | None
     merge: Merge | None = None
     batches_per_snapshot: int = BATCHES_PER_SNAPSHOT
 
@@ -102,7 +105,7 @@ class BatchTable:
 
     def _read(self, kind: str, numbers: Sequence[int]) -> DataFrame:
         folders = [self._folder(kind, number) for number in numbers]
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return self.spark.read.load(folders, "parquet", self.schema)
 
     def _write(self, rows: DataFrame, kind: str, number: int) -> None:
         writer = rows.write.mode("overwrite").option(_MARK_COMMITS, True)

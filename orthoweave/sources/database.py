@@ -72,6 +72,7 @@ class Database:
     splits: Mapping[str, Split] = field(default_factory=dict)
     table_names: Mapping[str, str] = field(default_factory=dict)
     fetch_size: int = 10_000
+    is_database = True
 
     def table(self, spark: SparkSession, name: str, split: Split | None = None) -> DataFrame:
         """A table with the database's own column names and types, unsplit or in ranges."""

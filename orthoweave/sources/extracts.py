@@ -61,6 +61,7 @@ class ExtractFolder:
     """A folder that holds each table as ``<table>.parquet``: one file or a folder of them."""
 
     path: str
+    is_database = False
 
     def table(self, spark: SparkSession, name: str) -> DataFrame:
         """A whole table, with its declared schema."""

@@ -12,7 +12,7 @@ from orthoweave.operators.columns import stack
 from orthoweave.runtime.threads import run_together
 from orthoweave.runtime.workspace import child_path, output_folder, scratch_folder
 from orthoweave.sinks.folders import publish
-from orthoweave.sources.database import CUSTOMARY_BOUNDS, Database
+from orthoweave.sources.database import CUSTOMARY_BOUNDS
 from orthoweave.sources.reader import Origin, Sources
 from orthoweave.sources.registry import SOURCES, SourceSpec
 
@@ -26,6 +26,7 @@ class LandingZone:
 
     path: str
     schemas: Mapping[str, StructType] = field(default_factory=dict)
+    is_database = False
 
     def table(self, spark: SparkSession, name: str) -> DataFrame:
         """A source as it was landed."""
@@ -50,12 +51,12 @@ def land(sources: Sources, root: str, names: Iterable[str] = SOURCES) -> Landing
 
 
 def landed_if_database(sources: Sources, names: Iterable[str]) -> Sources:
-    """Swap a database for a scratch copy of the named sources; other stores are read in place.
+    """Swap a database for a scratch copy of the named sources; files are read in place.
 
     The database is then read once, however often a build scans a table, and a task that has to be
     repeated sees the same rows as before even if the database has moved on.
     """
-    if not isinstance(sources.store, Database):
+    if not sources.store.is_database:
         return sources
     return Sources(sources.spark, land(sources, scratch_folder(sources.spark, "landing"), names))
 

@@ -21,6 +21,8 @@ from orthoweave.sources.registry import SOURCES, SourceSpec, column_of, source_s
 class Store(Protocol):
     """A place that holds the sources. Its text form is safe to log."""
 
+    is_database: bool
+
     def read(self, spark: SparkSession, source: SourceSpec) -> DataFrame:
         """The source's rows and own columns, without prefix."""
 

@@ -1,5 +1,6 @@
 """Tables that are kept current from streams.
 
 Each job takes a state folder, in which it keeps its table and its progress. Run again with the same
-folder, it resumes where it stopped and reads only the files that are new.
+folder, it resumes where it stopped and reads only the files that are new. The ``current_*``
+functions read a table as of its last batch, from any application and while the stream is running.
 """

@@ -43,6 +43,14 @@ def stream_allele_categories(
         return named.withColumn(VERSION, F.lit(batch).cast("long"))
 
     path = output_folder(spark, state_folder, "allele-stream")
-    table = BatchTable(spark, path, _SCHEMA, newest_wins(*_ALLELE))
-    follow(results, table, with_symbols, pace, cache_batches=True)
-    return table.read().drop(VERSION)
+    follow(results, _table(spark, path), with_symbols, pace, cache_batches=True)
+    return current_allele_categories(spark, path)
+
+
+def current_allele_categories(spark: SparkSession, state_folder: str) -> DataFrame:
+    """The table of :func:`stream_allele_categories`."""
+    return _table(spark, state_folder).read().drop(VERSION)
+
+
+def _table(spark: SparkSession, path: str) -> BatchTable:
+    return BatchTable(spark, path, _SCHEMA, newest_wins(*_ALLELE))

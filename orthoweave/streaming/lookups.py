@@ -38,9 +38,14 @@ def stream_accession_lookup(
         answers = skew_join(many(new, "key", ["entry_id"]), known)
         return answers.withColumn("gene_count", or_zero("gene_count")).drop("key")
 
-    table = BatchTable(spark, output_folder(spark, state_folder, "answer-stream"), _ANSWER_SCHEMA)
-    follow(first_sightings(questions), table, answer, pace, cache_batches=True)
-    return table.read()
+    path = output_folder(spark, state_folder, "answer-stream")
+    follow(first_sightings(questions), _answers(spark, path), answer, pace, cache_batches=True)
+    return current_accession_answers(spark, path)
+
+
+def current_accession_answers(spark: SparkSession, state_folder: str) -> DataFrame:
+    """The table of :func:`stream_accession_lookup`."""
+    return _answers(spark, state_folder).read()
 
 
 def stream_daily_lookup_counts(
@@ -64,9 +69,21 @@ def stream_daily_lookup_counts(
         )
 
     path = output_folder(spark, state_folder, "count-stream")
-    table = BatchTable(spark, path, _DAILY_SCHEMA, counts_add_up(*_DAILY_KEY))
-    follow(first_sightings(counted), table, additions, pace)
-    return table.read()
+    follow(first_sightings(counted), _daily_counts(spark, path), additions, pace)
+    return current_daily_lookup_counts(spark, path)
+
+
+def current_daily_lookup_counts(spark: SparkSession, state_folder: str) -> DataFrame:
+    """The table of :func:`stream_daily_lookup_counts`."""
+    return _daily_counts(spark, state_folder).read()
+
+
+def _answers(spark: SparkSession, path: str) -> BatchTable:
+    return BatchTable(spark, path, _ANSWER_SCHEMA)
+
+
+def _daily_counts(spark: SparkSession, path: str) -> BatchTable:
+    return BatchTable(spark, path, _DAILY_SCHEMA, counts_add_up(*_DAILY_KEY))
 
 
 def _answers_by_accession(sources: Sources) -> DataFrame:

@@ -13,6 +13,8 @@ from orthoweave.sources import ExtractFolder, Sources
 from orthoweave.sources.registry import column_of
 from orthoweave.streaming.runner import CATCH_UP, Pace, follow
 
+_MERGE = newest_wins("o_id")
+
 
 def stream_mapping_upsert(
     spark: SparkSession, folder: str, state_folder: str | None = None, pace: Pace = CATCH_UP
@@ -25,7 +27,7 @@ def stream_mapping_upsert(
     sources = Sources(spark, folder)
     starting = as_unchanged(ortholog_mapping(sources))
     path = output_folder(spark, state_folder, "mapping-stream")
-    table = BatchTable(spark, path, starting.schema, newest_wins("o_id"))
+    table = BatchTable(spark, path, starting.schema, _MERGE)
     if not table.exists():
         table.create(starting)
 
@@ -35,4 +37,10 @@ def stream_mapping_upsert(
 
     changes = ExtractFolder(folder).stream(spark, "ortholog_change", pace.files_per_batch)
     follow(changes, table, map_changes, pace)
-    return table.read().where(~F.col(DELETED)).drop(DELETED, VERSION)
+    return current_mapping(spark, path)
+
+
+def current_mapping(spark: SparkSession, state_folder: str) -> DataFrame:
+    """The table of :func:`stream_mapping_upsert`."""
+    rows = BatchTable(spark, state_folder, None, _MERGE).read()
+    return rows.where(~F.col(DELETED)).drop(DELETED, VERSION)

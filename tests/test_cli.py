@@ -7,7 +7,7 @@ from orthoweave.jobs import PUBLISHERS, REPORTS, STREAMS
 from orthoweave.plans import sql
 from orthoweave.sources import SOURCES
 from orthoweave.streaming import sql as streaming_sql
-from orthoweave.streaming.alleles import stream_allele_categories
+from orthoweave.streaming.alleles import current_allele_categories
 from tests.comparison import assert_matches_sql
 from tests.databases import DERBY, PASSWORD, USER, database_of
 
@@ -65,6 +65,13 @@ def test_a_trial_release_can_be_previewed_and_indexed(spark, tiny_extracts, outp
     assert spark.read.json(index).select("id").distinct().count() == 3
 
 
+def test_verification_fails_for_a_release_of_other_sources(spark, tiny_extracts, output):
+    main(["release", tiny_extracts, output, "--with-changes"])
+    main(["verify", tiny_extracts, output, "--with-changes"])
+    with pytest.raises(SystemExit, match="does not match"):
+        main(["verify", tiny_extracts, output])
+
+
 def test_a_report_from_landed_sources_and_a_feed(spark, tiny_extracts, output):
     landed = f"{output}/landed"
     main(["run", "source_landing", tiny_extracts, landed])
@@ -95,11 +102,10 @@ def test_a_query_of_the_users_own(spark, tiny_extracts, tmp_path, output, text,
     assert_matches_sql(spark.read.parquet(f"{output}/query"), tiny_extracts, expected)
 
 
-def test_a_stream_leaves_a_table_to_resume(spark, tiny_extracts, tmp_path):
+def test_a_stream_leaves_a_table_that_others_can_read(spark, tiny_extracts, tmp_path):
     main(["stream", "stream_allele_categories", tiny_extracts, str(tmp_path)])
-    assert (tmp_path / "batch-000000").exists()
-    resumed = stream_allele_categories(spark, tiny_extracts, str(tmp_path))
-    assert_matches_sql(resumed, tiny_extracts, streaming_sql.ALLELE_CATEGORIES)
+    table = current_allele_categories(spark, str(tmp_path))
+    assert_matches_sql(table, tiny_extracts, streaming_sql.ALLELE_CATEGORIES)
 
 
 def test_listings(capsys):

@@ -8,7 +8,7 @@ from orthoweave.analysis import genome, orthologs, scores, viability
 from orthoweave.analysis import sql as analysis_sql
 from orthoweave.catalog import build
 from orthoweave.catalog import sql as catalog_sql
-from orthoweave.changes import history, merge, release_notes
+from orthoweave.changes import history, merge, pending, release_notes
 from orthoweave.changes import sql as changes_sql
 from orthoweave.graphs import families, synonyms
 from orthoweave.graphs import sql as graphs_sql
@@ -16,7 +16,7 @@ from orthoweave.lookups import accessions, enrichment, terms
 from orthoweave.lookups import sql as lookups_sql
 from orthoweave.plans import flat, mapping, release, wide
 from orthoweave.plans import sql as plans_sql
-from orthoweave.quality import calls, coverage, identifiers, keys, preview
+from orthoweave.quality import calls, coverage, identifiers, keys, preview, verification
 from orthoweave.quality import sql as quality_sql
 from orthoweave.runtime.session import session_settings
 from orthoweave.search import documents, export, facets, postings
@@ -65,7 +65,6 @@ SQL_OF_JOB = {
     enrichment.list_bin_enrichment: lookups_sql.BIN_ENRICHMENT,
     keys.foreign_key_audit: quality_sql.FOREIGN_KEY_AUDIT,
     keys.dangling_keys: quality_sql.DANGLING_KEYS,
-    keys.hot_join_keys: quality_sql.HOT_JOIN_KEYS,
     keys.join_key_disagreements: quality_sql.JOIN_KEY_DISAGREEMENTS,
     calls.ortholog_validation: quality_sql.ORTHOLOG_VERDICTS,
     calls.stale_best_match_flags: quality_sql.STALE_BEST_MATCH_FLAGS,
@@ -74,6 +73,7 @@ SQL_OF_JOB = {
     identifiers.duplicate_public_ids: quality_sql.DUPLICATE_PUBLIC_IDS,
     identifiers.allele_identity_conflicts: quality_sql.ALLELE_IDENTITY_CONFLICTS,
     identifiers.synonym_route_differences: quality_sql.SYNONYM_ROUTE_DIFFERENCES,
+    verification.release_verification: quality_sql.SOUND_RELEASE,
     orthologs.ortholog_cardinality: analysis_sql.ORTHOLOG_CARDINALITY,
     orthologs.reciprocal_best_orthologs: analysis_sql.RECIPROCAL_BEST_ORTHOLOGS,
     orthologs.support_method_agreement: analysis_sql.SUPPORT_METHOD_AGREEMENT,
@@ -84,6 +84,7 @@ SQL_OF_JOB = {
     genome.overlapping_genes: analysis_sql.OVERLAPPING_GENES,
     genome.synteny_runs: analysis_sql.SYNTENY_RUNS,
     merge.ortholog_merge: changes_sql.MERGED_ORTHOLOGS,
+    pending.next_release_build: changes_sql.NEXT_RELEASE_SUMMARY,
     history.ortholog_history: changes_sql.ORTHOLOG_HISTORY,
     release_notes.mapping_release_diff: changes_sql.MAPPING_RELEASE_DIFF,
     mapping_updates.stream_mapping_upsert: streaming_sql.CURRENT_MAPPING,

@@ -4,7 +4,9 @@ import pytest
 
 from orthoweave.plans import release, sql
 from orthoweave.quality.preview import preview_parquet
+from orthoweave.quality.verification import release_verification
 from tests.comparison import assert_matches_sql, assert_same_rows, query, rows_of
+from tests.tables import write_extracts
 
 DATASET_SQL = {"gene_records": sql.GENE_RECORDS, "ortholog_mapping": sql.ORTHOLOG_MAPPING}
 
@@ -36,6 +38,29 @@ def test_a_limit_keeps_whole_rows_of_each_finished_dataset(spark, tiny_extracts,
         assert rows <= Counter(map(repr, rows_of(full)))
 
 
+def test_verification_counts_lost_gained_and_doubled_rows(spark, tmp_path):
+    ids = [{"id": number} for number in (1, 2, 3)]
+    folder = write_extracts(tmp_path / "extracts", ortholog=ids, mouse_gene=ids)
+    root = tmp_path / "release"
+    # A release damaged for the test: ortholog 1 is doubled, 3 is lost and 9 is in no source.
+    damaged = spark.createDataFrame(
+        [(1, None, 1, None), (1, None, 1, None), (2, None, None, None), (9, None, None, None)],
+        "o_id long, f_id long, mg_id long, hg_id long",
+    )
+    for name in DATASET_SQL:
+        damaged.write.parquet(str(root / name))
+    assert_same_rows(
+        release_verification(spark, folder, str(root)),
+        [
+            ("gene_records", "ortholog", 3, 1, 1, 1),
+            ("gene_records", "fusil", 0, 0, 0, 0),
+            ("gene_records", "mouse_gene", 3, 2, 0, 0),
+            ("gene_records", "human_gene", 0, 0, 0, 0),
+            ("ortholog_mapping", "ortholog", 3, 1, 1, 1),
+        ],
+    )
+
+
 def test_a_preview_shows_lists_nulls_and_odd_names(spark, tmp_path):
     path = str(tmp_path / "data")
     rows = [(2, None, ""), (-1, ["a", "b"], " x\n"), (3, [], "unseen")]

@@ -7,10 +7,12 @@ import numpy as np
 from orthoweave.analysis.scores import CELL_EFFECT, score_quantiles
 from orthoweave.analysis.viability import candidate_gene_ranking
 from orthoweave.plans import sql as plans_sql
+from orthoweave.quality import sql as quality_sql
 from orthoweave.quality.calls import QUARANTINE_FOLDER, VALID_FOLDER, ortholog_validation
+from orthoweave.quality.keys import hot_join_keys
 from orthoweave.quality.profile import profile_columns, record_column_profile
 from orthoweave.sources.registry import CONSTRAINT_SCORES
-from tests.comparison import assert_matches_sql, assert_same_rows, query
+from tests.comparison import assert_matches_sql, assert_same_rows, query, rows_of
 from tests.tables import numbered, records, write_extracts
 
 
@@ -46,6 +48,27 @@ def test_deciles_are_values_of_nearly_the_right_rank(spark, extracts):
             assert np.mean(values <= row.estimate) >= row.decile / 10 - 0.005
 
 
+def assert_hot_keys_are_found(spark, folder):
+    counts = rows_of(query(folder, quality_sql.ROWS_PER_JOIN_KEY))
+    exact = {(name, key): (total, rows) for name, key, total, rows in counts}
+    reported = hot_join_keys(spark, folder).collect()
+    for name, key, total, estimate in reported:
+        true_total, rows = exact.pop((name, key))
+        assert total == true_total
+        assert rows >= 0.005 * total >= abs(estimate - rows)
+    assert all(rows < 0.01 * total for total, rows in exact.values())
+
+
+def test_hot_keys_are_all_found_and_closely_counted(spark, extracts):
+    assert_hot_keys_are_found(spark, extracts)
+
+
+def test_a_hot_key_is_found_behind_more_keys_than_the_sketch_holds(spark, tmp_path):
+    genes = [*range(10, 50_000), *[1] * 510, *[2] * 240]
+    calls = numbered("mouse_gene_id", [(gene,) for gene in genes])
+    assert_hot_keys_are_found(spark, write_extracts(tmp_path, ortholog=calls))
+
+
 def test_validation_writes_every_call_to_exactly_one_table(spark, odd_extracts, tmp_path):
     for name in (VALID_FOLDER, QUARANTINE_FOLDER):
         spark.range(3).write.parquet(str(tmp_path / name))
