@@ -17,7 +17,7 @@ from orthoweave.changes.pending import WithChanges
 from orthoweave.jobs import PUBLISHERS, REPORTS, STREAMS
 from orthoweave.plans.release import NO_LIMIT, release_build
 from orthoweave.quality.preview import PREVIEW_ROWS, preview_parquet
-from orthoweave.quality.verification import release_verification
+from orthoweave.quality.verification import verify_release
 from orthoweave.runtime.session import build_session
 from orthoweave.runtime.workspace import child_path
 from orthoweave.search.collection import SearchCollection, search_documents
@@ -56,7 +56,7 @@ def release(options: argparse.Namespace) -> None:
 
 def verify(options: argparse.Namespace) -> None:
     """Hold the release below OUTPUT against its sources, and fail if it is not sound."""
-    checks = release_verification(_session(options), _store(options), options.output).toPandas()
+    checks = verify_release(_session(options), _store(options), options.output).toPandas()
     print(checks.to_string(index=False))
     if checks[["missing", "unexpected", "miscounted"]].any(axis=None):
         raise SystemExit(f"The release in {options.output} does not match its sources")

@@ -32,6 +32,7 @@ def _by_name(*jobs: Job) -> dict[str, Job]:
 PUBLISHERS = _by_name(
     release.release_build,
     release.release_build_limited,
+    verification.release_build_verified,
     release.gene_records_publish,
     release.ortholog_mapping_publish,
     landing.source_landing,
@@ -91,7 +92,6 @@ REPORTS = _by_name(
     identifiers.allele_identity_conflicts,
     identifiers.synonym_route_differences,
     profile.record_column_profile,
-    verification.release_verification,
     orthologs.ortholog_cardinality,
     orthologs.reciprocal_best_orthologs,
     orthologs.support_method_agreement,

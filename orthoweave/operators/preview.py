@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orthoweave.operators.columns import quoted
@@ -34,10 +34,11 @@ def preview_cells(rows: DataFrame, row_count: int, order_by: Sequence[str] = ())
         )
         for index, name in enumerate(rows.columns)
     ]
-    # The window sees no more than the row_count rows that the limit lets through.
-    place = F.row_number().over(Window.orderBy(*(list(map(quoted, order_by)) or [F.lit(0)])))
+    # The list holds no more than the row_count rows that the limit lets through.
+    row = F.struct(*map(quoted, order_by), F.array(*cells).alias("_cells"))
     return (
         limit_rows(rows, row_count, order_by)
-        .select((place - 1).alias("row_index"), F.array(*cells).alias("cells"))
+        .agg(F.sort_array(F.collect_list(row)).alias("rows"))
+        .select(F.posexplode("rows._cells").alias("row_index", "cells"))
         .select("row_index", F.inline("cells"))
     )

@@ -14,24 +14,28 @@ from orthoweave.plans.release import (
     publish_datasets,
 )
 from orthoweave.quality.calls import record_fanout_forecast
-from orthoweave.runtime.workspace import child_path, scratch_folder
+from orthoweave.runtime.workspace import child_path, output_folder
 from orthoweave.sources import Origin, Sources
 from orthoweave.sources.registry import column_of
 
 
-def release_verification(
-    spark: SparkSession, origin: Origin, release_root: str | None = None
+def release_build_verified(
+    spark: SparkSession, origin: Origin, output_root: str | None = None
 ) -> DataFrame:
+    """Publish a release and return its checks, by which it can be accepted or held back."""
+    root = output_folder(spark, output_root, "release")
+    publish_datasets(spark, build_datasets(spark, origin), root)
+    return verify_release(spark, origin, root)
+
+
+def verify_release(spark: SparkSession, origin: Origin, release_root: str) -> DataFrame:
     """Check that a release has lost, gained and doubled none of the rows it must keep.
 
     Per dataset and source: the source's ``ids``, those ``missing`` from the dataset, those of the
     dataset that are ``unexpected``, and the orthologs whose rows are ``miscounted``. All but the
     first are 0 for a sound release. The expected sizes come from counting the sources, not from
-    repeating the build. Without a root, a release is first published to scratch space.
+    repeating the build.
     """
-    if release_root is None:
-        release_root = scratch_folder(spark, "release")
-        publish_datasets(spark, build_datasets(spark, origin), release_root)
     published = {name: spark.read.parquet(child_path(release_root, name)) for name in DATASETS}
     sources = Sources(spark, origin)
 

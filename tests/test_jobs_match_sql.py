@@ -73,7 +73,7 @@ SQL_OF_JOB = {
     identifiers.duplicate_public_ids: quality_sql.DUPLICATE_PUBLIC_IDS,
     identifiers.allele_identity_conflicts: quality_sql.ALLELE_IDENTITY_CONFLICTS,
     identifiers.synonym_route_differences: quality_sql.SYNONYM_ROUTE_DIFFERENCES,
-    verification.release_verification: quality_sql.SOUND_RELEASE,
+    verification.release_build_verified: quality_sql.SOUND_RELEASE,
     orthologs.ortholog_cardinality: analysis_sql.ORTHOLOG_CARDINALITY,
     orthologs.reciprocal_best_orthologs: analysis_sql.RECIPROCAL_BEST_ORTHOLOGS,
     orthologs.support_method_agreement: analysis_sql.SUPPORT_METHOD_AGREEMENT,

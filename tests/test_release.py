@@ -4,7 +4,7 @@ import pytest
 
 from orthoweave.plans import release, sql
 from orthoweave.quality.preview import preview_parquet
-from orthoweave.quality.verification import release_verification
+from orthoweave.quality.verification import verify_release
 from tests.comparison import assert_matches_sql, assert_same_rows, query, rows_of
 from tests.tables import write_extracts
 
@@ -50,7 +50,7 @@ def test_verification_counts_lost_gained_and_doubled_rows(spark, tmp_path):
     for name in DATASET_SQL:
         damaged.write.parquet(str(root / name))
     assert_same_rows(
-        release_verification(spark, folder, str(root)),
+        verify_release(spark, folder, str(root)),
         [
             ("gene_records", "ortholog", 3, 1, 1, 1),
             ("gene_records", "fusil", 0, 0, 0, 0),

@@ -70,6 +70,7 @@ def test_a_database_gives_the_tests_of_both_stages(spark, tiny_extracts):
     assert_matches_sql(verdicts, tiny_extracts, analysis_sql.GENE_VIABILITY_CONSENSUS)
 
 
+# The addresses and credentials are made up for the test.
 @pytest.mark.parametrize(
     "url",
     [
