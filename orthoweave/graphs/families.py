@@ -16,7 +16,8 @@ from orthoweave.operators.graph import (
     with_component,
 )
 from orthoweave.operators.groups import with_group_totals
-from orthoweave.operators.joins import many, one, skew_join
+from orthoweave.operators.joins import many, one
+from orthoweave.operators.star import Star
 from orthoweave.runtime.workspace import materialize
 from orthoweave.sources import HUMAN, MOUSE, SPECIES, Origin, Sources
 from orthoweave.sources.genes import for_each_species, gene_ids, gene_pairs, lethal_mouse_genes
@@ -29,7 +30,11 @@ def ortholog_groups(spark: SparkSession, origin: Origin) -> DataFrame:
     family of its own.
     """
     sources = Sources(spark, origin)
-    links, labels = _linked_families(sources)
+    # Mouse genes are connected through the human genes they share, so one-to-one pairs, which are
+    # most of the calls, never enter the component search.
+    links = with_anchor(_links(sources).rows, "mouse_gene_id", "human_gene_id")
+    links = materialize(links, "links")
+    labels = connected_components(links, "mouse_gene_id", "anchor")
     mice = with_component(gene_ids(sources, MOUSE, "gene_id"), labels)
     anchors = links.where("mouse_gene_id = anchor").selectExpr("human_gene_id AS gene_id", "anchor")
     humans = with_component(many(anchors, "anchor", ["gene_id"]), labels).drop("anchor")
@@ -63,15 +68,11 @@ def lethal_evidence_distance(
     calls, however long, leads to one.
     """
     sources = Sources(spark, origin)
-    links, labels = _linked_families(sources)
-    lethal = lethal_mouse_genes(sources).withColumn("source", F.col("mouse_gene_id"))
-    mice = with_component(gene_ids(sources, MOUSE), labels).join(lethal, "mouse_gene_id", "left")
-    mice = materialize(mice, "lethal-genes")
-    searched = skew_join(
-        many(links, "mouse_gene_id", ["human_gene_id"]), one(mice, "mouse_gene_id"), "inner"
-    ).selectExpr("component AS group", "mouse_gene_id AS near", "human_gene_id AS far", "source")
+    lethal = materialize(lethal_mouse_genes(sources).toDF("source"), "lethal-genes")
+    links = _links(sources).attach("mouse_gene_id", one(lethal, "source")).rows
+    searched = links.selectExpr("mouse_gene_id AS near", "human_gene_id AS far", "source")
 
-    themselves = mice.selectExpr("source AS node", "0 AS distance", "source").dropna()
+    themselves = lethal.selectExpr("source AS node", "0 AS distance", "source")
     found = themselves.unionByName(nearest_sources(searched, links_per_task)).selectExpr(
         "if(distance % 2 = 0, 'mouse', 'human') AS species",
         "node AS gene_id",
@@ -82,14 +83,9 @@ def lethal_evidence_distance(
     return genes.join(found, ["species", "gene_id"], "left")
 
 
-def _linked_families(sources: Sources) -> tuple[DataFrame, DataFrame]:
-    """The distinct links with their human gene's anchor, and the components of the mouse genes.
-
-    Mouse genes are connected through the human genes they share, so one-to-one pairs, which are
-    most of the calls, never enter the component search.
-    """
+def _links(sources: Sources) -> Star:
+    """The distinct pairs of genes that both exist."""
     pairs = gene_pairs(sources)
     for species in SPECIES:
         pairs = pairs.attach(species.gene_key, gene_ids(sources, species), "inner")
-    links = materialize(with_anchor(pairs.rows, "mouse_gene_id", "human_gene_id"), "links")
-    return links, connected_components(links, "mouse_gene_id", "anchor")
+    return pairs

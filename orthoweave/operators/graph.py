@@ -18,6 +18,7 @@ from orthoweave.runtime.workspace import materialize, materialize_if_large
 # The most links of one group that are searched inside a task: about 200 MB of working memory.
 LINKS_PER_TASK = 1_000_000
 
+_FIRST_LEVELS = 4
 _LOWEST_RANK = -(2**63)
 
 
@@ -70,24 +71,34 @@ def with_component(nodes: JoinSide, labels: DataFrame) -> DataFrame:
 def nearest_sources(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Breadth-first search from many sources at once through a two-sided graph.
 
-    ``links`` has the columns ``near`` and ``far`` (a node of each side), ``source`` (a number if
-    the near node is a source, else null) and ``group`` (equal for links that are connected).
-    Returns ``node``, ``distance`` and the smallest nearest ``source`` for every other node that can
-    be reached. Odd distances belong to far nodes, even ones to near nodes.
+    ``links`` has the distinct pairs ``near`` and ``far`` (a node of each side) and ``source`` (a
+    number if the near node is a source, else null). Returns ``node``, ``distance`` and the smallest
+    nearest ``source`` for every other node that can be reached. Odd distances belong to far nodes,
+    even ones to near nodes.
 
-    Groups of up to ``links_per_task`` links are searched inside the task they are shuffled to, to
-    any depth in one step. Larger ones are searched by the cluster level by level, until what is
-    left of them is no larger than that.
+    Connected groups of up to ``links_per_task`` links are searched inside the task they are
+    shuffled to, to any depth in one step. Larger ones are searched by the cluster level by level.
+    That uses up their links, so what is left falls apart and is grouped anew.
     """
-    links = materialize(links.select("group", "near", "far", "source"), "search")
-    sizes = links.groupBy("group").count()
-    # At most one value for every links_per_task links.
-    large_groups = [row.group for row in sizes.where(F.col("count") > links_per_task).collect()]
-    is_large = F.col("group").isin(large_groups)
-    found = [_search_within_tasks(links.where(~is_large), links_per_task, 0)]
-    if large_groups:
-        found += _search_by_level(links.where(is_large), links_per_task)
-    return stack(found)
+    found, distance = [], 0
+    while True:
+        links = _with_group(links)
+        sizes = links.groupBy("group").count()
+        # At most one value for every links_per_task links.
+        large_groups = [row.group for row in sizes.where(F.col("count") > links_per_task).collect()]
+        is_large = F.col("group").isin(large_groups)
+        found.append(_search_within_tasks(links.where(~is_large), links_per_task, distance))
+        if not large_groups:
+            return stack(found)
+
+        links = links.where(is_large)
+        # Grouping costs as much as several levels, so it is done ever more rarely.
+        for _ in range(max(_FIRST_LEVELS, distance)):
+            distance += 1
+            reached, links = _advance(links)
+            found.append(reached.withColumn("distance", F.lit(distance)))
+            if links.where(F.col("source").isNotNull()).isEmpty():
+                return stack(found)
 
 
 def _merge_within_tasks(links: DataFrame, hubs: list[int], seed: int) -> DataFrame:
@@ -119,20 +130,21 @@ def _search_within_tasks(links: DataFrame, links_per_task: int, start_distance:
     )
 
 
-def _search_by_level(links: DataFrame, links_per_task: int) -> list[DataFrame]:
-    """Each level uses up the frontier's links and turns the others to face the next frontier."""
-    levels = []
-    for distance in count(1):
-        on_frontier = F.col("source").isNotNull()
-        reached = links.where(on_frontier).groupBy("far").agg(F.min("source").alias("source"))
-        levels.append(reached.selectExpr("far AS node", f"{distance} AS distance", "source"))
-        unused = many(links.where(~on_frontier).drop("source"), "far", ["near"])
-        turned = skew_join(unused, one(reached, "far"))
-        links = materialize(
-            turned.selectExpr("group", "far AS near", "near AS far", "source"), "search"
-        )
-        remaining, frontier_links = links.agg(F.count("*"), F.count("source")).first()
-        if frontier_links == 0:
-            return levels
-        if remaining <= links_per_task:
-            return [*levels, _search_within_tasks(links, links_per_task, distance)]
+def _with_group(links: DataFrame) -> DataFrame:
+    """Add ``group``, which is equal for links that are connected."""
+    links = materialize(with_anchor(links, "near", "far"), "search")
+    labels = connected_components(links, "near", "anchor")
+    grouped = with_component(many(links, "near", ["far"]), labels)
+    return materialize(grouped.selectExpr("component AS group", "near", "far", "source"), "search")
+
+
+def _advance(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The nodes one link from the frontier, and the unused links, turned to start from them."""
+    on_frontier = F.col("source").isNotNull()
+    reached = links.where(on_frontier).groupBy("far").agg(F.min("source").alias("source"))
+    unused = many(links.where(~on_frontier).drop("source"), "far", ["near"])
+    turned = skew_join(unused, one(reached, "far"))
+    return (
+        reached.withColumnRenamed("far", "node"),
+        materialize(turned.selectExpr("far AS near", "near AS far", "source"), "search"),
+    )

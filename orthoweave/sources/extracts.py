@@ -72,10 +72,12 @@ class ExtractFolder:
         self, spark: SparkSession, name: str, files_per_batch: int = FILES_PER_BATCH
     ) -> DataFrame:
         """A table as a stream of the files it has and those it gains."""
-        # A file stream takes a plain path for a folder; a pattern also matches a single file.
+        # A file stream takes a plain path for a folder. A pattern also matches a single file, but
+        # would pass over a table that is missing, which opening it first does not.
+        schema = self.table(spark, name).schema
         pattern = child_path(self.path, f"{{{name}.parquet}}")
         reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
-        return reader.schema(TABLE_SCHEMAS[name]).parquet(pattern)
+        return reader.schema(schema).parquet(pattern)
 
     def read(self, spark: SparkSession, source: SourceSpec) -> DataFrame:
         rows = self.table(spark, source.extract)

@@ -1,6 +1,6 @@
 import random
 from collections import defaultdict
-from itertools import pairwise
+from itertools import count, pairwise
 
 import pytest
 
@@ -32,18 +32,33 @@ def test_components_of_a_long_chain_a_hub_and_pairs(spark, at_scale, adaptive):
         assert components_of(labels) == [sorted(chain), [0, *spokes], [900, 901]]
 
 
-@pytest.mark.parametrize("links_per_task", [1, 5, 1000])
-def test_nearest_sources_in_tasks_and_level_by_level(spark, at_scale, links_per_task):
-    # A path of near and far nodes, n0 f0 n1 f1 n2 f2 n3 f3 n4, with a source at each end.
-    sources = {0: 70, 4: 40}
-    path = [(0, n + step, n, sources.get(n + step)) for n in range(4) for step in (0, 1)]
-    unreachable = [(1, 8, 8, None), (1, 9, 8, None)]
-    schema = "group long, near long, far long, source long"
-    links = spark.createDataFrame(path + unreachable, schema)
-    assert_same_rows(
-        nearest_sources(links, links_per_task),
-        [(0, 1, 70), (3, 1, 40), (1, 2, 70), (3, 2, 40), (1, 3, 70), (2, 3, 40), (2, 4, 40)],
-    )
+def breadth_first(links, sources):
+    """Rows of node, distance and source, by spreading one level at a time."""
+    ends = [(("near", near), ("far", far)) for near, far in links]
+    ends += [(b, a) for a, b in ends]
+    frontier = {("near", node): source for node, source in sources.items()}
+    seen, rows = set(frontier), []
+    for distance in count(1):
+        offers = [(b, frontier[a]) for a, b in ends if a in frontier and b not in seen]
+        if not offers:
+            return rows
+        frontier = dict(sorted(offers, reverse=True))
+        seen |= set(frontier)
+        rows += [(node, distance, source) for (_, node), source in frontier.items()]
+
+
+@pytest.mark.parametrize("links_per_task", [1, 6, 1000])
+def test_nearest_sources_in_tasks_and_level_by_level(spark, links_per_task):
+    def path(first, length):
+        return [(n + step, n) for n in range(first, first + length) for step in (0, 1)]
+
+    # Two sources that tie in the middle of a path, a hub with tails, and a path without a source.
+    hub = [(100, 100), *((tail, 100) for tail in (200, 300, 400))]
+    links = [*path(0, 4), *hub, *path(200, 3), *path(300, 4), *path(400, 1), *path(900, 4)]
+    sources = {0: 70, 4: 40, 100: 5}
+    rows = [(near, far, sources.get(near)) for near, far in links]
+    frame = spark.createDataFrame(rows, "near long, far long, source long")
+    assert_same_rows(nearest_sources(frame, links_per_task), breadth_first(links, sources))
 
 
 def test_lethal_evidence_is_carried_along_a_chain_of_any_length(spark, tmp_path):

@@ -4,7 +4,7 @@ import os
 import random
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from orthoweave.sinks.batch_table import BatchTable
 from orthoweave.sources.extracts import TABLE_SCHEMAS
@@ -75,3 +75,8 @@ def test_a_file_that_was_written_long_before_it_arrived_is_read(spark, tmp_path)
     os.utime(deliver(folder, "gene_list_entry", late), (START.timestamp(), START.timestamp()))
     counts = stream_daily_lookup_counts(spark, folder, state)
     assert_same_rows(counts, [(START.date(), None, "aa", 2, 1)])
+
+
+def test_a_missing_feed_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        stream_daily_lookup_counts(spark, str(tmp_path))
