@@ -15,6 +15,7 @@ from orthoweave.catalog.build import build_dataset
 from orthoweave.catalog.model import Catalog
 from orthoweave.changes.pending import WithChanges
 from orthoweave.jobs import PUBLISHERS, REPORTS, STREAMS
+from orthoweave.lookups.records import look_up_records
 from orthoweave.plans.release import NO_LIMIT, release_build
 from orthoweave.quality.preview import PREVIEW_ROWS, preview_parquet
 from orthoweave.quality.verification import verify_release
@@ -114,6 +115,13 @@ def index(options: argparse.Namespace) -> None:
     SearchCollection(options.format, dict(options.option)).replace(search_documents(records))
 
 
+def lookup(options: argparse.Namespace) -> None:
+    """Answer a list of public identifiers from published records, in the folder OUTPUT/answers."""
+    spark, shown = _session(options), Catalog.load(options.catalog)
+    records, identifiers = spark.read.parquet(options.records), spark.read.text(options.list)
+    _write(look_up_records(records, shown, options.entity, identifiers), options.output, "answers")
+
+
 def preview(options: argparse.Namespace) -> None:
     """Print the first rows of a Parquet dataset, one cell per line."""
     cells = preview_parquet(_session(options), options.path, options.rows, options.order_by)
@@ -172,7 +180,7 @@ def _parser() -> argparse.ArgumentParser:
     own = add(build)
     own.add_argument("dataset", metavar="DATASET", help="see 'catalog'")
     _add_source_and_output(own)
-    own.add_argument("--catalog", help="a catalog file; by default the supplied one")
+    _add_catalog(own)
 
     own = add(sql)
     own.add_argument("file", type=Path, metavar="FILE", help="one query in Spark SQL")
@@ -190,19 +198,34 @@ def _parser() -> argparse.ArgumentParser:
     own.add_argument("--format", required=True, help="the name of the service's Spark connector")
     own.add_argument("--option", type=_pair, action="append", default=[], metavar="NAME=VALUE")
 
+    own = add(lookup)
+    own.add_argument("entity", metavar="ENTITY", help="see 'catalog'")
+    own.add_argument("list", metavar="LIST", help="text files with one identifier per line")
+    own.add_argument("records", metavar="RECORDS", help="the gene_records folder of a release")
+    _add_output(own)
+    _add_catalog(own)
+
     own = add(preview)
     own.add_argument("path", metavar="PATH")
     own.add_argument("--rows", type=int, default=PREVIEW_ROWS)
     own.add_argument("--order-by", nargs="+", default=(), metavar="COLUMN")
 
     add(jobs)
-    add(catalog).add_argument("--catalog", help="a catalog file; by default the supplied one")
+    _add_catalog(add(catalog))
     return parser
 
 
+def _add_catalog(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--catalog", help="a catalog file; by default the supplied one")
+
+
+def _add_output(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("output", metavar="OUTPUT", help="a root on any Hadoop file system")
+
+
 def _add_source_and_output(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("source", metavar="SOURCE", help="a JDBC URL or a folder of extracts")
-    parser.add_argument("output", metavar="OUTPUT", help="a root on any Hadoop file system")
+    _add_output(parser)
     parser.add_argument("--landed", action="store_true", help="SOURCE is from source_landing")
     parser.add_argument("--with-changes", action="store_true", help="apply the ortholog changes")
     database = parser.add_argument_group("if SOURCE is a database")

@@ -22,6 +22,15 @@ from orthoweave.sources import HUMAN, MOUSE, SPECIES, Origin, Sources, Species
 from orthoweave.sources.registry import HUMAN_EVIDENCE, column_of
 
 ALLELE = ("cav_allele_accession_id", "cav_allele_symbol")
+# No two wide records agree in all of these columns.
+RECORD_IDENTITY = (
+    "o_id",
+    "f_id",
+    "mg_id",
+    *ALLELE,
+    "hg_id",
+    *(column_of(source, "id") for source in HUMAN_EVIDENCE),
+)
 RECORD_SOURCES = (
     "ortholog",
     "fusil",

@@ -12,21 +12,12 @@ from pyspark.sql.types import DoubleType
 from orthoweave.functions.numbers import finite
 from orthoweave.functions.text import keywords
 from orthoweave.plans.release import gene_records_publish
-from orthoweave.plans.wide import ALLELE
+from orthoweave.plans.wide import RECORD_IDENTITY
 from orthoweave.runtime.workspace import child_path, output_folder
 from orthoweave.sources import Origin
-from orthoweave.sources.registry import HUMAN_EVIDENCE, column_of
 
 COLLECTION_FOLDER = "search_collection"
 
-RECORD_IDENTITY = (
-    "o_id",
-    "f_id",
-    "mg_id",
-    *ALLELE,
-    "hg_id",
-    *(column_of(source, "id") for source in HUMAN_EVIDENCE),
-)
 SEARCHED_FIELDS = (
     "mg_mgi_gene_acc_id",
     "mg_ensembl_gene_acc_id",

@@ -1,6 +1,7 @@
 import pytest
 
 from orthoweave.catalog import sql as catalog_sql
+from orthoweave.catalog.model import Catalog
 from orthoweave.changes import sql as changes_sql
 from orthoweave.cli import PASSWORD_VARIABLE, main
 from orthoweave.jobs import PUBLISHERS, REPORTS, STREAMS
@@ -82,6 +83,24 @@ def test_a_report_from_landed_sources_and_a_feed(spark, tiny_extracts, output):
     assert_matches_sql(report, tiny_extracts, changes_sql.MAPPING_RELEASE_DIFF)
 
 
+def test_records_are_looked_up_by_each_entitys_identifier(spark, odd_extracts, tmp_path, output):
+    main(["run", "gene_records_publish", odd_extracts, output])
+    (tmp_path / "list.txt").write_text("ACC:0\nACC:0\nunknown\n777\n")
+    public_ids = {
+        "mouse_gene": "mg_mgi_gene_acc_id",
+        "human_gene": "hg_hgnc_acc_id",
+        "ortholog": "o_mouse_gene_id::VARCHAR",
+    }
+    for entity, public_id in public_ids.items():
+        main(["lookup", entity, str(tmp_path / "list.txt"), f"{output}/gene_records", output])
+        expected = f"""
+            SELECT identifier, {", ".join(Catalog.load().display_columns)}
+            FROM (SELECT unnest(['ACC:0', 'unknown', '777']) AS identifier)
+            LEFT JOIN ({sql.GENE_RECORDS}) ON identifier = {public_id}
+        """
+        assert_matches_sql(spark.read.parquet(f"{output}/answers"), odd_extracts, expected)
+
+
 def test_a_declared_dataset(spark, tiny_extracts, output):
     main(["build", "ortholog_evidence", tiny_extracts, output])
     dataset = spark.read.parquet(f"{output}/ortholog_evidence")
