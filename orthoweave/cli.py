@@ -24,10 +24,10 @@ from orthoweave.runtime.workspace import child_path
 from orthoweave.search.collection import SearchCollection, search_documents
 from orthoweave.sinks.folders import publish
 from orthoweave.sources import FEEDS, SOURCES, Database, EvenRanges, ExtractFolder, Sources
-from orthoweave.sources.database import CLUSTER_RANGES
 from orthoweave.sources.extracts import FILES_PER_BATCH
 from orthoweave.sources.landing import LandingZone
 from orthoweave.sources.reader import Store
+from orthoweave.sources.splits import CLUSTER_RANGES
 from orthoweave.streaming.runner import Pace
 
 PASSWORD_VARIABLE = "ORTHOWEAVE_DB_PASSWORD"
@@ -100,12 +100,14 @@ def sql(options: argparse.Namespace) -> None:
 
 def extract(options: argparse.Namespace) -> None:
     """Copy one source or feed from a database to a folder below OUTPUT, as landing does."""
-    column = options.column or _TABLES[options.name].split_key
-    bounds = tuple(options.bounds) if options.bounds else None
-    split = EvenRanges(column, options.ranges, bounds) if options.ranges > 1 else None
-    database = _database(options)
+    spark, database, name = _session(options), _database(options), options.name
     log.info("Reading %s", database)
-    _write(database.extract(_session(options), options.name, split), options.output, options.name)
+    if options.column or options.bounds:
+        column = options.column or _TABLES[name].split_key
+        rows = database.extract(spark, name, EvenRanges(column, options.ranges, options.bounds))
+    else:
+        rows = Sources(spark, database).prefixed(name)
+    _write(rows, options.output, name)
 
 
 def index(options: argparse.Namespace) -> None:
@@ -190,8 +192,8 @@ def _parser() -> argparse.ArgumentParser:
     own = add(extract)
     own.add_argument("name", choices=_TABLES, metavar="NAME", help=", ".join(_TABLES))
     _add_source_and_output(own)
-    own.add_argument("--column", help="the integer column to cut ranges of")
-    own.add_argument("--bounds", type=int, nargs=2, help="by default the column's extremes")
+    own.add_argument("--column", help="read equally wide ranges of this integer column")
+    own.add_argument("--bounds", type=int, nargs=2, help="read equally wide ranges between these")
 
     own = add(index)
     own.add_argument("records", metavar="RECORDS", help="a folder of a release")

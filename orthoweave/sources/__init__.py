@@ -1,9 +1,10 @@
 """The eighteen gene sources and the places they are read from."""
 
-from orthoweave.sources.database import Database, EvenRanges, ExplicitRanges
+from orthoweave.sources.database import Database
 from orthoweave.sources.extracts import ExtractFolder
 from orthoweave.sources.reader import Origin, Sources
 from orthoweave.sources.registry import FEEDS, HUMAN, MOUSE, SOURCES, SPECIES, SourceSpec, Species
+from orthoweave.sources.splits import EvenRanges, ExplicitRanges
 
 __all__ = [
     "FEEDS",

@@ -2,65 +2,32 @@
 
 from __future__ import annotations
 
+import math
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, field
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orthoweave.operators.columns import prefix_columns
 from orthoweave.sources.registry import SourceSpec, source_spec
+from orthoweave.sources.splits import CLUSTER_RANGES, ExplicitRanges, KeyBlock, Split, cuts_by_size
 
-# The customary split of a table on a cluster: this many ranges, between these keys.
-CLUSTER_RANGES = 5000
-CUSTOMARY_BOUNDS = (0, 999_999)
 # Below this many rows, a range of its own is not worth a query and a task.
 ROWS_PER_RANGE = 100_000
 
+_KEY_FIGURES = "MIN(k) AS lowest, MAX(k) AS highest, COUNT(k) AS total"
 _URL_LOGIN = re.compile(r"^((?:\w+:)+(?://)?)[^?;]*@")
 _URL_PARAMETERS = re.compile(r"[?;].*", re.DOTALL)
 
 
-@dataclass(frozen=True)
-class EvenRanges:
-    """``count`` equally wide ranges of an integer column.
-
-    Bounds only divide the work: the outer ranges also take the keys beyond them, and the first
-    takes null keys. Without bounds the database is asked for the column's extremes.
-    """
-
-    column: str
-    count: int = CLUSTER_RANGES
-    bounds: tuple[int, int] | None = None
-
-
-@dataclass(frozen=True)
-class ExplicitRanges:
-    """Ranges of an integer column that are cut at given keys, for keys that are unevenly spread."""
-
-    column: str
-    cuts: Sequence[int]
-
-    def predicates(self) -> list[str]:
-        """SQL conditions of which every row meets exactly one."""
-        cuts, key = sorted({int(cut) for cut in self.cuts}), self.column
-        if not cuts:
-            return ["1 = 1"]
-        inner = [f"{key} >= {lower} AND {key} < {upper}" for lower, upper in pairwise(cuts)]
-        return [f"{key} < {cuts[0]} OR {key} IS NULL", *inner, f"{key} >= {cuts[-1]}"]
-
-
-Split = EvenRanges | ExplicitRanges
-
-
 @dataclass(frozen=True, repr=False)
 class Database:
     """A JDBC database with one table per source. Printing it never shows the password.
 
-    A source is read in as many even ranges of its split key as its size is worth, ``max_ranges``
-    at most, unless ``splits`` has an entry for it. ``table_names`` gives the tables whose name is
-    not that of their source.
+    A source is read in ranges of its split key that hold about ``rows_per_range`` rows, or more if
+    there would be over ``max_ranges`` of them, unless ``splits`` has an entry for it.
+    ``table_names`` gives the tables whose name is not that of their source.
     """
 
     url: str
@@ -82,7 +49,7 @@ class Database:
         if isinstance(split, ExplicitRanges):
             predicates = split.predicates()
             return spark.read.jdbc(self.url, name, predicates=predicates, properties=properties)
-        lower, upper = split.bounds or self._measure(spark, name, split.column).bounds
+        lower, upper, *_ = split.bounds or self._all_keys(spark, name, split.column)
         return spark.read.jdbc(
             self.url, name, split.column, lower, upper, split.count, properties=properties
         )
@@ -90,7 +57,7 @@ class Database:
     def read(self, spark: SparkSession, source: SourceSpec) -> DataFrame:
         table, split = self.table_names.get(source.name, source.name), self.splits.get(source.name)
         if split is None and self.max_ranges > 1:
-            split = self._measure(spark, table, source.split_key)
+            split = self.balanced_ranges(spark, table, source.split_key)
         return _in_lower_case(self.table(spark, table, split))
 
     def extract(self, spark: SparkSession, source: str, split: Split | None = None) -> DataFrame:
@@ -98,18 +65,32 @@ class Database:
         prefix, table = source_spec(source).prefix, self.table_names.get(source, source)
         return prefix_columns(_in_lower_case(self.table(spark, table, split)), prefix)
 
+    def balanced_ranges(self, spark: SparkSession, table: str, column: str) -> ExplicitRanges:
+        """Ranges of an integer column with about equally many rows; the database counts them."""
+
+        def histogram(block: KeyBlock, width: int) -> list[KeyBlock]:
+            keys = (
+                f"SELECT {column} AS k, {column} - MOD({column}, {width}) AS part FROM {table} "
+                f"WHERE {column} BETWEEN {block.lowest} AND {block.highest}"
+            )
+            return self._key_blocks(spark, f"({keys}) keyed GROUP BY part")
+
+        whole = self._all_keys(spark, table, column)
+        rows_per_range = max(self.rows_per_range, math.ceil(whole.rows / self.max_ranges))
+        return ExplicitRanges(column, cuts_by_size(whole, rows_per_range, histogram))
+
     def properties(self) -> dict[str, str]:
         """The connection properties. Without a fetch size, PostgreSQL sends a range all at once."""
         given = {"user": self.user, "password": self.password, "driver": self.driver}
         present = {name: value for name, value in given.items() if value is not None}
         return {**present, "fetchsize": str(self.fetch_size)}
 
-    def _measure(self, spark: SparkSession, table: str, column: str) -> EvenRanges:
-        """The split that suits a table's size and its keys, which the database is asked for."""
-        figures = f"COUNT(*) AS total, MIN({column}) AS lowest, MAX({column}) AS highest"
-        total, lowest, highest = self.table(spark, f"(SELECT {figures} FROM {table}) sizes").first()
-        count = min(self.max_ranges, int(total) // self.rows_per_range + 1)
-        return EvenRanges(column, count, (int(lowest or 0), int(highest or 0)))
+    def _all_keys(self, spark: SparkSession, table: str, column: str) -> KeyBlock:
+        return self._key_blocks(spark, f"(SELECT {column} AS k FROM {table}) keyed")[0]
+
+    def _key_blocks(self, spark: SparkSession, groups: str) -> list[KeyBlock]:
+        figures = self.table(spark, f"(SELECT {_KEY_FIGURES} FROM {groups}) figures")
+        return [KeyBlock(*(int(value or 0) for value in row)) for row in figures.collect()]
 
     def __repr__(self) -> str:
         address = _URL_PARAMETERS.sub("", _URL_LOGIN.sub(r"\1", self.url))

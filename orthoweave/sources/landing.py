@@ -12,9 +12,9 @@ from orthoweave.operators.columns import stack
 from orthoweave.runtime.threads import run_together
 from orthoweave.runtime.workspace import child_path, output_folder, scratch_folder
 from orthoweave.sinks.folders import publish
-from orthoweave.sources.database import CUSTOMARY_BOUNDS
 from orthoweave.sources.reader import Origin, Sources
 from orthoweave.sources.registry import SOURCES, SourceSpec
+from orthoweave.sources.splits import CUSTOMARY_BOUNDS
 
 
 @dataclass(frozen=True)

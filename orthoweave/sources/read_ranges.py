@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orthoweave.operators.columns import stack
-from orthoweave.sources.database import ExplicitRanges
 from orthoweave.sources.reader import Origin, Sources
 from orthoweave.sources.registry import HUMAN, MOUSE, source_spec
+from orthoweave.sources.splits import ExplicitRanges
 
 LARGE_SOURCES = ("combined_adult_viability", "ortholog", MOUSE.links, HUMAN.links)
 RANGE_COUNT = 16
@@ -24,7 +24,8 @@ def balanced_splits(
 ) -> dict[str, ExplicitRanges]:
     """Cut each source's split key at its quantiles; the result suits ``Database.splits``.
 
-    Sources without keys are left out.
+    Run on an earlier extract, this spares the database from counting its keys. Sources without
+    keys are left out.
     """
     if range_count < 2:
         raise ValueError("A split needs at least two ranges")

@@ -43,13 +43,21 @@ def test_any_split_reads_every_row_once_and_unchanged(spark, database, odd_extra
     assert_same_rows(extracted, original)
 
 
-def test_a_source_gets_as_many_ranges_as_its_size_is_worth(spark, database):
-    def ranges(**settings):
-        return len(range_sizes(Sources(spark, replace(database, **settings)).plain(MOUSE.links)))
+@pytest.mark.parametrize(
+    ("settings", "rows_per_range"),
+    [({}, 90), ({"rows_per_range": 10}, 10), ({"rows_per_range": 10, "max_ranges": 3}, 30)],
+)
+def test_ranges_are_even_despite_an_outlying_id(spark, database, settings, rows_per_range):
+    sizes = range_sizes(Sources(spark, replace(database, **settings)).plain("mouse_gene"))
+    assert sum(sizes) == 90
+    assert max(sizes) < 2 * rows_per_range
+    assert len(sizes) <= 90 / rows_per_range
+
 
-    assert ranges() == 1
-    assert ranges(rows_per_range=5) > 2
-    assert ranges(rows_per_range=5, max_ranges=2) == 2
+def test_ranges_of_a_key_with_nulls_and_a_hot_value_lose_no_row(spark, database, odd_extracts):
+    links = Sources(spark, replace(database, rows_per_range=5)).plain(MOUSE.links)
+    assert len(range_sizes(links)) > 5
+    assert_same_rows(links, Sources(spark, odd_extracts).plain(MOUSE.links))
 
 
 def test_a_table_may_have_another_name_than_its_source(spark, database):
