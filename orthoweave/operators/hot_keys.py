@@ -53,7 +53,7 @@ def find_hot_keys(rows: DataFrame, key: str, distinct_on: Sequence[str] = ()) ->
     counts = probe.rollup(key).agg(F.count("*").alias("_rows")).orderBy(F.desc("_rows"))
     top = counts.take(min(MAX_HOT_KEYS, math.ceil(partitions / HOT_PARTITION_SHARE)) + 2)
     slots = {
-        value: _slots(count / top[0]["_rows"] * partitions, count / fraction)
+        value: _slots(count / top[0]["_rows"] * partitions, count)
         for value, count in top
         if value is not None
     }
@@ -70,9 +70,9 @@ def number_copies(rows: DataFrame, name: str) -> DataFrame:
     return materialize(rows.withColumn(name, F.monotonically_increasing_id()), "copies")
 
 
-def _slots(partitions_filled: float, rows: float) -> int:
+def _slots(partitions_filled: float, sampled_rows: int) -> int:
     """A power of two, so that however many keys are hot, they fall into a few classes."""
     if partitions_filled < HOT_PARTITION_SHARE:
         return 1
     wanted = max(_EVEN_SLOTS, partitions_filled / _SLOT_PARTITION_SHARE)
-    return 2 ** int(math.log2(max(1, min(wanted, rows / _MIN_ROWS_PER_SLOT))))
+    return 2 ** int(math.log2(max(1, min(wanted, sampled_rows / _MIN_ROWS_PER_SLOT))))

@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from orthoweave.operators.hot_keys import HotKeys, find_hot_keys
+from orthoweave.runtime.session import input_bytes, is_small
+
+# A left join is a lookup when its right side reads at least this many times the bytes of its left.
+LOOKUP_RATIO = 20
 
 _LEFT_SLOT, _RIGHT_SLOT, _RIGHT_KEY = "_left_slot", "_right_slot", "_right_key"
 
@@ -38,6 +42,11 @@ class JoinSide:
     hot_keys: HotKeys = field(default_factory=dict)
     same_keys: DataFrame | None = None
 
+    @property
+    def keys(self) -> DataFrame:
+        """The key column, from wherever it is cheapest to read."""
+        return (self.rows if self.same_keys is None else self.same_keys).select(self.key)
+
 
 def one(rows: DataFrame, key: str) -> JoinSide:
     """A side with at most one row per key, or a fixed few."""
@@ -74,6 +83,11 @@ def skew_join(left: JoinSide, right: JoinSide, how: str = "left") -> DataFrame:
     right_key, right_guard = _matching_key(right, keeps_right)
 
     left_rows, right_rows = left.rows, right.rows
+    if how == "left" and _is_lookup(left, right):
+        # A left join cannot broadcast its left side, and would shuffle the whole right one for a
+        # few rows. The keys alone can be broadcast, to filter the right side where it is read.
+        wanted = F.broadcast(left.keys.toDF("_wanted").distinct())
+        right_rows = right_rows.join(wanted, F.col(right.key) == F.col("_wanted"), "left_semi")
     conditions = [left_key == right_key, *left_guard, *right_guard]
     if left_salt:
         right_rows = left_salt.repeat(right_rows, right.key)
@@ -102,8 +116,7 @@ class _Salt:
         """With ``confirm``, only keys that really occur in the side are salted."""
         slots = dict(side.hot_keys) if side.spread_by else {}
         if slots and confirm:
-            keys = (side.rows if side.same_keys is None else side.same_keys).select(side.key)
-            hot = keys.where(F.col(side.key).isin(list(slots)))
+            hot = side.keys.where(F.col(side.key).isin(list(slots)))
             present = {value for (value,) in hot.distinct().collect()}
             slots = {value: number for value, number in slots.items() if value in present}
         return cls(slots, column) if slots else None
@@ -128,6 +141,14 @@ class _Salt:
         return count
 
 
+def _is_lookup(left: JoinSide, right: JoinSide) -> bool:
+    """Whether the left keys are few enough to broadcast, and the right side is far larger."""
+    if is_small(right.rows) or not is_small(left.keys):
+        return False
+    right_bytes = input_bytes(right.rows)
+    return right_bytes is None or right_bytes >= LOOKUP_RATIO * input_bytes(left.keys)
+
+
 def _join_on_shared_name(left: JoinSide, right: JoinSide, how: str) -> DataFrame:
     def renamed(rows: DataFrame | None) -> DataFrame | None:
         return None if rows is None else rows.withColumnRenamed(right.key, _RIGHT_KEY)

@@ -13,8 +13,6 @@ from orthoweave.sources import ExtractFolder, Sources
 from orthoweave.sources.registry import column_of
 from orthoweave.streaming.runner import CATCH_UP, Pace, follow
 
-_MERGE = newest_wins("o_id")
-
 
 def stream_mapping_upsert(
     spark: SparkSession, folder: str, state_folder: str | None = None, pace: Pace = CATCH_UP
@@ -25,11 +23,10 @@ def stream_mapping_upsert(
     and remembers deletes, so a change that arrives late never undoes a newer one.
     """
     sources = Sources(spark, folder)
-    starting = as_unchanged(ortholog_mapping(sources))
     path = output_folder(spark, state_folder, "mapping-stream")
-    table = BatchTable(spark, path, starting.schema, _MERGE)
+    table = _table(spark, path)
     if not table.exists():
-        table.create(starting)
+        table.create(as_unchanged(ortholog_mapping(sources)))
 
     def map_changes(changes: DataFrame, _batch: int) -> DataFrame:
         names = {name: column_of("ortholog", name) for name in ("id", *CALL_FIELDS)}
@@ -42,5 +39,8 @@ def stream_mapping_upsert(
 
 def current_mapping(spark: SparkSession, state_folder: str) -> DataFrame:
     """The table of :func:`stream_mapping_upsert`."""
-    rows = BatchTable(spark, state_folder, None, _MERGE).read()
-    return rows.where(~F.col(DELETED)).drop(DELETED, VERSION)
+    return _table(spark, state_folder).read().where(~F.col(DELETED)).drop(DELETED, VERSION)
+
+
+def _table(spark: SparkSession, path: str) -> BatchTable:
+    return BatchTable(spark, path, None, newest_wins("o_id"))

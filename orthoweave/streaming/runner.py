@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orthoweave.runtime.session import is_small, session_settings, unless_chosen
+from orthoweave.runtime.session import is_local, session_settings, unless_chosen
 from orthoweave.runtime.workspace import child_path
 from orthoweave.sinks.batch_table import BatchTable
 from orthoweave.sources.extracts import FILES_PER_BATCH
@@ -52,11 +52,11 @@ def follow(
 
     Progress is kept in the table's folder. A batch that was cut short is replayed under the same
     number and replaces itself, so nothing is lost or doubled. Set ``cache_batches`` if ``prepare``
-    reads the rows of a stateful stream more than once, as the search for hot keys does.
+    reads the rows of a stateful stream more than once, as a skew-safe join may.
     """
 
     def add_batch(rows: DataFrame, batch: int) -> None:
-        if cache_batches and not is_small(rows):
+        if cache_batches:
             rows.persist()
         try:
             table.add(prepare(rows, batch), batch)
@@ -65,7 +65,7 @@ def follow(
 
     spark = stream.sparkSession
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    with session_settings(spark, unless_chosen(spark, STATE_SETTINGS)):
+    with session_settings(spark, unless_chosen(spark, _stream_settings(spark))):
         query = (
             stream.writeStream.outputMode("update")
             .option("checkpointLocation", child_path(table.path, PROGRESS_FOLDER))
@@ -92,3 +92,9 @@ def first_sightings(stream: DataFrame) -> DataFrame:
         .where("_is_new")
         .drop("_is_new")
     )
+
+
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    """Each shuffle partition opens a state store, so a single machine gets one per core."""
+    cores = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return {**STATE_SETTINGS, **cores} if is_local(spark) else STATE_SETTINGS

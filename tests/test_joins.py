@@ -1,4 +1,5 @@
 import random
+import re
 from functools import partial
 
 import pytest
@@ -78,6 +79,16 @@ def test_unknown_join_types_are_refused(spark):
         skew_join(side, side, "sideways")
 
 
+def test_a_few_lookups_filter_a_large_table_before_it_is_shuffled(spark, capsys):
+    asked = spark.range(4).selectExpr("id AS line", "array(7L, 101L, -1L, NULL)[id] AS wanted")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        answers = skew_join(many(asked, "wanted", ["line"]), many(crowded(spark), "key", ["id"]))
+        answers.explain()
+        sizes = answers.groupBy("line").agg(F.count("*"), F.count("id"))
+        assert_same_rows(sizes, [(0, ROWS // 3, ROWS // 3), (1, 1, 1), (2, 1, 0), (3, 1, 0)])
+    assert re.search(r"BroadcastHashJoin .* LeftSemi", capsys.readouterr().out)
+
+
 def test_only_the_crowded_key_is_hot(spark, spread_wide):
     assert list(find_hot_keys(crowded(spark), "key")) == [7]
     assert find_hot_keys(crowded(spark, "NULL"), "key") == {}
