@@ -55,6 +55,9 @@ def gene_records_display(
 
 
 def _star(sources: Sources, node: Node) -> Star:
+    if not node.attach:
+        return sources.star(node.table, node.prefix)
+
     def as_side(child: Node) -> JoinSide:
         return _star(sources, child).on(prefixed(child.prefix, child.key))
 
@@ -64,7 +67,7 @@ def _star(sources: Sources, node: Node) -> Star:
         sides_by_column.setdefault(child.parent_key or node.key, []).append(side)
 
     # The node's own key goes last, which leaves the rows partitioned for the join to its parent.
-    star = sources.star(node.table, node.prefix)
+    star = sources.star(node.table, node.prefix).spread()
     for column in sorted(sides_by_column, key=lambda column: column == node.key):
         star = star.attach_all(prefixed(node.prefix, column), sides_by_column[column])
     return star

@@ -35,7 +35,7 @@ def human_evidence(sources: Sources, with_cell_effect: bool = True) -> DataFrame
     )
     annotations = [sources.plain("clingen").selectExpr("human_gene_id", "1d AS curated")]
     if with_cell_effect:
-        effect = _bounded("mean_gene_effect", *_EFFECT_BOUNDS).alias("cell_effect")
+        effect = bounded_cell_effect().alias("cell_effect")
         annotations.append(sources.plain("achilles_gene_effect").select("human_gene_id", effect))
     for annotation in annotations:
         rows = rows.unionByName(annotation, allowMissingColumns=True)
@@ -49,6 +49,11 @@ def calls_with_evidence(sources: Sources) -> DataFrame:
     return skew_join(calls, one(human_evidence(sources), "human_gene_id"))
 
 
+def bounded_cell_effect() -> Column:
+    """The cell-effect score as a model should see it."""
+    return _bounded("mean_gene_effect", *_EFFECT_BOUNDS)
+
+
 def feature_array(names: Sequence[str]) -> Column:
     """The features with 0 for a missing one, and after them a flag for each that is missing.
 

@@ -20,6 +20,7 @@ from orthoweave.models.cross_fit import cross_fit
 from orthoweave.models.features import (
     CONSTRAINT_FEATURES,
     EVIDENCE_FEATURES,
+    bounded_cell_effect,
     calls_with_evidence,
     human_evidence,
 )
@@ -118,7 +119,7 @@ def gene_effect_imputation(spark: SparkSession, origin: Origin) -> DataFrame:
         genes,
         row_id="human_gene_id",
         features=(*CONSTRAINT_FEATURES, "curated"),
-        target=F.col(CELL_EFFECT),
+        target=bounded_cell_effect(),
         estimator=_ridge,
         prediction=F.col("prediction"),
         fallback=F.lit(0.0),

@@ -6,9 +6,11 @@ from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from orthoweave.operators.hot_keys import HotKeys, find_hot_keys
 from orthoweave.operators.joins import JoinSide, skew_join
+from orthoweave.runtime.session import is_small
 
 
 @dataclass(frozen=True)
@@ -72,6 +74,16 @@ class Star:
             star = star.attach(column, side)
         return star
 
+    def spread(self) -> Star:
+        """Deal a small centre to all cores, before matches multiply its rows many times over.
+
+        It would otherwise be one input split, and broadcast joins would leave all to one task.
+        """
+        if not is_small(self.rows):
+            return self
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        return replace(self, rows=self.rows.repartition(cores, F.xxhash64(*self._spread_by)))
+
     def with_column(self, name: str, value: Column) -> Star:
         """Add or replace a column that is not joined on."""
         return replace(self, rows=self.rows.withColumn(name, value))

@@ -21,7 +21,7 @@ def mouse_gene_flat(spark: SparkSession, origin: Origin) -> DataFrame:
         _linked_synonyms(sources, MOUSE),
         *sources.all_keyed(["fusil", embryo, adult], "mouse_gene_id"),
     ]
-    report = sources.star("mouse_gene").attach_all("mg_id", satellites)
+    report = sources.star("mouse_gene").spread().attach_all("mg_id", satellites)
     columns = sources.columns("mouse_gene", "fusil", MOUSE.synonyms, adult, embryo)
     return project(report.rows, columns)
 

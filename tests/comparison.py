@@ -45,9 +45,20 @@ def assert_same_rows(actual: Rows, expected: Rows) -> None:
 
 
 def assert_matches_sql(result: DataFrame | pa.Table, folder: str, sql: str) -> None:
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
     expected = query(folder, sql)
-    assert result.schema.names == expected.schema.names
-    assert_same_rows(result, expected)
+    assert actual.column_names == expected.column_names
+    if not _are_identical(actual, expected):
+        assert_same_rows(actual, expected)
+
+
+def _are_identical(actual: pa.Table, expected: pa.Table) -> bool:
+    """A quick way to accept large tables of plain values that agree in every bit."""
+    types = actual.schema.types
+    if types != expected.schema.types or any(map(pa.types.is_nested, types)):
+        return False
+    order = [(name, "ascending") for name in actual.column_names]
+    return actual.sort_by(order).equals(expected.sort_by(order))
 
 
 def _plain(value):

@@ -52,8 +52,9 @@ def deliver(folder: Path | str, table: str, rows: Iterable[Mapping]) -> Path:
     path = Path(folder, f"{table}.parquet")
     path.mkdir(parents=True, exist_ok=True)
     file = path / f"part-{len(list(path.iterdir())):04d}.parquet"
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), file)
-    return file
+    # A stream must not see the file before it is whole.
+    pq.write_table(pa.Table.from_pylist(list(rows), schema), path / "_arriving")
+    return (path / "_arriving").rename(file)
 
 
 def records(names: str, *rows: Sequence) -> list[dict]:

@@ -2,6 +2,8 @@
 
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
@@ -9,7 +11,7 @@ from pyspark.errors import AnalysisException, StreamingQueryException
 from orthoweave.sinks.batch_table import BatchTable
 from orthoweave.sources.extracts import TABLE_SCHEMAS
 from orthoweave.streaming import sql
-from orthoweave.streaming.alleles import stream_allele_categories
+from orthoweave.streaming.alleles import current_allele_categories, stream_allele_categories
 from orthoweave.streaming.lookups import stream_accession_lookup, stream_daily_lookup_counts
 from orthoweave.streaming.mapping_updates import stream_mapping_upsert
 from orthoweave.streaming.runner import Pace
@@ -26,8 +28,9 @@ FEED_AND_SQL = {
 }
 
 
+@pytest.mark.parametrize("compacted", [False, True], ids=["after a batch", "after a snapshot"])
 @pytest.mark.parametrize("job", FEED_AND_SQL, ids=lambda job: job.__name__)
-def test_a_stream_resumes_after_a_crash(spark, odd_extracts, tmp_path, monkeypatch, job):
+def test_a_stream_resumes_after_a_crash(spark, odd_extracts, tmp_path, monkeypatch, job, compacted):
     feed, expected = FEED_AND_SQL[job]
     tables = {name: query(odd_extracts, f"FROM {name}").to_pylist() for name in TABLE_SCHEMAS}
     rows = tables[feed]
@@ -41,6 +44,8 @@ def test_a_stream_resumes_after_a_crash(spark, odd_extracts, tmp_path, monkeypat
 
     def add_and_crash(table, batch_rows, batch):
         add(table, batch_rows, batch)
+        if compacted:
+            table.compact()
         raise RuntimeError("stopped")
 
     deliver(folder, feed, rows[1::3])
@@ -77,6 +82,28 @@ def test_a_file_that_was_written_long_before_it_arrived_is_read(spark, tmp_path)
     assert_same_rows(counts, [(START.date(), None, "aa", 2, 1)])
 
 
+def test_a_polling_stream_can_be_read_while_it_runs(spark, tmp_path):
+    columns = "id stage mouse_gene_id allele_accession_id category"
+    folder = write_extracts(tmp_path / "extracts", mouse_gene=[{"id": 1, "symbol": "Aa"}])
+    state, polling = str(tmp_path / "state"), Pace(interval="100 milliseconds")
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(stream_allele_categories, spark, folder, state, polling)
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (running,) = spark.streams.active
+        try:
+            for number, categories in enumerate((["viable"], ["lethal", "viable"]), start=1):
+                test = (number, "adult", 1, "AL:1", categories[0])
+                deliver(folder, "viability", records(columns, test))
+                # The first wait may end with a poll that began before the file was there.
+                running.processAllAvailable()
+                running.processAllAvailable()
+                table = current_allele_categories(spark, state)
+                assert_same_rows(table, [(1, "AL:1", "Aa", categories, number)])
+        finally:
+            running.stop()
+
+
 def test_a_missing_feed_is_an_error_and_not_an_empty_stream(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         stream_daily_lookup_counts(spark, str(tmp_path))
