@@ -55,8 +55,8 @@ def unless_chosen(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str,
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether the whole application runs on one machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether the whole application runs in one process, with no executors of its own."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

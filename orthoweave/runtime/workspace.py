@@ -7,9 +7,10 @@ the next step.
 
 from __future__ import annotations
 
-import tempfile
+import re
 import uuid
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from orthoweave.runtime.session import is_local, is_small
@@ -22,6 +23,17 @@ def child_path(parent: str, name: str) -> str:
     return f"{str(parent).rstrip('/')}/{name}" if parent else name
 
 
+def literal_path(path: str) -> str:
+    """``path`` escaped for Spark's readers, which take brackets, braces and stars as a glob."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
+
+
+def qualified_uri(spark: SparkSession, location: str) -> str:
+    """The URI by which a process that lacks the session's file system settings finds a path."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new, empty folder that lasts until the application ends."""
     folder = child_path(_shared_folder(spark), f"orthoweave-{label}-{uuid.uuid4().hex}")
@@ -41,7 +53,13 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     spark = rows.sparkSession
     path = child_path(scratch_folder(spark, label), "rows")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(literal_path(path))
+
+
+def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """Like :func:`materialize`, with the number of rows, which the files' footers give."""
+    stored = materialize(rows, label)
+    return stored, stored.count()
 
 
 def materialize_if_large(rows: DataFrame, label: str) -> DataFrame:
@@ -49,24 +67,35 @@ def materialize_if_large(rows: DataFrame, label: str) -> DataFrame:
     return rows if is_small(rows) else materialize(rows, label)
 
 
+def folder_names(spark: SparkSession, parent: str) -> list[str]:
+    """The names in ``parent``, in order; none if it does not exist."""
+    file_system, path = _locate(spark, parent)
+    entries = file_system.listStatus(path) if file_system.exists(path) else []
+    return sorted(entry.getPath().getName() for entry in entries)
+
+
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether a write to ``folder`` was committed."""
+    file_system, marker = _locate(spark, child_path(folder, "_SUCCESS"))
+    return file_system.exists(marker)
+
+
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """Names of the folders in ``parent`` whose write was committed."""
-    file_system, pattern = _locate(spark, child_path(parent, "*/_SUCCESS"))
-    markers = file_system.globStatus(pattern) or []
-    return sorted(marker.getPath().getParent().getName() for marker in markers)
+    names = folder_names(spark, parent)
+    return [name for name in names if is_finished(spark, child_path(parent, name))]
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
     if not is_local(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="orthoweave-"))
-    return context.getCheckpointDir()
+    # All tasks run in this process, so they share the folder that Spark keeps for its own files.
+    return f"file:{SparkFiles.getRootDirectory()}"
 
 
 def _locate(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

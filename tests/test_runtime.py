@@ -5,7 +5,12 @@ import pytest
 
 from orthoweave.runtime.session import build_session, is_small, session_settings
 from orthoweave.runtime.threads import run_together
-from orthoweave.runtime.workspace import SHARED_FOLDER_SETTING, materialize, scratch_folder
+from orthoweave.runtime.workspace import (
+    SHARED_FOLDER_SETTING,
+    materialize,
+    materialize_counted,
+    scratch_folder,
+)
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
@@ -15,8 +20,14 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(Path(shared).name in Path(file).parts for file in stored.inputFiles())
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_rows_are_counted_as_they_are_stored(spark):
+    assert materialize_counted(spark.range(5).repartition(3), "test")[1] == 5
+    assert materialize_counted(spark.range(5).where("id > 9").distinct(), "test")[1] == 0
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "test")
 
