@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orthoweave.operators.graph import (
-    LINKS_PER_TASK,
+    TASK_LINKS,
     connected_components,
     nearest_sources,
     with_anchor,
@@ -60,7 +60,7 @@ def ortholog_groups(spark: SparkSession, origin: Origin) -> DataFrame:
 
 
 def lethal_evidence_distance(
-    spark: SparkSession, origin: Origin, links_per_task: int = LINKS_PER_TASK
+    spark: SparkSession, origin: Origin, task_links: int = TASK_LINKS
 ) -> DataFrame:
     """For every gene, the nearest mouse gene with a lethal adult knockout and the links to it.
 
@@ -73,7 +73,7 @@ def lethal_evidence_distance(
     searched = links.selectExpr("mouse_gene_id AS near", "human_gene_id AS far", "source")
 
     themselves = lethal.selectExpr("source AS node", "0 AS distance", "source")
-    found = themselves.unionByName(nearest_sources(searched, links_per_task)).selectExpr(
+    found = themselves.unionByName(nearest_sources(searched, task_links)).selectExpr(
         "if(distance % 2 = 0, 'mouse', 'human') AS species",
         "node AS gene_id",
         "distance",

@@ -1,25 +1,33 @@
-"""Connected components and nearest sources in graphs with 64-bit node ids."""
+"""Connected components and nearest sources in graphs with 64-bit node ids.
+
+Both work in passes. A pass deals the links to as many tasks as they fill, lets every task solve its
+own share, and leaves a smaller graph for the next one.
+"""
 
 from __future__ import annotations
 
-from functools import partial
+import math
+from collections.abc import Collection
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orthoweave.operators.columns import stack
-from orthoweave.operators.graph_tasks import merge_linked_nodes, search_groups
+from orthoweave.operators.graph_tasks import merge_linked_nodes, shorten_distances
 from orthoweave.operators.groups import with_group_totals
 from orthoweave.operators.hot_keys import find_hot_keys
 from orthoweave.operators.joins import JoinSide, many, one, skew_join
-from orthoweave.runtime.workspace import materialize, materialize_if_large
+from orthoweave.runtime.workspace import materialize, materialize_counted
 
-# The most links of one group that are searched inside a task: about 200 MB of working memory.
-LINKS_PER_TASK = 1_000_000
+# The links that a task is dealt on average: about 100 MB of working memory.
+TASK_LINKS = 500_000
 
-_FIRST_LEVELS = 4
+# Bypassing a node with no more neighbours than this adds no more links than it removes.
+_THIN_DEGREE = 3
 _LOWEST_RANK = -(2**63)
+_LABELS = "far boolean, node long, distance long, source long"
+_NODE = ["far", "node"]
+_NEIGHBOUR = ["neighbour_far", "neighbour"]
 
 
 def with_anchor(memberships: DataFrame, member: str, shared: str) -> DataFrame:
@@ -31,7 +39,9 @@ def with_anchor(memberships: DataFrame, member: str, shared: str) -> DataFrame:
     return with_group_totals(memberships, [shared], anchor=F.min(member))
 
 
-def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
+def connected_components(
+    links: DataFrame, a: str, b: str, task_links: int = TASK_LINKS
+) -> DataFrame:
     """Label every node that is linked to another: ``node``, and ``component``, one of its nodes.
 
     Every pass ranks the nodes by a new hash, deals each link to the task of its higher-ranked end,
@@ -41,25 +51,24 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     their links are dealt by their other ends and spread over all tasks.
     """
     links = links.select(F.col(a).cast("long").alias("a"), F.col(b).cast("long").alias("b"))
-    links = materialize_if_large(links.where("a <> b"), "links")
-    hubs = find_hot_keys(links.select(F.explode(F.array("a", "b")).alias("node")), "node")
+    links, size = materialize_counted(links.where("a <> b"), "links")
     passes = []
     for seed in count():
-        merged = materialize(_merge_within_tasks(links, list(hubs), seed), "components")
-        if len(merged.inputFiles()) <= 1:
-            # A single task saw all that was left, so no node has two roots.
+        tasks = math.ceil(size / task_links)
+        merged = materialize(_merge_within_tasks(links, tasks, seed), "components")
+        if tasks <= 1:
             break
-        hubs = find_hot_keys(merged, "root")
-        roots = merged.groupBy("node").agg(F.min("root").alias("root"))
-        passes.append(JoinSide(roots, "root", ("node",), hubs))
         # A node has at most one row per task here, however many links it has.
         first_root = F.min("root").over(Window.partitionBy("node"))
-        links = merged.select(F.col("root").alias("a"), first_root.alias("b")).where("a <> b")
+        ties = merged.select(F.col("root").alias("a"), first_root.alias("b")).where("a <> b")
+        links, size = materialize_counted(ties.distinct(), "links")
+        roots = merged.groupBy("node").agg(F.min("root").alias("root"))
+        passes.append(many(roots, "root", ["node"], like=merged))
 
     labels = merged.withColumnRenamed("root", "component")
     for roots in reversed(passes):
-        labels = with_component(roots, labels).drop("root")
-    return materialize(labels, "components") if passes else labels
+        labels = materialize(with_component(roots, labels).drop("root"), "components")
+    return labels
 
 
 def with_component(nodes: JoinSide, labels: DataFrame) -> DataFrame:
@@ -68,83 +77,117 @@ def with_component(nodes: JoinSide, labels: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("component", nodes.key))
 
 
-def nearest_sources(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """Breadth-first search from many sources at once through a two-sided graph.
+def nearest_sources(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
+    """Shortest paths from many sources at once through a two-sided graph.
 
     ``links`` has the distinct pairs ``near`` and ``far`` (a node of each side) and ``source`` (a
     number if the near node is a source, else null). Returns ``node``, ``distance`` and the smallest
     nearest ``source`` for every other node that can be reached. Odd distances belong to far nodes,
     even ones to near nodes.
 
-    Connected groups of up to ``links_per_task`` links are searched inside the task they are
-    shuffled to, to any depth in one step. Larger ones are searched by the cluster level by level.
-    That uses up their links, so what is left falls apart and is grouped anew.
+    In every pass each task shortens the distances as far as its own links allow, and the tasks
+    exchange what they improved. Then about a third of the nodes with few neighbours are bypassed by
+    longer links, so a chain takes a number of passes that grows with the logarithm of its length.
+    When nothing improves any more, the bypassed nodes get their distances from their neighbours.
     """
-    found, distance = [], 0
-    while True:
-        links = _with_group(links)
-        sizes = links.groupBy("group").count()
-        # At most one value for every links_per_task links.
-        large_groups = [row.group for row in sizes.where(F.col("count") > links_per_task).collect()]
-        is_large = F.col("group").isin(large_groups)
-        found.append(_search_within_tasks(links.where(~is_large), links_per_task, distance))
-        if not large_groups:
-            return stack(found)
-
-        links = links.where(is_large)
-        # Grouping costs as much as several levels, so it is done ever more rarely.
-        for _ in range(max(_FIRST_LEVELS, distance)):
-            distance += 1
-            reached, links = _advance(links)
-            found.append(reached.withColumn("distance", F.lit(distance)))
-            if links.where(F.col("source").isNotNull()).isEmpty():
-                return stack(found)
-
-
-def _merge_within_tasks(links: DataFrame, hubs: list[int], seed: int) -> DataFrame:
-    def rank(node: Column) -> Column:
-        return F.when(node.isin(hubs), _LOWEST_RANK).otherwise(F.xxhash64(F.lit(seed), node))
-
-    a, b = F.col("a"), F.col("b")
-    a_is_higher = rank(a) > rank(b)
-    directed = links.select(
-        F.when(a_is_higher, a).otherwise(b).alias("a"),
-        F.when(a_is_higher, b).otherwise(a).alias("b"),
-    )
+    links, size = materialize_counted(links, "search")
+    outward = links.selectExpr("false", "near", "true", "far", "1L")
+    arcs = _both_ways(outward.toDF(*_NODE, *_NEIGHBOUR, "length"))
+    sources = links.dropna(subset="source").selectExpr("false", "near", "0L", "source")
+    labels = materialize(sources.toDF(*_NODE, "distance", "source").distinct(), "search")
+    bypassed = []
+    for seed in count():
+        tasks = math.ceil(size / task_links)
+        shorter, found = materialize_counted(_shorten_within_tasks(arcs, labels, tasks), "search")
+        labels = _nearest(labels, shorter)
+        if tasks <= 1 or not found:
+            break
+        spokes = materialize(_arcs_of_thin_nodes(arcs, seed), "search")
+        labels = materialize(labels, "search")
+        labels = materialize(_nearest(labels, _carried(spokes, labels)), "search")
+        arcs, directed = materialize_counted(_bypass(arcs, spokes), "search")
+        size = directed // 2
+        bypassed.append(spokes)
+
+    for spokes in reversed(bypassed):
+        labels = materialize(_nearest(labels, _carried(_reversed(spokes), labels)), "search")
+    return labels.where("distance > 0").selectExpr("node", "int(distance) AS distance", "source")
+
+
+def _deal(links: DataFrame, tasks: int, key: Column) -> DataFrame:
+    """Links that fill no more than one task need no shuffle."""
+    return links.repartition(tasks, key) if tasks > 1 else links.coalesce(1)
+
+
+def _merge_within_tasks(links: DataFrame, tasks: int, seed: int) -> DataFrame:
+    ends = links.select(F.explode(F.array("a", "b")).alias("node"))
+    hubs = find_hot_keys(ends, "node") if tasks > 1 else ()
+    ranked = links.withColumns({f"{end}_rank": _rank(F.col(end), seed, hubs) for end in "ab"})
     if hubs:
         # A link between two hubs has no other end to be spread by, so its copies are merged.
-        directed = directed.distinct()
-    return (
-        directed.hint("rebalance", "a")
-        .withColumns({"a_rank": rank(a), "b_rank": rank(b)})
-        .mapInArrow(merge_linked_nodes, "node long, root long")
-    )
+        ranked = ranked.distinct()
+    dealt = _deal(ranked, tasks, F.expr("if(a_rank > b_rank, a, b)"))
+    return dealt.mapInArrow(merge_linked_nodes, "node long, root long")
+
+
+def _rank(node: Column, seed: int, hubs: Collection[int]) -> Column:
+    return F.when(node.isin(list(hubs)), _LOWEST_RANK).otherwise(F.xxhash64(F.lit(seed), node))
 
 
-def _search_within_tasks(links: DataFrame, links_per_task: int, start_distance: int) -> DataFrame:
-    search = partial(search_groups, links_at_once=links_per_task, start_distance=start_distance)
-    return (
-        links.repartition("group")
-        .sortWithinPartitions("group")
-        .mapInArrow(search, "node long, distance int, source long")
+def _shorten_within_tasks(arcs: DataFrame, labels: DataFrame, tasks: int) -> DataFrame:
+    # Both directions of a link meet in one task, and the links of a hub are spread over all.
+    link = F.xxhash64(F.least("node", "neighbour"), F.greatest("node", "neighbour"))
+    dealt = _labelled(arcs, labels).repartition(max(tasks, 1), link)
+    return dealt.mapInArrow(shorten_distances, _LABELS)
+
+
+def _labelled(arcs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The arcs with the distance and source of the node they leave, if it has been reached.
+
+    Both are stored tables, so adaptive execution can split the join where a hub crowds it.
+    """
+    return arcs.join(labels, _NODE, "left")
+
+
+def _carried(arcs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The labels that reached nodes offer to their neighbours."""
+    offers = _labelled(arcs, labels).dropna(subset="distance")
+    return offers.selectExpr(
+        "neighbour_far AS far", "neighbour AS node", "distance + length AS distance", "source"
     )
 
 
-def _with_group(links: DataFrame) -> DataFrame:
-    """Add ``group``, which is equal for links that are connected."""
-    links = materialize(with_anchor(links, "near", "far"), "search")
-    labels = connected_components(links, "near", "anchor")
-    grouped = with_component(many(links, "near", ["far"]), labels)
-    return materialize(grouped.selectExpr("component AS group", "near", "far", "source"), "search")
+def _nearest(labels: DataFrame, offers: DataFrame) -> DataFrame:
+    best = F.min(F.struct("distance", "source")).alias("best")
+    return labels.unionByName(offers).groupBy(*_NODE).agg(best).select(*_NODE, "best.*")
+
 
+def _arcs_of_thin_nodes(arcs: DataFrame, seed: int) -> DataFrame:
+    """The arcs of the nodes that have few neighbours and outrank them, so no two are linked."""
+    outranks = F.xxhash64(F.lit(seed), *_NODE) > F.xxhash64(F.lit(seed), *_NEIGHBOUR)
+    is_thin = (F.count("*") <= _THIN_DEGREE) & F.every(outranks)
+    nodes = arcs.groupBy(*_NODE).agg(is_thin.alias("thin"))
+    return arcs.join(materialize(nodes.where("thin"), "search"), _NODE, "left_semi")
 
-def _advance(links: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The nodes one link from the frontier, and the unused links, turned to start from them."""
-    on_frontier = F.col("source").isNotNull()
-    reached = links.where(on_frontier).groupBy("far").agg(F.min("source").alias("source"))
-    unused = many(links.where(~on_frontier).drop("source"), "far", ["near"])
-    turned = skew_join(unused, one(reached, "far"))
-    return (
-        reached.withColumnRenamed("far", "node"),
-        materialize(turned.selectExpr("far AS near", "near AS far", "source"), "search"),
+
+def _bypass(arcs: DataFrame, spokes: DataFrame) -> DataFrame:
+    """Replace the ``spokes`` of each thin node by direct arcs between its neighbours."""
+    others = spokes.selectExpr(
+        *_NODE, "neighbour_far AS other_far", "neighbour AS other", "length AS further"
+    )
+    direct = (
+        spokes.join(others, _NODE)
+        .where("neighbour_far <> other_far OR neighbour <> other")
+        .selectExpr("other_far AS far", "other AS node", *_NEIGHBOUR, "length + further AS length")
     )
+    kept = arcs.join(_both_ways(spokes), [*_NODE, *_NEIGHBOUR], "left_anti")
+    shortest = F.min("length").alias("length")
+    return kept.unionByName(direct).groupBy(*_NODE, *_NEIGHBOUR).agg(shortest)
+
+
+def _reversed(arcs: DataFrame) -> DataFrame:
+    return arcs.select(*_NEIGHBOUR, *_NODE, "length").toDF(*_NODE, *_NEIGHBOUR, "length")
+
+
+def _both_ways(arcs: DataFrame) -> DataFrame:
+    return arcs.unionByName(_reversed(arcs))

@@ -29,61 +29,56 @@ def merge_linked_nodes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordB
     nodes = nodes[by_rank]
     a, b = np.split(np.argsort(by_rank)[codes], 2)
 
-    root = np.arange(len(nodes))
-    while len(a):
+    root = joined_roots(np.arange(len(nodes)), a, b)
+    yield from pa.table({"node": nodes, "root": nodes[root]}).to_batches(100_000)
+
+
+def joined_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Add the links ``a``-``b`` to a forest in which ``root`` names each node's lowest relative."""
+    while (apart := root[a] != root[b]).any():
+        a, b = root[a[apart]], root[b[apart]]
         np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
         while not np.array_equal(root, further := root[root]):
             root = further
-        apart = root[a] != root[b]
-        a, b = root[a][apart], root[b][apart]
-    yield from pa.table({"node": nodes, "root": nodes[root]}).to_batches(100_000)
+    return root
 
 
-def search_groups(
-    batches: Iterable[pa.RecordBatch], links_at_once: int, start_distance: int
-) -> Iterator[pa.RecordBatch]:
-    """Search breadth-first through groups of links that arrive sorted by ``group``.
+def shorten_distances(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Carry distances along this task's arcs until none gets shorter, and yield those that did.
 
-    Takes ``group``, ``near``, ``far`` and ``source``; yields ``node``, ``distance`` and ``source``.
-    Whole groups are searched together, about ``links_at_once`` links at a time.
+    Takes both directions of each link: ``far`` and ``node``, ``neighbour_far`` and ``neighbour``,
+    ``length``, and the node's ``distance`` and ``source`` so far. Yields ``far``, ``node``,
+    ``distance`` and ``source``.
     """
-    waiting, waiting_links = [], 0
-    for batch in batches:
-        groups = batch["group"].to_numpy()
-        last_group_start = int(np.searchsorted(groups, groups[-1]))
-        if waiting_links >= links_at_once and last_group_start > 0:
-            yield from _search([*waiting, batch.slice(0, last_group_start)], start_distance)
-            batch, waiting, waiting_links = batch.slice(last_group_start), [], 0
-        waiting.append(batch)
-        waiting_links += len(batch)
-    if waiting:
-        yield from _search(waiting, start_distance)
-
-
-def _search(batches: list[pa.RecordBatch], start_distance: int) -> list[pa.RecordBatch]:
-    links = pa.Table.from_batches(batches)
-    near_nodes, near = np.unique(links["near"].to_numpy(), return_inverse=True)
-    far_nodes, far = np.unique(links["far"].to_numpy(), return_inverse=True)
-    nodes, far = np.concatenate([near_nodes, far_nodes]), far + len(near_nodes)
-
-    tails = np.concatenate([near, far])
-    neighbours = np.concatenate([far, near])[np.argsort(tails)]
-    degree = np.bincount(tails)
-    first_neighbour = np.cumsum(degree) - degree
-
-    distance = np.full(len(nodes), -1, np.int32)
-    source = np.full(len(nodes), np.iinfo(np.int64).max)
-    reached = near[links["source"].is_valid().to_numpy()]
-    source[reached] = links["source"].drop_null().to_numpy()
-    level, frontier = start_distance, np.unique(reached)
+    batches = list(batches)
+    if not batches:
+        return
+    arcs = pa.Table.from_batches(batches)
+    ids, tails = np.unique(arcs["node"].to_numpy(), return_inverse=True)
+    tails = 2 * tails + arcs["far"].to_numpy()
+    heads = 2 * np.searchsorted(ids, arcs["neighbour"]) + arcs["neighbour_far"].to_numpy()
+    by_tail = np.argsort(tails)
+    degree = np.bincount(tails, minlength=2 * len(ids))
+    first_arc = np.cumsum(degree) - degree
+
+    # One number orders the labels by distance, and equally distant ones by source.
+    sources, source = np.unique(arcs["source"].drop_null().to_numpy(), return_inverse=True)
+    step = max(len(sources), 1)
+    reached = tails[arcs["source"].is_valid().to_numpy()]
+    given = np.full(len(degree), np.iinfo(np.int64).max)
+    given[reached] = arcs["distance"].drop_null().to_numpy() * step + source
+
+    label, costs, frontier = given.copy(), arcs["length"].to_numpy() * step, np.unique(reached)
     while len(frontier):
-        distance[frontier] = level
         fanout = degree[frontier]
-        offset = np.repeat(first_neighbour[frontier] - (np.cumsum(fanout) - fanout), fanout)
-        reached = neighbours[offset + np.arange(len(offset))]
-        new = distance[reached] < 0
-        np.minimum.at(source, reached[new], np.repeat(source[frontier], fanout)[new])
-        level, frontier = level + 1, np.unique(reached[new])
-
-    found = pa.table({"node": nodes, "distance": distance, "source": source})
-    return found.filter(distance > start_distance).to_batches(100_000)
+        offset = np.repeat(first_arc[frontier] - (np.cumsum(fanout) - fanout), fanout)
+        taken = by_tail[offset + np.arange(len(offset))]
+        offers = label[tails[taken]] + costs[taken]
+        better = offers < label[heads[taken]]
+        np.minimum.at(label, heads[taken[better]], offers[better])
+        frontier = np.unique(heads[taken[better]])
+
+    shorter = np.flatnonzero(label < given)
+    distance, source = np.divmod(label[shorter], step)
+    columns = [shorter % 2 == 1, ids[shorter // 2], distance, sources[source]]
+    yield from pa.table(columns, ["far", "node", "distance", "source"]).to_batches(100_000)

@@ -6,6 +6,7 @@ import pytest
 
 from orthoweave.graphs import sql
 from orthoweave.graphs.families import lethal_evidence_distance
+from orthoweave.operators import graph
 from orthoweave.operators.graph import connected_components, nearest_sources
 from orthoweave.runtime.session import session_settings
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -21,14 +22,15 @@ def components_of(labels):
     return sorted(map(sorted, members.values()))
 
 
-@pytest.mark.parametrize("adaptive", ["true", "false"])
-def test_components_of_a_long_chain_a_hub_and_pairs(spark, at_scale, adaptive):
+@pytest.mark.parametrize(("adaptive", "task_links"), [("true", 200), ("false", 400), ("true", 9999)])
+def test_components_of_a_long_chain_a_hub_and_pairs(spark, at_scale, adaptive, task_links):
     chain = random.Random(0).sample(range(-(2**62), -1), 1000)
     spokes = range(1, 500)
     pairs = [(900, 901), (901, 900), (950, 950)]
     links = [*pairwise(chain), *((0, spoke) for spoke in spokes), *pairs]
     with session_settings(spark, {"spark.sql.adaptive.enabled": adaptive}):
-        labels = connected_components(spark.createDataFrame(links, "x long, y long"), "x", "y")
+        frame = spark.createDataFrame(links, "x long, y long")
+        labels = connected_components(frame, "x", "y", task_links)
         assert components_of(labels) == [sorted(chain), [0, *spokes], [900, 901]]
 
 
@@ -47,8 +49,8 @@ def breadth_first(links, sources):
         rows += [(node, distance, source) for (_, node), source in frontier.items()]
 
 
-@pytest.mark.parametrize("links_per_task", [1, 6, 1000])
-def test_nearest_sources_in_tasks_and_level_by_level(spark, links_per_task):
+@pytest.mark.parametrize("task_links", [1, 6, 1000])
+def test_nearest_sources_do_not_depend_on_the_size_of_tasks(spark, task_links):
     def path(first, length):
         return [(n + step, n) for n in range(first, first + length) for step in (0, 1)]
 
@@ -58,7 +60,23 @@ def test_nearest_sources_in_tasks_and_level_by_level(spark, links_per_task):
     sources = {0: 70, 4: 40, 100: 5}
     rows = [(near, far, sources.get(near)) for near, far in links]
     frame = spark.createDataFrame(rows, "near long, far long, source long")
-    assert_same_rows(nearest_sources(frame, links_per_task), breadth_first(links, sources))
+    assert_same_rows(nearest_sources(frame, task_links), breadth_first(links, sources))
+
+
+def test_a_chain_over_many_tasks_takes_few_passes(spark, monkeypatch):
+    passes, shorten = [], graph._shorten_within_tasks
+
+    def counted(arcs, labels, tasks):
+        passes.append(tasks)
+        return shorten(arcs, labels, tasks)
+
+    monkeypatch.setattr(graph, "_shorten_within_tasks", counted)
+    ids = random.Random(0).sample(range(-(2**62), 2**62 - 1), 2001)
+    rows = [(ids[n + up], ids[n], None if n + up else 7) for n in range(2000) for up in (0, 1)]
+    found = nearest_sources(spark.createDataFrame(rows, "near long, far long, source long"), 500)
+    expected = [(ids[distance // 2], distance, 7) for distance in range(1, 4001)]
+    assert_same_rows(found, expected)
+    assert passes[0] == 8 and len(passes) <= 8
 
 
 def test_lethal_evidence_is_carried_along_a_chain_of_any_length(spark, tmp_path):
@@ -77,5 +95,5 @@ def test_lethal_evidence_is_carried_along_a_chain_of_any_length(spark, tmp_path)
 
 
 def test_a_family_too_large_for_a_task_gives_the_same_distances(spark, odd_extracts):
-    distances = lethal_evidence_distance(spark, odd_extracts, links_per_task=8)
+    distances = lethal_evidence_distance(spark, odd_extracts, task_links=8)
     assert_matches_sql(distances, odd_extracts, sql.LETHAL_EVIDENCE_DISTANCE)
