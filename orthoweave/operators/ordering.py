@@ -1,4 +1,4 @@
-"""Ranks, successors, medians and runs over an order too long for one task.
+"""Ranks, running totals, successors, medians and runs over an order too long for one task.
 
 A window would sort each group, or the whole table, in a single task. These operators sort across
 the cluster instead, work on each slice of the order by itself, and stitch the slices together from
@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orthoweave.functions.numbers import or_zero
 from orthoweave.operators.joins import many, one, skew_join
 from orthoweave.runtime.workspace import materialize
 
@@ -31,6 +32,28 @@ def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame
     return ordered.select(*rows.columns, (F.col(_PLACE) + shift).alias(name))
 
 
+def with_total_before(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str
+) -> DataFrame:
+    """Add the sum of ``value`` over the rows with the same ``keys`` that come earlier in ``order``.
+
+    Null is a key like any other. Rows that tie in ``order`` are taken in any order, but in one
+    slice, so let the order tell the rows of a large group apart.
+    """
+    # A piece is the part of a group that lies in one slice; as a struct it joins on null keys too.
+    ordered = _sorted_slices(rows, [*keys, *order]).withColumn("_piece", F.struct(*keys, _SLICE))
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    in_group = earlier.partitionBy(*(F.col("_piece")[key] for key in keys)).orderBy("_piece")
+    offsets = (
+        ordered.groupBy("_piece")
+        .agg(F.sum(value).alias("_total"))
+        .select("_piece", F.sum("_total").over(in_group).alias("_offset"))
+    )
+    in_piece = F.sum(value).over(earlier.partitionBy("_piece").orderBy(_PLACE))
+    total = or_zero("_offset") + or_zero(in_piece)
+    return ordered.join(offsets, "_piece").select(*rows.columns, total.alias(name))
+
+
 def with_rank(rows: DataFrame, value: str, row_id: str, name: str) -> DataFrame:
     """Rank rows by ascending non-null ``value``; ties share a rank and leave a gap behind them."""
     placed = with_position(rows, [value, row_id], _POSITION)

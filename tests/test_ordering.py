@@ -3,6 +3,7 @@ from itertools import groupby
 from statistics import mean, median
 
 import pytest
+from pyspark.sql import functions as F
 
 from orthoweave.operators.ordering import (
     label_runs,
@@ -10,6 +11,7 @@ from orthoweave.operators.ordering import (
     with_next,
     with_position,
     with_rank,
+    with_total_before,
 )
 from tests.comparison import assert_same_rows
 
@@ -51,6 +53,17 @@ def test_each_row_gets_its_successor_within_its_group(rows):
     assert_same_rows(with_next(rows, "grp", ["value", "id"], next_id="id"), expected)
 
 
+def test_totals_run_through_all_slices_of_a_group_even_the_null_one(rows):
+    expected = [
+        (row[0], None if name == "a" else name, row[2], sum(m[0] for m in members[:place]))
+        for name, members in in_groups().items()
+        for place, row in enumerate(members)
+    ]
+    rows = rows.withColumn("grp", F.expr("nullif(grp, 'a')"))
+    totals = with_total_before(rows, ["grp"], ["value", "id"], F.col("id"), "before")
+    assert_same_rows(totals, expected)
+
+
 def test_medians_are_exact(rows):
     values = {name: [row[2] for row in members] for name, members in in_groups().items()}
     expected = [(name, len(v), mean(v), median(v)) for name, v in values.items()]
