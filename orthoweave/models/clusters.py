@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orthoweave.functions.numbers import finite
+from orthoweave.runtime.workspace import materialize
 from orthoweave.sources import Origin, Sources
 
 PROFILE = ("oe_lof", "oe_mis", "oe_syn", "pli")
@@ -25,6 +26,7 @@ def constraint_clusters(spark: SparkSession, origin: Origin, classes: int = CLAS
     """
     scores = Sources(spark, origin).plain("gnomad_plof").withColumnRenamed("id", "gnp_id")
     complete = scores.withColumns({name: finite(name) for name in PROFILE}).dropna(subset=PROFILE)
+    complete = materialize(complete.select("gnp_id", "human_gene_id", *PROFILE), "profiles")
     if complete.isEmpty():
         return complete.selectExpr("gnp_id", "human_gene_id", "0 AS cluster", "0d AS distance")
     points = _standardized(complete).withColumn("point", array_to_vector(F.array(*PROFILE)))

@@ -5,13 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from itertools import count
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orthoweave.models.features import feature_array
-from orthoweave.operators.columns import stack
 from orthoweave.runtime.threads import run_together
 from orthoweave.runtime.workspace import materialize
 
@@ -46,15 +45,17 @@ def cross_fit(
         # Only the one label's own row has to do without it.
         fold = F.when(is_labelled, fold).otherwise((min(labelled_folds) + 1) % folds)
 
-    def score(number: int) -> DataFrame:
-        held_out = rows.where(fold == number)
-        if labelled_folds == {number}:
-            return held_out.select(*examples.columns, fallback.alias("predicted"))
+    def fit(number: int) -> Model:
         learner = estimator(featuresCol="_features", labelCol="_target")
-        model = learner.fit(rows.where(is_labelled & (fold != number)))
-        return model.transform(held_out).select(*examples.columns, prediction.alias("predicted"))
+        return learner.fit(rows.where(is_labelled & (fold != number)))
 
-    return stack(run_together(examples.sparkSession, score, range(folds)))
+    # All folds are scored in one pass over the rows.
+    learnable = [number for number in range(folds) if labelled_folds != {number}]
+    scored = rows.withColumn("predicted", fallback)
+    for number, model in zip(learnable, run_together(examples.sparkSession, fit, learnable)):
+        answer = F.when(fold == number, prediction).otherwise(F.col("predicted"))
+        scored = model.transform(scored).select(*rows.columns, answer.alias("predicted"))
+    return scored.select(*examples.columns, "predicted")
 
 
 def _deal_folds(labelled: DataFrame, row_id: str, folds: int) -> tuple[Column, set[int]]:

@@ -14,9 +14,11 @@ from orthoweave.sources import Sources
 CONSTRAINT_FEATURES = ("log_oe_lof", "log_oe_lof_upper", "oe_lof", "oe_mis", "pli")
 EVIDENCE_FEATURES = (*CONSTRAINT_FEATURES, "curated", "cell_effect")
 
-# Scores are held within these bounds, so that one absurd value cannot bend a linear model.
-_RATIO_BOUNDS = (0.005, 5.0)
-_EFFECT_BOUNDS = (-5.0, 5.0)
+# Beyond about this size a score grows only by its logarithm, so that one absurd value cannot bend a
+# linear model. Different scores still give different inputs.
+_USUAL_SIZE = 5.0
+# The logarithm of a ratio levels off below this, which gives zero and negative ratios one too.
+_SMALL_RATIO = 0.01
 
 
 def human_evidence(sources: Sources, with_cell_effect: bool = True) -> DataFrame:
@@ -24,18 +26,15 @@ def human_evidence(sources: Sources, with_cell_effect: bool = True) -> DataFrame
 
     ``curated`` is 1 for a gene whose dosage sensitivity has been assessed, else 0.
     """
-    oe_lof = _bounded("oe_lof", *_RATIO_BOUNDS)
     rows = sources.plain("gnomad_plof").select(
         "human_gene_id",
-        F.log(oe_lof).alias("log_oe_lof"),
-        F.log(_bounded("oe_lof_upper", *_RATIO_BOUNDS)).alias("log_oe_lof_upper"),
-        oe_lof.alias("oe_lof"),
-        _bounded("oe_mis", *_RATIO_BOUNDS).alias("oe_mis"),
-        _bounded("pli", 0.0, 1.0).alias("pli"),
+        _tempered("oe_lof", _SMALL_RATIO).alias("log_oe_lof"),
+        _tempered("oe_lof_upper", _SMALL_RATIO).alias("log_oe_lof_upper"),
+        *(_tempered(name, _USUAL_SIZE).alias(name) for name in ("oe_lof", "oe_mis", "pli")),
     )
     annotations = [sources.plain("clingen").selectExpr("human_gene_id", "1d AS curated")]
     if with_cell_effect:
-        effect = bounded_cell_effect().alias("cell_effect")
+        effect = _tempered("mean_gene_effect", _USUAL_SIZE).alias("cell_effect")
         annotations.append(sources.plain("achilles_gene_effect").select("human_gene_id", effect))
     for annotation in annotations:
         rows = rows.unionByName(annotation, allowMissingColumns=True)
@@ -49,11 +48,6 @@ def calls_with_evidence(sources: Sources) -> DataFrame:
     return skew_join(calls, one(human_evidence(sources), "human_gene_id"))
 
 
-def bounded_cell_effect() -> Column:
-    """The cell-effect score as a model should see it."""
-    return _bounded("mean_gene_effect", *_EFFECT_BOUNDS)
-
-
 def feature_array(names: Sequence[str]) -> Column:
     """The features with 0 for a missing one, and after them a flag for each that is missing.
 
@@ -64,6 +58,6 @@ def feature_array(names: Sequence[str]) -> Column:
     return F.expr(f"array({', '.join(values + flags)})")
 
 
-def _bounded(score: str, lowest: float, highest: float) -> Column:
-    value = finite(score)
-    return F.when(value < lowest, lowest).when(value > highest, highest).otherwise(value)
+def _tempered(score: str, size: float) -> Column:
+    """A finite score, nearly unchanged well below ``size`` and logarithmic well above it."""
+    return finite(F.asinh(F.col(score) / size) * size)

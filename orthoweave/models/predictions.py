@@ -20,15 +20,12 @@ from orthoweave.models.cross_fit import cross_fit
 from orthoweave.models.features import (
     CONSTRAINT_FEATURES,
     EVIDENCE_FEATURES,
-    bounded_cell_effect,
     calls_with_evidence,
     human_evidence,
 )
 from orthoweave.sources import HUMAN, MOUSE, Origin, Sources
 from orthoweave.sources.genes import gene_ids
 
-# The bin model chooses among this many of the commonest codes, should stray ones abound.
-MAX_BIN_CLASSES = 32
 # Lethality scores are ranked across folds, so their models should share most of their examples.
 RANKING_FOLDS = 5
 
@@ -76,7 +73,7 @@ def bin_prediction(spark: SparkSession, origin: Origin) -> DataFrame:
     """For every ortholog, the most likely essentiality bin, to extend the bins to all of them.
 
     An ortholog's ``label`` is the code of its latest bin, null if it has none. The model is a
-    multinomial logistic regression on the evidence of its human gene.
+    multinomial logistic regression on the evidence of its human gene, over all labels that occur.
     """
     sources = Sources(spark, origin)
     labels = (
@@ -87,9 +84,8 @@ def bin_prediction(spark: SparkSession, origin: Origin) -> DataFrame:
     )
     calls = calls_with_evidence(sources).selectExpr("id AS ortholog_id", *EVIDENCE_FEATURES)
     known = sources.plain("ortholog").selectExpr("id AS ortholog_id")
-    sizes = labels.join(known, "ortholog_id").groupBy("label").count()
-    commonest = sizes.orderBy(F.desc("count"), "label").take(MAX_BIN_CLASSES)
-    codes = F.lit(sorted(row.label for row in commonest)).cast("array<string>")
+    classes = labels.join(known, "ortholog_id").select("label").distinct().collect()
+    codes = F.lit(sorted(row.label for row in classes)).cast("array<string>")
     scored = cross_fit(
         calls.join(labels, "ortholog_id", "left"),
         row_id="ortholog_id",
@@ -119,7 +115,7 @@ def gene_effect_imputation(spark: SparkSession, origin: Origin) -> DataFrame:
         genes,
         row_id="human_gene_id",
         features=(*CONSTRAINT_FEATURES, "curated"),
-        target=bounded_cell_effect(),
+        target=F.col(CELL_EFFECT),
         estimator=_ridge,
         prediction=F.col("prediction"),
         fallback=F.lit(0.0),

@@ -16,7 +16,7 @@ from orthoweave.models.predictions import (
     lethality_prediction,
 )
 from tests.comparison import assert_matches_sql, query
-from tests.tables import records, write_extracts
+from tests.tables import numbered, records, write_extracts
 
 
 def test_lethal_genes_are_ranked_above_viable_ones(spark, sample_extracts):
@@ -38,6 +38,32 @@ def test_effects_are_estimated_better_than_by_their_mean(spark, sample_extracts)
     assert error <= 0.9 * genes.observed_effect.std(ddof=0)
 
 
+def test_the_rarest_of_many_bin_codes_is_predicted_too(spark, tmp_path):
+    codes = [*(f"code {n % 32}" for n in range(32 * 30)), *["rare"] * 29]
+    scores = [(n, float(code == "rare")) for n, code in enumerate(codes)]
+    folder = write_extracts(
+        tmp_path,
+        ortholog=numbered("human_gene_id", [(n,) for n in range(len(codes))]),
+        fusil=numbered("ortholog_id bin_code", enumerate(codes)),
+        gnomad_plof=numbered("human_gene_id pli", scores),
+    )
+    rare = bin_prediction(spark, folder).where("predicted_code = 'rare'").collect()
+    assert [row.label for row in rare] == ["rare"] * 29
+
+
+def test_large_effects_are_recovered_from_large_scores(spark, tmp_path):
+    ratios = np.linspace(6, 10, 60).tolist()
+    effects = [("achilles_gene_effect", n, -ratio) for n, ratio in enumerate(ratios)]
+    folder = write_extracts(
+        tmp_path,
+        human_gene=[{"id": number} for number in range(60)],
+        gnomad_plof=numbered("human_gene_id oe_mis", enumerate(ratios)),
+        human_annotation=numbered("provider human_gene_id mean_gene_effect", effects),
+    )
+    genes = gene_effect_imputation(spark, folder).toPandas()
+    assert np.allclose(genes.predicted_effect, genes.observed_effect, atol=0.2)
+
+
 @pytest.fixture(scope="module")
 def one_label_extracts(tmp_path_factory):
     genes = [{"id": number} for number in range(6)]
