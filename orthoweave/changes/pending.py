@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +13,11 @@ from orthoweave.plans.release import release_build
 from orthoweave.runtime.workspace import materialize
 from orthoweave.sources import Origin, Sources, SourceSpec
 from orthoweave.sources.reader import open_store
+from orthoweave.sources.store import Store
 
 
 @dataclass(frozen=True)
-class WithChanges:
+class WithChanges(Store):
     """An origin whose ortholog calls are brought up to date from its feed of changes."""
 
     origin: Origin
@@ -34,6 +36,15 @@ class WithChanges:
         upserted = winners.where(~F.col(DELETED)).select("id", *CALL_FIELDS)
         return materialize(untouched.unionByName(upserted), "orthologs")
 
+    def viability_tests(self, spark: SparkSession) -> DataFrame:
+        return open_store(self.origin).viability_tests(spark)
+
+    def shared_column(
+        self, spark: SparkSession, sources: Sequence[SourceSpec], column: str
+    ) -> DataFrame:
+        store = super() if sources[0].name == "ortholog" else open_store(self.origin)
+        return store.shared_column(spark, sources, column)
+
     def __str__(self) -> str:
         return f"{open_store(self.origin)} with its ortholog changes"
 

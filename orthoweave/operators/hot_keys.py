@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orthoweave.runtime.session import input_bytes, is_small, shuffle_partitions
@@ -41,11 +42,7 @@ def find_hot_keys(rows: DataFrame, key: str, distinct_on: Sequence[str] = ()) ->
     if is_small(rows):
         return {}
     partitions = shuffle_partitions(rows.sparkSession)
-    sample_bytes = max(_MIN_SAMPLE_BYTES, partitions * _SAMPLE_BYTES_PER_PARTITION)
-    fraction = min(1.0, sample_bytes / (input_bytes(rows) or sample_bytes))
-    probe = rows.select(key, *distinct_on)
-    if fraction < 1:
-        probe = probe.sample(fraction, seed=1)
+    probe = _sampled(rows.select(key, *distinct_on), partitions)
     if distinct_on:
         probe = probe.distinct()
 
@@ -60,6 +57,43 @@ def find_hot_keys(rows: DataFrame, key: str, distinct_on: Sequence[str] = ()) ->
     return {value: number for value, number in slots.items() if number > 1}
 
 
+def find_hot_keys_by(rows: DataFrame, part: str, key: str) -> dict[Any, HotKeys]:
+    """Like :func:`find_hot_keys` for each of a few ``part`` values, all in one read of the rows."""
+    if is_small(rows):
+        return {}
+    partitions, of_part = shuffle_partitions(rows.sparkSession), Window.partitionBy(part)
+    counts = _sampled(rows.select(part, key), partitions).groupBy(part, key).count()
+    filled = F.col("count") / F.sum("count").over(of_part) * partitions
+    least = max(HOT_PARTITION_SHARE, partitions / MAX_HOT_KEYS)
+    crowded = counts.withColumn("_filled", filled).where(F.col("_filled") >= least).dropna()
+    found = defaultdict(dict)
+    for name, value, count, partitions_filled in crowded.collect():
+        if (slots := _slots(partitions_filled, count)) > 1:
+            found[name][value] = slots
+    return dict(found)
+
+
+def inherited_hot_keys(rows: DataFrame, key: str, multiplied: HotKeys, column: str) -> HotKeys:
+    """The values of ``column`` that turn hot when a join multiplies the rows of some keys.
+
+    A key's slots are shared among its rows, so only those rows are looked at and no join is run.
+    """
+    counts = (
+        rows.where(F.col(key).isin(list(multiplied)))
+        .groupingSets([[key], [key, column]], key, column)
+        .agg(F.grouping(column).alias("_is_total"), F.count("*").alias("_rows"))
+        .orderBy(F.desc("_is_total"), F.desc("_rows"))
+    )
+    totals, slots = {}, defaultdict(float)
+    for hot, value, is_total, count in counts.take(len(multiplied) + MAX_HOT_KEYS):
+        if is_total:
+            totals[hot] = count
+        else:
+            slots[value] += multiplied[hot] * count / totals[hot]
+    slots.pop(None, None)
+    return {value: 2 ** int(math.log2(number)) for value, number in slots.items() if number >= 2}
+
+
 def number_copies(rows: DataFrame, name: str) -> DataFrame:
     """Add a column by which a crowd of identical rows can be spread; 0 if there is no such crowd.
 
@@ -70,6 +104,12 @@ def number_copies(rows: DataFrame, name: str) -> DataFrame:
     return materialize(rows.withColumn(name, F.monotonically_increasing_id()), "copies")
 
 
+def _sampled(rows: DataFrame, partitions: int) -> DataFrame:
+    sample_bytes = max(_MIN_SAMPLE_BYTES, partitions * _SAMPLE_BYTES_PER_PARTITION)
+    fraction = sample_bytes / (input_bytes(rows) or sample_bytes)
+    return rows.sample(fraction, seed=1) if fraction < 1 else rows
+
+
 def _slots(partitions_filled: float, sampled_rows: int) -> int:
     """A power of two, so that however many keys are hot, they fall into a few classes."""
     if partitions_filled < HOT_PARTITION_SHARE:

@@ -6,10 +6,11 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orthoweave.functions.lists import sorted_set
+from orthoweave.operators.groups import with_group_totals
 from orthoweave.operators.joins import JoinSide, skew_join
 
 
@@ -24,21 +25,19 @@ def sets_via_bridge(
 
 
 def distinct_with_set(
-    rows: DataFrame, keys: Sequence[str], details: Sequence[str], value: str
+    rows: DataFrame, keys: Sequence[str], details: Sequence[str], value: str, crowded: bool = True
 ) -> DataFrame:
     """One row per distinct ``keys`` and ``details``, with ``value`` as the set over its ``keys``.
 
     The set spans all rows with the same keys, whatever their details. A null key equals nothing,
-    so its set is empty.
+    so its set is empty. Unless keys may be ``crowded`` with details, none are looked for that are.
     """
     keyed = reduce(and_, (F.col(key).isNotNull() for key in keys))
-    # Rows with a null key share no set, so they need not be gathered either.
-    apart = F.when(~keyed, F.xxhash64(*details)).alias("_apart")
-    return (
-        rows.groupBy(*keys, apart)
-        .agg(
-            F.collect_set(F.struct(*details)).alias("_details"),
-            sorted_set(F.when(keyed, F.col(value))).alias(value),
-        )
-        .select(*keys, F.inline("_details"), value)
-    )
+    # Rows with a null key share no set, so they need not meet either.
+    group = F.struct(*keys, F.when(~keyed, F.xxhash64(*details)).alias("_apart"))
+    values = F.collect_set(F.when(keyed, F.col(value)))
+    if crowded:
+        rows = with_group_totals(rows.withColumn("_group", group), ["_group"], _values=values)
+    else:
+        rows = rows.withColumn("_values", values.over(Window.partitionBy(*keys)))
+    return rows.select(*keys, *details, F.sort_array("_values").alias(value)).distinct()

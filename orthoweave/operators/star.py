@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orthoweave.operators.hot_keys import HotKeys, find_hot_keys
+from orthoweave.operators.hot_keys import HotKeys, find_hot_keys, inherited_hot_keys
 from orthoweave.operators.joins import JoinSide, skew_join
 from orthoweave.runtime.session import is_small
 
@@ -18,8 +18,8 @@ class Star:
     """A centre table with the tables attached to it so far.
 
     Matches multiply rows and nothing is merged. The star remembers which values of the centre's
-    columns are hot, so a column is measured once however many tables hang on it, and it is measured
-    on the centre alone for as long as no hot key has multiplied the centre's rows.
+    columns are hot, so a column is measured once however many tables hang on it. It is measured on
+    the centre alone, so no join runs before the result is asked for.
 
     >>> Star.around(orders, "o_id").attach("o_customer_id", one(customers, "c_id")).rows
     """
@@ -27,9 +27,11 @@ class Star:
     rows: DataFrame
     _spread_by: tuple[str, ...]
     _hot_keys: dict[str, HotKeys]
-    # Cheaper stand-ins for the rows: one as skewed as they are, one with the same centre values.
+    # Cheaper stand-ins: one as skewed as the centre, one with the same centre values as the rows.
     _same_skew: DataFrame
     _same_keys: DataFrame
+    # The centre's columns, each with those of its values whose rows a hot key has multiplied.
+    _multiplied: tuple[tuple[str, HotKeys], ...] = ()
 
     @classmethod
     def around(cls, centre: DataFrame, *identity: str, like: DataFrame | None = None) -> Star:
@@ -40,11 +42,17 @@ class Star:
         unique = {identity[0]: {}} if len(identity) == 1 else {}
         return cls(centre, identity, unique, centre if like is None else like, centre)
 
-    def on(self, column: str) -> JoinSide:
-        """The star as one side of a join on a column of its centre."""
+    def on(self, column: str, measured: HotKeys | None = None) -> JoinSide:
+        """The star as one side of a join on a centre column, whose hot keys may be ``measured``."""
         if column not in self._hot_keys:
-            self._hot_keys[column] = find_hot_keys(self._same_skew, column)
-        return JoinSide(self.rows, column, self._spread_by, self._hot_keys[column], self._same_keys)
+            own = find_hot_keys(self._same_skew, column) if measured is None else measured
+            self._hot_keys[column] = own
+        hot_keys = dict(self._hot_keys[column])
+        for key, grown in self._multiplied:
+            if key != column:
+                grown = inherited_hot_keys(self._same_skew, key, grown, column)
+            hot_keys |= {value: max(n, hot_keys.get(value, 1)) for value, n in grown.items()}
+        return JoinSide(self.rows, column, self._spread_by, hot_keys, self._same_keys)
 
     def attach(self, column: str, side: JoinSide, how: str = "left") -> Star:
         """Join ``side`` to a column of the centre.
@@ -52,13 +60,11 @@ class Star:
         With "full", rows of ``side`` that match nothing stay with a null centre. They take no part
         in later matches, so the order of full attachments matters.
         """
-        own = self.on(column)
-        star = replace(self, rows=skew_join(own, side, how))
+        star = replace(self, rows=skew_join(self.on(column), side, how))
         if side.hot_keys or how == "full":
             star = replace(star, _spread_by=(*self._spread_by, side.key, *side.spread_by))
         if side.hot_keys:
-            hot_keys = {column: {**own.hot_keys, **side.hot_keys}}
-            star = replace(star, _hot_keys=hot_keys, _same_skew=star.rows)
+            star = replace(star, _multiplied=(*self._multiplied, (column, side.hot_keys)))
         if how == "inner" or (how == "full" and side.key == column):
             star = replace(star, _same_keys=star.rows)
         return star

@@ -66,7 +66,9 @@ def allele_results(sources: Sources) -> JoinSide:
     if not hot_genes:
         # One shuffle by gene then serves both the grouping and the join that follows.
         results = results.repartition(gene)
-    alleles = distinct_with_set(results, [gene, accession], [symbol], "cav_category")
+    alleles = distinct_with_set(
+        results, [gene, accession], [symbol], "cav_category", crowded=bool(hot_genes)
+    )
     return JoinSide(alleles, gene, ALLELE, hot_genes)
 
 

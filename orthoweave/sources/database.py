@@ -12,17 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 from orthoweave.operators.columns import prefix_columns
 from orthoweave.sources.registry import SourceSpec, source_spec
 from orthoweave.sources.splits import CLUSTER_RANGES, ExplicitRanges, KeyBlock, Split, cuts_by_size
+from orthoweave.sources.store import Store
 
 # Below this many rows, a range of its own is not worth a query and a task.
 ROWS_PER_RANGE = 100_000
 
 _KEY_FIGURES = "MIN(k) AS lowest, MAX(k) AS highest, COUNT(k) AS total"
-_URL_LOGIN = re.compile(r"^((?:\w+:)+(?://)?)[^?;]*@")
-_URL_PARAMETERS = re.compile(r"[?;].*", re.DOTALL)
+_HOST = r"(?P<host>[A-Za-z0-9.-]+(?::\d{1,5})?)"
+# The forms of URL of which the host is certain. Of any other, only the scheme is shown.
+_PLAIN_URLS = (
+    re.compile(rf"(?P<scheme>jdbc:\w+://)(?:\w+:[^@/?;=]*@)?{_HOST}(?:[/?;][^@]*)?"),
+    re.compile(rf"(?P<scheme>jdbc:oracle:thin:)(?:\w+/[^@]*)?@(?://)?{_HOST}(?:[/?:][^@]*)?"),
+)
+_SCHEME = re.compile(r"(?:jdbc:\w+(?::memory)?(?=:))?")
 
 
 @dataclass(frozen=True, repr=False)
-class Database:
+class Database(Store):
     """A JDBC database with one table per source. Printing it never shows the password.
 
     A source is read in ranges of its split key that hold about ``rows_per_range`` rows, or more if
@@ -93,8 +99,15 @@ class Database:
         return [KeyBlock(*(int(value or 0) for value in row)) for row in figures.collect()]
 
     def __repr__(self) -> str:
-        address = _URL_PARAMETERS.sub("", _URL_LOGIN.sub(r"\1", self.url))
-        return f"database {address}" + (f" as {self.user}" if self.user else "")
+        return f"database {_address(self.url)}" + (f" as {self.user}" if self.user else "")
+
+
+def _address(url: str) -> str:
+    """Scheme, host and port at most, since any other part of a URL may hold a password."""
+    for form in _PLAIN_URLS:
+        if parts := form.fullmatch(url):
+            return parts["scheme"] + parts["host"]
+    return _SCHEME.match(url)[0]
 
 
 def _in_lower_case(rows: DataFrame) -> DataFrame:

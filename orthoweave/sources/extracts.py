@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orthoweave.runtime.workspace import child_path
+from orthoweave.runtime.workspace import child_path, literal_path
 from orthoweave.sources.registry import CONSTRAINT_SCORES, SourceSpec
+from orthoweave.sources.store import Store
 
 _ORTHOLOG_FIELDS = (
     "mouse_gene_id bigint, human_gene_id bigint, category string, is_max_human_to_mouse string, "
@@ -57,16 +59,15 @@ _ANY_AGE = "36500d"
 
 
 @dataclass(frozen=True)
-class ExtractFolder:
+class ExtractFolder(Store):
     """A folder that holds each table as ``<table>.parquet``: one file or a folder of them."""
 
     path: str
-    is_database = False
 
     def table(self, spark: SparkSession, name: str) -> DataFrame:
         """A whole table, with its declared schema."""
         location = child_path(self.path, f"{name}.parquet")
-        return spark.read.schema(TABLE_SCHEMAS[name]).parquet(location)
+        return spark.read.schema(TABLE_SCHEMAS[name]).parquet(literal_path(location))
 
     def stream(
         self, spark: SparkSession, name: str, files_per_batch: int = FILES_PER_BATCH
@@ -75,7 +76,7 @@ class ExtractFolder:
         # A file stream takes a plain path for a folder. A pattern also matches a single file, but
         # would pass over a table that is missing, which opening it first does not.
         schema = self.table(spark, name).schema
-        pattern = child_path(self.path, f"{{{name}.parquet}}")
+        pattern = child_path(literal_path(self.path), f"{{{name}.parquet}}")
         reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
         return reader.schema(schema).parquet(pattern)
 
@@ -88,5 +89,19 @@ class ExtractFolder:
             rows = rows.selectExpr(*(f"{old} AS {new}" for new, old in source.columns.items()))
         return rows
 
+    def viability_tests(self, spark: SparkSession) -> DataFrame:
+        return self.table(spark, "viability")
+
+    def shared_column(
+        self, spark: SparkSession, sources: Sequence[SourceSpec], column: str
+    ) -> DataFrame:
+        first = sources[0]
+        if not first.selector:
+            return super().shared_column(spark, sources, column)
+        names = {source.selector[1]: source.name for source in sources}
+        rows = self.table(spark, first.extract).select(first.selector[0], first.columns[column])
+        rows = rows.toDF("source", column).where(F.col("source").isin(list(names)))
+        return rows.replace(names, subset="source")
+
     def __str__(self) -> str:
         return f"extracts in {self.path}"

@@ -12,9 +12,8 @@ from orthoweave.operators.columns import stack
 from orthoweave.operators.joins import JoinSide, one
 from orthoweave.operators.star import Star
 from orthoweave.runtime.threads import run_together
-from orthoweave.sources.extracts import ExtractFolder
 from orthoweave.sources.reader import Sources
-from orthoweave.sources.registry import HUMAN, MOUSE, SOURCES, SPECIES, Species
+from orthoweave.sources.registry import HUMAN, MOUSE, SPECIES, Species
 
 
 def for_each_species(sources: Sources, build: Callable[[Species], DataFrame]) -> DataFrame:
@@ -77,13 +76,7 @@ def gene_pairs(sources: Sources) -> Star:
 
 def viability_tests(sources: Sources) -> DataFrame:
     """All tests with their ``stage``. An extract may hold stages besides the two sources."""
-    if isinstance(sources.store, ExtractFolder):
-        return sources.store.table(sources.spark, "viability")
-    return stack(
-        sources.plain(name).withColumn("stage", F.lit(spec.selector[1]))
-        for name, spec in SOURCES.items()
-        if spec.extract == "viability"
-    )
+    return sources.store.viability_tests(sources.spark)
 
 
 def tested_mouse_genes(sources: Sources) -> DataFrame:

@@ -10,15 +10,16 @@ from pyspark.sql.types import StructType
 
 from orthoweave.operators.columns import stack
 from orthoweave.runtime.threads import run_together
-from orthoweave.runtime.workspace import child_path, output_folder, scratch_folder
+from orthoweave.runtime.workspace import child_path, literal_path, output_folder, scratch_folder
 from orthoweave.sinks.folders import publish
 from orthoweave.sources.reader import Origin, Sources
 from orthoweave.sources.registry import SOURCES, SourceSpec
 from orthoweave.sources.splits import CUSTOMARY_BOUNDS
+from orthoweave.sources.store import Store
 
 
 @dataclass(frozen=True)
-class LandingZone:
+class LandingZone(Store):
     """A folder with one Parquet folder per source, named after it, with prefixed columns.
 
     Sources without an entry in ``schemas`` are read with the schema found in their files.
@@ -26,12 +27,11 @@ class LandingZone:
 
     path: str
     schemas: Mapping[str, StructType] = field(default_factory=dict)
-    is_database = False
 
     def table(self, spark: SparkSession, name: str) -> DataFrame:
         """A source as it was landed."""
         reader = spark.read.schema(self.schemas[name]) if name in self.schemas else spark.read
-        return reader.parquet(child_path(self.path, name))
+        return reader.parquet(literal_path(child_path(self.path, name)))
 
     def read(self, spark: SparkSession, source: SourceSpec) -> DataFrame:
         rows = self.table(spark, source.name)

@@ -3,29 +3,19 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable
-from typing import Protocol
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orthoweave.operators.columns import prefix_columns, prefixed
-from orthoweave.operators.hot_keys import number_copies
+from orthoweave.operators.hot_keys import HotKeys, find_hot_keys_by, number_copies
 from orthoweave.operators.joins import JoinSide
 from orthoweave.operators.star import Star
 from orthoweave.runtime.threads import run_together
 from orthoweave.sources.database import Database
 from orthoweave.sources.extracts import ExtractFolder
-from orthoweave.sources.registry import SOURCES, SourceSpec, column_of, source_spec
-
-
-class Store(Protocol):
-    """A place that holds the sources. Its text form is safe to log."""
-
-    is_database: bool
-
-    def read(self, spark: SparkSession, source: SourceSpec) -> DataFrame:
-        """The source's rows and own columns, without prefix."""
-
+from orthoweave.sources.registry import SOURCES, column_of, source_spec
+from orthoweave.sources.store import Store
 
 Origin = str | os.PathLike | Store
 """A store, or a location: a JDBC connection string or the path of a folder of extracts."""
@@ -86,6 +76,17 @@ class Sources:
         """A prefixed source, ready to be joined on one of its columns."""
         return self.star(name).on(column_of(name, column))
 
-    def all_keyed(self, names: Iterable[str], column: str) -> list[JoinSide]:
-        """Like :meth:`keyed` for several sources, whose hot keys are measured side by side."""
-        return run_together(self.spark, lambda name: self.keyed(name, column), names)
+    def all_keyed(self, names: Sequence[str], column: str) -> list[JoinSide]:
+        """Like :meth:`keyed` for several sources; those that share a table are measured at once."""
+        specs = [source_spec(name) for name in names]
+
+        def measure(table: str) -> dict[str, HotKeys]:
+            together = [spec for spec in specs if spec.extract == table]
+            keys = self.store.shared_column(self.spark, together, column)
+            return find_hot_keys_by(keys, "source", column)
+
+        found = run_together(self.spark, measure, {spec.extract for spec in specs})
+        hot_keys = {name: keys for by_source in found for name, keys in by_source.items()}
+        return [
+            self.star(name).on(column_of(name, column), hot_keys.get(name, {})) for name in names
+        ]

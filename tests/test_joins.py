@@ -5,12 +5,15 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
+from orthoweave.operators import hot_keys
 from orthoweave.operators.groups import with_group_totals
-from orthoweave.operators.hot_keys import find_hot_keys, number_copies
+from orthoweave.operators.hot_keys import find_hot_keys, find_hot_keys_by, number_copies
 from orthoweave.operators.joins import JoinSide, many, one, skew_join
 from orthoweave.operators.rollups import distinct_with_set, sets_via_bridge
 from orthoweave.operators.star import Star
+from orthoweave.plans.wide import gene_records
 from orthoweave.runtime.session import session_settings
+from orthoweave.sources import Sources
 from tests.comparison import assert_same_rows
 
 ROWS = 24_000
@@ -118,6 +121,37 @@ def test_a_hot_key_on_the_optional_side_is_spread_too(spark, spread_wide):
     assert largest_share(joined) < 2 / PARTITIONS
 
 
+def test_rows_that_a_hot_key_multiplied_are_spread_in_the_next_join(spark, spread_wide):
+    star = (
+        Star.around(spark.range(ROWS).selectExpr("id AS owner", "-id AS other"), "owner")
+        .attach("owner", many(crowded(spark), "key", ["id"]))
+        .attach("other", one(spark.range(-ROWS, 1).toDF("partner"), "partner"))
+    )
+    assert set(star.on("other").hot_keys) == {-7}
+    assert largest_share(star.rows) < 2 / PARTITIONS
+
+
+def test_each_part_of_a_table_has_hot_keys_of_its_own(spark, spread_wide):
+    small_part = spark.range(300).selectExpr("id", "if(id < 100, 5, id) AS key", "'small' AS part")
+    rows = crowded(spark).withColumn("part", F.lit("large")).unionByName(small_part)
+    found = find_hot_keys_by(rows, "part", "key")
+    assert {part: set(keys) for part, keys in found.items()} == {"large": {7}, "small": {5}}
+
+
+def test_looking_for_hot_keys_runs_no_join(spark, at_scale, odd_extracts, monkeypatch):
+    probes, sampled = [], hot_keys._sampled
+
+    def recorded(rows, partitions):
+        probes.append(rows)
+        return sampled(rows, partitions)
+
+    monkeypatch.setattr(hot_keys, "_sampled", recorded)
+    gene_records(Sources(spark, odd_extracts))
+    tables = [{file.split("/")[-2] for file in probe.inputFiles()} for probe in probes]
+    assert all(len(read) == 1 for read in tables)
+    assert tables.count({"human_annotation.parquet"}) == 1
+
+
 def test_a_crowd_of_identical_rows_is_told_apart(spark, spread_wide):
     numbered = number_copies(crowded(spark).select("key"), "copy")
     assert numbered.distinct().count() == ROWS
@@ -157,12 +191,20 @@ def test_sets_through_a_bridge_are_distinct_null_free_and_in_code_point_order(sp
     assert_same_rows(sets, [(1, ["", "b", "Ａ", "𝒜"]), (2, [])])
 
 
-def test_a_set_spans_all_details_of_its_key_and_is_empty_for_a_null_key(spark):
+@pytest.mark.parametrize("is_crowded", [False, True])
+def test_a_set_spans_all_details_of_its_key_and_is_empty_for_a_null_key(spark, is_crowded):
     rows = spark.createDataFrame(
         [("k", "a", "x"), ("k", "a", "x"), ("k", None, "y"), (None, "a", "x"), (None, "a", "y")],
         "key string, detail string, value string",
     )
     assert_same_rows(
-        distinct_with_set(rows, ["key"], ["detail"], "value"),
+        distinct_with_set(rows, ["key"], ["detail"], "value", is_crowded),
         [("k", "a", ["x", "y"]), ("k", None, ["x", "y"]), (None, "a", [])],
     )
+
+
+def test_the_details_of_a_crowded_key_are_not_gathered(spark, spread_wide):
+    rows = crowded(spark).withColumn("odd", F.col("id") % 2)
+    sets = distinct_with_set(rows, ["key"], ["id"], "odd")
+    assert largest_share(sets) < 2 / PARTITIONS
+    assert sets.where("odd = array(0, 1)").count() == ROWS // 3

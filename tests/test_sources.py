@@ -94,6 +94,22 @@ def test_printing_a_database_hides_the_password(url):
     assert PASSWORD not in shown
 
 
+# These addresses are made up too.
+@pytest.mark.parametrize(
+    ("url", "shown"),
+    [
+        (f"jdbc:mysql://(host=h,password={PASSWORD})/db", "jdbc:mysql"),
+        (f"jdbc:teradata://h/USER=u,PASSWORD={PASSWORD}", "jdbc:teradata://h"),
+        (f"jdbc:db2://h:5/db:password={PASSWORD};", "jdbc:db2://h:5"),
+        (f"jdbc:mysql://u:1234/{PASSWORD}@h/db", "jdbc:mysql"),
+        (f"jdbc:postgresql://h:5/db?password=x@{PASSWORD}", "jdbc:postgresql"),
+        (PASSWORD, ""),
+    ],
+)
+def test_only_what_is_certainly_no_password_is_shown(url, shown):
+    assert str(Database(url)) == f"database {shown}"
+
+
 def test_unknown_sources_are_refused(spark, tiny_extracts):
     with pytest.raises(ValueError, match="Unknown source 'rat_gene'"):
         Sources(spark, tiny_extracts).plain("rat_gene")
