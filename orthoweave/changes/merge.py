@@ -12,26 +12,18 @@ from orthoweave.changes.feed import (
     ortholog_changes,
     winning_changes,
 )
-from orthoweave.runtime.workspace import child_path, output_folder
-from orthoweave.sinks.batch_table import VERSION, BatchTable, newest_wins
+from orthoweave.runtime.workspace import child_path, materialize, output_folder
+from orthoweave.sinks.batch_table import VERSION, BatchTable, newest_wins, unless_beaten
 from orthoweave.sources import Origin, Sources
 
 TABLE_FOLDER = "ortholog_table"
 
 
-def stored_orthologs(calls: DataFrame, path: str) -> BatchTable:
-    """Open the table at ``path``; if there is none yet, it starts as a copy of ``calls``."""
-    rows = as_unchanged(calls.select("id", *CALL_FIELDS))
-    table = BatchTable(calls.sparkSession, path, rows.schema, newest_wins("id"))
-    if not table.exists():
-        table.create(rows)
-    return table
-
-
-def current_orthologs(table: BatchTable) -> DataFrame:
-    """The calls that a stored table holds now, each with the id of its last change, if any."""
+def current_orthologs(spark: SparkSession, output_root: str) -> DataFrame:
+    """The calls that :func:`ortholog_merge` keeps, each with the id of its last change, if any."""
     last_change = F.col(VERSION)["change_id"].alias("last_change_id")
-    return table.read().where(~F.col(DELETED)).select("id", *CALL_FIELDS, last_change)
+    rows = _table(spark, output_root).read()
+    return rows.where(~F.col(DELETED)).select("id", *CALL_FIELDS, last_change)
 
 
 def ortholog_merge(
@@ -40,9 +32,20 @@ def ortholog_merge(
     """Merge the feed's inserts, updates and deletes into the stored calls and return the table.
 
     The table remembers which change each row comes from, so changes may be merged in any order
-    and any number of times, and a stopped merge is completed by running it again.
+    and any number of times, and a stopped merge is completed by running it again. Changes that the
+    table already has are not stored again.
     """
     sources, root = Sources(spark, origin), output_folder(spark, output_root, "merge")
-    table = stored_orthologs(sources.plain("ortholog"), child_path(root, TABLE_FOLDER))
-    table.add(winning_changes(ortholog_changes(sources)))
-    return current_orthologs(table)
+    table, winners = _table(spark, root), winning_changes(ortholog_changes(sources))
+    if table.exists():
+        news = materialize(unless_beaten(winners, table.read(), ["id"], by_ties=True), "changes")
+        if not news.isEmpty():
+            table.add(news)
+    else:
+        table.create(as_unchanged(sources.plain("ortholog").select("id", *CALL_FIELDS)))
+        table.add(winners)
+    return current_orthologs(spark, root)
+
+
+def _table(spark: SparkSession, root: str) -> BatchTable:
+    return BatchTable(spark, child_path(root, TABLE_FOLDER), None, newest_wins("id"))

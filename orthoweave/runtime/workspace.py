@@ -80,12 +80,6 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return file_system.exists(marker)
 
 
-def finished_folders(spark: SparkSession, parent: str) -> list[str]:
-    """Names of the folders in ``parent`` whose write was committed."""
-    names = folder_names(spark, parent)
-    return [name for name in names if is_finished(spark, child_path(parent, name))]
-
-
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orthoweave.runtime.workspace import child_path, finished_folders
+from orthoweave.runtime.workspace import child_path, folder_names, is_finished, literal_path
 
 VERSION = "version"
 BATCHES_PER_SNAPSHOT = 32
@@ -36,7 +36,7 @@ Merge = Callable[[DataFrame | None, DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class BatchTable:
-    """A table at ``path``. Without a ``merge``, batches only add rows and are never rewritten.
+    """A table at ``path``. Without a ``merge``, batches only add rows.
 
     A table that exists can be opened without a ``schema``, and then has that of its files.
     """
@@ -48,7 +48,7 @@ class BatchTable:
     batches_per_snapshot: int = BATCHES_PER_SNAPSHOT
 
     def exists(self) -> bool:
-        return bool(finished_folders(self.spark, self.path))
+        return self._current() != (None, [])
 
     def create(self, rows: DataFrame) -> None:
         """Store the rows the table starts with."""
@@ -60,7 +60,7 @@ class BatchTable:
             snapshot, batches = self._current()
             batch = batches[-1] + 1 if batches else snapshot or 0
         self._write(rows, "batch", batch)
-        if self.merge and (batch + 1) % self.batches_per_snapshot == 0:
+        if (batch + 1) % self.batches_per_snapshot == 0:
             self.compact()
 
     def read(self) -> DataFrame:
@@ -83,28 +83,32 @@ class BatchTable:
     def superseded(self) -> list[str]:
         """The folders that the newest snapshot has made unnecessary, for a retention job."""
         snapshot, _ = self._current()
-        return [
-            self._folder(kind, number)
-            for kind, number in self._committed()
-            if number < (snapshot or 0)
-        ]
-
-    def _committed(self) -> list[tuple[str, int]]:
-        names = (name.partition("-") for name in finished_folders(self.spark, self.path))
+        older = [(kind, number) for kind, number in self._folders() if number < (snapshot or 0)]
+        return [self._folder(kind, number) for kind, number in older]
+
+    def _folders(self) -> list[tuple[str, int]]:
+        names = (name.partition("-") for name in folder_names(self.spark, self.path))
         return sorted((kind, int(number)) for kind, _, number in names if number.isdigit())
 
     def _current(self) -> tuple[int | None, list[int]]:
-        """The number of the newest snapshot and those of the batches it does not hold yet."""
-        committed = self._committed()
-        snapshot = max((number for kind, number in committed if kind == "snapshot"), default=None)
-        first = snapshot or 0
-        return snapshot, [n for kind, n in committed if kind == "batch" and n >= first]
+        """The number of the newest snapshot and those of the batches it does not hold yet.
+
+        No older folder is opened, so the cost does not grow with the table's age.
+        """
+        snapshot, batches = None, []
+        for kind, number in sorted(self._folders(), key=lambda folder: -folder[1]):
+            if is_finished(self.spark, self._folder(kind, number)):
+                if kind == "snapshot":
+                    snapshot = number
+                    break
+                batches.append(number)
+        return snapshot, batches[::-1]
 
     def _folder(self, kind: str, number: int) -> str:
         return child_path(self.path, f"{kind}-{number:06d}")
 
     def _read(self, kind: str, numbers: Sequence[int]) -> DataFrame:
-        folders = [self._folder(kind, number) for number in numbers]
+        folders = [literal_path(self._folder(kind, number)) for number in numbers]
         return self.spark.read.load(folders, "parquet", self.schema)
 
     def _write(self, rows: DataFrame, kind: str, number: int) -> None:
@@ -119,25 +123,29 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return newest.select(*keys, "_newest.*").select(*rows.columns)
 
 
+def unless_beaten(
+    rows: DataFrame, rivals: DataFrame, keys: Sequence[str], by_ties: bool
+) -> DataFrame:
+    """The rows that no rival with the same keys beats with a greater ``version``, or an equal."""
+    rivals = rivals.select(*(F.col(name).alias(f"_rival_{name}") for name in (*keys, VERSION)))
+    own, rival = F.col(VERSION), F.col(f"_rival_{VERSION}")
+    beaten = own.isNull() | (rival >= own if by_ties else rival > own)
+    same_key = [F.col(key) == F.col(f"_rival_{key}") for key in keys]
+    return rows.join(rivals.where(rival.isNotNull()), [*same_key, beaten], "left_anti")
+
+
 def newest_wins(*keys: str) -> Merge:
     """Keep the row with the greatest ``version`` of each non-null key; a null version is oldest.
 
     The snapshot is only filtered, so it is not shuffled while the updated keys can be broadcast.
     """
 
-    def unless_beaten(rows: DataFrame, rivals: DataFrame, by_ties: bool) -> DataFrame:
-        rivals = rivals.select(*(F.col(name).alias(f"_rival_{name}") for name in (*keys, VERSION)))
-        own, rival = F.col(VERSION), F.col(f"_rival_{VERSION}")
-        beaten = own.isNull() | (rival >= own if by_ties else rival > own)
-        same_key = [F.col(key) == F.col(f"_rival_{key}") for key in keys]
-        return rows.join(rivals.where(rival.isNotNull()), [*same_key, beaten], "left_anti")
-
     def merge(snapshot: DataFrame | None, updates: DataFrame) -> DataFrame:
         newest = newest_per_key(updates, keys)
         if snapshot is None:
             return newest
-        kept = unless_beaten(snapshot, newest, by_ties=False)
-        return kept.unionByName(unless_beaten(newest, snapshot, by_ties=True))
+        kept = unless_beaten(snapshot, newest, keys, by_ties=False)
+        return kept.unionByName(unless_beaten(newest, snapshot, keys, by_ties=True))
 
     return merge
 

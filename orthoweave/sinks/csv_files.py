@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, DataType, StringType, StructField, StructType
 
+from orthoweave.runtime.workspace import literal_path
+
 from orthoweave.operators.columns import quoted
 
 _DIALECT = {
@@ -36,7 +38,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     fields = [StructField(f.name, StringType()) if f.name in nested else f for f in schema]
     # By default the reader takes a quoted empty string for null too; no text equals this marker.
     reader = spark.read.options(**_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex)
-    return reader.csv(path, StructType(fields)).withColumns(
+    return reader.csv(literal_path(path), StructType(fields)).withColumns(
         {name: F.from_json(quoted(name), data_type) for name, data_type in nested.items()}
     )
 

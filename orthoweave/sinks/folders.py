@@ -7,13 +7,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from orthoweave.runtime.threads import run_together
-from orthoweave.runtime.workspace import child_path
+from orthoweave.runtime.workspace import child_path, literal_path
 
 
 def publish(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
     """Replace the folder's content, or what a stopped attempt left of it, and read it back."""
     rows.write.mode("overwrite").format(file_format).save(path)
-    return rows.sparkSession.read.schema(rows.schema).format(file_format).load(path)
+    return rows.sparkSession.read.load(literal_path(path), file_format, rows.schema)
 
 
 def publish_all(

@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orthoweave.runtime.session import is_local, session_settings, unless_chosen
+from orthoweave.runtime.session import session_settings, unless_chosen
 from orthoweave.runtime.workspace import child_path
 from orthoweave.sinks.batch_table import BatchTable
 from orthoweave.sources.extracts import FILES_PER_BATCH
@@ -65,7 +65,7 @@ def follow(
 
     spark = stream.sparkSession
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    with session_settings(spark, unless_chosen(spark, _stream_settings(spark))):
+    with session_settings(spark, unless_chosen(spark, STATE_SETTINGS)):
         query = (
             stream.writeStream.outputMode("update")
             .option("checkpointLocation", child_path(table.path, PROGRESS_FOLDER))
@@ -92,9 +92,3 @@ def first_sightings(stream: DataFrame) -> DataFrame:
         .where("_is_new")
         .drop("_is_new")
     )
-
-
-def _stream_settings(spark: SparkSession) -> dict[str, str]:
-    """Each shuffle partition opens a state store, so a single machine gets one per core."""
-    cores = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    return {**STATE_SETTINGS, **cores} if is_local(spark) else STATE_SETTINGS

@@ -42,12 +42,27 @@ def test_a_write_that_was_not_committed_is_not_read(spark, tmp_path):
     assert_same_rows(table.read(), [("a", 1)])
 
 
+def test_a_table_that_only_grows_reads_few_folders(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), "id long")
+    for batch in range(100):
+        table.add(spark.range(batch, batch + 1, numPartitions=1), batch)
+    folders = {Path(file).parent.name for file in table.read().inputFiles()}
+    assert folders == {"snapshot-000096", *(f"batch-0000{n}" for n in range(96, 100))}
+    assert_same_rows(table.read(), [(batch,) for batch in range(100)])
+
+
+def test_a_root_that_looks_like_a_pattern_is_taken_literally(spark, odd_extracts, tmp_path):
+    merged = ortholog_merge(spark, odd_extracts, str(tmp_path / "m[1] {a,b}*"))
+    assert_matches_sql(merged, odd_extracts, sql.MERGED_ORTHOLOGS)
+
+
 def test_a_merge_can_be_stopped_and_repeated(spark, odd_extracts, tmp_path):
     ortholog_merge(spark, odd_extracts, str(tmp_path))
     (tmp_path / TABLE_FOLDER / "batch-000000" / "_SUCCESS").unlink()
     for _ in range(2):
         merged = ortholog_merge(spark, odd_extracts, str(tmp_path))
         assert_matches_sql(merged, odd_extracts, sql.MERGED_ORTHOLOGS)
+    assert len(list((tmp_path / TABLE_FOLDER).glob("batch-*"))) == 1
 
 
 def test_csv_gives_back_exactly_what_was_written(spark, tmp_path):
