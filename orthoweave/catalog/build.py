@@ -8,7 +8,7 @@ from orthoweave.catalog.model import Catalog, Node
 from orthoweave.operators.columns import prefixed, project, require_columns, require_distinct_names
 from orthoweave.operators.joins import JoinSide
 from orthoweave.operators.star import Star
-from orthoweave.plans.wide import gene_records
+from orthoweave.plans.release import Release, wide_records
 from orthoweave.runtime.threads import run_together
 from orthoweave.sources import Origin, Sources
 
@@ -47,11 +47,11 @@ def catalog_mapping_build(
 
 
 def gene_records_display(
-    spark: SparkSession, origin: Origin, catalog_path: str | None = None
+    spark: SparkSession, origin: Origin | Release, catalog_path: str | None = None
 ) -> DataFrame:
     """Every wide record, reduced to the catalog's display columns; rows that become equal stay."""
     display_columns = Catalog.load(catalog_path).display_columns
-    return project(gene_records(Sources(spark, origin)), display_columns)
+    return project(wide_records(spark, origin), display_columns)
 
 
 def _star(sources: Sources, node: Node) -> Star:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +12,15 @@ from orthoweave.operators.columns import quoted
 
 NULL_TEXT = "<null>"
 
+_CELLS = pa.schema(
+    {
+        "row_index": pa.int32(),
+        "col_index": pa.int32(),
+        "column_name": pa.string(),
+        "value": pa.string(),
+    }
+)
+
 
 def limit_rows(rows: DataFrame, limit: int, order_by: Sequence[str] = ()) -> DataFrame:
     """At most ``limit`` rows, or all for a negative limit. Without an order, any rows will do."""
@@ -22,23 +32,16 @@ def limit_rows(rows: DataFrame, limit: int, order_by: Sequence[str] = ()) -> Dat
 def preview_cells(rows: DataFrame, row_count: int, order_by: Sequence[str] = ()) -> DataFrame:
     """The first ``row_count`` rows as one row per cell: row_index, col_index, column_name, value.
 
-    Values of any type, lists included, are shown as text, uncut.
+    Values of any type, lists included, are shown as text, uncut. Without an order, rows come as
+    they are read.
     """
     if row_count < 0:
         raise ValueError("A preview needs a row count of 0 or more")
+    texts = [F.coalesce(F.col(quoted(n)).cast("string"), F.lit(NULL_TEXT)) for n in rows.columns]
+    ordered = rows.orderBy(*map(quoted, order_by)) if order_by else rows
     cells = [
-        F.struct(
-            F.lit(index).alias("col_index"),
-            F.lit(name).alias("column_name"),
-            F.coalesce(F.col(quoted(name)).cast("string"), F.lit(NULL_TEXT)).alias("value"),
-        )
-        for index, name in enumerate(rows.columns)
+        {"row_index": row_index, "col_index": col_index, "column_name": name, "value": value}
+        for row_index, row in enumerate(ordered.select(texts).take(row_count))
+        for col_index, (name, value) in enumerate(zip(rows.columns, row, strict=True))
     ]
-    # The list holds no more than the row_count rows that the limit lets through.
-    row = F.struct(*map(quoted, order_by), F.array(*cells).alias("_cells"))
-    return (
-        limit_rows(rows, row_count, order_by)
-        .agg(F.sort_array(F.collect_list(row)).alias("rows"))
-        .select(F.posexplode("rows._cells").alias("row_index", "cells"))
-        .select("row_index", F.inline("cells"))
-    )
+    return rows.sparkSession.createDataFrame(pa.Table.from_pylist(cells, _CELLS))

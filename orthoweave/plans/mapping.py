@@ -12,6 +12,8 @@ from orthoweave.sources import HUMAN, MOUSE, SPECIES, Origin, Sources, Species
 from orthoweave.sources.registry import column_of
 
 MAPPING_SOURCES = ("ortholog", MOUSE.genes, MOUSE.filters, HUMAN.genes, HUMAN.filters)
+# No two rows of a mapping agree in all of these columns, whichever key its filters hang on.
+MAPPING_IDENTITY = ("o_id", "mmf_id", "hmf_id")
 
 
 class FilterKey(Enum):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +12,9 @@ from pyspark.sql import functions as F
 
 from orthoweave.operators.columns import stack
 from orthoweave.operators.preview import limit_rows
-from orthoweave.plans.mapping import MAPPING_SOURCES, ortholog_mapping
-from orthoweave.plans.wide import RECORD_SOURCES, gene_records
-from orthoweave.runtime.workspace import child_path, output_folder
+from orthoweave.plans.mapping import MAPPING_IDENTITY, MAPPING_SOURCES, ortholog_mapping
+from orthoweave.plans.wide import RECORD_IDENTITY, RECORD_SOURCES, gene_records
+from orthoweave.runtime.workspace import child_path, literal_path, output_folder
 from orthoweave.sinks.folders import publish_all
 from orthoweave.sources import Origin, Sources
 from orthoweave.sources.landing import landed_if_database
@@ -39,6 +40,34 @@ _TRIAL_SCHEMA = pa.schema(
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Release:
+    """A release that was published below ``root``. Jobs that start from its datasets accept it."""
+
+    root: str
+
+    def dataset(self, spark: SparkSession, name: str) -> DataFrame:
+        return spark.read.parquet(literal_path(child_path(self.root, name)))
+
+    def __str__(self) -> str:
+        return f"the release in {self.root}"
+
+
+def wide_records(spark: SparkSession, origin: Origin | Release) -> DataFrame:
+    """The wide records that a release holds, or those that the sources of an origin give."""
+    if isinstance(origin, Release):
+        return origin.dataset(spark, GENE_RECORDS)
+    return build_datasets(spark, origin, [GENE_RECORDS])[GENE_RECORDS]
+
+
+def identity_of(dataset: DataFrame) -> Sequence[str]:
+    """The columns that tell a published dataset's rows apart. A part of them would not do."""
+    for identity in (RECORD_IDENTITY, MAPPING_IDENTITY):
+        if set(identity) <= set(dataset.columns):
+            return identity
+    raise ValueError("The dataset lacks columns that identify a wide record or a row of a mapping")
+
+
 def build_datasets(
     spark: SparkSession, origin: Origin, names: Sequence[str] = DATASETS
 ) -> dict[str, DataFrame]:

@@ -8,8 +8,8 @@ from pyspark.sql.types import AtomicType
 
 from orthoweave.functions.numbers import or_zero
 from orthoweave.operators.columns import quoted
-from orthoweave.plans.wide import gene_records
-from orthoweave.sources import Origin, Sources
+from orthoweave.plans.release import Release, wide_records
+from orthoweave.sources import Origin
 
 # HyperLogLog with 2**14 registers: 16 kB a column, and a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -41,6 +41,6 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     )
 
 
-def record_column_profile(spark: SparkSession, origin: Origin) -> DataFrame:
+def record_column_profile(spark: SparkSession, origin: Origin | Release) -> DataFrame:
     """Profile the wide records, to spot a column that came out empty or lost its variety."""
-    return profile_columns(gene_records(Sources(spark, origin)))
+    return profile_columns(wide_records(spark, origin))

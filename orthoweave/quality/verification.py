@@ -10,22 +10,44 @@ from orthoweave.plans.release import (
     DATASETS,
     GENE_RECORDS,
     ORTHOLOG_MAPPING,
+    Release,
     build_datasets,
     publish_datasets,
 )
 from orthoweave.quality.calls import record_fanout_forecast
-from orthoweave.runtime.workspace import child_path, output_folder
+from orthoweave.runtime.workspace import scratch_folder
 from orthoweave.sources import Origin, Sources
 from orthoweave.sources.registry import column_of
 
 
+class UnsoundRelease(Exception):
+    """A release has lost, gained or doubled rows. The message holds all of its checks."""
+
+
 def release_build_verified(
     spark: SparkSession, origin: Origin, output_root: str | None = None
 ) -> DataFrame:
-    """Publish a release and return its checks, by which it can be accepted or held back."""
-    root = output_folder(spark, output_root, "release")
-    publish_datasets(spark, build_datasets(spark, origin), root)
-    return verify_release(spark, origin, root)
+    """Build a release aside, check it, and publish it only if it is sound; returns the checks.
+
+    Otherwise :class:`UnsoundRelease` is raised and ``output_root`` keeps what it held. Without an
+    ``output_root`` the release is only rehearsed.
+    """
+    staging = scratch_folder(spark, "staging")
+    staged = publish_datasets(spark, build_datasets(spark, origin), staging)
+    checks = require_sound(verify_release(spark, origin, staging))
+    if output_root is not None:
+        publish_datasets(spark, staged, output_root)
+    return checks
+
+
+def require_sound(checks: DataFrame) -> DataFrame:
+    """Evaluate a release's few rows of checks, and return them unless one has failed."""
+    results = checks.toArrow()
+    table = results.to_pandas()
+    if table[["missing", "unexpected", "miscounted"]].any(axis=None):
+        report = table.to_string(index=False)
+        raise UnsoundRelease(f"The release does not match its sources:\n{report}")
+    return checks.sparkSession.createDataFrame(results)
 
 
 def verify_release(spark: SparkSession, origin: Origin, release_root: str) -> DataFrame:
@@ -36,7 +58,7 @@ def verify_release(spark: SparkSession, origin: Origin, release_root: str) -> Da
     first are 0 for a sound release. The expected sizes come from counting the sources, not from
     repeating the build.
     """
-    published = {name: spark.read.parquet(child_path(release_root, name)) for name in DATASETS}
+    published = {name: Release(release_root).dataset(spark, name) for name in DATASETS}
     sources = Sources(spark, origin)
 
     def ids_of(source: str, rows_each: int | None = None) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql.types import DoubleType
 
 from orthoweave.functions.numbers import finite
 from orthoweave.functions.text import keywords
-from orthoweave.plans.release import gene_records_publish
-from orthoweave.plans.wide import RECORD_IDENTITY
+from orthoweave.operators.columns import require_columns
+from orthoweave.plans.release import Release, identity_of, wide_records
 from orthoweave.runtime.workspace import child_path, output_folder
 from orthoweave.sources import Origin
 
@@ -54,28 +54,22 @@ class SearchCollection:
     def documents(self, spark: SparkSession) -> DataFrame:
         return spark.read.format(self.source_format).options(**self.options).load()
 
-    def search(self, spark: SparkSession, text: str) -> DataFrame:
-        """The documents that have every word of ``text``, in any case."""
-        lacking = F.array_except(keywords(F.lit(text)), "keywords")
-        return self.documents(spark).where(F.size(lacking) == 0)
-
 
 def search_documents(
     records: DataFrame,
-    identity: Sequence[str] = RECORD_IDENTITY,
+    identity: Sequence[str] = (),
     searched: Sequence[str] = SEARCHED_FIELDS,
 ) -> DataFrame:
     """Turn each record into a document: a unique ``id``, its fields, and its ``keywords``.
 
     The id is a digest of the ``identity`` columns. It is the same in every release and in every
     attempt of a task, so a document that is sent twice replaces itself. NaN and infinities, which
-    search services refuse, become null. The defaults suit both published datasets: columns that
-    ``records`` lacks are passed over.
+    search services refuse, become null. The defaults suit both published datasets. Records that
+    lack a column of their identity are refused, since their documents would replace one another.
     """
-    identity = [name for name in identity if name in records.columns]
+    identity = identity or identity_of(records)
+    require_columns(records, identity, "The dataset")
     searched = [name for name in searched if name in records.columns]
-    if not identity:
-        raise ValueError("The records have none of the columns that identify a document")
     fields = [
         finite(column.name).alias(column.name) if column.dataType == DoubleType() else column.name
         for column in records.schema
@@ -89,15 +83,16 @@ def search_documents(
 
 def search_index_load(
     spark: SparkSession,
-    origin: Origin,
+    origin: Origin | Release,
     output_root: str | None = None,
     collection: SearchCollection | None = None,
 ) -> DataFrame:
-    """Publish the wide records, replace a collection's content with them, and return that content.
+    """Replace a collection's content with the wide records of a release, and return that content.
 
-    Without a ``collection``, the folder ``search_collection`` below the output root is loaded.
+    Given sources in place of a :class:`Release`, the records are built from them. Without a
+    ``collection``, the folder ``search_collection`` below the output root is loaded.
     """
     root = output_folder(spark, output_root, "search")
     collection = collection or SearchCollection.in_folder(child_path(root, COLLECTION_FOLDER))
-    collection.replace(search_documents(gene_records_publish(spark, origin, root)))
+    collection.replace(search_documents(wide_records(spark, origin)))
     return collection.documents(spark)

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orthoweave.plans.wide import gene_records
+from orthoweave.plans.release import Release, wide_records
 from orthoweave.runtime.workspace import child_path, output_folder
 from orthoweave.sinks.csv_files import publish_csv
-from orthoweave.sources import Origin, Sources
+from orthoweave.sources import Origin
 
 EXPORT_FOLDER = "gene_records_csv"
 
 
 def gene_records_csv_export(
-    spark: SparkSession, origin: Origin, output_root: str | None = None
+    spark: SparkSession, origin: Origin | Release, output_root: str | None = None
 ) -> DataFrame:
     """Write the wide records as CSV, for a search service that has no Spark connector.
 
@@ -21,4 +21,4 @@ def gene_records_csv_export(
     which are the very same, whatever commas, quotes or line breaks their texts hold.
     """
     root = output_folder(spark, output_root, "export")
-    return publish_csv(gene_records(Sources(spark, origin)), child_path(root, EXPORT_FOLDER))
+    return publish_csv(wide_records(spark, origin), child_path(root, EXPORT_FOLDER))

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from orthoweave.functions.lists import or_empty
-from orthoweave.plans.wide import gene_records
-from orthoweave.sources import Origin, Sources
+from orthoweave.plans.release import Release, wide_records
+from orthoweave.sources import Origin
 
 FACETS = (
     "o_category",
@@ -49,9 +49,9 @@ def count_facets(records: DataFrame, facets: Sequence[str] = FACETS) -> DataFram
     )
 
 
-def facet_counts(spark: SparkSession, origin: Origin) -> DataFrame:
+def facet_counts(spark: SparkSession, origin: Origin | Release) -> DataFrame:
     """Count the wide records and their genes for every value of every search filter."""
-    return count_facets(gene_records(Sources(spark, origin)))
+    return count_facets(wide_records(spark, origin))
 
 
 def _values_of(records: DataFrame, facet: str) -> Column:

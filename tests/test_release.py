@@ -73,3 +73,9 @@ def test_a_preview_shows_lists_nulls_and_odd_names(spark, tmp_path):
         ],
     )
     assert preview_parquet(spark, path).select("row_index").distinct().count() == 3
+
+
+def test_a_preview_without_an_order_shows_the_rows_as_they_are_read(spark, tmp_path):
+    spark.range(5, 99, numPartitions=1).write.parquet(str(tmp_path / "data"))
+    cells = preview_parquet(spark, str(tmp_path / "data")).select("row_index", "value")
+    assert_same_rows(cells, [(row, str(row + 5)) for row in range(10)])

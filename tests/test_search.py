@@ -1,8 +1,13 @@
 import json
 import math
+from pathlib import Path
+
+import pytest
+from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
 from orthoweave.plans import sql as plans_sql
-from orthoweave.search.collection import SearchCollection, search_index_load
+from orthoweave.plans.mapping import ortholog_mapping_by_owner
+from orthoweave.search.collection import SearchCollection, search_documents, search_index_load
 from orthoweave.search.documents import DOCUMENTS_FOLDER, mouse_gene_documents
 from tests.comparison import assert_same_rows, query, rows_of
 from tests.tables import records, write_extracts
@@ -26,13 +31,42 @@ def test_a_load_replaces_the_collection_and_keeps_ids(spark, tmp_path):
         documents = search_index_load(spark, folder, collection=collection)
         return dict(documents.select("mg_id", "id").collect())
 
-    def found(text):
-        return sorted(row.mg_id for row in collection.search(spark, text).collect())
+    def found(word):
+        documents = collection.documents(spark).collect()
+        return sorted(row.mg_id for row in documents if word in row.keywords)
 
     old_ids = load("old", (1, "withdrawn kinase"), (2, "unnamed"))
     new_ids = load("new", (2, "Zölmér kinase, type 2"), (3, "kinase 3"))
     assert new_ids[2] == old_ids[2]
-    assert (found("kinase"), found("KINASE zölmér"), found("withdrawn")) == ([2, 3], [2], [])
+    assert (found("kinase"), found("zölmér"), found("withdrawn")) == ([2, 3], [2], [])
+
+
+def test_a_connector_is_sent_every_row_under_an_id_of_its_own(spark, odd_extracts, tmp_path):
+    class Writer(DataSourceWriter):
+        """Like a search service, this made-up one keeps a single document per id."""
+
+        def __init__(self, folder):
+            self.folder = folder
+
+        def write(self, documents):
+            for document in documents:
+                Path(self.folder, document.id).write_text(str(document.o_id))
+            return WriterCommitMessage()
+
+    class Connector(DataSource):
+        def writer(self, schema, overwrite):
+            assert overwrite
+            return Writer(self.options["collection"])
+
+    spark.dataSource.register(Connector)
+    mapping = ortholog_mapping_by_owner(spark, odd_extracts)
+    SearchCollection("Connector", {"collection": str(tmp_path)}).replace(search_documents(mapping))
+    assert_same_rows([(int(file.read_text()),) for file in tmp_path.iterdir()], mapping[["o_id"]])
+
+
+def test_rows_without_their_whole_identity_are_refused(spark, empty_extracts):
+    with pytest.raises(ValueError, match="lacks columns that identify"):
+        search_documents(ortholog_mapping_by_owner(spark, empty_extracts).drop("hmf_id"))
 
 
 def test_documents_are_json_lines_that_replace_earlier_ones(spark, odd_extracts, tmp_path):
