@@ -1,8 +1,8 @@
 """The catalog file and its checks.
 
-A catalog has three optional parts. ``aliases`` gives sources short names. ``entities`` says which
-columns users are shown and by which identifier they look records up. ``datasets`` declares whole
-datasets as trees of sources.
+A catalog has four optional parts. ``aliases`` gives sources short names. ``entities`` says which
+columns users are shown and by which identifier they look wide records up. ``routes`` adds further
+ways to look rows of a release up. ``datasets`` declares whole datasets as trees of sources.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from importlib import resources
 from pathlib import Path
 
 from orthoweave.operators.columns import prefixed
+from orthoweave.plans.release import DATASETS, GENE_RECORDS
 from orthoweave.sources.registry import SOURCES
 
 
@@ -42,11 +43,28 @@ class Entity:
     public_id: str
     sections: tuple[Section, ...]
 
+    @property
+    def id_column(self) -> str:
+        """The id of the entity's own source, which is that of its first section."""
+        return prefixed(self.sections[0].prefix, "id")
+
     @property
     def display_columns(self) -> list[str]:
         return [name for section in self.sections for name in section.columns]
 
 
+@dataclass(frozen=True)
+class Route:
+    """A way to look rows up: a published dataset, and the column that identifiers must equal."""
+
+    dataset: str
+    public_id: str
+
+    def __post_init__(self):
+        if self.dataset not in DATASETS:
+            raise CatalogError(f"A release has no dataset {self.dataset!r}")
+
+
 @dataclass(frozen=True)
 class Node:
     """A source within a declared dataset.
@@ -76,6 +94,7 @@ class Catalog:
 
     entities: Mapping[str, Entity]
     datasets: Mapping[str, Node]
+    routes: Mapping[str, Route]
 
     @classmethod
     def load(cls, path: str | None = None) -> Catalog:
@@ -110,6 +129,7 @@ class Catalog:
             return cls(
                 {name: entity(**fields) for name, fields in declared.get("entities", {}).items()},
                 {name: node(**fields) for name, fields in declared.get("datasets", {}).items()},
+                {name: Route(**fields) for name, fields in declared.get("routes", {}).items()},
             )
         except TypeError as error:
             raise CatalogError(f"A catalog entry has missing or unknown fields: {error}") from error
@@ -119,6 +139,14 @@ class Catalog:
             raise CatalogError(f"The catalog declares no entity {name!r}")
         return self.entities[name]
 
+    def route(self, name: str) -> Route:
+        """A declared route, or that to the wide records by an entity's public identifier."""
+        if name in self.routes:
+            return self.routes[name]
+        if name not in self.entities:
+            raise CatalogError(f"The catalog declares no route or entity {name!r}")
+        return Route(GENE_RECORDS, self.entities[name].public_id)
+
     def dataset(self, name: str) -> Node:
         if name not in self.datasets:
             raise CatalogError(f"The catalog declares no dataset {name!r}")

@@ -15,12 +15,13 @@ MOUSE_DISPLAY_COLUMNS = """
     mg_name, mg_subtype, mg_symbol, mg_type, mgs_synonyms, cav_allele_symbol, cav_category
 """
 
-GENE_RECORDS_DISPLAY = f"""
-SELECT {HUMAN_DISPLAY_COLUMNS}, {MOUSE_DISPLAY_COLUMNS}, o_category, o_is_max_human_to_mouse,
-       o_is_max_mouse_to_human, o_support, o_support_count, f_bin, f_bin_code
-FROM ({GENE_RECORDS})
+DISPLAY_COLUMNS = f"""
+    {HUMAN_DISPLAY_COLUMNS}, {MOUSE_DISPLAY_COLUMNS}, o_category, o_is_max_human_to_mouse,
+    o_is_max_mouse_to_human, o_support, o_support_count, f_bin, f_bin_code
 """
 
+GENE_RECORDS_DISPLAY = f"SELECT {DISPLAY_COLUMNS} FROM ({GENE_RECORDS})"
+
 MOUSE_TESTS = f"""
 SELECT mg.*, adult.id AS comb_adu_via_id, adult.mouse_gene_id AS comb_adu_via_mouse_gene_id,
        adult.allele_accession_id AS comb_adu_via_allele_accession_id,
@@ -42,3 +43,38 @@ LEFT JOIN {s.HG} ON o_human_gene_id = hg_id
 LEFT JOIN {s.HGS} ON hgs_hgnc_acc_id = hg_hgnc_acc_id
 {owned_by_human_gene("idg")}
 """
+
+GENE_FACT_SHEETS = f"""
+WITH records AS ({GENE_RECORDS}),
+shown AS (
+    SELECT unnest(names) AS column_name, generate_subscripts(names, 1)::INT AS column_position
+    FROM (SELECT regexp_extract_all('{DISPLAY_COLUMNS}', '\\w+') AS names)
+),
+cells AS (
+    FROM (SELECT mg_id, o_id, hg_id, COLUMNS('^(age_mean|gnp_oe|gnp_pli)') FROM records)
+    UNPIVOT (score FOR column_name IN (COLUMNS(* EXCLUDE (mg_id, o_id, hg_id))))
+    UNION ALL BY NAME
+    SELECT * EXCLUDE (texts), unnest(texts) AS text_value
+    FROM (SELECT mg_id, o_id, hg_id, hgs_synonyms, mgs_synonyms, cav_category FROM records)
+    UNPIVOT (texts FOR column_name IN (hgs_synonyms, mgs_synonyms, cav_category))
+    UNION ALL BY NAME
+    FROM (
+        SELECT mg_id, o_id, hg_id, COLUMNS(
+            lambda name: name !~ '(age_|gnp_|.gs_|cav_category).*|(mg|o|hg)_id'
+        )::VARCHAR FROM records
+    ) UNPIVOT (text_value FOR column_name IN (COLUMNS(* EXCLUDE (mg_id, o_id, hg_id))))
+)
+SELECT DISTINCT
+    CASE WHEN prefix IN ('mg', 'mgs', 'cav') THEN 'mouse_gene'
+         WHEN prefix IN ('o', 'f') THEN 'ortholog' ELSE 'human_gene' END AS entity,
+    CASE entity WHEN 'mouse_gene' THEN mg_id WHEN 'ortholog' THEN o_id ELSE hg_id END AS entity_id,
+    CASE prefix WHEN 'age' THEN 'Human cell essentiality scores (Achilles gene effect)'
+                WHEN 'gnp' THEN 'Constraint scores (gnomAD)'
+                WHEN 'clin' THEN 'Haploinsufficiency classification (ClinGen)'
+                WHEN 'idg' THEN 'Illuminating Druggable Genome categories (IDG)'
+                WHEN 'cav' THEN 'primary / adult viability'
+                WHEN 'f' THEN 'FUSIL bin categories' ELSE '' END AS heading,
+    column_position, column_name, text_value, score
+FROM (SELECT *, split_part(column_name, '_', 1) AS prefix FROM cells JOIN shown USING (column_name))
+WHERE entity_id IS NOT NULL
+"""

@@ -62,3 +62,26 @@ FROM versions
 WINDOW in_time AS (PARTITION BY ortholog_id ORDER BY changed_at NULLS FIRST, change_id)
 QUALIFY op = 'upsert' AND coalesce(valid_from < valid_to, true)
 """
+
+OUTDATED_LIST_ANSWERS = f"""
+WITH versions AS (
+    SELECT m.mgi_gene_acc_id AS mouse, h.hgnc_acc_id AS human, valid_from, valid_to
+    FROM ({ORTHOLOG_HISTORY})
+    JOIN mouse_gene m ON m.id = mouse_gene_id JOIN human_gene h ON h.id = human_gene_id
+),
+directed AS (
+    SELECT 'mouse' AS species, mouse AS term, human AS target_accession, valid_from, valid_to
+    FROM versions
+    UNION ALL
+    SELECT 'human', human, mouse, valid_from, valid_to FROM versions
+)
+SELECT entry_id, list_id, species, term, target_accession,
+       if(bool_or(valid_to IS NULL), 'gained', 'lost') AS change_type
+FROM gene_list_entry JOIN directed USING (species, term)
+WHERE target_accession IS NOT NULL
+GROUP BY ALL
+HAVING bool_or(valid_to IS NULL) <> bool_or(
+    coalesce(epoch_us(valid_from) <= epoch_us(submitted_at), true)
+    AND coalesce(epoch_us(submitted_at) < epoch_us(valid_to), true)
+)
+"""

@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from orthoweave.catalog.build import build_dataset
 from orthoweave.catalog.model import Catalog
 from orthoweave.changes.pending import WithChanges
-from orthoweave.jobs import PUBLISHERS, REPORTS, STREAMS
+from orthoweave.jobs import CURRENT_ROWS, PUBLISHERS, RELEASE_READERS, REPORTS, STREAMS
 from orthoweave.lookups.records import look_up_records
-from orthoweave.plans.release import NO_LIMIT, release_build
+from orthoweave.plans.release import NO_LIMIT, Release, release_build
 from orthoweave.quality.preview import PREVIEW_ROWS, preview_parquet
-from orthoweave.quality.verification import verify_release
+from orthoweave.quality.verification import UnsoundRelease, require_sound, verify_release
 from orthoweave.runtime.session import build_session
 from orthoweave.runtime.workspace import child_path
 from orthoweave.search.collection import SearchCollection, search_documents
@@ -26,8 +26,8 @@ from orthoweave.sinks.folders import publish
 from orthoweave.sources import FEEDS, SOURCES, Database, EvenRanges, ExtractFolder, Sources
 from orthoweave.sources.extracts import FILES_PER_BATCH
 from orthoweave.sources.landing import LandingZone
-from orthoweave.sources.reader import Store
 from orthoweave.sources.splits import CLUSTER_RANGES
+from orthoweave.sources.store import Store
 from orthoweave.streaming.runner import Pace
 
 PASSWORD_VARIABLE = "ORTHOWEAVE_DB_PASSWORD"
@@ -46,7 +46,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error(f"{len(unknown)} unrecognized argument(s)")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    options.command(options)
+    try:
+        options.command(options)
+    except UnsoundRelease as refusal:
+        raise SystemExit(str(refusal)) from refusal
 
 
 def release(options: argparse.Namespace) -> None:
@@ -57,15 +60,16 @@ def release(options: argparse.Namespace) -> None:
 
 def verify(options: argparse.Namespace) -> None:
     """Hold the release below OUTPUT against its sources, and fail if it is not sound."""
-    checks = verify_release(_session(options), _store(options), options.output).toPandas()
-    print(checks.to_string(index=False))
-    if checks[["missing", "unexpected", "miscounted"]].any(axis=None):
-        raise SystemExit(f"The release in {options.output} does not match its sources")
+    checks = verify_release(_session(options), _store(options), options.output)
+    require_sound(checks).show(truncate=False)
 
 
 def run(options: argparse.Namespace) -> None:
     """Run a batch job and write its result to a folder below OUTPUT."""
-    spark, store = _session(options), _store(options)
+    if options.published and options.job not in RELEASE_READERS:
+        raise SystemExit(f"Only these jobs can start from a release: {', '.join(RELEASE_READERS)}")
+    spark = _session(options)
+    store = Release(options.source) if options.published else _store(options)
     log.info("Running %s on %s, below %s", options.job, store, options.output)
     if options.job in PUBLISHERS:
         PUBLISHERS[options.job](spark, store, options.output)
@@ -80,6 +84,11 @@ def stream(options: argparse.Namespace) -> None:
     STREAMS[options.job](_session(options), options.folder, options.state, pace)
 
 
+def export(options: argparse.Namespace) -> None:
+    """Write the current rows of a merged or streamed table as plain Parquet to OUTPUT/current."""
+    _write(CURRENT_ROWS[options.job](_session(options), options.state), options.output, "current")
+
+
 def build(options: argparse.Namespace) -> None:
     """Build a dataset that a catalog declares and write it to a folder below OUTPUT."""
     declared = Catalog.load(options.catalog).dataset(options.dataset)
@@ -121,7 +130,7 @@ def lookup(options: argparse.Namespace) -> None:
     """Answer a list of public identifiers from published records, in the folder OUTPUT/answers."""
     spark, shown = _session(options), Catalog.load(options.catalog)
     records, identifiers = spark.read.parquet(options.records), spark.read.text(options.list)
-    _write(look_up_records(records, shown, options.entity, identifiers), options.output, "answers")
+    _write(look_up_records(records, shown, options.route, identifiers), options.output, "answers")
 
 
 def preview(options: argparse.Namespace) -> None:
@@ -146,6 +155,8 @@ def catalog(options: argparse.Namespace) -> None:
         print(f"entity {name}, looked up by {entity.public_id}")
         for section in entity.sections:
             print(f"  {section.title or section.table}: {', '.join(section.columns) or '-'}")
+    for name, route in declared.routes.items():
+        print(f"route {name}: {route.dataset}, looked up by {route.public_id}")
     for name, root in declared.datasets.items():
         print(f"dataset {name}: {', '.join(node.table for node in root.walk())}")
 
@@ -171,6 +182,7 @@ def _parser() -> argparse.ArgumentParser:
     own = add(run)
     own.add_argument("job", choices=[*PUBLISHERS, *REPORTS], metavar="JOB", help="see 'jobs'")
     _add_source_and_output(own)
+    own.add_argument("--published", action="store_true", help="SOURCE is the root of a release")
 
     own = add(stream)
     own.add_argument("job", choices=STREAMS)
@@ -179,6 +191,11 @@ def _parser() -> argparse.ArgumentParser:
     own.add_argument("--interval", help="such as '1 minute'; by default end when caught up")
     own.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
 
+    own = add(export)
+    own.add_argument("job", choices=CURRENT_ROWS)
+    own.add_argument("state", metavar="STATE", help="the folder that the job was given")
+    _add_output(own)
+
     own = add(build)
     own.add_argument("dataset", metavar="DATASET", help="see 'catalog'")
     _add_source_and_output(own)
@@ -201,9 +218,9 @@ def _parser() -> argparse.ArgumentParser:
     own.add_argument("--option", type=_pair, action="append", default=[], metavar="NAME=VALUE")
 
     own = add(lookup)
-    own.add_argument("entity", metavar="ENTITY", help="see 'catalog'")
+    own.add_argument("route", metavar="ROUTE", help="an entity or a route; see 'catalog'")
     own.add_argument("list", metavar="LIST", help="text files with one identifier per line")
-    own.add_argument("records", metavar="RECORDS", help="the gene_records folder of a release")
+    own.add_argument("records", metavar="RECORDS", help="the folder of the route's dataset")
     _add_output(own)
     _add_catalog(own)
 

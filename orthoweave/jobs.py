@@ -10,8 +10,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from orthoweave.analysis import genome, orthologs, scores, viability
-from orthoweave.catalog import build
-from orthoweave.changes import history, merge, pending, release_notes
+from orthoweave.catalog import build, fact_sheets
+from orthoweave.changes import history, merge, outdated, pending, release_notes
 from orthoweave.graphs import families, synonyms
 from orthoweave.lookups import accessions, enrichment, terms
 from orthoweave.models import clusters, predictions
@@ -68,6 +68,7 @@ REPORTS = _by_name(
     flat.mouse_gene_flat,
     flat.human_gene_flat,
     build.gene_records_display,
+    fact_sheets.gene_fact_sheets,
     build.catalog_mouse_build,
     build.catalog_mapping_build,
     read_ranges.balanced_read_ranges,
@@ -103,6 +104,7 @@ REPORTS = _by_name(
     genome.overlapping_genes,
     genome.synteny_runs,
     history.ortholog_history,
+    outdated.outdated_list_answers,
     release_notes.mapping_release_diff,
     families.ortholog_groups,
     families.lethal_evidence_distance,
@@ -112,3 +114,22 @@ REPORTS = _by_name(
     predictions.gene_effect_imputation,
     clusters.constraint_clusters,
 )
+
+# These start from the wide records, so they also accept a release that is already published.
+RELEASE_READERS = _by_name(
+    build.gene_records_display,
+    fact_sheets.gene_fact_sheets,
+    collection.search_index_load,
+    export.gene_records_csv_export,
+    facets.facet_counts,
+    profile.record_column_profile,
+)
+
+# For each job that keeps a table up to date, what reads its current rows from the job's folder.
+CURRENT_ROWS = {
+    "ortholog_merge": merge.current_orthologs,
+    "stream_mapping_upsert": mapping_updates.current_mapping,
+    "stream_allele_categories": alleles.current_allele_categories,
+    "stream_accession_lookup": lookups.current_accession_answers,
+    "stream_daily_lookup_counts": lookups.current_daily_lookup_counts,
+}

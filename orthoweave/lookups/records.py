@@ -1,27 +1,63 @@
-"""Look up whole cross-species records in a published release."""
+"""Answer lists of public identifiers from a published release alone."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orthoweave.catalog.model import Catalog
 from orthoweave.operators.columns import project, require_columns
-from orthoweave.operators.joins import many, one, skew_join
-from orthoweave.plans.wide import RECORD_IDENTITY
+from orthoweave.operators.joins import many, skew_join
+from orthoweave.plans.mapping import MAPPING_IDENTITY
+from orthoweave.plans.release import DATASETS, Release, identity_of
+
+
+def look_up_release(
+    spark: SparkSession, release: Release, requests: Mapping[str, DataFrame], catalog: Catalog
+) -> DataFrame:
+    """Answer the requests of each of the catalog's routes from the dataset that it names.
+
+    Requests have a ``list_id`` and an ``identifier``, which compares exactly, as text; repeated and
+    null identifiers are passed over. Each request gets every matching row with ``found`` true, or
+    one row with ``found`` false. Columns that a route's dataset lacks are null.
+    """
+    published = {name: release.dataset(spark, name) for name in DATASETS}
+    answers = [
+        _answers(published[catalog.route(name).dataset], catalog, name, asked)
+        .withColumn("route", F.lit(name))
+        for name, asked in requests.items()
+    ]
+    # The empty datasets give the columns their types, whichever routes were asked.
+    parts = [*answers, *(rows.limit(0) for rows in published.values())]
+    rows = reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)
+    leading = ["route", "list_id", "identifier", "found", *MAPPING_IDENTITY]
+    return project(rows, [*leading, *catalog.display_columns])
 
 
 def look_up_records(
-    records: DataFrame, catalog: Catalog, entity: str, identifiers: DataFrame
+    records: DataFrame, catalog: Catalog, route: str, identifiers: DataFrame
 ) -> DataFrame:
-    """The display columns of the records that have one of the ``entity``'s public identifiers.
+    """The display columns that a published dataset has, of its rows with one of the identifiers.
 
     ``identifiers`` has one column of any length, and compares as text. Each distinct one appears
-    as ``identifier``: once per record, or once with nulls if it is unknown.
+    as ``identifier``: once per row, or once with nulls if it is unknown.
     """
-    public_id = catalog.entity(entity).public_id
+    shown = [name for name in catalog.display_columns if name in records.columns]
+    answers = _answers(records, catalog, route, identifiers.toDF("identifier"))
+    return project(answers, ["identifier", *shown])
+
+
+def _answers(records: DataFrame, catalog: Catalog, route: str, requests: DataFrame) -> DataFrame:
+    public_id = catalog.route(route).public_id
     require_columns(records, [public_id], "The dataset")
-    asked = identifiers.toDF("identifier").select(F.col("identifier").cast("string")).distinct()
     keyed = records.withColumn("_public_id", F.col(public_id).cast("string"))
-    answers = skew_join(one(asked, "identifier"), many(keyed, "_public_id", RECORD_IDENTITY))
-    return project(answers, ["identifier", *catalog.display_columns])
+    asked = requests.withColumn("identifier", F.col("identifier").cast("string"))
+    asked = asked.dropna(subset="identifier")
+    matched = skew_join(
+        many(asked.distinct(), "identifier", asked.columns, like=asked),
+        many(keyed, "_public_id", identity_of(records)),
+    )
+    return matched.withColumn("found", F.col("_public_id").isNotNull())

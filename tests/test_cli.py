@@ -6,6 +6,7 @@ from orthoweave.changes import sql as changes_sql
 from orthoweave.cli import PASSWORD_VARIABLE, main
 from orthoweave.jobs import PUBLISHERS, REPORTS, STREAMS
 from orthoweave.plans import sql
+from orthoweave.quality import verification
 from orthoweave.sources import SOURCES
 from orthoweave.streaming import sql as streaming_sql
 from orthoweave.streaming.alleles import current_allele_categories
@@ -73,6 +74,44 @@ def test_verification_fails_for_a_release_of_other_sources(spark, tiny_extracts,
         main(["verify", tiny_extracts, output])
 
 
+def test_a_damaged_build_fails_and_leaves_the_release_intact(
+    spark, tiny_extracts, output, monkeypatch
+):
+    command = ["run", "release_build_verified", tiny_extracts, output]
+    main(command)
+    # A build that loses rows, made up for the test.
+    built = verification.build_datasets(spark, tiny_extracts)
+    damaged = {name: rows.limit(3) for name, rows in built.items()}
+    monkeypatch.setattr(verification, "build_datasets", lambda *_: damaged)
+    with pytest.raises(SystemExit, match="does not match"):
+        main(command)
+    records = spark.read.parquet(f"{output}/gene_records")
+    assert_matches_sql(records, tiny_extracts, sql.GENE_RECORDS)
+
+
+def test_a_published_release_is_reported_on_and_looked_up(spark, odd_extracts, tmp_path, output):
+    main(["release", odd_extracts, output])
+    main(["run", "gene_records_display", output, output, "--published"])
+    shown = spark.read.parquet(f"{output}/gene_records_display")
+    assert_matches_sql(shown, odd_extracts, catalog_sql.GENE_RECORDS_DISPLAY)
+    with pytest.raises(SystemExit, match="Only these jobs"):
+        main(["run", "mouse_gene_wide", output, output, "--published"])
+
+    asked = tmp_path / "list.txt"
+    asked.write_text("ACC:0\n")
+    main(["lookup", "ortholog_mapping", str(asked), f"{output}/ortholog_mapping", output])
+    expected = f"SELECT mg_symbol FROM ({sql.ORTHOLOG_MAPPING}) WHERE hg_hgnc_acc_id = 'ACC:0'"
+    answers = spark.read.parquet(f"{output}/answers").select("mg_symbol")
+    assert_matches_sql(answers, odd_extracts, expected)
+
+
+def test_a_merged_table_is_exported_as_plain_parquet(spark, tiny_extracts, output):
+    main(["run", "ortholog_merge", tiny_extracts, output])
+    main(["export", "ortholog_merge", output, output])
+    exported = spark.read.parquet(f"{output}/current")
+    assert_matches_sql(exported, tiny_extracts, changes_sql.MERGED_ORTHOLOGS)
+
+
 def test_a_report_from_landed_sources_and_a_feed(spark, tiny_extracts, output):
     landed = f"{output}/landed"
     main(["run", "source_landing", tiny_extracts, landed])
@@ -132,4 +171,4 @@ def test_listings(capsys):
     listed = [line.split()[0] for line in capsys.readouterr().out.splitlines()]
     assert listed == [*PUBLISHERS, *REPORTS, *STREAMS]
     main(["catalog"])
-    assert "Essentiality bin: f_bin, f_bin_code" in capsys.readouterr().out
+    assert "FUSIL bin categories: f_bin, f_bin_code" in capsys.readouterr().out

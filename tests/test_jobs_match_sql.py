@@ -6,9 +6,9 @@ import pytest
 
 from orthoweave.analysis import genome, orthologs, scores, viability
 from orthoweave.analysis import sql as analysis_sql
-from orthoweave.catalog import build
+from orthoweave.catalog import build, fact_sheets
 from orthoweave.catalog import sql as catalog_sql
-from orthoweave.changes import history, merge, pending, release_notes
+from orthoweave.changes import history, merge, outdated, pending, release_notes
 from orthoweave.changes import sql as changes_sql
 from orthoweave.graphs import families, synonyms
 from orthoweave.graphs import sql as graphs_sql
@@ -49,6 +49,7 @@ SQL_OF_JOB = {
     flat.mouse_gene_flat: plans_sql.MOUSE_GENE_FLAT,
     flat.human_gene_flat: plans_sql.HUMAN_GENE_FLAT,
     build.gene_records_display: catalog_sql.GENE_RECORDS_DISPLAY,
+    fact_sheets.gene_fact_sheets: catalog_sql.GENE_FACT_SHEETS,
     build.catalog_mouse_build: catalog_sql.MOUSE_TESTS,
     build.catalog_mapping_build: catalog_sql.ORTHOLOG_EVIDENCE,
     export.gene_records_csv_export: plans_sql.GENE_RECORDS,
@@ -86,6 +87,7 @@ SQL_OF_JOB = {
     merge.ortholog_merge: changes_sql.MERGED_ORTHOLOGS,
     pending.next_release_build: changes_sql.NEXT_RELEASE_SUMMARY,
     history.ortholog_history: changes_sql.ORTHOLOG_HISTORY,
+    outdated.outdated_list_answers: changes_sql.OUTDATED_LIST_ANSWERS,
     release_notes.mapping_release_diff: changes_sql.MAPPING_RELEASE_DIFF,
     mapping_updates.stream_mapping_upsert: streaming_sql.CURRENT_MAPPING,
     alleles.stream_allele_categories: streaming_sql.ALLELE_CATEGORIES,
