@@ -41,12 +41,12 @@ def at_scale(spark):
 
 @pytest.fixture(scope="session")
 def sample_extracts() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return str(_sample_folder() / "sf0.01")
 
 
 @pytest.fixture(scope="session")
 def tiny_extracts() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return str(_sample_folder() / "sf0.001")
 
 
 @pytest.fixture(scope="session")
@@ -65,3 +65,9 @@ def extracts(request) -> str:
     if request.param == "odd":
         request.getfixturevalue("at_scale")
     return request.getfixturevalue(f"{request.param}_extracts")
+
+
+def _sample_folder() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])

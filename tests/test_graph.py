@@ -22,7 +22,9 @@ def components_of(labels):
     return sorted(map(sorted, members.values()))
 
 
-@pytest.mark.parametrize(("adaptive", "task_links"), [("true", 200), ("false", 400), ("true", 9999)])
+@pytest.mark.parametrize(
+    ("adaptive", "task_links"), [("true", 200), ("false", 400), ("true", 9999)]
+)
 def test_components_of_a_long_chain_a_hub_and_pairs(spark, at_scale, adaptive, task_links):
     chain = random.Random(0).sample(range(-(2**62), -1), 1000)
     spokes = range(1, 500)
