@@ -8,6 +8,7 @@ and never an earlier stage. All stages but the last return the columns that they
 from __future__ import annotations
 
 import argparse
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +20,13 @@ from orthoweave.llm.packing import pack_documents
 from orthoweave.llm.queries import SOURCE_WEIGHTS, checked_pieces
 from orthoweave.llm.simhash import keep_one_per_group
 from orthoweave.runtime.session import build_session
-from orthoweave.runtime.workspace import child_path, is_finished, literal_path, output_folder
+from orthoweave.runtime.workspace import (
+    child_path,
+    folder_names,
+    is_finished,
+    literal_path,
+    output_folder,
+)
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,13 +76,22 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     output = output_folder(spark, output, "corpus")
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        folder = child_path(output, name)
+        folder = _stage_folder(spark, output, name)
         if not is_finished(spark, folder):
             stage(spark, docs, sf_dir).write.parquet(folder)
         docs = spark.read.parquet(literal_path(folder))
     return docs
 
 
+def _stage_folder(spark: SparkSession, output: str, stage: str) -> str:
+    """The stage's finished folder, or a new one beside whatever stopped attempts have left."""
+    taken = folder_names(spark, output)
+    for attempt in count(1):
+        name = stage if attempt == 1 else f"{stage}-{attempt}"
+        if name not in taken or is_finished(spark, child_path(output, name)):
+            return child_path(output, name)
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description="Turn documents into training sequences.")
     parser.add_argument("tables", help="the folder that holds documents.parquet")
