@@ -25,7 +25,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The corpus in ``folder``. A few small files, which would keep one core busy, are dealt out."""
+    """The corpus in ``folder``. If it is a few small files, its rows are dealt to all cores."""
     docs = read_table(spark, folder, "documents")
     size = input_bytes(docs)
     tasks = min(spark.sparkContext.defaultParallelism, size // _LEAST_TASK_BYTES)

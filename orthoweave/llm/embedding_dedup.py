@@ -88,7 +88,7 @@ def embedding_groups(embeddings: DataFrame, settings: CapSettings = CapSettings(
 
 
 def _verified_links(classes: DataFrame, settings: CapSettings) -> DataFrame:
-    """Rows of ``node``, some of its ``partners`` counted with their copies, and a linked ``root``."""
+    """Rows of ``node``, some of its ``partners``, copies included, and a linked ``root``."""
     count, dimensions = classes.agg(F.count("*"), F.max(F.size("vector"))).first()
     dimensions = max(dimensions or 0, 2)
     codes = design_codes(dimensions, count, settings.min_cosine, settings.miss_rate, settings.seed)
@@ -159,7 +159,8 @@ def _verify_tiles(
         partners, root = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
         for start, stop in pairwise(group_bounds(rows, _TILE).tolist()):
             split = start + np.count_nonzero(block[start:stop] == low[start])
-            left, right = slice(start, split), slice(split if low[start] < high[start] else start, stop)
+            left = slice(start, split)
+            right = slice(split, stop) if low[start] < high[start] else left
             cosines = matrix[left] @ matrix[right].T / np.outer(norms[left], norms[right])
             a, b = np.nonzero(cosines >= min_cosine)
             a, b = a + left.start, b + right.start

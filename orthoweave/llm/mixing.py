@@ -48,7 +48,8 @@ def plan_mix(
     ``weights`` gives each ``source`` a ``weight``; a source without one is left out. What a source
     cannot give within ``max_epochs`` is shared out among the others by weight. A source misses its
     target by half a document at most. ``quality`` is a document's weight in the sample; by default
-    short texts and those full of symbols weigh less. The columns in ``carry`` come along as ``doc``.
+    short texts and those full of symbols weigh less. The columns in ``carry`` come along in the
+    struct ``doc``.
 
     Null is a source like any other, and a null or empty text has size 0. Keys are hashes of id and
     text, so runs agree; rows that are equal in both are taken one after the other. An empty corpus
@@ -57,7 +58,7 @@ def plan_mix(
     text = text_or_empty()
     sized = docs.select(
         F.struct(*carry).alias("doc"),
-        _source_key().alias("source_key"),
+        _source_key(),
         F.regexp_count(text, F.lit(WORD)).cast("long").alias("size"),
         (symbol_count(text) if quality is None else quality.cast("double")).alias("rating"),
         uniform_draw(settings.seed, "doc_id", "text").alias("draw"),
@@ -100,7 +101,7 @@ def repeating_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
 
 def _source_key() -> Column:
     """The source as a text that is never null, so that it can be joined on."""
-    return F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
+    return F.expr("coalesce('=' || string(source), '') AS source_key")
 
 
 def _plainness(words: Column, symbols: Column) -> Column:
@@ -109,7 +110,7 @@ def _plainness(words: Column, symbols: Column) -> Column:
 
 def _source_targets(keyed: DataFrame, weights: DataFrame, settings: MixSettings) -> DataFrame:
     """Per source: its size, its target, the whole ``epochs`` in that and the ``rest``."""
-    weights = weights.groupBy(_source_key().alias("source_key")).agg(F.sum("weight").alias("weight"))
+    weights = weights.groupBy(_source_key()).agg(F.sum("weight").alias("weight"))
     sources = (
         keyed.groupBy("source_key")
         .agg(F.sum("size").alias("source_size"))

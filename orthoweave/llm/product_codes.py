@@ -104,7 +104,7 @@ def design_codes(
 def random_pairs(
     count: int, dimensions: int, cosine: float, random: np.random.Generator
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Unit vectors of two or more dimensions, spread evenly, and a partner at ``cosine`` for each."""
+    """Random unit vectors of two or more dimensions, and a partner at ``cosine`` for each."""
     planes, _ = np.linalg.qr(random.normal(size=(count, dimensions, 2)))
     planes *= random.choice([-1, 1], (count, 1, 2))
     return planes[:, :, 0], planes @ [cosine, math.sqrt(1 - cosine**2)]

@@ -53,7 +53,7 @@ class TrainingSettings:
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A trained network, the hashes of its ``words``, and the number of rarer words in the corpus."""
+    """A trained network, the hashes of its ``words``, and how many rarer words there are."""
 
     shape: WindowShape
     weights: np.ndarray
@@ -158,7 +158,7 @@ def _train_replica(
 
 
 def _average_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The mean change of each block that this task was dealt, weighted by the replicas' examples."""
+    """The mean change of each of this task's blocks, weighted by the replicas' examples."""
     sums, examples = defaultdict(float), defaultdict(int)
     for row in (row for batch in batches for row in batch.to_pylist()):
         change = np.frombuffer(row["change"], np.float16).astype(np.float64)

@@ -1,9 +1,9 @@
-"""Shards of near-equal bytes and like metadata, as the leaves of a k-d tree. Built-in functions only.
+"""Shards of near-equal bytes and like metadata, as the leaves of a k-d tree.
 
 Every node is split along the dimension in which its documents lie widest apart, at the median of
 their bytes. All nodes of a level find their medians together: the cluster sums the bytes into a
 histogram per node, and only the bin that holds the median is looked at again. No row moves for
-that, and the tree itself has two nodes per shard.
+that, and the tree itself has two nodes per shard. Only built-in functions are used.
 """
 
 from __future__ import annotations
@@ -48,7 +48,7 @@ class ShardSettings:
 
 @dataclass
 class _Node:
-    """A box that is to become ``leaves`` shards. A leaf is its own child and sends nothing right."""
+    """A box that is to become ``leaves`` shards. A leaf is its own left child and has no cut."""
 
     first_shard: int
     leaves: int
@@ -194,9 +194,9 @@ def _narrow_medians(located: DataFrame, tree: Sequence[_Node], slack: float) ->
 
 def _leaf_of(tree: Sequence[_Node]) -> Column:
     """The number of the leaf in which a row's ``place`` lies."""
-    children, dimensions, cuts = (
-        long_table(getattr(node, field) for node in tree) for field in ("left_child", "dimension", "cut")
-    )
+    children = long_table(node.left_child for node in tree)
+    dimensions = long_table(node.dimension for node in tree)
+    cuts = long_table(node.cut for node in tree)
 
     def descend(node: Column, _: Column) -> Column:
         return children[node] + (F.col("place")[dimensions[node]] >= cuts[node]).cast("long")

@@ -64,7 +64,8 @@ def simhash_groups(docs: DataFrame, settings: SimHashSettings = SimHashSettings(
     """
     rows, classes = _fingerprint_classes(docs, settings)
     components = classes.selectExpr("fingerprint", "component_id.key.doc_id AS component_id")
-    labelled = skew_join(many(rows, "fingerprint", ["key"]), one(components, "fingerprint"), "inner")
+    copies = many(rows, "fingerprint", ["key"])
+    labelled = skew_join(copies, one(components, "fingerprint"), "inner")
     return labelled.select("key.doc_id", "fingerprint", "component_id")
 
 
@@ -103,8 +104,9 @@ def spanning_links(fingerprints: DataFrame, settings: SimHashSettings) -> DataFr
     tries = settings.max_distance + 1
     depth = KEY_BITS // tries
     rotations = F.explode(F.lit([block * depth for block in range(tries)])).alias("rotation")
-    members = fingerprints.select("fingerprint", rotations, F.lit(0).cast("long").alias("flips"))
-    members = members.withColumn("key", F.expr("fingerprint << rotation | fingerprint >>> -rotation"))
+    members = fingerprints.select("fingerprint", rotations).selectExpr(
+        "*", "fingerprint << rotation | fingerprint >>> -rotation AS key", "0L AS flips"
+    )
 
     links = []
     while True:
@@ -115,7 +117,8 @@ def spanning_links(fingerprints: DataFrame, settings: SimHashSettings) -> DataFr
         crowded, count = materialize_counted(sizes.where(is_crowded), "crowded-nodes")
         if not count:
             return stack([*links, _walk_in_tasks(members, depth, settings)])
-        links.append(_walk_in_tasks(members.join(crowded, _NODE_PAIR, "left_anti"), depth, settings))
+        fitting = members.join(crowded, _NODE_PAIR, "left_anti")
+        links.append(_walk_in_tasks(fitting, depth, settings))
         bits = min(_DESCENT_BITS, KEY_BITS - depth)
         members = _descend(members.join(crowded, _NODE_PAIR, "left_semi"), bits, settings)
         members, depth = materialize(members, "trie-level"), depth + bits
@@ -123,7 +126,7 @@ def spanning_links(fingerprints: DataFrame, settings: SimHashSettings) -> DataFr
 
 def _fingerprint_classes(docs: DataFrame, settings: SimHashSettings) -> tuple[DataFrame, DataFrame]:
     """Every row's fingerprint; and per fingerprint its first document and its component's."""
-    rows = docs.select(document_key().alias("key"), fingerprint("text", settings).alias("fingerprint"))
+    rows = docs.select(document_key(), fingerprint("text", settings)).toDF("key", "fingerprint")
     rows = materialize(rows, "fingerprints")
     first = F.min(F.struct(F.col("key.doc_id").isNull().alias("unnamed"), "key"))
     classes = materialize(rows.groupBy("fingerprint").agg(first.alias("first_id")), "classes")

@@ -51,7 +51,7 @@ _FILES_PER_TASK = 4
 
 
 class TokenFile:
-    """One file of a store. A local file is mapped, so only the pages that are asked for are read."""
+    """One file of a store. A local file is mapped, so only the pages asked for are read."""
 
     def __init__(self, folder_uri: str, name: str):
         file_system, folder = _open_folder(folder_uri)

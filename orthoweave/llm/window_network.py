@@ -62,7 +62,7 @@ class WindowNetwork:
 
     @classmethod
     def untrained(cls, shape: WindowShape, counts: np.ndarray, seed: int) -> WindowNetwork:
-        """A network that gives every token its smoothed share of ``counts``, whatever its context."""
+        """A network that gives every token its smoothed share of ``counts`` in any context."""
         network = cls(shape, np.zeros(sum(map(math.prod, shape.layers)), np.float32))
         random = np.random.default_rng(seed)
         network._embeddings[:] = random.normal(0, 0.3, network._embeddings.shape)

@@ -29,7 +29,8 @@ CLASHING_NAMES = """
 
 def prose(seed: int, words: int, lang: str = "aa") -> str:
     draw = random.Random(seed)
-    return " ".join("".join(draw.choices(SYLLABLES[lang], k=draw.randint(1, 4))) for _ in range(words))
+    drawn = (draw.choices(SYLLABLES[lang], k=draw.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 ODD_TEXTS = [

@@ -55,6 +55,8 @@ def test_a_second_run_reuses_the_finished_stages(spark, folders, results):
     assert sorted(again.inputFiles()) == sorted(results[-1].inputFiles())
 
 
-def test_an_empty_corpus_passes_through_all_stages(spark, no_docs, tmp_path):
+def test_an_empty_corpus_passes_all_stages_also_after_a_stopped_attempt(spark, no_docs, tmp_path):
     no_docs.write.parquet(str(tmp_path / "documents.parquet"))
-    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    (tmp_path / "mixing" / "_temporary").mkdir(parents=True)
+    assert corpus_pipeline.run(spark, str(tmp_path), str(tmp_path)).collect() == []
+    assert (tmp_path / "mixing-2" / "_SUCCESS").exists()

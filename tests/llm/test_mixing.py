@@ -52,7 +52,8 @@ def test_odd_rows_are_mixed_to_their_targets(odd_docs):
 
 def test_a_crowd_of_repeated_rows_and_a_source_without_words(spark, at_scale):
     rows = [(1, "one two", None, "c")] * 500 + [(2, None, None, "d")]
-    docs = corpus(spark, rows + [(n, prose(n, 1 + n % 7), None, "ab"[n % 2]) for n in range(3, 300)])
+    rows += [(n, prose(n, 1 + n % 7), None, "ab"[n % 2]) for n in range(3, 300)]
+    docs = corpus(spark, rows)
     plan = plan_mix(docs, repeating_weights(docs, (5, 2, 1)), carry=["text", "source"])
     assert_follows_the_targets((*row.doc, row) for row in plan.collect())
 

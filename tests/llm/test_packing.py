@@ -66,7 +66,8 @@ def test_documents_stay_uncut_if_gaps_may_stay(spark):
 
 
 def test_partitions_do_not_change_the_sequences(spark):
-    docs, small = corpus(spark, [(n, prose(n % 9, 99)) for n in range(60)]), PackingSettings(ranks=2)
+    docs = corpus(spark, [(n, prose(n % 9, 99)) for n in range(60)])
+    small = PackingSettings(ranks=2, pool_documents=25)
     assert_same_rows(pack_documents(docs, small), pack_documents(docs.repartition(5), small))
 
 

@@ -76,7 +76,8 @@ def test_replicas_learn_word_order_from_the_whole_corpus(spark):
 
 def test_the_vocabulary_holds_the_commonest_words_of_all_documents(spark):
     texts = [prose(n, 200) for n in range(40)]
-    model = fit_masked_model(corpus(spark, list(enumerate(texts))), TrainingSettings(SMALL, epochs=0))
+    docs = corpus(spark, list(enumerate(texts)))
+    model = fit_masked_model(docs, TrainingSettings(SMALL, epochs=0))
     uses = Counter(split_words(texts).hashes.view(np.int64).tolist())
     assert model.words.tolist() == sorted(uses, key=lambda word: (-uses[word], word))[:63]
     assert model.rare_words == len(uses) - 63
