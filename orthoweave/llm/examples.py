@@ -1,4 +1,7 @@
-"""Split labelled texts into a bounded sample to fit a classifier on and rows to calibrate it on."""
+"""Split labelled texts into a bounded sample to fit a classifier on and rows to calibrate it on.
+
+The choice is made among the texts' digests, and only the texts that are drawn are fetched.
+"""
 
 from __future__ import annotations
 
@@ -11,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orthoweave.llm.corpus import text_or_empty, uniform_draw
-from orthoweave.runtime.workspace import materialize
 
 # A label with fewer rows than this needs them all for fitting.
 _ROWS_TO_SPARE = 20
@@ -30,6 +32,10 @@ class SampleBounds:
     text_bytes: int = 64 * 2**20
     calibration_share: float = 0.1
 
+    def holds_back(self, digest: Column | str) -> Column:
+        """Whether the text with this digest lies in the calibration share."""
+        return uniform_draw("calibration", digest) < self.calibration_share
+
 
 @dataclass(frozen=True)
 class Examples:
@@ -38,42 +44,56 @@ class Examples:
     texts: list[str]
     labels: list[Any]
     label_counts: Mapping[Any, int]
-    calibration: DataFrame
+
+    @property
+    def calibration_labels(self) -> list[Any]:
+        """The labels whose calibration share was kept out of the sample."""
+        return [label for label, rows in self.label_counts.items() if rows >= _ROWS_TO_SPARE]
+
+
+def text_digest() -> Column:
+    """The column ``digest``, which is equal for equal texts. A null text counts as empty."""
+    return F.xxhash64(text_or_empty()).alias("digest")
 
 
-def split_examples(labelled: DataFrame, label: str, bounds: SampleBounds) -> Examples:
-    """Draw distinct texts with a non-null ``label``, as evenly from all labels as they allow.
+def text_size() -> Column:
+    """The column ``size``, the bytes of the text."""
+    return F.octet_length(text_or_empty()).alias("size")
 
-    Only text and label decide what is drawn, so copies of a text are never on both sides, and the
-    sample does not depend on ids or partitions. A null text counts as empty.
+
+def draw_examples(labelled: DataFrame, docs: DataFrame, bounds: SampleBounds) -> Examples:
+    """Draw distinct texts of ``docs``, as evenly from all labels as their numbers allow.
+
+    ``labelled`` has the ``digest``, ``size`` and non-null ``label`` of each labelled text. Only
+    these decide what is drawn, so copies of a text are never both fitted and calibrated on, and the
+    sample does not depend on ids or partitions.
     """
-    labelled = labelled.dropna(subset=label).withColumn("text", text_or_empty())
-    counts = dict(labelled.groupBy(label).count().collect())
+    counts = dict(labelled.groupBy("label").count().collect())
     if not counts:
-        return Examples([], [], counts, labelled)
-    label_rows = lookup(counts, F.col(label))
-    calibrates = (label_rows >= _ROWS_TO_SPARE) & (
-        uniform_draw("calibration", "text") < bounds.calibration_share
-    )
-
+        return Examples([], [], counts)
+    label_rows = lookup(counts, F.col("label"))
     # A row's priority is the place that it can expect among the rows of its label.
-    priority = uniform_draw("sample", "text", label) * label_rows
-    size = F.octet_length("text")
-    drawn = labelled.where(
-        ~calibrates
-        & (priority <= _fair_share(list(counts.values()), bounds.rows))
-        & (size <= bounds.text_bytes // _LEAST_TEXTS)
-    )
-    drawn = drawn.select("text", label, priority.alias("priority"), size.alias("size")).distinct()
-    drawn = materialize(drawn, "examples")
-
-    first = drawn.select("priority", "size").sort("priority").limit(bounds.rows).toArrow()
-    fitting = first["priority"].to_numpy()[np.cumsum(first["size"]) <= bounds.text_bytes]
-    sample = drawn.where(F.col("priority") <= float(fitting.max(initial=0))).toArrow()
-    sample = sample.sort_by("priority")
-    return Examples(
-        sample["text"].to_pylist(), sample[label].to_pylist(), counts, labelled.where(calibrates)
+    priority = uniform_draw("sample", "digest", "label") * label_rows
+    drawn = (
+        labelled.where((label_rows < _ROWS_TO_SPARE) | ~bounds.holds_back("digest"))
+        .where(priority <= _fair_share(list(counts.values()), bounds.rows))
+        .where(F.col("size") <= bounds.text_bytes // _LEAST_TEXTS)
+        .select("digest", "size", "label", priority.alias("priority"))
+        .distinct()
+        .sort("priority")
+        .limit(bounds.rows)
+        .toArrow()
     )
+    drawn = drawn.filter(np.cumsum(drawn["size"].to_numpy()) <= bounds.text_bytes)
+    if not len(drawn):
+        return Examples([], [], counts)
+
+    wanted = F.broadcast(docs.sparkSession.createDataFrame(drawn.select(["digest"])))
+    texts = docs.select(text_digest(), text_or_empty().alias("text"))
+    found = texts.join(wanted, "digest", "left_semi").distinct().toArrow()
+    text_of = dict(zip(found["digest"].to_pylist(), found["text"].to_pylist(), strict=True))
+    sample = [text_of[digest] for digest in drawn["digest"].to_pylist()]
+    return Examples(sample, drawn["label"].to_pylist(), counts)
 
 
 def lookup(values: Mapping[Any, Any], key: Column) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from orthoweave.llm.batches import map_texts, text_portions
 from orthoweave.llm.characters import LETTER, MARK, code_points, scrambled
-from orthoweave.llm.examples import SampleBounds, lookup, split_examples
+from orthoweave.llm.examples import SampleBounds, draw_examples, lookup, text_digest, text_size
 
 UNDETERMINED = "und"
 
@@ -67,7 +67,7 @@ class LanguageModel:
         return map_texts(text, self._predict, "lang string, score double")
 
     def logits(self, texts: Sequence[str]) -> np.ndarray:
-        """Per text and language, the score before the temperature; NaN for a text without letters."""
+        """Per text and language, the score before the temperature; NaN without a letter."""
         row_of_bucket = np.zeros(len(self.idf), np.int32)
         row_of_bucket[self.active] = np.arange(1, len(self.active) + 1)
         weights = np.pad(self.weights, ((1, 0), (0, 0)))
@@ -97,14 +97,18 @@ def fit_language_model(
     Copies of a text are fitted on once. Without any usable row the model knows no language.
     """
     labelled = labelled.select("text", "lang").dropna(subset="lang")
-    examples = split_examples(labelled, "lang", settings.sample)
+    digests = labelled.select(text_digest(), text_size(), F.col("lang").alias("label"))
+    examples = draw_examples(digests, labelled, settings.sample)
     idf = _inverse_document_frequencies(labelled, settings)
     vectors = [tf_idf(text, idf, settings) for text in examples.texts]
     usable = [(*vector, lang) for vector, lang in zip(vectors, examples.labels) if len(vector[0])]
     languages = tuple(sorted({lang for _, _, lang in usable}))
     active, weights = _follow_the_leader(usable, languages, settings)
     model = LanguageModel(settings, languages, idf, active, weights)
-    return replace(model, temperature=_best_temperature(model, examples.calibration))
+    held_back = labelled.where(
+        settings.sample.holds_back(text_digest()) & F.col("lang").isin(examples.calibration_labels)
+    )
+    return replace(model, temperature=_best_temperature(model, held_back))
 
 
 def keep_identified(

@@ -1,4 +1,4 @@
-"""Each operator applied to a whole folder of tables, with its results in a form that can be audited.
+"""Each operator applied to a whole folder of tables, with results that can be audited.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, toxic) and
 ``embeddings`` (vec_id, embedding).
@@ -110,8 +110,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """
     held_out = _in_fold(2, folds=4)
     labels = read_table(spark, folder, "labels").where(~held_out)
-    labelled = toxicity.labelled_texts(read_table(spark, folder, "documents"), labels)
-    model = toxicity.fit_toxicity_model(labelled)
+    model = toxicity.fit_toxicity_model(read_table(spark, folder, "documents"), labels)
     return toxicity.score_documents(read_documents(spark, folder), model).select(
         "doc_id",
         held_out.alias("held_out"),

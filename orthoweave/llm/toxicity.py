@@ -17,14 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orthoweave.llm.batches import map_texts
-from orthoweave.llm.corpus import long_table
-from orthoweave.llm.examples import SampleBounds, lookup, split_examples
+from orthoweave.llm.examples import SampleBounds, draw_examples, lookup, text_digest, text_size
 from orthoweave.llm.text_cnn import NetworkSettings, TextNetwork, train_network
 from orthoweave.runtime.workspace import materialize
 
 DEFAULT_THRESHOLD = 0.3
 
-_FILTER_BITS = 2**21
 _SCORE_STEPS = 100
 # With this many held-back rows of its rarer label, a language moves halfway to its own threshold.
 _HALF_TRUST_ROWS = 5
@@ -48,40 +46,33 @@ class ToxicityModel:
         return F.coalesce(*own, F.lit(self.common_threshold))
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``text``, ``lang`` and ``toxic`` of the documents that have a label, as a stored table.
-
-    Few documents have one, so a filter of fixed size on the labels' ids keeps most texts out of
-    the join's shuffle. It lets every labelled document through.
-    """
-    labels = labels.select("doc_id", "toxic").dropna()
-    bit = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(_FILTER_BITS))
-    marks = np.zeros(_FILTER_BITS, bool)
-    marks[labels.select(bit).distinct().toArrow()[0].to_numpy()] = True
-    words = np.packbits(marks, bitorder="little").view("<i8").tolist()
-    is_marked = F.bit_get(long_table(words)[F.shiftright(bit, 6)], (bit % 64).cast("int")) == 1
-    joined = docs.where(is_marked).select("doc_id", "text", "lang").join(labels, "doc_id")
-    return materialize(joined.drop("doc_id"), "labelled")
-
-
 def fit_toxicity_model(
-    labelled: DataFrame,
+    docs: DataFrame,
+    labels: DataFrame,
     settings: NetworkSettings = NetworkSettings(),
     sample: SampleBounds = SampleBounds(),
 ) -> ToxicityModel:
-    """Learn scores from ``text`` and ``toxic`` (1 or 0), and thresholds from ``lang`` too.
+    """Learn from the documents for whose ``doc_id`` the ``labels`` give ``toxic``, 1 or 0.
 
-    ``sample`` bounds what the network is fitted on. Rows with a null label are left out, and copies
-    of a text are fitted on once. Unless both labels occur, every text gets the same score: the
+    Scores are learned from ``text`` alone, and thresholds by ``lang``. ``sample`` bounds what the
+    network is fitted on; no other text is shuffled. Null labels and ids are left out, and copies of
+    a text are fitted on once. Unless both labels occur, every text gets the same score: the
     smoothed share of toxic rows, which is 0.1 if there are no rows at all.
     """
-    toxic = F.col("toxic").cast("boolean").cast("int")
-    examples = split_examples(labelled.select("text", "lang", toxic.alias("toxic")), "toxic", sample)
+    label = F.col("toxic").cast("boolean").cast("int").alias("label")
+    digests = docs.select("doc_id", "lang", text_digest(), text_size())
+    labelled = digests.join(labels.select("doc_id", label).dropna(), "doc_id")
+    labelled = materialize(labelled, "labelled")
+    examples = draw_examples(labelled, docs, sample)
     counts = examples.label_counts
     base_rate = (counts.get(1, 0) + 0.1) / (sum(counts.values()) + 1)
     network = train_network(examples.texts, examples.labels, base_rate, settings)
 
-    histograms = _score_histograms(network, examples.calibration)
+    histograms = _score_histograms(
+        network,
+        docs.where(sample.holds_back(text_digest())),
+        labelled.where(F.col("label").isin(examples.calibration_labels)),
+    )
     common = calibrated_threshold(sum(histograms.values(), _no_rows()), DEFAULT_THRESHOLD)
     histograms.pop(None, None)
     thresholds = {lang: calibrated_threshold(rows, common) for lang, rows in histograms.items()}
@@ -89,7 +80,7 @@ def fit_toxicity_model(
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Per row: ``doc_id``, ``score``, its language's ``threshold``, and whether it is ``flagged``."""
+    """Per row: ``doc_id``, ``score``, its language's ``threshold``, and if it is ``flagged``."""
     scored = docs.select(
         "doc_id",
         model.score("text").alias("score"),
@@ -123,9 +114,14 @@ def _no_rows() -> np.ndarray:
     return np.zeros((2, _SCORE_STEPS), np.int64)
 
 
-def _score_histograms(network: TextNetwork, held_back: DataFrame) -> dict[str | None, np.ndarray]:
+def _score_histograms(
+    network: TextNetwork, held_back: DataFrame, labelled: DataFrame
+) -> dict[str | None, np.ndarray]:
+    """Per language, the labelled rows among those held back, by label and step of the score."""
     step = F.least(F.floor(_score(network, "text") * _SCORE_STEPS), F.lit(_SCORE_STEPS - 1))
-    counted = held_back.withColumn("step", step).groupBy("lang", "toxic", "step").count()
+    steps = held_back.select(text_digest(), step.alias("step")).distinct()
+    copies = labelled.groupBy("digest", "lang", "label").count()
+    counted = copies.join(steps, "digest").groupBy("lang", "label", "step").sum("count")
     histograms = defaultdict(_no_rows)
     for lang, toxic, step, rows in counted.collect():
         histograms[lang][toxic, step] = rows

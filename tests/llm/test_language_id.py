@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orthoweave.llm import language_id
-from orthoweave.llm.examples import SampleBounds, split_examples
+from orthoweave.llm.examples import SampleBounds, draw_examples, text_digest, text_size
 from orthoweave.llm.language_id import (
     LanguageSettings,
     fit_language_model,
@@ -49,9 +49,11 @@ def test_document_frequencies_cover_all_rows_however_small_the_sample(spark):
 
 def test_the_sample_is_bounded_and_leaves_room_for_rare_labels(spark):
     rows = [(n, prose(n, 10), "common") for n in range(2000)] + [(-1, "a rare text", "rare")] * 3
-    examples = split_examples(corpus(spark, rows), "lang", SampleBounds(rows=50, text_bytes=1500))
+    docs, bounds = corpus(spark, rows), SampleBounds(rows=50, text_bytes=1500)
+    labelled = docs.select(text_digest(), text_size(), F.col("lang").alias("label"))
+    examples = draw_examples(labelled, docs, bounds)
     assert sum(map(len, examples.texts)) <= 1500 and examples.labels.count("rare") == 1
-    held_back = {row.text for row in examples.calibration.collect()}
+    held_back = {row.text for row in docs.where(bounds.holds_back(text_digest())).collect()}
     assert 150 < len(held_back) < 250 and not held_back & set(examples.texts)
 
 

@@ -7,12 +7,7 @@ from pyspark.sql import functions as F
 from orthoweave.llm import text_cnn
 from orthoweave.llm.queries import toxicity_scores
 from orthoweave.llm.text_cnn import NetworkSettings, train_network
-from orthoweave.llm.toxicity import (
-    calibrated_threshold,
-    fit_toxicity_model,
-    labelled_texts,
-    score_documents,
-)
+from orthoweave.llm.toxicity import calibrated_threshold, fit_toxicity_model, score_documents
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import ODD_ROWS, corpus, prose
 
@@ -35,7 +30,8 @@ def example(number):
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [example(number) for number in range(600)]
-    return fit_toxicity_model(spark.createDataFrame(rows, "doc_id text lang toxic".split()))
+    labelled = spark.createDataFrame(rows, "doc_id text lang toxic".split())
+    return fit_toxicity_model(labelled, labelled)
 
 
 def test_unseen_documents_are_flagged_in_both_languages(spark, model):
@@ -73,15 +69,20 @@ def test_a_language_moves_to_its_own_threshold_as_its_rows_grow():
 
 def test_odd_rows_are_labelled_learned_from_and_scored(spark, odd_docs):
     marks = [(0, 0), (1, 1), (12, 0), (100, 1), (101, None), (None, 1), (202, 1), (999, 1)]
-    labelled = labelled_texts(odd_docs, spark.createDataFrame(marks, "doc_id int, toxic int"))
-    assert_same_rows(labelled.groupBy("toxic").count(), [(0, 2), (1, 5)])
-    scores = score_documents(odd_docs, fit_toxicity_model(labelled, NetworkSettings(min_steps=1)))
-    scores = scores.collect()
+    labels = spark.createDataFrame(marks, "doc_id int, toxic int")
+    odd_model = fit_toxicity_model(odd_docs, labels, NetworkSettings(min_steps=1))
+    scores = score_documents(odd_docs, odd_model).collect()
     assert len(scores) == len(ODD_ROWS) and all(0 <= row.score <= 1 for row in scores)
 
 
+def test_only_rows_with_an_id_and_a_label_count_and_repeats_count_each_time(spark, odd_docs):
+    marks = [(0, 1), (1, 1), (101, None), (None, 0), (202, 1), (999, 0)]
+    all_toxic = fit_toxicity_model(odd_docs, spark.createDataFrame(marks, "doc_id int, toxic int"))
+    assert all_toxic.network.probabilities(["any text"]) == pytest.approx([5.1 / 6])
+
+
 def test_without_labels_nothing_is_flagged(no_docs, odd_docs):
-    blank = fit_toxicity_model(no_docs.withColumn("toxic", F.lit(1)))
+    blank = fit_toxicity_model(no_docs, no_docs.withColumn("toxic", F.lit(1)))
     assert score_documents(no_docs, blank).collect() == []
     scores = score_documents(odd_docs, blank).select(F.round("score", 3), "flagged")
     assert_same_rows(scores.distinct(), [(0.1, False)])
