@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Array code needs many times a text's size to work in, so it gets about this much text at once.
-PORTION_BYTES = 2**22
+PORTION_BYTES = 2**21
 
 
 def spans(sizes: np.ndarray, budget: int) -> list[tuple[int, int]]:

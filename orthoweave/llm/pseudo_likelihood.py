@@ -30,7 +30,7 @@ from orthoweave.runtime.workspace import materialize
 
 # Token 0 stands for all words outside of the vocabulary.
 _RARE = 0
-_PORTIONS_COUNTED_AT_ONCE = 8
+_PORTIONS_COUNTED_AT_ONCE = 16
 _BLOCK_WEIGHTS = 1024
 _CHANGES = "block long, examples long, change binary"
 

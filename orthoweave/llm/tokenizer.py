@@ -15,17 +15,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from orthoweave.llm.batches import binary_array, bytes_of, text_portions
+from orthoweave.llm.batches import binary_array, bounds_of, bytes_of, text_portions
+from orthoweave.llm.characters import scrambled
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-# A worker remembers this many fragments of up to this many bytes, in about 200 MB.
-_MEMO_ENTRIES = 1_300_000
-_MEMO_FRAGMENT_BYTES = 32
-_FRAGMENTS_PER_CALL = 20_000
+# A worker remembers fragments in a table of 72 MB, where a new one replaces the one in its slot.
+# A slot has a cell for the fragment and one for its ids; a cell's last byte is its length.
+_MEMO_ENTRIES = 1_500_000
+_CELL_BYTES = 24
+_SLOT = np.dtype([("fragment", "u1", _CELL_BYTES), ("ids", "u1", _CELL_BYTES)])
+# The library's results are bulky, and few at a time stay in the processor's cache.
+_FRAGMENTS_PER_CALL = 32
 
 
 def default_vocabulary() -> str:
@@ -48,7 +53,7 @@ class DocumentEncoder:
         self.dtype = np.dtype("H" if max(tokenizer.get_vocab_size() - 1, end_id) < 2**16 else "I")
         self._separators = _separators(json.loads(definition))
         # A worker keeps a broadcast's value from task to task, so the memo is kept in there.
-        self._shared = spark.sparkContext.broadcast({"definition": definition, "memo": {}})
+        self._shared = spark.sparkContext.broadcast({"definition": definition})
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """Per portion of ``texts``: its rows, their ids end to end, and each text's bounds."""
@@ -57,7 +62,7 @@ class DocumentEncoder:
             data, text_bounds = bytes_of(portion)
             cuts = self._cuts(data, text_bounds)
             fragments = binary_array(data, cuts).dictionary_encode()
-            encoded = pa.array(self._ids_of(fragments.dictionary), pa.binary())
+            encoded = self._ids_of(fragments.dictionary)
             ids, fragment_bounds = bytes_of(encoded.take(fragments.indices))
             bounds = fragment_bounds[np.searchsorted(cuts, text_bounds)] // self.dtype.itemsize
             ids = np.insert(ids.view(self.dtype), bounds[1:], self.end_id)
@@ -66,7 +71,7 @@ class DocumentEncoder:
 
     def _cuts(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
         """Where white space follows something else, or punctuation follows an ASCII letter."""
-        places = np.flatnonzero(self._separators.take(data[3:])) + 3
+        places = np.flatnonzero(self._separators[data[3:]]) + 3
         last = data[places - 1]
         after_letter = ((last | 0x20) >= ord("a")) & ((last | 0x20) <= ord("z"))
         # White space beyond ASCII starts with the byte C2, or with one of E1 to E3.
@@ -77,28 +82,49 @@ class DocumentEncoder:
         is_cut[text_bounds] = True
         return np.flatnonzero(is_cut)
 
-    def _ids_of(self, distinct: pa.Array) -> list[bytes]:
+    def _ids_of(self, fragments: pa.Array) -> pa.Array:
+        """The ids of distinct fragments, from the worker's memo where it has them."""
         shared = self._shared.value
-        if "tokenizer" not in shared:
+        if "memo" not in shared:
             # Spark already runs a task on every core.
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             shared["tokenizer"] = Tokenizer.from_str(shared["definition"])
-        tokenizer, memo = shared["tokenizer"], shared["memo"]
-        if len(memo) > _MEMO_ENTRIES:
-            memo.clear()
-
-        fragments = distinct.to_numpy(zero_copy_only=False).tolist()
-        encoded = list(map(memo.get, fragments))
-        unknown = [index for index, ids in enumerate(encoded) if ids is None]
-        for start in range(0, len(unknown), _FRAGMENTS_PER_CALL):
-            indexes = unknown[start : start + _FRAGMENTS_PER_CALL]
-            texts = [fragments[index].decode() for index in indexes]
-            results = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for index, result in zip(indexes, results, strict=True):
-                encoded[index] = array(self.dtype.char, result.ids).tobytes()
-                if len(fragments[index]) <= _MEMO_FRAGMENT_BYTES:
-                    memo[fragments[index]] = encoded[index]
-        return encoded
+            shared["memo"] = np.zeros(_MEMO_ENTRIES, _SLOT)
+        memo, cells = shared["memo"], _as_cells(fragments)
+        first, second, third = cells.view(np.uint64).T
+        slots = (scrambled(scrambled(scrambled(first) + second) + third) >> 32) % len(memo)
+        found = memo.take(slots.view(np.int64))
+        known = (found["fragment"].view(np.uint64) == cells.view(np.uint64)).all(axis=1)
+
+        fresh = self._encoded(fragments.filter(~known), shared["tokenizer"])
+        entries = np.hstack([cells[~known], _as_cells(fresh)]).view(_SLOT).ravel()
+        whole = np.maximum(entries["fragment"][:, -1], entries["ids"][:, -1]) < _CELL_BYTES
+        memo[slots[~known][whole]] = entries[whole]
+        places = np.where(known, len(fresh) + np.cumsum(known), np.cumsum(~known)) - 1
+        return pa.concat_arrays([fresh, _from_cells(found["ids"][known])]).take(places)
+
+    def _encoded(self, fragments: pa.Array, tokenizer: Tokenizer) -> pa.Array:
+        texts, encoded = fragments.cast(pa.string()).to_numpy(zero_copy_only=False).tolist(), []
+        for start in range(0, len(texts), _FRAGMENTS_PER_CALL):
+            several = texts[start : start + _FRAGMENTS_PER_CALL]
+            results = tokenizer.encode_batch_fast(several, add_special_tokens=False)
+            encoded += [array(self.dtype.char, result.ids).tobytes() for result in results]
+        return pa.array(encoded, pa.binary())
+
+
+def _as_cells(values: pa.Array) -> np.ndarray:
+    """Binary values as rows of equal width. One that does not fit gets the width as its length."""
+    data, bounds = bytes_of(values)
+    lengths = np.minimum(np.diff(bounds), _CELL_BYTES).astype(np.uint8)
+    cells = sliding_window_view(np.pad(data, (0, _CELL_BYTES)), _CELL_BYTES)[bounds[:-1]]
+    cells *= np.arange(_CELL_BYTES, dtype=np.uint8) < lengths[:, None]
+    cells[:, -1] = lengths
+    return cells
+
+
+def _from_cells(cells: np.ndarray) -> pa.Array:
+    filled = np.arange(_CELL_BYTES, dtype=np.uint8) < cells[:, -1:]
+    return binary_array(cells[filled], bounds_of(cells[:, -1]))
 
 
 def _separators(definition: dict) -> np.ndarray:

@@ -38,9 +38,10 @@ def test_cutting_texts_into_fragments_never_changes_their_ids(encoder, texts):
     assert encoded(encoder, texts) == [ids_of(text, 2) for text in texts]
 
 
-def test_small_portions_and_a_full_memo_change_nothing(encoder, monkeypatch):
+def test_small_portions_and_a_full_memo_change_nothing(spark, monkeypatch):
     monkeypatch.setattr(batches, "PORTION_BYTES", 500)
     monkeypatch.setattr(tokenizer, "_MEMO_ENTRIES", 20)
+    encoder = DocumentEncoder(spark, None, end_id=2)
     texts = [prose(seed, 40) for seed in range(20)]
     assert encoded(encoder, texts) == [ids_of(text, 2) for text in texts]
 
