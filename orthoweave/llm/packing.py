@@ -86,7 +86,8 @@ def pack_documents(
     return (
         docs.select(F.col("doc_id").cast("long"), "text")
         .mapInArrow(partial(_cut_into_parts, encoder=encoder, longest=settings.tiers[-1]), _PARTS)
-        .withColumn("pool", F.pmod("draw", F.lit(pools)))
+        .withColumn("pool", F.pmod("draw", F.lit(pools)).cast("int"))
+        .repartitionById(pools, "pool")
         .groupBy("pool")
         .applyInArrow(pack, _SEQUENCES)
     )
