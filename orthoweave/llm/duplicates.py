@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orthoweave.operators.graph import connected_components
-from orthoweave.operators.groups import with_group_totals
+from orthoweave.operators.joins import many, one, skew_join
 
 
 def with_component_id(classes: DataFrame, node: str, links: DataFrame) -> DataFrame:
@@ -16,6 +16,7 @@ def with_component_id(classes: DataFrame, node: str, links: DataFrame) -> DataFr
     """
     labels = connected_components(links, "a", "b").withColumnRenamed("node", node)
     linked = labels.join(classes.select(node, "first_id"), node)
-    smallest = with_group_totals(linked, ["component"], component_id=F.min("first_id"))
-    labelled = classes.join(smallest.select(node, "component_id"), node, "left")
+    smallest = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    named = skew_join(many(labels, "component", [node]), one(smallest, "component"), "inner")
+    labelled = classes.join(named.select(node, "component_id"), node, "left")
     return labelled.withColumn("component_id", F.coalesce("component_id", "first_id"))
