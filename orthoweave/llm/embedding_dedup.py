@@ -2,7 +2,7 @@
 
 Equal vectors are merged, and each distinct one is list-decoded to the filters that it passes.
 Vectors are sent only to the filters that they share with another. A crowded filter is cut into
-tiles of bounded size. A pair belongs to the first filter that it shares, so tasks count links and
+tiles of bounded size. A pair belongs to the fullest filter that it shares, so tasks count links and
 report a spanning forest; the pairs themselves are never written.
 """
 
@@ -15,7 +15,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orthoweave.functions.numbers import or_zero
@@ -94,23 +94,17 @@ def _verified_links(classes: DataFrame, settings: CapSettings) -> DataFrame:
     codes = design_codes(dimensions, count, settings.min_cosine, settings.miss_rate, settings.seed)
     decode = partial(_passed_filters, codes=codes, dimensions=dimensions)
     passed = classes.select("node", "vector").mapInArrow(decode, "node long, filter long")
-    shared = with_group_totals(passed, ["filter"], members=F.count("*")).where("members > 1")
-
-    # A filter's members are dealt into blocks, and every two blocks make a tile.
-    blocks = F.ceil(F.col("members") / settings.tile_vectors).alias("blocks")
-    lists = shared.groupBy("node").agg(
-        F.sort_array(F.collect_list(F.struct("filter", blocks))).alias("filters")
-    )
     tiled = (
-        classes.join(lists, "node")
-        .select("node", "copies", "vector", "filters", F.posexplode("filters").alias("nth", "own"))
-        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("own.blocks")))
-        .withColumn("other", F.expr("explode(sequence(0, own.blocks - 1))"))
+        classes.join(_itineraries(passed, settings.tile_vectors), "node")
+        .select("node", "copies", "vector", "visits", F.posexplode("visits").alias("nth", "own"))
+        .withColumn("block", F.col("own.block"))
+        .where("own.others > 0")
+        .withColumn("other", F.expr("explode(sequence(0, own.others - 1))"))
         .selectExpr(
-            "own.filter",
+            "own.turn.filter",
             "least(block, other) AS low",
             "greatest(block, other) AS high",
-            "slice(filters.filter, 1, nth) AS earlier",
+            "slice(visits.turn.filter, 1, nth) AS earlier",
             "block",
             "node",
             "copies",
@@ -125,6 +119,40 @@ def _verified_links(classes: DataFrame, settings: CapSettings) -> DataFrame:
     )
 
 
+def _itineraries(passed: DataFrame, tile_vectors: int) -> DataFrame:
+    """Per ``node``, its ``visits`` to the filters that it shares, the fullest first.
+
+    A filter's members are dealt into blocks. A visit gives the node's ``block``, and the number of
+    blocks, counted from 0, with which that makes a tile. The members that all came from one fuller
+    filter have met there. They get the last blocks and meet only the rest, so a tight cluster is
+    compared in one of its filters and not in each.
+    """
+    shared = (
+        with_group_totals(passed, ["filter"], members=F.count("*"))
+        .where("members > 1")
+        .withColumn("turn", F.struct((-F.col("members")).alias("rank"), "filter"))
+        .withColumn("first", F.min("turn").over(Window.partitionBy("node")))
+    )
+    shared = materialize(shared, "shared-filters")
+    arrivals = shared.where("first < turn").groupBy("filter", "first").count()
+    parties = arrivals.groupBy("filter").agg(F.min(F.struct("first", "count")).alias("party"))
+
+    has_met, party = F.col("first") == F.col("party.first"), or_zero("party.count")
+    new_blocks = F.ceil((F.col("members") - party) / tile_vectors)
+    party_blocks, draw = F.ceil(party / tile_vectors), F.xxhash64("node")
+    block = F.when(has_met, new_blocks + F.pmod(draw, party_blocks))
+    visit = F.struct(
+        "turn",
+        block.otherwise(F.pmod(draw, new_blocks)).alias("block"),
+        (new_blocks + F.when(has_met, 0).otherwise(party_blocks)).alias("others"),
+    )
+    return (
+        skew_join(many(shared, "filter", ["node"]), one(parties, "filter"))
+        .groupBy("node")
+        .agg(F.sort_array(F.collect_list(visit)).alias("visits"))
+    )
+
+
 def _matrix(vectors: pa.Array, dimensions: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The vectors in double precision and padded with zeros, their norms, and their own lengths."""
     lengths = vectors.value_lengths().to_numpy()

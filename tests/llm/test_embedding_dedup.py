@@ -4,6 +4,7 @@ from functools import reduce
 import numpy as np
 import pytest
 
+from orthoweave.llm import embedding_dedup
 from orthoweave.llm.embedding_dedup import CapSettings, embedding_groups
 from orthoweave.llm.product_codes import design_codes, random_pairs
 from orthoweave.llm.queries import embedding_components
@@ -61,6 +62,14 @@ def test_chains_crowds_and_borderline_pairs_match_brute_force(spark, at_scale, t
     assert_same_rows(groups, plain_groups(ids, vectors))
 
 
+def test_a_cluster_is_compared_in_one_of_its_filters_and_with_strangers_in_the_others(spark):
+    memberships = [(node, number) for number in (7, 8, 9) for node in range(number - 6, 50)]
+    passed = spark.createDataFrame([*memberships, (99, 9)], "node long, filter long")
+    visits = dict(embedding_dedup._itineraries(passed, tile_vectors=10).collect())
+    assert [(visit.turn.filter, visit.others) for visit in visits[30]] == [(7, 5), (8, 0), (9, 1)]
+    assert [(visit.block, visit.others) for visit in visits[99]] == [(0, 6)]
+
+
 def test_odd_vectors_get_defined_results(spark):
     useless = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
     rows = [
