@@ -63,17 +63,18 @@ def scrambled(values: np.ndarray) -> np.ndarray:
     return (values ^ (values >> np.uint64(32))) * _MULTIPLIER
 
 
-def split_words(texts: Sequence[str]) -> Words:
+def split_words(texts: Sequence[str], at_symbols: bool = True) -> Words:
     """Split texts, in lower case, into runs of letters and digits and runs of symbols.
 
-    Scripts that are written without spaces give a word per ideograph.
+    Without ``at_symbols``, symbols stay part of the word that they touch. Scripts that are written
+    without spaces give a word per ideograph.
     """
     texts = [f" {text.lower()}" for text in texts]
     powers = np.cumprod(np.full(_SEGMENT_LENGTH, _MULTIPLIER))
     found = []
     for offset, segment in _segments("".join(texts)):
         codes, kinds = code_points(segment)
-        runs = np.minimum(kinds, DIGIT) + (kinds == IDEOGRAPH)
+        runs = np.minimum(kinds, DIGIT if at_symbols else SYMBOL) + (kinds == IDEOGRAPH)
         edges = np.flatnonzero((runs[1:] != runs[:-1]) | (kinds[1:] == IDEOGRAPH)) + 1
         starts, stops = np.append(0, edges), np.append(edges, len(codes))
         is_word = kinds[starts] != SPACE

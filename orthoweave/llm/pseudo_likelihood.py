@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orthoweave.llm.batches import binary_array, map_texts, text_portions
-from orthoweave.llm.characters import split_words
+from orthoweave.llm.characters import Words, split_words
 from orthoweave.llm.window_network import WindowNetwork, WindowShape
 from orthoweave.runtime.workspace import materialize
 
@@ -66,7 +66,7 @@ class MaskedModel:
 
     def tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The token numbers of the texts end to end, and each text's bounds."""
-        words = split_words(texts.to_pylist())
+        words = _words(texts)
         places = pc.index_in(words.hashes.view(np.int64), pa.array(self.words))
         return places.fill_null(_RARE - 1).to_numpy() + 1, words.bounds
 
@@ -125,12 +125,17 @@ def _untrained_model(docs: DataFrame, settings: TrainingSettings) -> MaskedModel
     return MaskedModel(settings.shape, network.weights, common["word"].to_numpy(), rare_words)
 
 
+def _words(texts: pa.Array) -> Words:
+    """As tokens of their own, stray symbols would be easy to predict and make junk look fluent."""
+    return split_words(texts.to_pylist(), at_symbols=False)
+
+
 def _portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Array]:
     return (portion for batch in batches for portion in text_portions(batch["text"]))
 
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hashes = (split_words(texts.to_pylist()).hashes for texts in _portions(batches))
+    hashes = (_words(texts).hashes for texts in _portions(batches))
     while several := list(islice(hashes, _PORTIONS_COUNTED_AT_ONCE)):
         words, uses = np.unique(np.concatenate(several), return_counts=True)
         yield pa.record_batch({"word": words.view(np.int64), "uses": uses})

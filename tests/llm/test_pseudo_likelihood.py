@@ -96,7 +96,11 @@ def test_no_documents_give_no_scores(no_docs):
     assert score_documents(no_docs, fit_masked_model(no_docs)).collect() == []
 
 
-def test_every_document_of_the_sample_is_scored(spark, sample_extracts, sample_docs):
+def test_text_full_of_symbols_is_less_likely_than_prose(spark, sample_extracts, sample_docs):
     rows = pseudo_likelihood_scores(spark, sample_extracts).collect()
-    assert sorted(row.doc_id for row in rows) == sorted(sample_docs)
-    assert all(row.n_tokens >= len(sample_docs[row.doc_id].text.split()) for row in rows)
+    assert {row.doc_id: row.n_tokens for row in rows} == {
+        doc_id: len(doc.text.split()) for doc_id, doc in sample_docs.items()
+    }
+    perplexity = np.array([row.pseudo_perplexity for row in rows])
+    is_junk = np.array(["###" in sample_docs[row.doc_id].text for row in rows])
+    assert np.mean(perplexity[is_junk, None] > perplexity[~is_junk]) > 0.85
