@@ -72,14 +72,15 @@ def simhash_groups(docs: DataFrame, settings: SimHashSettings = SimHashSettings(
 def keep_one_per_group(docs: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:
     """Exactly one row of each group: the least ``doc_id``, then the least hash of the text."""
     _, classes = _fingerprint_classes(docs, settings)
-    keepers = classes.where("first_id = component_id").select("first_id.key")
+    keepers = classes.where("first_id = component_id").selectExpr("string(first_id.key) AS key")
     # Of rows that agree in id and text any one stays; tasks thin them out before the shuffle.
+    # As text, the key has one type on both sides, so the join can reuse that shuffle.
     among_copies = Window.partitionBy("key").orderBy("key")
     return (
-        docs.select(document_key().alias("key"), F.struct("*").alias("doc"))
+        docs.select(document_key().cast("string").alias("key"), F.struct("*").alias("doc"))
         .withColumn("copy", F.row_number().over(among_copies))
         .where("copy = 1")
-        .join(keepers, "key", "left_semi")
+        .join(keepers, "key")
         .select("doc.*")
     )
 
