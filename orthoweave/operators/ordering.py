@@ -20,7 +20,7 @@ _SLICE, _PLACE, _POSITION = "_slice", "_place", "_position"
 
 
 def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number all rows from 0 in ascending ``order``."""
+    """Number all rows from 0 in ascending ``order``; without one, as they lie."""
     ordered = _sorted_slices(rows, order)
     # One row per shuffle partition.
     slices = sorted(ordered.groupBy(_SLICE).agg(F.min(_PLACE), F.count("*")).collect())
@@ -142,4 +142,4 @@ def _sorted_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     The marks depend on how Spark cut the order, so they are fixed by writing them to a table.
     """
     marks = {_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()}
-    return materialize(rows.orderBy(*order).withColumns(marks), "sorted")
+    return materialize((rows.orderBy(*order) if order else rows).withColumns(marks), "sorted")

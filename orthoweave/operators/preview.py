@@ -9,8 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orthoweave.operators.columns import quoted
+from orthoweave.operators.ordering import with_position
 
 NULL_TEXT = "<null>"
+# Spark's own limit gathers its rows in one task, so it is given no more than this many.
+TASK_ROWS = 10_000
 
 _CELLS = pa.schema(
     {
@@ -22,11 +25,13 @@ _CELLS = pa.schema(
 )
 
 
-def limit_rows(rows: DataFrame, limit: int, order_by: Sequence[str] = ()) -> DataFrame:
-    """At most ``limit`` rows, or all for a negative limit. Without an order, any rows will do."""
+def limit_rows(rows: DataFrame, limit: int) -> DataFrame:
+    """Any ``limit`` rows, or all if there are fewer or the limit is negative."""
     if limit < 0:
         return rows
-    return (rows.orderBy(*map(quoted, order_by)) if order_by else rows).limit(limit)
+    if limit <= TASK_ROWS:
+        return rows.limit(limit)
+    return with_position(rows, (), "_number").where(F.col("_number") < limit).drop("_number")
 
 
 def preview_cells(rows: DataFrame, row_count: int, order_by: Sequence[str] = ()) -> DataFrame:

@@ -13,6 +13,7 @@ from orthoweave.operators.ordering import (
     with_rank,
     with_total_before,
 )
+from orthoweave.operators.preview import TASK_ROWS, limit_rows
 from tests.comparison import assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("at_scale")
@@ -86,3 +87,11 @@ def test_runs_continue_across_slices(spark):
             positions = [row[1] for row in run]
             expected.append((track, number, label, positions[0], positions[-1], len(positions)))
     assert_same_rows(label_runs(frame, "track", "position", "id", "label"), expected)
+
+
+@pytest.mark.parametrize("limit", [2 * TASK_ROWS + 1, 2**40])
+def test_a_large_limit_is_exact_and_stays_spread_over_tasks(spark, limit):
+    limited = limit_rows(spark.range(3 * TASK_ROWS, numPartitions=6), limit)
+    tasks = limited.groupBy(F.spark_partition_id()).count().collect()
+    assert limited.columns == ["id"] and max(size for _, size in tasks) <= TASK_ROWS
+    assert limited.count() == limited.distinct().count() == min(limit, 3 * TASK_ROWS)
