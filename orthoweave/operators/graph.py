@@ -1,7 +1,7 @@
 """Connected components and nearest sources in graphs with 64-bit node ids.
 
 Both work in passes. A pass deals the links to as many tasks as they fill, lets every task solve its
-own share, and leaves a smaller graph for the next one.
+own share, and leaves a smaller graph for the next one. Only the result stays in scratch space.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from orthoweave.operators.graph_tasks import merge_linked_nodes, shorten_distanc
 from orthoweave.operators.groups import with_group_totals
 from orthoweave.operators.hot_keys import find_hot_keys
 from orthoweave.operators.joins import JoinSide, many, one, skew_join
-from orthoweave.runtime.workspace import materialize, materialize_counted
+from orthoweave.runtime.workspace import ScratchTables, materialize, materialize_counted
 
 # The links that a task is dealt on average: about 100 MB of working memory.
 TASK_LINKS = 500_000
@@ -51,24 +51,26 @@ def connected_components(
     their links are dealt by their other ends and spread over all tasks.
     """
     links = links.select(F.col(a).cast("long").alias("a"), F.col(b).cast("long").alias("b"))
-    links, size = materialize_counted(links.where("a <> b"), "links")
-    passes = []
-    for seed in count():
-        tasks = math.ceil(size / task_links)
-        merged = materialize(_merge_within_tasks(links, tasks, seed), "components")
-        if tasks <= 1:
-            break
-        # A node has at most one row per task here, however many links it has.
-        first_root = F.min("root").over(Window.partitionBy("node"))
-        ties = merged.select(F.col("root").alias("a"), first_root.alias("b")).where("a <> b")
-        links, size = materialize_counted(ties.distinct(), "links")
-        roots = merged.groupBy("node").agg(F.min("root").alias("root"))
-        passes.append(many(roots, "root", ["node"], like=merged))
-
-    labels = merged.withColumnRenamed("root", "component")
-    for roots in reversed(passes):
-        labels = materialize(with_component(roots, labels).drop("root"), "components")
-    return labels
+    with ScratchTables() as scratch:
+        links, size = materialize_counted(links.where("a <> b"), "links")
+        passes = []
+        for seed in count():
+            tasks = math.ceil(size / task_links)
+            merged = materialize(_merge_within_tasks(links, tasks, seed), "components")
+            if tasks <= 1:
+                break
+            # A node has at most one row per task here, however many links it has.
+            first_root = F.min("root").over(Window.partitionBy("node"))
+            ties = merged.select(F.col("root").alias("a"), first_root.alias("b")).where("a <> b")
+            links, size = materialize_counted(ties.distinct(), "links")
+            roots = merged.groupBy("node").agg(F.min("root").alias("root"))
+            passes.append(many(roots, "root", ["node"], like=merged))
+
+        for roots in reversed(passes):
+            labels = with_component(roots, merged.withColumnRenamed("root", "component"))
+            merged = materialize(labels.selectExpr("node", "component AS root"), "components")
+        scratch.keep(merged)
+    return merged.withColumnRenamed("root", "component")
 
 
 def with_component(nodes: JoinSide, labels: DataFrame) -> DataFrame:
@@ -90,27 +92,34 @@ def nearest_sources(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame
     longer links, so a chain takes a number of passes that grows with the logarithm of its length.
     When nothing improves any more, the bypassed nodes get their distances from their neighbours.
     """
-    links, size = materialize_counted(links, "search")
-    outward = links.selectExpr("false", "near", "true", "far", "1L")
-    arcs = _both_ways(outward.toDF(*_NODE, *_NEIGHBOUR, "length"))
-    sources = links.dropna(subset="source").selectExpr("false", "near", "0L", "source")
-    labels = materialize(sources.toDF(*_NODE, "distance", "source").distinct(), "search")
-    bypassed = []
-    for seed in count():
-        tasks = math.ceil(size / task_links)
-        shorter, found = materialize_counted(_shorten_within_tasks(arcs, labels, tasks), "search")
-        labels = _nearest(labels, shorter)
-        if tasks <= 1 or not found:
-            break
-        spokes = materialize(_arcs_of_thin_nodes(arcs, seed), "search")
-        labels = materialize(labels, "search")
-        labels = materialize(_nearest(labels, _carried(spokes, labels)), "search")
-        arcs, directed = materialize_counted(_bypass(arcs, spokes), "search")
-        size = directed // 2
-        bypassed.append(spokes)
+    with ScratchTables() as scratch:
+        links, size = materialize_counted(links, "search")
+        outward = links.selectExpr("false", "near", "true", "far", "1L")
+        arcs = _both_ways(outward.toDF(*_NODE, *_NEIGHBOUR, "length"))
+        sources = links.dropna(subset="source").selectExpr("false", "near", "0L", "source")
+        labels = materialize(sources.toDF(*_NODE, "distance", "source").distinct(), "search")
+        bypassed = []
+        for seed in count():
+            tasks = math.ceil(size / task_links)
+            shorter = _shorten_within_tasks(arcs, labels, tasks)
+            shorter, found = materialize_counted(shorter, "search")
+            labels = _nearest(labels, shorter)
+            if tasks <= 1 or not found:
+                break
+            spokes = materialize(_arcs_of_thin_nodes(arcs, seed), "search")
+            labels = materialize(labels, "search")
+            labels = materialize(_nearest(labels, _carried(spokes, labels)), "search")
+            arcs, directed = materialize_counted(_bypass(arcs, spokes), "search")
+            size = directed // 2
+            bypassed.append(spokes)
+            scratch.drop_all_but(arcs, labels, *bypassed)
 
-    for spokes in reversed(bypassed):
-        labels = materialize(_nearest(labels, _carried(_reversed(spokes), labels)), "search")
+        labels = materialize(labels, "search")
+        while bypassed:
+            offers = _carried(_reversed(bypassed.pop()), labels)
+            labels = materialize(_nearest(labels, offers), "search")
+            scratch.drop_all_but(labels, *bypassed)
+        scratch.keep(labels)
     return labels.where("distance > 0").selectExpr("node", "int(distance) AS distance", "source")
 
 

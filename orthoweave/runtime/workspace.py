@@ -2,13 +2,14 @@
 
 Intermediate results are written as Parquet below the folder named by ``spark.checkpoint.dir``.
 Unlike cached blocks they outlive a lost executor, and Spark knows their true size when it plans
-the next step.
+the next step. They last until the application ends, or the block of :class:`ScratchTables` does.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
+from contextvars import ContextVar
 
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,40 @@ from orthoweave.runtime.session import is_local, is_small
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_open_block: ContextVar[ScratchTables | None] = ContextVar("scratch_tables", default=None)
+
+
+class ScratchTables:
+    """A block at whose end the tables that :func:`materialize` made within it are removed.
+
+    >>> with ScratchTables():
+    ...     ranked(genes).write.parquet(folder)
+    """
+
+    def __enter__(self) -> ScratchTables:
+        self._folders: dict[DataFrame, str] = {}
+        self._outer = _open_block.get()
+        _open_block.set(self)
+        return self
+
+    def __exit__(self, *failure) -> None:
+        _open_block.set(self._outer)
+        self.drop_all_but()
+
+    def drop_all_but(self, *needed: DataFrame) -> None:
+        """Remove the block's tables now, except those ``needed``, as ``materialize`` gave them."""
+        for table in self._folders.keys() - set(needed):
+            file_system, path = _locate(table.sparkSession, self._folders.pop(table))
+            if file_system.delete(path, True):
+                file_system.cancelDeleteOnExit(path)
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let one of the block's tables outlive it. An enclosing block takes it over."""
+        folder = self._folders.pop(table)
+        if self._outer:
+            self._outer._folders[table] = folder
+        return table
+
 
 def child_path(parent: str, name: str) -> str:
     """``name`` below ``parent``, for any file system; an empty parent is the working folder."""
@@ -51,9 +86,13 @@ def output_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table, cutting the lineage."""
     spark = rows.sparkSession
-    path = child_path(scratch_folder(spark, label), "rows")
+    folder = scratch_folder(spark, label)
+    path = child_path(folder, "rows")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(literal_path(path))
+    table = spark.read.schema(rows.schema).parquet(literal_path(path))
+    if block := _open_block.get():
+        block._folders[table] = folder
+    return table
 
 
 def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
@@ -67,6 +106,12 @@ def materialize_if_large(rows: DataFrame, label: str) -> DataFrame:
     return rows if is_small(rows) else materialize(rows, label)
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Make ``folder`` and its parents, unless they exist."""
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+
+
 def folder_names(spark: SparkSession, parent: str) -> list[str]:
     """The names in ``parent``, in order; none if it does not exist."""
     file_system, path = _locate(spark, parent)

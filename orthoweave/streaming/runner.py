@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orthoweave.runtime.session import session_settings, unless_chosen
-from orthoweave.runtime.workspace import child_path
+from orthoweave.runtime.workspace import ScratchTables, child_path
 from orthoweave.sinks.batch_table import BatchTable
 from orthoweave.sources.extracts import FILES_PER_BATCH
 
@@ -52,14 +52,16 @@ def follow(
 
     Progress is kept in the table's folder. A batch that was cut short is replayed under the same
     number and replaces itself, so nothing is lost or doubled. Set ``cache_batches`` if ``prepare``
-    reads the rows of a stateful stream more than once, as a skew-safe join may.
+    reads the rows of a stateful stream more than once, as a skew-safe join may. The scratch tables
+    that it makes are removed after each batch, so a job can poll for good.
     """
 
     def add_batch(rows: DataFrame, batch: int) -> None:
         if cache_batches:
             rows.persist()
         try:
-            table.add(prepare(rows, batch), batch)
+            with ScratchTables():
+                table.add(prepare(rows, batch), batch)
         finally:
             rows.unpersist()
 

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from orthoweave.runtime.session import build_session, session_settings
-from orthoweave.runtime.workspace import SHARED_FOLDER_SETTING
+from orthoweave.runtime.workspace import SHARED_FOLDER_SETTING, folder_names
 from tests.tables import OddTables, write_extracts
 
 pytest.register_assert_rewrite("tests.comparison")
@@ -39,6 +39,14 @@ def at_scale(spark):
         yield
 
 
+@pytest.fixture
+def new_scratch(spark):
+    """A function that lists what the test has left in the shared folder so far."""
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    before = set(folder_names(spark, shared))
+    return lambda: set(folder_names(spark, shared)) - before
+
+
 @pytest.fixture(scope="session")
 def sample_extracts() -> str:
     return str(_sample_folder() / "sf0.01")

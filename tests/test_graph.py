@@ -25,7 +25,9 @@ def components_of(labels):
 @pytest.mark.parametrize(
     ("adaptive", "task_links"), [("true", 200), ("false", 400), ("true", 9999)]
 )
-def test_components_of_a_long_chain_a_hub_and_pairs(spark, at_scale, adaptive, task_links):
+def test_components_of_a_long_chain_a_hub_and_pairs(
+    spark, at_scale, new_scratch, adaptive, task_links
+):
     chain = random.Random(0).sample(range(-(2**62), -1), 1000)
     spokes = range(1, 500)
     pairs = [(900, 901), (901, 900), (950, 950)]
@@ -34,6 +36,7 @@ def test_components_of_a_long_chain_a_hub_and_pairs(spark, at_scale, adaptive, t
         frame = spark.createDataFrame(links, "x long, y long")
         labels = connected_components(frame, "x", "y", task_links)
         assert components_of(labels) == [sorted(chain), [0, *spokes], [900, 901]]
+    assert len(new_scratch()) == 1
 
 
 def breadth_first(links, sources):
@@ -65,7 +68,7 @@ def test_nearest_sources_do_not_depend_on_the_size_of_tasks(spark, task_links):
     assert_same_rows(nearest_sources(frame, task_links), breadth_first(links, sources))
 
 
-def test_a_chain_over_many_tasks_takes_few_passes(spark, monkeypatch):
+def test_a_chain_over_many_tasks_takes_few_passes(spark, monkeypatch, new_scratch):
     passes, shorten = [], graph._shorten_within_tasks
 
     def counted(arcs, labels, tasks):
@@ -79,6 +82,7 @@ def test_a_chain_over_many_tasks_takes_few_passes(spark, monkeypatch):
     expected = [(ids[distance // 2], distance, 7) for distance in range(1, 4001)]
     assert_same_rows(found, expected)
     assert passes[0] == 8 and len(passes) <= 8
+    assert len(new_scratch()) == 1
 
 
 def test_lethal_evidence_is_carried_along_a_chain_of_any_length(spark, tmp_path):

@@ -7,6 +7,8 @@ from orthoweave.runtime.session import build_session, is_small, session_settings
 from orthoweave.runtime.threads import run_together
 from orthoweave.runtime.workspace import (
     SHARED_FOLDER_SETTING,
+    ScratchTables,
+    folder_names,
     materialize,
     materialize_counted,
     scratch_folder,
@@ -25,6 +27,31 @@ def test_rows_are_counted_as_they_are_stored(spark):
     assert materialize_counted(spark.range(5).where("id > 9").distinct(), "test")[1] == 0
 
 
+def still_stored(*tables):
+    return [bool(folder_names(table.sparkSession, table.inputFiles()[0])) for table in tables]
+
+
+def test_a_block_removes_its_own_tables_and_hands_on_those_it_keeps(spark):
+    before = materialize(spark.range(1), "test")
+    with ScratchTables():
+        with ScratchTables() as inner:
+            early, late, kept = (materialize(spark.range(2), "test") for _ in range(3))
+            inner.drop_all_but(late, kept)
+            assert still_stored(early, late, kept) == [False, True, True]
+            inner.keep(kept)
+        assert still_stored(late, kept) == [False, True] and kept.count() == 2
+    after = materialize(spark.range(3), "test")
+    assert still_stored(before, kept, after) == [True, False, True]
+
+
+def test_a_failed_block_removes_its_tables_but_no_output(spark):
+    with pytest.raises(RuntimeError), ScratchTables():
+        table, output = materialize(spark.range(3), "test"), scratch_folder(spark, "output")
+        table.write.mode("append").parquet(output)
+        raise RuntimeError
+    assert still_stored(table) == [False] and spark.read.parquet(output).count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
