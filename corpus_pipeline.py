@@ -8,6 +8,7 @@ and never an earlier stage. All stages but the last return the columns that they
 from __future__ import annotations
 
 import argparse
+from hashlib import sha256
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,15 +20,20 @@ from orthoweave.llm.mixing import mix_documents, repeating_weights
 from orthoweave.llm.packing import pack_documents
 from orthoweave.llm.queries import SOURCE_WEIGHTS, checked_pieces
 from orthoweave.llm.simhash import keep_one_per_group
-from orthoweave.runtime.session import build_session
+from orthoweave.runtime.session import build_session, input_bytes
 from orthoweave.runtime.workspace import (
+    ScratchTables,
     child_path,
     folder_names,
     is_finished,
     literal_path,
+    make_folder,
     output_folder,
+    qualified_uri,
 )
 
+_INPUT_MARK = "_input-"
+
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are not clearly in a language of the corpus.
@@ -70,19 +76,32 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply all stages to the documents in ``sf_dir``, and return what the last one wrote.
 
     Each stage writes to the folder of its name in ``output``, by default a scratch folder. A run
-    into the same ``output`` goes on behind the last stage that was finished. An empty corpus gives
-    no rows.
+    into the same ``output`` goes on behind the last stage that was finished, and is refused if the
+    documents have another path or size. A stage's intermediate tables are removed as soon as it is
+    written. An empty corpus gives no rows.
     """
     output = output_folder(spark, output, "corpus")
     docs = read_documents(spark, sf_dir)
-    for name, stage in STAGES:
-        folder = _stage_folder(spark, output, name)
-        if not is_finished(spark, folder):
+    _claim(spark, output, f"{qualified_uri(spark, sf_dir)} {input_bytes(docs)}")
+    folders = [_stage_folder(spark, output, name) for name, _ in STAGES]
+    done = max((n for n, folder in enumerate(folders, 1) if is_finished(spark, folder)), default=0)
+    if done:
+        docs = spark.read.parquet(literal_path(folders[done - 1]))
+    for (_, stage), folder in zip(STAGES[done:], folders[done:], strict=True):
+        with ScratchTables():
             stage(spark, docs, sf_dir).write.parquet(folder)
         docs = spark.read.parquet(literal_path(folder))
     return docs
 
 
+def _claim(spark: SparkSession, output: str, corpus: str) -> None:
+    """Mark ``output`` as that of one corpus, so that its stages are never taken for another's."""
+    mark = _INPUT_MARK + sha256(corpus.encode()).hexdigest()[:16]
+    if any(name.startswith(_INPUT_MARK) and name != mark for name in folder_names(spark, output)):
+        raise FileExistsError(f"{output} holds the stages of other documents")
+    make_folder(spark, child_path(output, mark))
+
+
 def _stage_folder(spark: SparkSession, output: str, stage: str) -> str:
     """The stage's finished folder, or a new one beside whatever stopped attempts have left."""
     taken = folder_names(spark, output)
