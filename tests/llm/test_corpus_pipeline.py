@@ -3,6 +3,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from tests.comparison import assert_same_rows
 from tests.llm.corpora import ODD_ROWS, SYLLABLES, corpus, ids_of, prose, with_clashing_columns
 
 CLEAN = [(n, prose(n, 400, lang), lang, lang) for n, lang in enumerate([*SYLLABLES] * 9, 1000)]
@@ -55,8 +56,21 @@ def test_a_second_run_reuses_the_finished_stages(spark, folders, results):
     assert sorted(again.inputFiles()) == sorted(results[-1].inputFiles())
 
 
-def test_an_empty_corpus_passes_all_stages_also_after_a_stopped_attempt(spark, no_docs, tmp_path):
+def test_a_run_needs_no_stage_before_the_last_finished_one(spark, folders, results, tmp_path):
+    results[-2].write.parquet(str(tmp_path / "mixing"))
+    assert_same_rows(corpus_pipeline.run(spark, str(folders[0]), str(tmp_path)), results[-1])
+    assert {folder.name for folder in tmp_path.glob("[a-z]*")} == {"mixing", "packing"}
+
+
+def test_the_stages_of_one_corpus_are_not_taken_for_another(spark, folders, sample_extracts):
+    with pytest.raises(FileExistsError, match="other documents"):
+        corpus_pipeline.run(spark, sample_extracts, str(folders[1]))
+
+
+def test_an_empty_corpus_passes_all_stages_also_after_a_stopped_attempt(
+    spark, no_docs, tmp_path, new_scratch
+):
     no_docs.write.parquet(str(tmp_path / "documents.parquet"))
     (tmp_path / "mixing" / "_temporary").mkdir(parents=True)
     assert corpus_pipeline.run(spark, str(tmp_path), str(tmp_path)).collect() == []
-    assert (tmp_path / "mixing-2" / "_SUCCESS").exists()
+    assert (tmp_path / "mixing-2" / "_SUCCESS").exists() and not new_scratch()
