@@ -115,12 +115,14 @@ def beta_prior(hosts: DataFrame) -> tuple[float, float]:
     part is known, and is taken off. Where no difference remains, the prior is as strong as allowed.
     """
     rate = F.col("failed") / F.col("documents")
-    mean, variance, by_chance = hosts.agg(
-        F.avg(rate), F.var_samp(rate), F.avg(1 / F.col("documents"))
-    ).first()
+    # Decimals add up to the same sum in any order, so a retry cannot move a verdict.
+    terms = (term.cast("decimal(19, 18)") for term in (rate, rate * rate, 1 / F.col("documents")))
+    count, *sums = hosts.agg(F.count("*"), *map(F.sum, terms)).first()
+    mean, mean_square, by_chance = (float(total / count) if count else 0.0 for total in sums)
+    variance = (mean_square - mean**2) * count / (count - 1) if count > 1 else 0.0
     weakest, strongest = _PRIOR_STRENGTHS
-    if not variance or by_chance == 1:
-        return mean or 0.0, strongest
+    if variance <= 0 or by_chance == 1:
+        return mean, strongest
     correlation = (variance / (mean * (1 - mean)) - by_chance) / (1 - by_chance)
     return mean, max(weakest, 1 / max(correlation, 1 / (strongest + 1)) - 1)
 

@@ -72,6 +72,12 @@ def test_the_prior_that_made_the_hosts_is_recovered(spark):
     assert beta_prior(hosts) == pytest.approx((0.2, 10), rel=0.15)
 
 
+def test_the_prior_is_the_same_in_every_digit_however_the_hosts_are_dealt(spark):
+    counts = ["id % 37 + 7 AS documents", "id % 7 AS failed"]
+    layouts = [spark.range(500, numPartitions=n).selectExpr(*counts) for n in (1, 3, 7)]
+    assert len(set(map(beta_prior, layouts))) == 1
+
+
 def test_the_filter_keeps_rows_and_columns_as_they_are(odd_docs):
     kept = keep_good_documents(odd_docs)
     clean = [row for row in ODD_ROWS if row[3] != "odd" and not plain_signals(row[1])[-1]]
