@@ -1,9 +1,10 @@
 """Near-duplicate embeddings, found through spherical-cap filters and verified exactly.
 
 Equal vectors are merged, and each distinct one is list-decoded to the filters that it passes.
-Vectors are sent only to the filters that they share with another. A crowded filter is cut into
-tiles of bounded size. A pair belongs to the fullest filter that it shares, so tasks count links and
-report a spanning forest; the pairs themselves are never written.
+The join on filters moves ids and short sketches; a vector follows only to the filters that it
+shares with one of a similar sketch. A crowded filter is cut into tiles of bounded size. A pair
+belongs to the fullest filter that it shares, so tasks count links and report a spanning forest; the
+pairs themselves are never written.
 """
 
 from __future__ import annotations
@@ -15,15 +16,16 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orthoweave.functions.numbers import or_zero
 from orthoweave.llm.batches import group_bounds, whole_groups
 from orthoweave.llm.duplicates import with_component_id
+from orthoweave.llm.filter_visits import itineraries, shared_filters
 from orthoweave.llm.product_codes import ProductCode, design_codes
+from orthoweave.llm.sign_sketch import SignSketch, design_sketch
 from orthoweave.operators.graph_tasks import joined_roots
-from orthoweave.operators.groups import with_group_totals
 from orthoweave.operators.joins import many, one, skew_join
 from orthoweave.runtime.workspace import materialize
 
@@ -33,6 +35,8 @@ _IS_COMPARABLE = """
 """
 _DIGEST = "concat(hex(xxhash64(vector)), '-', hex(xxhash64(1, vector)))"
 _VECTORS_AT_ONCE = 4096
+# Of the pairs that may be overlooked, the sketches may lose this share and the filters the rest.
+_SKETCH_MISS_SHARE = 0.2
 
 
 @dataclass(frozen=True)
@@ -91,11 +95,16 @@ def _verified_links(classes: DataFrame, settings: CapSettings) -> DataFrame:
     """Rows of ``node``, some of its ``partners``, copies included, and a linked ``root``."""
     count, dimensions = classes.agg(F.count("*"), F.max(F.size("vector"))).first()
     dimensions = max(dimensions or 0, 2)
-    codes = design_codes(dimensions, count, settings.min_cosine, settings.miss_rate, settings.seed)
-    decode = partial(_passed_filters, codes=codes, dimensions=dimensions)
-    passed = classes.select("node", "vector").mapInArrow(decode, "node long, filter long")
+    cosine, miss_rate, seed = settings.min_cosine, settings.miss_rate, settings.seed
+    sketch = design_sketch(dimensions, cosine, miss_rate * _SKETCH_MISS_SHARE, seed)
+    codes = design_codes(dimensions, count, cosine, miss_rate - sketch.miss_rate, seed)
+    passed = classes.select("node", "vector").mapInArrow(
+        partial(_passed_filters, codes=codes, sketch=sketch, dimensions=dimensions),
+        "node long, sketch long, filter long",
+    )
+    shared = shared_filters(passed, sketch.max_distance)
     tiled = (
-        classes.join(_itineraries(passed, settings.tile_vectors), "node")
+        classes.join(itineraries(shared, settings.tile_vectors), "node")
         .select("node", "copies", "vector", "visits", F.posexplode("visits").alias("nth", "own"))
         .withColumn("block", F.col("own.block"))
         .where("own.others > 0")
@@ -119,40 +128,6 @@ def _verified_links(classes: DataFrame, settings: CapSettings) -> DataFrame:
     )
 
 
-def _itineraries(passed: DataFrame, tile_vectors: int) -> DataFrame:
-    """Per ``node``, its ``visits`` to the filters that it shares, the fullest first.
-
-    A filter's members are dealt into blocks. A visit gives the node's ``block``, and the number of
-    blocks, counted from 0, with which that makes a tile. The members that all came from one fuller
-    filter have met there. They get the last blocks and meet only the rest, so a tight cluster is
-    compared in one of its filters and not in each.
-    """
-    shared = (
-        with_group_totals(passed, ["filter"], members=F.count("*"))
-        .where("members > 1")
-        .withColumn("turn", F.struct((-F.col("members")).alias("rank"), "filter"))
-        .withColumn("first", F.min("turn").over(Window.partitionBy("node")))
-    )
-    shared = materialize(shared, "shared-filters")
-    arrivals = shared.where("first < turn").groupBy("filter", "first").count()
-    parties = arrivals.groupBy("filter").agg(F.min(F.struct("first", "count")).alias("party"))
-
-    has_met, party = F.col("first") == F.col("party.first"), or_zero("party.count")
-    new_blocks = F.ceil((F.col("members") - party) / tile_vectors)
-    party_blocks, draw = F.ceil(party / tile_vectors), F.xxhash64("node")
-    block = F.when(has_met, new_blocks + F.pmod(draw, party_blocks))
-    visit = F.struct(
-        "turn",
-        block.otherwise(F.pmod(draw, new_blocks)).alias("block"),
-        (new_blocks + F.when(has_met, 0).otherwise(party_blocks)).alias("others"),
-    )
-    return (
-        skew_join(many(shared, "filter", ["node"]), one(parties, "filter"))
-        .groupBy("node")
-        .agg(F.sort_array(F.collect_list(visit)).alias("visits"))
-    )
-
-
 def _matrix(vectors: pa.Array, dimensions: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The vectors in double precision and padded with zeros, their norms, and their own lengths."""
     lengths = vectors.value_lengths().to_numpy()
@@ -164,15 +139,21 @@ def _matrix(vectors: pa.Array, dimensions: int) -> tuple[np.ndarray, np.ndarray,
 
 
 def _passed_filters(
-    batches: Iterable[pa.RecordBatch], codes: Sequence[ProductCode], dimensions: int
+    batches: Iterable[pa.RecordBatch],
+    codes: Sequence[ProductCode],
+    sketch: SignSketch,
+    dimensions: int,
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         matrix, norms, _ = _matrix(batch["vector"], dimensions)
-        units = matrix / norms[:, None]
-        for number, code in enumerate(codes):
-            owners, filters, _ = code.decode(units)
-            filters += number * code.size
-            yield pa.record_batch({"node": batch["node"].take(owners), "filter": filters})
+        units = (matrix / norms[:, None]).astype(np.float32)
+        owners, filters, _ = zip(*(code.decode(units) for code in codes))
+        owners = np.concatenate(owners)
+        filters = np.concatenate([own + n * codes[n].size for n, own in enumerate(filters)])
+        # With a vector's rows side by side, its id and sketch take next to no room in a table.
+        order = np.argsort(owners, kind="stable")
+        vectors = pa.record_batch({"node": batch["node"], "sketch": sketch.of(units)})
+        yield vectors.take(owners[order]).append_column("filter", pa.array(filters[order]))
 
 
 def _verify_tiles(

@@ -92,7 +92,7 @@ def design_codes(
     while missed > miss_rate:
         if len(codes) == _MOST_CODES:
             raise ValueError(f"A cosine of {cosine} is too low to be found with cap filters")
-        first, second = random_pairs(_TRIAL_PAIRS, dimensions, cosine, random)
+        first, second = np.float32(random_pairs(_TRIAL_PAIRS, dimensions, cosine, random))
         code = _with_height(_random_code(dimensions, blocks, words, random), first)
         passed = [set(zip(*code.decode(units)[:2])) for units in (first, second)]
         caught = len({pair for pair, _ in passed[0] & passed[1]})
@@ -118,7 +118,7 @@ def _random_code(
     directions = random.normal(size=(blocks, width, words))
     directions /= np.linalg.norm(directions, axis=1, keepdims=True) * math.sqrt(blocks)
     rotations = rotation.reshape(blocks, width, dimensions).transpose(0, 2, 1)
-    return ProductCode(np.ascontiguousarray(rotations), directions, 1.0)
+    return ProductCode(np.ascontiguousarray(rotations, np.float32), np.float32(directions), 1.0)
 
 
 def _with_height(code: ProductCode, trials: np.ndarray) -> ProductCode:

@@ -3,11 +3,13 @@ from functools import reduce
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from orthoweave.llm import embedding_dedup
 from orthoweave.llm.embedding_dedup import CapSettings, embedding_groups
+from orthoweave.llm.filter_visits import itineraries, shared_filters
 from orthoweave.llm.product_codes import design_codes, random_pairs
 from orthoweave.llm.queries import embedding_components
+from orthoweave.llm.sign_sketch import design_sketch
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import smallest_reachable, with_clashing_columns
 
@@ -65,11 +67,31 @@ def test_chains_crowds_and_borderline_pairs_match_brute_force(spark, at_scale, t
 def test_a_cluster_is_compared_in_one_of_its_filters_and_with_strangers_in_the_others(spark):
     memberships = [(node, number) for number in (7, 8, 9) for node in range(number - 6, 50)]
     passed = spark.createDataFrame([*memberships, (99, 9)], "node long, filter long")
-    visits = dict(embedding_dedup._itineraries(passed, tile_vectors=10).collect())
+    shared = shared_filters(passed.withColumn("sketch", F.lit(0)), max_distance=0)
+    visits = dict(itineraries(shared, tile_vectors=10).collect())
     assert [(visit.turn.filter, visit.others) for visit in visits[30]] == [(7, 5), (8, 0), (9, 1)]
     assert [(visit.block, visit.others) for visit in visits[99]] == [(0, 6)]
 
 
+@pytest.mark.parametrize("dimensions", [3, 64, 256])
+def test_sketches_keep_pairs_at_the_threshold_and_part_strangers(dimensions):
+    sketch, random = design_sketch(dimensions, 0.95, 0.001, seed=0), np.random.default_rng(3)
+
+    def kept(cosine):
+        first, second = map(sketch.of, random_pairs(5000, dimensions, cosine, random))
+        return np.mean(np.bitwise_count((first ^ second).view(np.uint64)) <= sketch.max_distance)
+
+    assert sketch.miss_rate <= 0.001 and kept(0.95) >= 0.998 and kept(0.3) <= 0.02
+
+
+def test_a_node_leaves_a_filter_of_strangers_unless_that_is_crowded(spark):
+    rows = [(1, 0b0, 7), (2, 0b11, 7), (3, -1, 7), (1, 0b0, 8), (3, -1, 8), (3, -1, 9)]
+    rows += [(node, 0, 9) for node in range(100, 150)]
+    passed = spark.createDataFrame(rows, "node long, sketch long, filter long")
+    shared = shared_filters(passed, max_distance=2).select("node", "filter", "members")
+    assert_same_rows(shared.where("node < 100"), [(1, 7, 2), (2, 7, 2), (3, 9, 51)])
+
+
 def test_odd_vectors_get_defined_results(spark):
     useless = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
     rows = [
