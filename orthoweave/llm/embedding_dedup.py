@@ -1,10 +1,10 @@
 """Near-duplicate embeddings, found through spherical-cap filters and verified exactly.
 
-Equal vectors are merged, and each distinct one is list-decoded to the filters that it passes.
-The join on filters moves ids and short sketches; a vector follows only to the filters that it
-shares with one of a similar sketch. A crowded filter is cut into tiles of bounded size. A pair
-belongs to the fullest filter that it shares, so tasks count links and report a spanning forest; the
-pairs themselves are never written.
+Equal vectors are merged, and each distinct one is list-decoded to the filters that it passes. The
+join on filters moves ids and short sketches; a vector follows only to the filters that it shares
+with one of a similar sketch. The tight core of a crowded filter is linked as a whole, and the rest
+is cut into tiles of bounded size. A pair belongs to the fullest filter that it shares, so tasks
+count links and report a spanning forest; the pairs themselves are never written.
 """
 
 from __future__ import annotations
@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 from orthoweave.functions.numbers import or_zero
 from orthoweave.llm.batches import group_bounds, whole_groups
 from orthoweave.llm.duplicates import with_component_id
-from orthoweave.llm.filter_visits import itineraries, shared_filters
+from orthoweave.llm.filter_visits import itineraries, shared_filters, with_cliques
 from orthoweave.llm.product_codes import ProductCode, design_codes
 from orthoweave.llm.sign_sketch import SignSketch, design_sketch
+from orthoweave.llm.vector_cliques import clique_links
 from orthoweave.operators.graph_tasks import joined_roots
 from orthoweave.operators.joins import many, one, skew_join
 from orthoweave.runtime.workspace import materialize
@@ -103,6 +104,17 @@ def _verified_links(classes: DataFrame, settings: CapSettings) -> DataFrame:
         "node long, sketch long, filter long",
     )
     shared = shared_filters(passed, sketch.max_distance)
+    crowded = shared.where(f"members > {settings.tile_vectors} AND turn = first")
+    if crowded.isEmpty():
+        return _compare_in_tiles(classes, shared, dimensions, settings)
+    cliques = clique_links(classes.join(crowded.select("node", "filter"), "node"), cosine)
+    compared = _compare_in_tiles(classes, with_cliques(shared, cliques), dimensions, settings)
+    return compared.unionByName(cliques)
+
+
+def _compare_in_tiles(
+    classes: DataFrame, shared: DataFrame, dimensions: int, settings: CapSettings
+) -> DataFrame:
     tiled = (
         classes.join(itineraries(shared, settings.tile_vectors), "node")
         .select("node", "copies", "vector", "visits", F.posexplode("visits").alias("nth", "own"))

@@ -12,6 +12,7 @@ from orthoweave.runtime.workspace import materialize
 
 # Chance does not fill a filter beyond this; all members of a fuller one go on to be compared.
 _MOST_SCREENED = 32
+_CLIQUE_RANK = -(2**63)
 
 
 def shared_filters(passed: DataFrame, max_distance: int) -> DataFrame:
@@ -37,25 +38,38 @@ def shared_filters(passed: DataFrame, max_distance: int) -> DataFrame:
     return materialize(shared.drop("sketch", "sketches", "staying"), "shared-filters")
 
 
+def with_cliques(shared: DataFrame, cliques: DataFrame) -> DataFrame:
+    """Let the nodes of each ``root`` start in a filter of their own, where they have all met."""
+    own = (
+        cliques.selectExpr("node", "-1 - root AS filter", "1L AS members")
+        .withColumn("turn", F.struct(F.lit(_CLIQUE_RANK).alias("rank"), "filter"))
+        .withColumn("first", F.col("turn"))
+    )
+    others = shared.join(own.selectExpr("node", "turn AS clique"), "node", "left")
+    others = others.withColumn("first", F.coalesce("clique", "first")).drop("clique")
+    return materialize(others.unionByName(own), "shared-filters")
+
+
 def itineraries(shared: DataFrame, tile_vectors: int) -> DataFrame:
     """Per ``node``, its ``visits`` to the filters that it shares, the fullest first.
 
     A filter's members are dealt into blocks. A visit gives the node's ``block``, and the number of
-    blocks, counted from 0, with which that makes a tile. The members that all came from one fuller
-    filter have met there. They get the last blocks and meet only the rest, so a tight cluster is
-    compared in one of its filters and not in each.
+    blocks, counted from 0, with which that makes a tile. Members that started in the same earlier
+    filter have met there. The largest such party gets the last blocks and meets only the rest, so a
+    cluster is compared in one of its filters and not in each, and a clique in none.
     """
     arrivals = shared.where("first < turn").groupBy("filter", "first").count()
-    parties = arrivals.groupBy("filter").agg(F.min(F.struct("first", "count")).alias("party"))
+    parties = arrivals.groupBy("filter").agg(F.max(F.struct("count", "first")).alias("party"))
 
     has_met, party = F.col("first") == F.col("party.first"), or_zero("party.count")
     new_blocks = F.ceil((F.col("members") - party) / tile_vectors)
     party_blocks, draw = F.ceil(party / tile_vectors), F.xxhash64("node")
     block = F.when(has_met, new_blocks + F.pmod(draw, party_blocks))
+    others = new_blocks + F.when(has_met, 0).otherwise(party_blocks)
     visit = F.struct(
         "turn",
         block.otherwise(F.pmod(draw, new_blocks)).alias("block"),
-        (new_blocks + F.when(has_met, 0).otherwise(party_blocks)).alias("others"),
+        F.when(F.col("turn.rank") == _CLIQUE_RANK, 0).otherwise(others).alias("others"),
     )
     return (
         skew_join(many(shared, "filter", ["node"]), one(parties, "filter"))

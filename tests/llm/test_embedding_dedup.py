@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from orthoweave.llm.embedding_dedup import CapSettings, embedding_groups
-from orthoweave.llm.filter_visits import itineraries, shared_filters
+from orthoweave.llm.filter_visits import itineraries, shared_filters, with_cliques
 from orthoweave.llm.product_codes import design_codes, random_pairs
 from orthoweave.llm.queries import embedding_components
 from orthoweave.llm.sign_sketch import design_sketch
+from orthoweave.llm.vector_cliques import clique_links
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import smallest_reachable, with_clashing_columns
 
@@ -92,6 +93,39 @@ def test_a_node_leaves_a_filter_of_strangers_unless_that_is_crowded(spark):
     assert_same_rows(shared.where("node < 100"), [(1, 7, 2), (2, 7, 2), (3, 9, 51)])
 
 
+def test_cliques_with_a_halo_and_a_neighbour_match_brute_force(spark, at_scale):
+    random = np.random.default_rng(5)
+    (centre,), (neighbour,) = random_pairs(1, 32, 0.951, random)
+    vectors = np.vstack(
+        [
+            centre + random.normal(size=(150, 32)) * np.linspace(0, 0.06, 150)[:, None],
+            neighbour + random.normal(0, 0.005, (60, 32)),
+            random.normal(size=(100, 32)),
+        ]
+    )
+    vectors = np.vstack([vectors, vectors[::7]])
+    ids = random.permutation(len(vectors)).tolist()
+    frame = spark.createDataFrame(zip(ids, vectors.tolist(), strict=True), SCHEMA)
+    groups = embedding_groups(frame, CapSettings(miss_rate=1e-6, tile_vectors=16))
+    assert_same_rows(groups, plain_groups(ids, vectors))
+
+
+def test_a_clique_is_the_vectors_of_one_length_within_half_the_angle_of_their_mean(spark):
+    angles = [-0.17, -0.15, 0, 0.15, 0.17]
+    rows = [(n, n, [1e200 * math.cos(a), 1e200 * math.sin(a)], 7) for n, a in enumerate(angles, 1)]
+    rows += [(6, 1, [1.0, 0.0, 0.0], 7)]
+    crowded = spark.createDataFrame(rows, ["node", "copies", "vector", "filter"])
+    assert_same_rows(clique_links(crowded, 0.95), [(2, 7, 2), (3, 6, 2), (4, 5, 2), (6, 0, 6)])
+
+
+def test_a_clique_is_sent_only_to_where_strangers_are(spark):
+    rows = [(node, 0, number) for number in (7, 8) for node in range(50)] + [(99, 0, 8)]
+    shared = shared_filters(spark.createDataFrame(rows, "node long, sketch long, filter long"), 0)
+    cliques = spark.range(50).selectExpr("id AS node", "0L AS root")
+    visits = dict(itineraries(with_cliques(shared, cliques), tile_vectors=10).collect())
+    assert [(visit.turn.filter, visit.others) for visit in visits[30]] == [(-1, 0), (8, 1), (7, 0)]
+
+
 def test_odd_vectors_get_defined_results(spark):
     useless = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
     rows = [
