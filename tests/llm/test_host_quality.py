@@ -1,11 +1,13 @@
 import re
 from collections import Counter
 
+import duckdb
 import numpy as np
 import pytest
 
 from orthoweave.llm.host_quality import beta_prior, judge_documents, keep_good_documents
 from orthoweave.llm.queries import quality_verdicts
+from orthoweave.llm.sql import QUALITY_VERDICTS
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import ODD_ROWS, corpus, prose, words_of
 
@@ -93,3 +95,16 @@ def test_the_sample_corpus_loses_only_what_fails_a_base_rule(spark, sample_extra
     signals = {doc_id: plain_signals(row.text) for doc_id, row in sample_docs.items()}
     verdicts = quality_verdicts(spark, sample_extracts).select("doc_id", *SIGNALS, "kept")
     assert_same_rows(verdicts, [(doc_id, *own, not own[-1]) for doc_id, own in signals.items()])
+
+
+def test_verdicts_and_shrunk_rates_match_plain_sql(spark, sample_docs, tmp_path):
+    rows = [(row.text, row.source) for row in sample_docs.values()]
+    rows += [(text, source) for _, text, _, source in ODD_ROWS]
+    rows += [(prose(n, 10 if n % 8 else 60), f"https://www.Farm.example/{n}") for n in range(80)]
+    docs = corpus(spark, [(n, text, None, host) for n, (text, host) in enumerate(rows)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    verdicts = quality_verdicts(spark, str(tmp_path))
+    with duckdb.connect() as connection:
+        connection.register("documents", docs.toArrow())
+        assert_same_rows(verdicts, connection.sql(QUALITY_VERDICTS).to_arrow_table())
+    assert verdicts.where("host = 'farm.example' AND NOT base_failed AND NOT kept").count() == 10
