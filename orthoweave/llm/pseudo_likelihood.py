@@ -6,6 +6,10 @@ probabilities are summed (Salazar et al., 2020). Garbled and alien text scores l
 The vocabulary is counted over the whole corpus, and every document is trained on. Training goes in
 stages: every task trains a replica of the network on its own documents, and the replicas' changes
 are averaged before the next stage.
+
+Every word has a probability of its own. The network predicts the commonest words directly. Of any
+other word it predicts the hashed class, and the word takes its exact share of that class's uses
+(Brown et al., 1992). These counts grow with the corpus, so they stay in a table and are joined.
 """
 
 from __future__ import annotations
@@ -25,14 +29,15 @@ from pyspark.sql import functions as F
 
 from orthoweave.llm.batches import binary_array, map_texts, text_portions
 from orthoweave.llm.characters import Words, split_words
-from orthoweave.llm.window_network import WindowNetwork, WindowShape
+from orthoweave.llm.window_network import RARE, WindowNetwork, WindowShape
 from orthoweave.runtime.workspace import materialize
 
-# Token 0 stands for all words outside of the vocabulary.
-_RARE = 0
 _PORTIONS_COUNTED_AT_ONCE = 16
 _BLOCK_WEIGHTS = 1024
 _CHANGES = "block long, examples long, change binary"
+_PREDICTED = "n_tokens long, log_likelihood double, rare array<long>"
+# Logarithms are summed as whole multiples of this, so that the order of the rows changes no digit.
+_LOG_UNIT = 2.0**-28
 
 
 @dataclass(frozen=True)
@@ -52,33 +57,59 @@ class TrainingSettings:
 
 
 @dataclass(frozen=True)
-class MaskedModel:
-    """A trained network, the hashes of its ``words``, and how many rarer words there are."""
+class WordPredictor:
+    """What every task holds: the network, its numbered ``words``, and the uses of each class."""
 
     shape: WindowShape
     weights: np.ndarray
     words: np.ndarray
-    rare_words: int
+    class_uses: np.ndarray
 
-    def score(self, text: Column | str) -> Column:
-        """A struct of ``n_tokens`` and the summed natural ``log_likelihood`` of the whole text."""
-        return map_texts(text, self._score, "n_tokens long, log_likelihood double")
-
-    def tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The token numbers of the texts end to end, and each text's bounds."""
-        words = _words(texts)
+    def tokens(self, words: Words) -> np.ndarray:
+        """Each word's number, or the negative token that its hash gives it."""
         places = pc.index_in(words.hashes.view(np.int64), pa.array(self.words))
-        return places.fill_null(_RARE - 1).to_numpy() + 1, words.bounds
-
-    def _score(self, texts: pa.Array) -> pa.Array:
-        network = WindowNetwork(self.shape, self.weights)
-        tokens, bounds = self.tokens(texts)
-        scores = network.log_probabilities(*network.with_margins(tokens, bounds))
-        # The rare words share their token's probability, or gibberish would look predictable.
-        scores[tokens == _RARE] -= math.log(self.rare_words + 1)
-        owners = np.repeat(np.arange(len(texts)), np.diff(bounds))
+        tokens = places.fill_null(-1).to_numpy().astype(np.int64) + 1
+        rare = np.flatnonzero(tokens == RARE)
+        tokens[rare] = _hashed_tokens(words.hashes[rare], self.shape)
+        return tokens
+
+    def predict(self, texts: pa.Array) -> pa.Array:
+        """Per text: its length, its log likelihood if each rare word had one use, and these."""
+        network, words = WindowNetwork(self.shape, self.weights), _words(texts)
+        tokens, sizes = self.tokens(words), np.diff(words.bounds)
+        scores = network.log_probabilities(*network.with_margins(tokens, words.bounds))
+        rare = np.flatnonzero(tokens < 0)
+        class_uses = self.class_uses[self.shape.classes(tokens[rare])]
+        scores[rare] -= np.log(class_uses + self.unseen_uses)
+        owners = np.repeat(np.arange(len(texts)), sizes)
         sums = np.bincount(owners, scores, len(texts)).astype(np.float64)
-        return pa.StructArray.from_arrays([np.diff(bounds), sums], ["n_tokens", "log_likelihood"])
+        offsets = np.searchsorted(rare, words.bounds).astype(np.int32)
+        hashes = pa.ListArray.from_arrays(offsets, words.hashes[rare].view(np.int64))
+        names = ["n_tokens", "log_likelihood", "rare"]
+        return pa.StructArray.from_arrays([sizes, sums, hashes], names)
+
+    @property
+    def unseen_uses(self) -> float:
+        """What each class sets aside for words that the corpus lacks: one use among all classes."""
+        return 1 / self.shape.vocabulary
+
+
+@dataclass(frozen=True)
+class MaskedModel:
+    """A trained ``predictor``, and a scratch table of every ``word``'s hash and its ``uses``."""
+
+    predictor: WordPredictor
+    counts: DataFrame
+
+    @property
+    def words(self) -> np.ndarray:
+        """The hashes of the words that are predicted directly, the commonest first."""
+        return self.predictor.words
+
+    @property
+    def rare_words(self) -> int:
+        """How many words are predicted through their class."""
+        return self.counts.count() - len(self.words)
 
 
 def fit_masked_model(
@@ -86,10 +117,12 @@ def fit_masked_model(
 ) -> MaskedModel:
     """Count the corpus's words and train on all of its documents; repeated rows count each time.
 
-    Words that tie in their counts enter the vocabulary in the order of their hashes. Replicas
+    Words that tie in their counts get their numbers in the order of their hashes. Replicas
     follow the partitions, so another layout of the same rows gives a slightly different model.
     """
-    model = _untrained_model(docs, settings)
+    counts = docs.select("text").mapInArrow(_count_words, "word long, uses long")
+    counts = materialize(counts.groupBy("word").agg(F.sum("uses").alias("uses")), "words")
+    model = _untrained_predictor(counts, settings)
     for stage in range(settings.epochs * settings.stages):
         epoch, turn = divmod(stage, settings.stages)
         is_due = F.pmod(F.xxhash64(F.lit(epoch), "doc_id"), F.lit(settings.stages)) == turn
@@ -100,7 +133,7 @@ def fit_masked_model(
         if len(averaged):
             change = b"".join(averaged.sort_by("block")["change"].to_pylist())
             model = replace(model, weights=model.weights + np.frombuffer(change, np.float16))
-    return model
+    return MaskedModel(model, counts)
 
 
 def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
@@ -108,21 +141,45 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
 
     A text that is null or has no token gets 0 tokens, a log likelihood of 0 and a null perplexity.
     """
-    scored = docs.select("doc_id", model.score("text").alias("score")).select("doc_id", "score.*")
+    prediction = map_texts("text", model.predictor.predict, _PREDICTED).alias("prediction")
+    predicted = docs.select("doc_id", prediction).select("doc_id", "prediction.*")
+    # Ids may be null or repeated, so rows get numbers of their own, which writing them fixes.
+    predicted = materialize(predicted.withColumn("row", F.monotonically_increasing_id()), "scores")
+    log_uses = F.log(F.coalesce("uses", F.lit(model.predictor.unseen_uses)))
+    shares = (
+        predicted.select("row", F.explode("rare").alias("word"))
+        .join(model.counts, "word", "left")
+        .groupBy("row")
+        .agg((F.sum(F.rint(log_uses / _LOG_UNIT).cast("long")) * _LOG_UNIT).alias("log_uses"))
+    )
+    likelihood = F.col("log_likelihood") + F.coalesce("log_uses", F.lit(0.0))
+    scored = predicted.join(shares, "row", "left").select(
+        "doc_id", "n_tokens", likelihood.alias("log_likelihood")
+    )
     perplexity = F.exp(F.try_divide(-F.col("log_likelihood"), F.col("n_tokens")))
     return scored.withColumn("pseudo_perplexity", perplexity)
 
 
-def _untrained_model(docs: DataFrame, settings: TrainingSettings) -> MaskedModel:
-    counted = docs.select("text").mapInArrow(_count_words, "word long, uses long")
-    counted = materialize(counted.groupBy("word").agg(F.sum("uses").alias("uses")), "words")
-    words, uses = counted.agg(F.count("*"), F.sum("uses")).first()
-    common = counted.sort(F.desc("uses"), "word").limit(settings.shape.vocabulary - 1).toArrow()
-    counts = common["uses"].to_numpy()
-    counts = np.append((uses or 0) - counts.sum() + 1, counts)
-    network = WindowNetwork.untrained(settings.shape, counts, settings.seed)
-    rare_words = words - len(common)
-    return MaskedModel(settings.shape, network.weights, common["word"].to_numpy(), rare_words)
+def _untrained_predictor(counts: DataFrame, settings: TrainingSettings) -> WordPredictor:
+    shape = settings.shape
+    common = counts.sort(F.desc("uses"), "word").limit(shape.vocabulary - 1).toArrow()
+    words, uses = common["word"].to_numpy(), common["uses"].to_numpy()
+
+    word_class = (F.shiftrightunsigned("word", 32) % shape.vocabulary).alias("class")
+    classes = counts.groupBy(word_class).agg(F.sum("uses").alias("uses")).toArrow()
+    class_uses = np.zeros(shape.vocabulary, np.int64)
+    class_uses[classes["class"].to_numpy()] = classes["uses"].to_numpy()
+    np.subtract.at(class_uses, shape.classes(_hashed_tokens(words, shape)), uses)
+
+    token_uses = np.pad(uses, (1, shape.vocabulary - 1 - len(uses)))
+    token_uses[RARE] = class_uses.sum() + 1
+    network = WindowNetwork.untrained(shape, np.append(token_uses, class_uses), settings.seed)
+    return WordPredictor(shape, network.weights, words, class_uses)
+
+
+def _hashed_tokens(hashes: np.ndarray, shape: WindowShape) -> np.ndarray:
+    """Negative tokens from the upper halves of the hashes, which are mixed best."""
+    return ~((hashes.view(np.uint64) >> np.uint64(32)).view(np.int64) % shape.vocabulary**2)
 
 
 def _words(texts: pa.Array) -> Words:
@@ -142,13 +199,13 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _train_replica(
-    batches: Iterable[pa.RecordBatch], model: MaskedModel, settings: TrainingSettings, stage: int
+    batches: Iterable[pa.RecordBatch], model: WordPredictor, settings: TrainingSettings, stage: int
 ) -> Iterator[pa.RecordBatch]:
     network, examples = WindowNetwork(model.shape, model.weights.copy()), 0
     optimisers = network.optimisers(settings.learning_rate / math.sqrt(1 + stage))
     random = np.random.default_rng([settings.seed, stage])
-    for texts in _portions(batches):
-        line, places = network.with_margins(*model.tokens(texts))
+    for words in map(_words, _portions(batches)):
+        line, places = network.with_margins(model.tokens(words), words.bounds)
         masked = random.permutation(places[random.random(len(places)) < settings.mask_rate])
         for start in range(0, len(masked), settings.batch_tokens):
             network.learn(line, masked[start : start + settings.batch_tokens], optimisers)

@@ -3,6 +3,10 @@
 The embeddings of the neighbours pass through one hidden layer. A token's number is predicted digit
 by digit, each from the hidden layer and the digits before it, so the distribution over the whole
 vocabulary is exactly normalised for the price of three small softmaxes.
+
+A word without a number is given as a negative token made from its hash. As a neighbour it adds two
+hashed embeddings to that of ``RARE``. As a target it is predicted as ``RARE`` and then, by three
+more digits, as its hashed class.
 """
 
 from __future__ import annotations
@@ -16,6 +20,8 @@ from orthoweave.llm.batches import bounds_of
 from orthoweave.llm.gradients import Adagrad
 
 DIGITS = 3
+# The token whose probability the classes of all negative tokens divide among themselves.
+RARE = 0
 
 _TOKENS_AT_ONCE = 1024
 # Logits within this bound cannot overflow a single-precision softmax.
@@ -37,15 +43,23 @@ class WindowShape:
 
     @property
     def layers(self) -> list[tuple[int, int]]:
-        """Embeddings with a row for the margin, hidden weights and bias, and the output's two."""
+        """Embeddings of tokens, margin and hashes; hidden weights and bias; and both outputs."""
+        output = [
+            (self.hidden, DIGITS * self.base),
+            (sum(self.base**digit for digit in range(DIGITS)), self.base),
+        ]
         return [
-            (self.vocabulary + 1, self.dimensions),
+            (2 * self.vocabulary + 1, self.dimensions),
             (2 * self.reach * self.dimensions, self.hidden),
             (1, self.hidden),
-            (self.hidden, DIGITS * self.base),
-            (sum(self.base**digit for digit in range(DIGITS)), self.base),
+            *output,
+            *output,
         ]
 
+    def classes(self, tokens: np.ndarray) -> np.ndarray:
+        """The class of each negative token. There are as many classes as numbered tokens."""
+        return ~tokens % self.vocabulary
+
 
 class WindowNetwork:
     """The layers, as views of one vector of ``weights`` that is easy to copy and to average."""
@@ -54,7 +68,8 @@ class WindowNetwork:
         self.shape, self.weights = shape, weights
         parts = np.split(weights, bounds_of([math.prod(layer) for layer in shape.layers])[1:-1])
         self._layers = [part.reshape(layer) for part, layer in zip(parts, shape.layers)]
-        self._embeddings, self._hidden, self._hidden_bias, self._output, self._biases = self._layers
+        self._embeddings, self._hidden, self._hidden_bias = self._layers[:3]
+        self._outputs = self._layers[3:5], self._layers[5:]
         # Per token: its digits, and for each the row of biases that the digits before it select.
         leading = np.arange(shape.vocabulary)[:, None] // shape.base ** np.arange(DIGITS)[::-1]
         self._digits = leading % shape.base
@@ -62,33 +77,40 @@ class WindowNetwork:
 
     @classmethod
     def untrained(cls, shape: WindowShape, counts: np.ndarray, seed: int) -> WindowNetwork:
-        """A network that gives every token its smoothed share of ``counts`` in any context."""
+        """A network that gives every token its smoothed share of ``counts`` in any context.
+
+        The counts of the classes follow those of the whole vocabulary; missing ones are zero.
+        """
         network = cls(shape, np.zeros(sum(map(math.prod, shape.layers)), np.float32))
         random = np.random.default_rng(seed)
-        network._embeddings[:] = random.normal(0, 0.3, network._embeddings.shape)
+        numbered = network._embeddings[: shape.vocabulary + 1]
+        numbered[:] = random.normal(0, 0.3, numbered.shape)
         network._hidden[:] = random.normal(0, len(network._hidden) ** -0.5, network._hidden.shape)
-        counts = np.pad(counts, (0, shape.vocabulary - len(counts))) + 1 / shape.vocabulary
-        levels = [counts.reshape(shape.base**n, shape.base, -1).sum(axis=2) for n in range(DIGITS)]
-        branches = np.vstack(levels)
-        network._biases[:] = np.log(branches / branches.sum(axis=1, keepdims=True))
+        counts = np.pad(counts, (0, 2 * shape.vocabulary - len(counts))) + 1 / shape.vocabulary
+        for (_, biases), own in zip(network._outputs, np.split(counts, 2)):
+            levels = [own.reshape(shape.base**n, shape.base, -1).sum(axis=2) for n in range(DIGITS)]
+            branches = np.vstack(levels)
+            biases[:] = np.log(branches / branches.sum(axis=1, keepdims=True))
         return network
 
     def with_margins(self, tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Texts in one line, with margins so that no window spans two; and each token's place."""
         texts, reach = len(bounds) - 1, self.shape.reach
         places = np.arange(len(tokens)) + reach * np.repeat(np.arange(texts) + 1, np.diff(bounds))
-        line = np.full(len(tokens) + reach * (texts + 1), self.shape.vocabulary, np.int32)
+        line = np.full(len(tokens) + reach * (texts + 1), self.shape.vocabulary, np.int64)
         line[places] = tokens
         return line, places
 
     def log_probabilities(self, line: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """For each place, the log probability of its token when only that token is masked."""
-        result = np.empty(len(places))
+        """For each place, the log probability of its token or class when only it is masked."""
+        result = np.zeros(len(places))
         for start in range(0, len(places), _TOKENS_AT_ONCE):
             masked = places[start : start + _TOKENS_AT_ONCE]
-            *_, odds, totals, right = self._forward(line, masked)
-            by_digit = np.log(odds.ravel().take(right) / totals).reshape(-1, DIGITS)
-            result[start : start + len(masked)] = by_digit @ np.ones(DIGITS)
+            *_, hidden = self._read_context(line, masked)
+            for output, (which, targets) in zip(self._outputs, self._targets(line[masked])):
+                odds, totals, right = self._predict(hidden[which], targets, *output)
+                by_digit = np.log(odds.ravel().take(right) / totals).reshape(-1, DIGITS)
+                result[start : start + len(masked)][which] += by_digit @ np.ones(DIGITS)
         return result
 
     def optimisers(self, rate: float) -> list[Adagrad]:
@@ -96,28 +118,49 @@ class WindowNetwork:
 
     def learn(self, line: np.ndarray, masked: np.ndarray, optimisers: list[Adagrad]) -> None:
         """One step of backpropagation towards predicting the tokens at the ``masked`` places."""
-        context, seen, hidden, odds, totals, right = self._forward(line, masked)
-        error = odds / totals[:, None]
-        error.ravel()[right] -= 1
-        to_logits = error.reshape(len(masked), -1)
-        to_hidden = (to_logits @ self._output.T) * (np.abs(hidden) < 1)
+        rows, rare, seen, hidden = self._read_context(line, masked)
+        to_hidden = np.zeros_like(hidden)
+        outputs = zip(self._outputs, (optimisers[3:5], optimisers[5:]), self._targets(line[masked]))
+        for (weights, biases), (of_weights, of_biases), (which, targets) in outputs:
+            odds, totals, right = self._predict(hidden[which], targets, weights, biases)
+            error = odds / totals[:, None]
+            error.ravel()[right] -= 1
+            to_logits = error.reshape(-1, weights.shape[1])
+            to_hidden[which] += to_logits @ weights.T
+            of_weights.step(hidden[which].T @ to_logits)
+            of_biases.step_rows(self._bias_rows.take(targets, axis=0).ravel(), error)
+        to_hidden *= np.abs(hidden) < 1
         to_context = (to_hidden @ self._hidden.T).reshape(-1, self.shape.dimensions)
 
-        embeddings, hidden_weights, hidden_bias, output, biases = optimisers
-        embeddings.step_rows(context.ravel(), to_context)
+        embeddings, hidden_weights, hidden_bias = optimisers[:3]
+        embeddings.step_rows(rows, np.vstack([to_context, *[to_context[rare]] * 2]))
         hidden_weights.step(seen.T @ to_hidden)
         hidden_bias.step(to_hidden.sum(axis=0))
-        output.step(hidden.T @ to_logits)
-        biases.step_rows(self._bias_rows.take(line[masked], axis=0).ravel(), error)
-
-    def _forward(self, line: np.ndarray, masked: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The layers' values; then per digit the odds, their sum, and where the true one lies."""
-        reach, base, tokens = self.shape.reach, self.shape.base, line[masked]
-        context = line.take(masked[:, None] + [*range(-reach, 0), *range(1, reach + 1)])
-        seen = self._embeddings.take(context, axis=0).reshape(len(masked), -1)
+
+    def _read_context(self, line: np.ndarray, masked: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The rows of embeddings that are read, which neighbours are rare, and the two layers."""
+        reach, vocabulary = self.shape.reach, self.shape.vocabulary
+        context = line.take(masked[:, None] + [*range(-reach, 0), *range(1, reach + 1)]).ravel()
+        numbered, rare = np.maximum(context, RARE), np.flatnonzero(context < 0)
+        first, second = (part + vocabulary + 1 for part in np.divmod(~context[rare], vocabulary))
+        seen = self._embeddings.take(numbered, axis=0)
+        seen[rare] += self._embeddings.take(first, axis=0) + self._embeddings.take(second, axis=0)
+        seen = seen.reshape(len(masked), -1)
         hidden = np.clip(seen @ self._hidden + self._hidden_bias, -1, 1)
-        odds = (hidden @ self._output).reshape(-1, base)
-        odds += self._biases.take(self._bias_rows.take(tokens, axis=0).ravel(), axis=0)
+        return np.concatenate([numbered, first, second]), rare, seen, hidden
+
+    def _targets(self, tokens: np.ndarray) -> list[tuple[slice | np.ndarray, np.ndarray]]:
+        """For each output, which of the tokens it predicts, and as what numbers."""
+        rare = np.flatnonzero(tokens < 0)
+        return [(slice(None), np.maximum(tokens, RARE)), (rare, self.shape.classes(tokens[rare]))]
+
+    def _predict(
+        self, hidden: np.ndarray, targets: np.ndarray, weights: np.ndarray, biases: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        """Per digit of the targets: the odds, their sum, and where the true one lies."""
+        base = self.shape.base
+        odds = (hidden @ weights).reshape(-1, base)
+        odds += biases.take(self._bias_rows.take(targets, axis=0).ravel(), axis=0)
         np.exp(np.clip(odds, -_LOGIT_BOUND, _LOGIT_BOUND, out=odds), out=odds)
-        right = np.arange(len(odds)) * base + self._digits.take(tokens, axis=0).ravel()
-        return context, seen, hidden, odds, odds @ np.ones(base, odds.dtype), right
+        right = np.arange(len(odds)) * base + self._digits.take(targets, axis=0).ravel()
+        return odds, odds @ np.ones(base, odds.dtype), right

@@ -48,8 +48,16 @@ def test_a_token_is_predicted_from_both_sides_but_not_from_another_text(network)
     assert middle([1, 2, 3, 7]) == middle([1, 2, 3, 4])
 
 
-def test_learning_follows_the_gradient_of_the_log_likelihood(network):
-    line, places = network.with_margins(np.array([1, 50, 1, 7, 33]), np.array([0, 5]))
+def test_the_classes_of_rare_words_and_the_common_words_sum_to_one(network):
+    tokens = [*range(-SMALL.vocabulary, 0), *range(1, SMALL.vocabulary)]
+    lines = [np.array([5, -900, token, 2, 63]) for token in tokens]
+    chances = [math.exp(network.log_probabilities(line, np.array([2]))[0]) for line in lines]
+    assert sum(chances) == pytest.approx(1)
+
+
+@pytest.mark.parametrize("tokens", [[1, 50, 1, 7, 33], [-1, 50, -700, -700, -4096]])
+def test_learning_follows_the_gradient_of_the_log_likelihood(network, tokens):
+    line, places = network.with_margins(np.array(tokens), np.array([0, 5]))
     before = network.weights.copy()
     network.learn(line, places, network.optimisers(rate=1))
 
@@ -83,6 +91,32 @@ def test_the_vocabulary_holds_the_commonest_words_of_all_documents(spark):
     assert model.rare_words == len(uses) - 63
 
 
+def test_before_training_every_word_has_its_own_share_of_the_corpus(spark, at_scale):
+    rows = [(n // 2 or None, prose(n, 200 + n)) for n in [*range(40), 7, 7]]
+    docs = corpus(spark, rows)
+    scores = score_documents(docs, fit_masked_model(docs, TrainingSettings(SMALL, epochs=0)))
+    texts = sorted((text.split() for _, text in rows), key=len)
+    uses = Counter(word for text in texts for word in text)
+    # Smoothing adds one use to the tokens and one to the classes.
+    expected = [sum(math.log(uses[word] / (uses.total() + 2)) for word in text) for text in texts]
+    found = [row.log_likelihood for row in scores.sort("n_tokens").collect()]
+    assert found == pytest.approx(expected, abs=0.05)
+
+
+def test_rare_words_predict_and_are_predicted_by_their_neighbours(spark):
+    # Made-up words: the fillers take every number, so all words of the counting texts are rare.
+    fillers = " ".join(f"filler{n}" for n in range(SMALL.vocabulary))
+    texts = [" ".join(counting(n)) for n in range(400)] + [f"{fillers} " * 4] * 301
+    docs = corpus(spark, list(enumerate(random.Random(0).sample(texts, len(texts)))))
+    model = fit_masked_model(docs, TrainingSettings(SMALL, mask_rate=1, batch_tokens=64))
+    assert not np.isin(split_words(counting(0)).hashes.view(np.int64), model.words).any()
+    shuffled = random.Random(0).sample(counting(3), 60)
+    texts = [" ".join(counting(3)), " ".join(shuffled), prose(0, 60)]
+    scores = score_documents(corpus(spark, list(enumerate(texts))), model).sort("doc_id").collect()
+    fluent, garbled, alien = (row.pseudo_perplexity for row in scores)
+    assert fluent < 3 and 20 < garbled < alien
+
+
 def test_odd_rows_get_finite_scores(odd_docs):
     scores = score_documents(odd_docs, fit_masked_model(odd_docs)).collect()
     by_id = {row.doc_id: row[1:] for row in scores}
