@@ -3,7 +3,7 @@
 Every token of a document is masked in turn and predicted from both sides, and the log
 probabilities are summed (Salazar et al., 2020). Garbled and alien text scores low.
 
-The vocabulary is counted over the whole corpus, and every document is trained on. Training goes in
+The vocabulary is counted over the whole corpus, and every token is trained on. Training goes in
 stages: every task trains a replica of the network on its own documents, and the replicas' changes
 are averaged before the next stage.
 
@@ -42,7 +42,7 @@ _LOG_UNIT = 2.0**-28
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """Each of ``epochs`` passes masks a ``mask_rate`` of the tokens of every document.
+    """Each of ``epochs`` passes masks every token in turn, unless ``mask_rate`` is set below 1.
 
     A pass is cut into ``stages``, after each of which the replicas are averaged.
     """
@@ -50,7 +50,7 @@ class TrainingSettings:
     shape: WindowShape = WindowShape()
     epochs: int = 1
     stages: int = 3
-    mask_rate: float = 0.15
+    mask_rate: float = 1.0
     batch_tokens: int = 512
     learning_rate: float = 0.1
     seed: int = 0

@@ -3,8 +3,10 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from orthoweave.llm import pseudo_likelihood
 from orthoweave.llm.characters import split_words
 from orthoweave.llm.pseudo_likelihood import TrainingSettings, fit_masked_model, score_documents
 from orthoweave.llm.queries import pseudo_likelihood_scores
@@ -82,6 +84,15 @@ def test_replicas_learn_word_order_from_the_whole_corpus(spark):
     assert fluent < 2 and garbled > 20 and alien > 20
 
 
+def test_every_position_is_a_training_target_once(no_docs, monkeypatch):
+    settings, targets = TrainingSettings(SMALL, epochs=0), []
+    predictor = fit_masked_model(no_docs, settings).predictor
+    monkeypatch.setattr(WindowNetwork, "learn", lambda _, line, masked, __: targets.extend(masked))
+    batch = pa.record_batch({"text": [prose(n, 200) for n in range(10)]})
+    list(pseudo_likelihood._train_replica([batch], predictor, settings, stage=0))
+    assert len(targets) == len(set(targets)) == 2000
+
+
 def test_the_vocabulary_holds_the_commonest_words_of_all_documents(spark):
     texts = [prose(n, 200) for n in range(40)]
     docs = corpus(spark, list(enumerate(texts)))
