@@ -39,10 +39,11 @@ class SampleBounds:
 
 @dataclass(frozen=True)
 class Examples:
-    """The sample's whole ``texts`` and their ``labels``, and the rows of each label in all."""
+    """The sample's whole ``texts``, their ``labels`` and ``digests``; each label's rows in all."""
 
     texts: list[str]
     labels: list[Any]
+    digests: list[int]
     label_counts: Mapping[Any, int]
 
     @property
@@ -70,7 +71,7 @@ def draw_examples(labelled: DataFrame, docs: DataFrame, bounds: SampleBounds) ->
     """
     counts = dict(labelled.groupBy("label").count().collect())
     if not counts:
-        return Examples([], [], counts)
+        return Examples([], [], [], counts)
     label_rows = lookup(counts, F.col("label"))
     # A row's priority is the place that it can expect among the rows of its label.
     priority = uniform_draw("sample", "digest", "label") * label_rows
@@ -86,14 +87,15 @@ def draw_examples(labelled: DataFrame, docs: DataFrame, bounds: SampleBounds) ->
     )
     drawn = drawn.filter(np.cumsum(drawn["size"].to_numpy()) <= bounds.text_bytes)
     if not len(drawn):
-        return Examples([], [], counts)
+        return Examples([], [], [], counts)
 
     wanted = F.broadcast(docs.sparkSession.createDataFrame(drawn.select(["digest"])))
     texts = docs.select(text_digest(), text_or_empty().alias("text"))
     found = texts.join(wanted, "digest", "left_semi").distinct().toArrow()
     text_of = dict(zip(found["digest"].to_pylist(), found["text"].to_pylist(), strict=True))
-    sample = [text_of[digest] for digest in drawn["digest"].to_pylist()]
-    return Examples(sample, drawn["label"].to_pylist(), counts)
+    digests = drawn["digest"].to_pylist()
+    sample = [text_of[digest] for digest in digests]
+    return Examples(sample, drawn["label"].to_pylist(), digests, counts)
 
 
 def lookup(values: Mapping[Any, Any], key: Column) -> Column:

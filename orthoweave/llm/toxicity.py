@@ -1,14 +1,14 @@
 """Toxicity scores from a convolutional classifier, with a decision threshold per language.
 
 The score depends on the text alone. A classifier knows some languages better than others, though,
-so the score from which a document is flagged is chosen for each language, on all rows of a
-held-back share of the labels.
+so the score from which a document is flagged is chosen for each language, on all labelled rows
+whose text the classifier was not fitted on.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -68,14 +68,17 @@ def fit_toxicity_model(
     base_rate = (counts.get(1, 0) + 0.1) / (sum(counts.values()) + 1)
     network = train_network(examples.texts, examples.labels, base_rate, settings)
 
-    histograms = _score_histograms(
-        network,
-        docs.where(sample.holds_back(text_digest())),
-        labelled.where(F.col("label").isin(examples.calibration_labels)),
-    )
-    common = calibrated_threshold(sum(histograms.values(), _no_rows()), DEFAULT_THRESHOLD)
+    fitted = pa.table({"digest": pa.array(examples.digests, pa.int64())})
+    fitted = F.broadcast(docs.sparkSession.createDataFrame(fitted))
+    histograms = _score_histograms(network, docs, labelled.join(fitted, "digest", "left_anti"))
+    overall = sum(histograms.values(), _no_rows())
+    # The sample takes a larger share of the rarer label, so what it leaves is weighted back.
+    weights = np.array([counts.get(0, 0), counts.get(1, 0)]) / np.maximum(overall.sum(axis=1), 1)
+    common = calibrated_threshold(overall, DEFAULT_THRESHOLD, weights)
     histograms.pop(None, None)
-    thresholds = {lang: calibrated_threshold(rows, common) for lang, rows in histograms.items()}
+    thresholds = {
+        lang: calibrated_threshold(rows, common, weights) for lang, rows in histograms.items()
+    }
     return ToxicityModel(network, thresholds, common)
 
 
@@ -89,14 +92,18 @@ def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return scored.withColumn("flagged", F.col("score") >= F.col("threshold"))
 
 
-def calibrated_threshold(histogram: np.ndarray, fallback: float) -> float:
+def calibrated_threshold(
+    histogram: np.ndarray, fallback: float, weights: Sequence[float] | np.ndarray = (1, 1)
+) -> float:
     """The threshold with the best F1 score, drawn towards ``fallback`` where rows are few.
 
-    ``histogram`` counts the clean and the toxic rows per step of the score. Of equally good
-    thresholds the one nearest to ``fallback`` is taken.
+    ``histogram`` counts the clean and the toxic rows per step of the score, and ``weights`` says
+    how many rows a clean and a toxic one stand for in the F1 score. Of equally good thresholds the
+    one nearest to ``fallback`` is taken.
     """
     false_alarms, caught = np.cumsum(histogram[:, ::-1], axis=1)[:, ::-1]
-    f1 = 2 * caught / np.maximum(caught + false_alarms + caught[0], 1)
+    wrong, right = weights[0] * false_alarms, weights[1] * caught
+    f1 = 2 * right / np.maximum(right + wrong + right[0], 1)
     candidates = np.flatnonzero(f1 == f1.max()) / histogram.shape[1]
     best = candidates[np.abs(candidates - fallback).argmin()]
     evidence = min(caught[0], false_alarms[0])
@@ -115,11 +122,14 @@ def _no_rows() -> np.ndarray:
 
 
 def _score_histograms(
-    network: TextNetwork, held_back: DataFrame, labelled: DataFrame
+    network: TextNetwork, docs: DataFrame, labelled: DataFrame
 ) -> dict[str | None, np.ndarray]:
-    """Per language, the labelled rows among those held back, by label and step of the score."""
+    """Per language, the ``labelled`` rows by label and step of the score.
+
+    All documents are scored where they lie, as picking out the labelled ones would shuffle texts.
+    """
     step = F.least(F.floor(_score(network, "text") * _SCORE_STEPS), F.lit(_SCORE_STEPS - 1))
-    steps = held_back.select(text_digest(), step.alias("step")).distinct()
+    steps = docs.select(text_digest(), step.alias("step")).distinct()
     copies = labelled.groupBy("digest", "lang", "label").count()
     counted = copies.join(steps, "digest").groupBy("lang", "label", "step").sum("count")
     histograms = defaultdict(_no_rows)

@@ -1,10 +1,13 @@
 import random
+from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from orthoweave.llm import text_cnn
+from orthoweave.llm import text_cnn, toxicity
+from orthoweave.llm.examples import SampleBounds
 from orthoweave.llm.queries import toxicity_scores
 from orthoweave.llm.text_cnn import NetworkSettings, train_network
 from orthoweave.llm.toxicity import calibrated_threshold, fit_toxicity_model, score_documents
@@ -67,6 +70,29 @@ def test_a_language_moves_to_its_own_threshold_as_its_rows_grow():
     assert calibrated_threshold(histogram * 1000, 0.3) == pytest.approx(0.6, abs=0.001)
 
 
+def test_every_labelled_row_is_either_fitted_on_or_calibrated_on(spark, monkeypatch):
+    train, calibrate = Mock(wraps=train_network), Mock(wraps=calibrated_threshold)
+    monkeypatch.setattr(toxicity, "train_network", train)
+    monkeypatch.setattr(toxicity, "calibrated_threshold", calibrate)
+    rows = [(number, *example(number % 300)[1:]) for number in range(400)]
+    labelled = spark.createDataFrame(rows, "doc_id text lang toxic".split())
+    fit_toxicity_model(labelled, labelled, NetworkSettings(min_steps=1), SampleBounds(rows=40))
+
+    fitted = set(train.call_args.args[0])
+    left = Counter((lang, toxic) for _, text, lang, toxic in rows if text not in fitted)
+    overall, *by_language = (call.args[0].sum(axis=1) for call in calibrate.call_args_list)
+    expected = [(left[lang, 0], left[lang, 1]) for lang in INSULTS]
+    assert fitted and sorted(map(tuple, by_language)) == sorted(expected)
+    assert overall * calibrate.call_args.args[2] == pytest.approx([320, 80])
+
+
+def test_a_label_that_the_sample_thinned_out_keeps_its_weight():
+    histogram = np.zeros((2, 100), int)
+    histogram[0, 50], histogram[1, 40], histogram[1, 90] = 3000, 1000, 1000
+    assert calibrated_threshold(histogram, 0.3) > 0.5
+    assert calibrated_threshold(histogram, 0.3, weights=(1, 10)) == 0.3
+
+
 def test_odd_rows_are_labelled_learned_from_and_scored(spark, odd_docs):
     marks = [(0, 0), (1, 1), (12, 0), (100, 1), (101, None), (None, 1), (202, 1), (999, 1)]
     labels = spark.createDataFrame(marks, "doc_id int, toxic int")
