@@ -16,7 +16,7 @@ from orthoweave.operators.graph import (
     with_component,
 )
 from orthoweave.operators.groups import with_group_totals
-from orthoweave.operators.joins import many, one
+from orthoweave.operators.joins import many, one, shuffled
 from orthoweave.operators.star import Star
 from orthoweave.runtime.workspace import materialize
 from orthoweave.sources import HUMAN, MOUSE, SPECIES, Origin, Sources
@@ -69,7 +69,7 @@ def lethal_evidence_distance(
     """
     sources = Sources(spark, origin)
     lethal = materialize(lethal_mouse_genes(sources).toDF("source"), "lethal-genes")
-    links = _links(sources).attach("mouse_gene_id", one(lethal, "source")).rows
+    links = _links(sources).attach("mouse_gene_id", one(shuffled(lethal), "source")).rows
     searched = links.selectExpr("mouse_gene_id AS near", "human_gene_id AS far", "source")
 
     themselves = lethal.selectExpr("source AS node", "0 AS distance", "source")
@@ -80,12 +80,13 @@ def lethal_evidence_distance(
         "source AS lethal_gene_id",
     )
     genes = for_each_species(sources, lambda species: gene_ids(sources, species, "gene_id").rows)
-    return genes.join(found, ["species", "gene_id"], "left")
+    return genes.join(shuffled(found), ["species", "gene_id"], "left")
 
 
 def _links(sources: Sources) -> Star:
     """The distinct pairs of genes that both exist."""
     pairs = gene_pairs(sources)
     for species in SPECIES:
-        pairs = pairs.attach(species.gene_key, gene_ids(sources, species), "inner")
+        existing = shuffled(gene_ids(sources, species).rows)
+        pairs = pairs.attach(species.gene_key, one(existing, species.gene_key), "inner")
     return pairs

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from orthoweave.operators.graph_tasks import merge_linked_nodes, shorten_distances
 from orthoweave.operators.groups import with_group_totals
 from orthoweave.operators.hot_keys import find_hot_keys
-from orthoweave.operators.joins import JoinSide, many, one, skew_join
+from orthoweave.operators.joins import JoinSide, many, one, shuffled, skew_join
 from orthoweave.runtime.workspace import ScratchTables, materialize, materialize_counted
 
 # The links that a task is dealt on average: about 100 MB of working memory.
@@ -91,6 +91,7 @@ def nearest_sources(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame
     exchange what they improved. Then about a third of the nodes with few neighbours are bypassed by
     longer links, so a chain takes a number of passes that grows with the logarithm of its length.
     When nothing improves any more, the bypassed nodes get their distances from their neighbours.
+    All tables of the search grow with the graph, so none of them is broadcast.
     """
     with ScratchTables() as scratch:
         links, size = materialize_counted(links, "search")
@@ -155,7 +156,7 @@ def _labelled(arcs: DataFrame, labels: DataFrame) -> DataFrame:
 
     Both are stored tables, so adaptive execution can split the join where a hub crowds it.
     """
-    return arcs.join(labels, _NODE, "left")
+    return arcs.join(shuffled(labels), _NODE, "left")
 
 
 def _carried(arcs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -176,7 +177,7 @@ def _arcs_of_thin_nodes(arcs: DataFrame, seed: int) -> DataFrame:
     outranks = F.xxhash64(F.lit(seed), *_NODE) > F.xxhash64(F.lit(seed), *_NEIGHBOUR)
     is_thin = (F.count("*") <= _THIN_DEGREE) & F.every(outranks)
     nodes = arcs.groupBy(*_NODE).agg(is_thin.alias("thin"))
-    return arcs.join(materialize(nodes.where("thin"), "search"), _NODE, "left_semi")
+    return arcs.join(shuffled(materialize(nodes.where("thin"), "search")), _NODE, "left_semi")
 
 
 def _bypass(arcs: DataFrame, spokes: DataFrame) -> DataFrame:
@@ -185,11 +186,11 @@ def _bypass(arcs: DataFrame, spokes: DataFrame) -> DataFrame:
         *_NODE, "neighbour_far AS other_far", "neighbour AS other", "length AS further"
     )
     direct = (
-        spokes.join(others, _NODE)
+        spokes.join(shuffled(others), _NODE)
         .where("neighbour_far <> other_far OR neighbour <> other")
         .selectExpr("other_far AS far", "other AS node", *_NEIGHBOUR, "length + further AS length")
     )
-    kept = arcs.join(_both_ways(spokes), [*_NODE, *_NEIGHBOUR], "left_anti")
+    kept = arcs.join(shuffled(_both_ways(spokes)), [*_NODE, *_NEIGHBOUR], "left_anti")
     shortest = F.min("length").alias("length")
     return kept.unionByName(direct).groupBy(*_NODE, *_NEIGHBOUR).agg(shortest)
 

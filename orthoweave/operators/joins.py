@@ -64,6 +64,14 @@ def many(
     return JoinSide(rows, key, tuple(spread_by), find_hot_keys(rows if like is None else like, key))
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Have the next join of ``rows`` shuffle its sides, so that neither passes through the driver.
+
+    Spark broadcasts by the size of the files, and ids compress so well that millions look small.
+    """
+    return rows.hint("merge")
+
+
 def skew_join(left: JoinSide, right: JoinSide, how: str = "left") -> DataFrame:
     """Equi-join two sides ("inner", "left" or "full"), spreading hot and null keys over tasks.
 

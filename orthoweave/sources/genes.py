@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orthoweave.functions.text import fold_name, is_filled
 from orthoweave.operators.columns import stack
-from orthoweave.operators.joins import JoinSide, one
+from orthoweave.operators.joins import JoinSide, one, shuffled
 from orthoweave.operators.star import Star
 from orthoweave.runtime.threads import run_together
 from orthoweave.sources.reader import Sources
@@ -93,7 +93,7 @@ def lethal_mouse_genes(sources: Sources) -> DataFrame:
     """``mouse_gene_id`` of the existing genes with an adult test whose category is 'lethal'."""
     tests = sources.plain("combined_adult_viability")
     lethal = tests.where(F.col("category") == "lethal").select("mouse_gene_id").distinct()
-    return lethal.join(gene_ids(sources, MOUSE).rows, "mouse_gene_id")
+    return lethal.join(shuffled(gene_ids(sources, MOUSE).rows), "mouse_gene_id")
 
 
 def human_gene_bins(sources: Sources) -> DataFrame:

@@ -3,6 +3,7 @@ from collections import defaultdict
 from itertools import count, pairwise
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from orthoweave.graphs import sql
 from orthoweave.graphs.families import lethal_evidence_distance
@@ -100,6 +101,30 @@ def test_lethal_evidence_is_carried_along_a_chain_of_any_length(spark, tmp_path)
     assert_same_rows(lethal_evidence_distance(spark, folder), expected)
 
 
+def test_no_step_of_the_distance_search_broadcasts_a_table(spark, tmp_path, monkeypatch):
+    genes = [{"id": number} for number in range(12)]
+    pairs = [(number + step, number) for number in range(12) for step in (0, 1)]
+    folder = write_extracts(
+        tmp_path,
+        mouse_gene=genes,
+        human_gene=genes,
+        ortholog=numbered("mouse_gene_id human_gene_id", pairs),
+        viability=records("id stage mouse_gene_id category", (1, "adult", 0, "lethal")),
+    )
+    steps, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, path):
+        steps.append(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    distances = lethal_evidence_distance(spark, folder, task_links=20)
+    assert_matches_sql(distances, folder, sql.LETHAL_EVIDENCE_DISTANCE)
+    plans = [step._jdf.queryExecution().executedPlan().toString() for step in [*steps, distances]]
+    assert any("LeftAnti" in plan for plan in plans), "no node was bypassed"
+    assert not any("BroadcastExchange" in plan for plan in plans)
+
+
 def test_a_family_too_large_for_a_task_gives_the_same_distances(spark, odd_extracts):
     distances = lethal_evidence_distance(spark, odd_extracts, task_links=8)
     assert_matches_sql(distances, odd_extracts, sql.LETHAL_EVIDENCE_DISTANCE)
