@@ -77,15 +77,15 @@ def split_words(texts: Sequence[str], at_symbols: bool = True) -> Words:
         runs = np.minimum(kinds, DIGIT if at_symbols else SYMBOL) + (kinds == IDEOGRAPH)
         edges = np.flatnonzero((runs[1:] != runs[:-1]) | (kinds[1:] == IDEOGRAPH)) + 1
         starts, stops = np.append(0, edges), np.append(edges, len(codes))
-        is_word = kinds[starts] != SPACE
-        starts, stops = starts[is_word], stops[is_word]
+        words = np.flatnonzero(kinds.take(starts) != SPACE)
+        starts, stops = starts.take(words), stops.take(words)
 
         # A polynomial hash of any range is a difference of these sums, shifted to a common place.
         sums = np.zeros(len(codes) + 1, np.uint64)
         np.cumsum(codes * powers[: len(codes)], out=sums[1:])
-        before, shift = sums[starts], powers[_SEGMENT_LENGTH - 1 - starts]
-        whole = (sums[stops] - before) * shift
-        stem = (sums[np.minimum(stops, starts + STEM_LENGTH)] - before) * shift
+        before, shift = sums.take(starts), powers.take(_SEGMENT_LENGTH - 1 - starts)
+        whole = (sums.take(stops) - before) * shift
+        stem = (sums.take(np.minimum(stops, starts + STEM_LENGTH)) - before) * shift
         found.append((scrambled(whole), scrambled(~stem), starts + offset))
     hashes, stems, starts = map(np.concatenate, zip(*found))
     return Words(hashes, stems, np.searchsorted(starts, bounds_of([len(text) for text in texts])))

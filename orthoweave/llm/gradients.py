@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 import numpy as np
 
+_CACHE_LINE = 64
+
 
 class Adagrad:
     """Moves ``weights`` in place, each by a step that shrinks with the gradients it has had."""
@@ -11,7 +15,7 @@ class Adagrad:
     def __init__(self, weights: np.ndarray, rate: float, caution: float):
         """``caution`` counts as squared gradient already seen, and keeps the first steps short."""
         self._weights, self._rate = weights, rate
-        self._squares = np.full_like(weights, caution)
+        self._squares = aligned_copy(np.full_like(weights, caution))
 
     def step(self, gradient: np.ndarray) -> None:
         self._squares += gradient**2
@@ -25,3 +29,59 @@ class Adagrad:
         rows, gradient = rows[firsts], np.add.reduceat(gradients.take(order, axis=0), firsts)
         self._squares[rows] = squares = self._squares.take(rows, axis=0) + gradient**2
         self._weights[rows] -= self._rate * gradient / np.sqrt(squares)
+
+
+class TableAdagrad(Adagrad):
+    """Adagrad for a table of which every step names thousands of rows; they are never sorted."""
+
+    def __init__(self, weights: np.ndarray, rate: float, caution: float):
+        super().__init__(weights, rate, caution)
+        self._mention = np.zeros(len(weights), np.int32)
+        # Two neighbouring gradients are added as one complex number, which halves the lookups.
+        is_even = weights.shape[1] % 2 == 0
+        self._cell = np.result_type(weights, np.complex64) if is_even else weights.dtype
+        self._cells = np.zeros((0, 0), np.intp)
+
+    def step_rows(self, rows: np.ndarray, gradients: np.ndarray) -> None:
+        """As for any table, but ``gradients`` must be of the weights' type, and is overwritten."""
+        rows, gradient = self._sums_by_row(rows, np.ascontiguousarray(gradients))
+        squares = self._squares.take(rows, axis=0)
+        squares += np.square(gradient)
+        put_rows(self._squares, rows, squares)
+        gradient *= self._rate
+        gradient /= np.sqrt(squares, out=squares)
+        moved = np.subtract(self._weights.take(rows, axis=0), gradient, out=gradient)
+        put_rows(self._weights, rows, moved)
+
+    def _sums_by_row(self, rows: np.ndarray, gradients: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The distinct rows and their gradients, which are summed at one mention of each row."""
+        cells = gradients.view(self._cell)
+        if len(cells) > len(self._cells):
+            self._cells = np.arange(2 * cells.size).reshape(-1, cells.shape[1])
+        mentions = np.arange(len(rows), dtype=np.int32)
+        self._mention[rows] = mentions
+        chosen = self._mention.take(rows)
+        (kept,), (repeats,) = (chosen == mentions).nonzero(), (chosen != mentions).nonzero()
+        sums_at = self._cells.take(chosen.take(repeats), axis=0)
+        np.add.at(cells.ravel(), sums_at.ravel(), cells.take(repeats, axis=0).ravel())
+        return rows.take(kept), gradients.take(kept, axis=0)
+
+
+def put_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """``table[rows] = values`` for tables of one type, but faster: a row is copied as one item."""
+    whole_row = _item_of(table.shape[1] * table.itemsize)
+    table.view(whole_row).put(rows, values.view(whole_row))
+
+
+def aligned_copy(values: np.ndarray) -> np.ndarray:
+    """A copy that starts at a cache line, so that reading a row touches as few as it can."""
+    room = np.empty(values.nbytes + _CACHE_LINE, np.uint8)
+    start = -room.ctypes.data % _CACHE_LINE
+    copy = room[start : start + values.nbytes].view(values.dtype).reshape(values.shape)
+    copy[...] = values
+    return copy
+
+
+@cache
+def _item_of(size: int) -> np.dtype:
+    return np.dtype((np.void, size))

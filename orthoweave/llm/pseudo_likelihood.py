@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from orthoweave.llm.batches import binary_array, map_texts, text_portions
 from orthoweave.llm.characters import Words, split_words
+from orthoweave.llm.gradients import aligned_copy
 from orthoweave.llm.window_network import RARE, WindowNetwork, WindowShape
 from orthoweave.runtime.workspace import materialize
 
@@ -201,14 +202,14 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _train_replica(
     batches: Iterable[pa.RecordBatch], model: WordPredictor, settings: TrainingSettings, stage: int
 ) -> Iterator[pa.RecordBatch]:
-    network, examples = WindowNetwork(model.shape, model.weights.copy()), 0
-    optimisers = network.optimisers(settings.learning_rate / math.sqrt(1 + stage))
+    network, examples = WindowNetwork(model.shape, aligned_copy(model.weights)), 0
+    rate = settings.learning_rate / math.sqrt(1 + stage)
+    optimisers = network.optimisers(rate, settings.batch_tokens)
     random = np.random.default_rng([settings.seed, stage])
     for words in map(_words, _portions(batches)):
         line, places = network.with_margins(model.tokens(words), words.bounds)
         masked = random.permutation(places[random.random(len(places)) < settings.mask_rate])
-        for start in range(0, len(masked), settings.batch_tokens):
-            network.learn(line, masked[start : start + settings.batch_tokens], optimisers)
+        network.learn(line, masked, optimisers)
         examples += len(masked)
     if examples:
         change = (network.weights - model.weights).astype(np.float16)

@@ -12,18 +12,23 @@ more digits, as its hashed class.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
 from orthoweave.llm.batches import bounds_of
-from orthoweave.llm.gradients import Adagrad
+from orthoweave.llm.gradients import Adagrad, TableAdagrad, put_rows
 
 DIGITS = 3
 # The token whose probability the classes of all negative tokens divide among themselves.
 RARE = 0
 
 _TOKENS_AT_ONCE = 1024
+# The rows that a batch reads do not depend on the weights, so they are found for many together.
+_TOKENS_LOOKED_UP_AT_ONCE = 2**15
 # Logits within this bound cannot overflow a single-precision softmax.
 _LOGIT_BOUND = 40
 
@@ -42,18 +47,14 @@ class WindowShape:
         return self.base**DIGITS
 
     @property
-    def layers(self) -> list[tuple[int, int]]:
+    def layers(self) -> list[tuple[int, ...]]:
         """Embeddings of tokens, margin and hashes; hidden weights and bias; and both outputs."""
-        output = [
-            (self.hidden, DIGITS * self.base),
-            (sum(self.base**digit for digit in range(DIGITS)), self.base),
-        ]
         return [
             (2 * self.vocabulary + 1, self.dimensions),
             (2 * self.reach * self.dimensions, self.hidden),
             (1, self.hidden),
-            *output,
-            *output,
+            (2, DIGITS, self.hidden, self.base),
+            (2 * sum(self.base**digit for digit in range(DIGITS)), self.base),
         ]
 
     def classes(self, tokens: np.ndarray) -> np.ndarray:
@@ -61,6 +62,23 @@ class WindowShape:
         return ~tokens % self.vocabulary
 
 
+class Optimisers(NamedTuple):
+    """What moves the layers after every ``batch_tokens``; ``dense`` has all but the two tables."""
+
+    embeddings: Adagrad
+    dense: Adagrad
+    biases: Adagrad
+    batch_tokens: int
+
+
+class _Targets(NamedTuple):
+    """A batch's tokens and then the classes of its ``rare`` ones, as rows of biases and digits."""
+
+    rare: np.ndarray
+    rows: np.ndarray
+    digits: np.ndarray
+
+
 class WindowNetwork:
     """The layers, as views of one vector of ``weights`` that is easy to copy and to average."""
 
@@ -69,11 +87,11 @@ class WindowNetwork:
         parts = np.split(weights, bounds_of([math.prod(layer) for layer in shape.layers])[1:-1])
         self._layers = [part.reshape(layer) for part, layer in zip(parts, shape.layers)]
         self._embeddings, self._hidden, self._hidden_bias = self._layers[:3]
-        self._outputs = self._layers[3:5], self._layers[5:]
-        # Per token: its digits, and for each the row of biases that the digits before it select.
-        leading = np.arange(shape.vocabulary)[:, None] // shape.base ** np.arange(DIGITS)[::-1]
-        self._digits = leading % shape.base
-        self._bias_rows = leading // shape.base + bounds_of(shape.base ** np.arange(DIGITS - 1))
+        self._outputs, self._biases = self._layers[3:]
+        self._offsets = [*range(-shape.reach, 0), *range(1, shape.reach + 1)]
+        # Each digit has its own rows of biases, of which the digits before it select one.
+        self._first_rows = bounds_of(shape.base ** np.arange(DIGITS - 1)).tolist()
+        self._ones = np.ones(shape.base, weights.dtype)
 
     @classmethod
     def untrained(cls, shape: WindowShape, counts: np.ndarray, seed: int) -> WindowNetwork:
@@ -87,7 +105,7 @@ class WindowNetwork:
         numbered[:] = random.normal(0, 0.3, numbered.shape)
         network._hidden[:] = random.normal(0, len(network._hidden) ** -0.5, network._hidden.shape)
         counts = np.pad(counts, (0, 2 * shape.vocabulary - len(counts))) + 1 / shape.vocabulary
-        for (_, biases), own in zip(network._outputs, np.split(counts, 2)):
+        for biases, own in zip(np.split(network._biases, 2), np.split(counts, 2)):
             levels = [own.reshape(shape.base**n, shape.base, -1).sum(axis=2) for n in range(DIGITS)]
             branches = np.vstack(levels)
             biases[:] = np.log(branches / branches.sum(axis=1, keepdims=True))
@@ -103,64 +121,146 @@ class WindowNetwork:
 
     def log_probabilities(self, line: np.ndarray, places: np.ndarray) -> np.ndarray:
         """For each place, the log probability of its token or class when only it is masked."""
-        result = np.zeros(len(places))
-        for start in range(0, len(places), _TOKENS_AT_ONCE):
-            masked = places[start : start + _TOKENS_AT_ONCE]
-            *_, hidden = self._read_context(line, masked)
-            for output, (which, targets) in zip(self._outputs, self._targets(line[masked])):
-                odds, totals, right = self._predict(hidden[which], targets, *output)
-                by_digit = np.log(odds.ravel().take(right) / totals).reshape(-1, DIGITS)
-                result[start : start + len(masked)][which] += by_digit @ np.ones(DIGITS)
-        return result
-
-    def optimisers(self, rate: float) -> list[Adagrad]:
-        return [Adagrad(layer, rate, caution=10.0) for layer in self._layers]
-
-    def learn(self, line: np.ndarray, masked: np.ndarray, optimisers: list[Adagrad]) -> None:
-        """One step of backpropagation towards predicting the tokens at the ``masked`` places."""
-        rows, rare, seen, hidden = self._read_context(line, masked)
-        to_hidden = np.zeros_like(hidden)
-        outputs = zip(self._outputs, (optimisers[3:5], optimisers[5:]), self._targets(line[masked]))
-        for (weights, biases), (of_weights, of_biases), (which, targets) in outputs:
-            odds, totals, right = self._predict(hidden[which], targets, weights, biases)
-            error = odds / totals[:, None]
-            error.ravel()[right] -= 1
-            to_logits = error.reshape(-1, weights.shape[1])
-            to_hidden[which] += to_logits @ weights.T
-            of_weights.step(hidden[which].T @ to_logits)
-            of_biases.step_rows(self._bias_rows.take(targets, axis=0).ravel(), error)
-        to_hidden *= np.abs(hidden) < 1
-        to_context = (to_hidden @ self._hidden.T).reshape(-1, self.shape.dimensions)
-
-        embeddings, hidden_weights, hidden_bias = optimisers[:3]
-        embeddings.step_rows(rows, np.vstack([to_context, *[to_context[rare]] * 2]))
-        hidden_weights.step(seen.T @ to_hidden)
-        hidden_bias.step(to_hidden.sum(axis=0))
-
-    def _read_context(self, line: np.ndarray, masked: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The rows of embeddings that are read, which neighbours are rare, and the two layers."""
-        reach, vocabulary = self.shape.reach, self.shape.vocabulary
-        context = line.take(masked[:, None] + [*range(-reach, 0), *range(1, reach + 1)]).ravel()
-        numbered, rare = np.maximum(context, RARE), np.flatnonzero(context < 0)
-        first, second = (part + vocabulary + 1 for part in np.divmod(~context[rare], vocabulary))
-        seen = self._embeddings.take(numbered, axis=0)
-        seen[rare] += self._embeddings.take(first, axis=0) + self._embeddings.take(second, axis=0)
-        seen = seen.reshape(len(masked), -1)
-        hidden = np.clip(seen @ self._hidden + self._hidden_bias, -1, 1)
-        return np.concatenate([numbered, first, second]), rare, seen, hidden
-
-    def _targets(self, tokens: np.ndarray) -> list[tuple[slice | np.ndarray, np.ndarray]]:
-        """For each output, which of the tokens it predicts, and as what numbers."""
+        result, reach = [np.zeros(0)], self.shape.reach
+        for masked in _pieces(places, _TOKENS_LOOKED_UP_AT_ONCE):
+            # The windows overlap, so each token of their stretch is embedded only once.
+            first = masked.min() - reach
+            stretch = line[first : masked.max() + reach + 1]
+            vectors = self._embed(*next(self._lookups(stretch, len(stretch))))
+            windows = _pieces(self._neighbours(masked - first), _TOKENS_AT_ONCE)
+            for around, targets in zip(windows, self._targets(line.take(masked), _TOKENS_AT_ONCE)):
+                odds, right = self._predict(self._activate(vectors.take(around, axis=0)), targets)
+                by_digit = np.log(odds.take(right).reshape(DIGITS, -1) / (odds @ self._ones))
+                by_target = by_digit.astype(np.float64).sum(axis=0)
+                by_target[targets.rare] += by_target[len(around) :]
+                result.append(by_target[: len(around)])
+        return np.concatenate(result)
+
+    def optimisers(self, rate: float, batch_tokens: int = _TOKENS_AT_ONCE) -> Optimisers:
+        dense = self.weights[self._embeddings.size : -self._biases.size]
+        parts = (TableAdagrad, self._embeddings), (Adagrad, dense), (TableAdagrad, self._biases)
+        return Optimisers(*(kind(part, rate, caution=10.0) for kind, part in parts), batch_tokens)
+
+    def learn(self, line: np.ndarray, masked: np.ndarray, optimisers: Optimisers) -> None:
+        """Learn to predict the tokens at the ``masked`` places, by one step for each batch."""
+        size = optimisers.batch_tokens
+        for places in _pieces(masked, size * math.ceil(_TOKENS_LOOKED_UP_AT_ONCE / size)):
+            context = line.take(self._neighbours(places)).ravel()
+            lookups = self._lookups(context, size * len(self._offsets))
+            for (rows, rare), targets in zip(lookups, self._targets(line.take(places), size)):
+                self._step(rows, rare, targets, optimisers)
+
+    def _step(
+        self, rows: np.ndarray, rare: np.ndarray, targets: _Targets, optimisers: Optimisers
+    ) -> None:
+        """Backpropagation. Gradients overwrite their values, so that it stays in the CPU cache."""
+        vectors, dimensions = self._embed(rows, rare), self.shape.dimensions
+        neighbours = len(rows) - 2 * len(rare)
+        seen = vectors[:neighbours].reshape(-1, len(self._offsets), dimensions)
+        hidden = self._activate(seen)
+        to_hidden, to_outputs = self._correct_outputs(hidden, targets, optimisers.biases)
+        to_hidden *= np.abs(hidden, out=hidden) < 1
+
+        gradients = [seen.transpose(1, 2, 0) @ to_hidden, _sum_of_rows(to_hidden), *to_outputs]
+        np.matmul(to_hidden, self._hidden.T, out=seen.reshape(len(hidden), -1))
+        optimisers.dense.step(np.concatenate(gradients, axis=None))
+        vectors[neighbours:].reshape(2, -1, dimensions)[:] = vectors.take(rare, axis=0)
+        optimisers.embeddings.step_rows(rows, vectors)
+
+    def _correct_outputs(
+        self, hidden: np.ndarray, targets: _Targets, biases: Adagrad
+    ) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Move the outputs' biases; give the gradients of ``hidden`` and of their weights."""
+        error, right = self._predict(hidden, targets)
+        error *= np.reciprocal(error @ self._ones).repeat(self.shape.base).reshape(error.shape)
+        error.ravel()[right] -= 1
+        to_token, to_class, rare = error[:, : len(hidden)], error[:, len(hidden) :], targets.rare
+        of_token, of_class = self._outputs.mT.copy()
+        to_hidden = np.add.reduce(to_token @ of_token)
+        put_rows(to_hidden, rare, to_hidden.take(rare, axis=0) + np.add.reduce(to_class @ of_class))
+        to_outputs = [hidden.T @ to_token, hidden.take(rare, axis=0).T @ to_class]
+
+        # All tokens share the biases of their first digit, so the last one can carry the sum.
+        last = len(hidden) - 1
+        to_token[0, last] = _sum_of_rows(to_token[0])
+        biases.step_rows(targets.rows.ravel()[last:], error.reshape(-1, self.shape.base)[last:])
+        return to_hidden, to_outputs
+
+    def _neighbours(self, masked: np.ndarray) -> np.ndarray:
+        """The places around each masked one."""
+        return np.stack([masked + offset for offset in self._offsets], axis=1)
+
+    def _lookups(self, tokens: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For every ``size`` tokens: the rows of embeddings that they read, and which are rare.
+
+        A row for each token comes first, then the first and the second hashed rows of rare ones.
+        """
+        vocabulary, rare = self.shape.vocabulary, np.flatnonzero(tokens < 0)
+        numbered, hashes = np.maximum(tokens, RARE), ~tokens.take(rare)
+        first, second = (part + vocabulary + 1 for part in _divided(hashes, vocabulary))
+        for batch, hashed, places in _batches(len(tokens), rare, size):
+            yield np.concatenate([numbered[batch], first[hashed], second[hashed]]), places
+
+    def _targets(self, tokens: np.ndarray, size: int) -> Iterator[_Targets]:
+        """What there is to predict for every ``size`` tokens."""
         rare = np.flatnonzero(tokens < 0)
-        return [(slice(None), np.maximum(tokens, RARE)), (rare, self.shape.classes(tokens[rare]))]
-
-    def _predict(
-        self, hidden: np.ndarray, targets: np.ndarray, weights: np.ndarray, biases: np.ndarray
-    ) -> tuple[np.ndarray, ...]:
-        """Per digit of the targets: the odds, their sum, and where the true one lies."""
-        base = self.shape.base
-        odds = (hidden @ weights).reshape(-1, base)
-        odds += biases.take(self._bias_rows.take(targets, axis=0).ravel(), axis=0)
-        np.exp(np.clip(odds, -_LOGIT_BOUND, _LOGIT_BOUND, out=odds), out=odds)
-        right = np.arange(len(odds)) * base + self._digits.take(targets, axis=0).ravel()
-        return odds, odds @ np.ones(base, odds.dtype), right
+        numbers = np.concatenate([np.maximum(tokens, RARE), self.shape.classes(tokens.take(rare))])
+        rows, digits = both = np.empty((2, DIGITS, len(numbers)), np.intp)
+        for digit in reversed(range(DIGITS)):
+            numbers, digits[digit] = _divided(numbers, self.shape.base)
+            np.add(numbers, self._first_rows[digit], out=rows[digit])
+        rows[:, len(tokens) :] += len(self._biases) // 2
+        of_tokens, of_classes = both[..., : len(tokens)], both[..., len(tokens) :]
+        for batch, classes, places in _batches(len(tokens), rare, size):
+            own = np.concatenate([of_tokens[..., batch], of_classes[..., classes]], axis=2)
+            yield _Targets(places, own[0], own[1])
+
+    def _embed(self, rows: np.ndarray, rare: np.ndarray) -> np.ndarray:
+        """The vectors of ``rows``, with the hashed ones added to those of their ``rare`` tokens."""
+        vectors = self._embeddings.take(rows, axis=0)
+        hashed = vectors[len(rows) - 2 * len(rare) :]
+        whole = hashed[: len(rare)] + hashed[len(rare) :]
+        whole += vectors.take(rare, axis=0)
+        put_rows(vectors, rare, whole)
+        return vectors
+
+    def _activate(self, seen: np.ndarray) -> np.ndarray:
+        """The hidden layer of each window, from the vectors of its tokens."""
+        hidden = seen.reshape(len(seen), -1) @ self._hidden
+        hidden += self._hidden_bias.repeat(len(hidden), axis=0)
+        return hidden.clip(-1, 1, out=hidden)
+
+    def _predict(self, hidden: np.ndarray, targets: _Targets) -> tuple[np.ndarray, np.ndarray]:
+        """Per digit and target: the odds of each value, and where among all the true one lies."""
+        size, base = len(hidden), self.shape.base
+        logits = np.empty((*targets.rows.shape, base), hidden.dtype)
+        np.matmul(hidden, self._outputs[0], out=logits[:, :size])
+        np.matmul(hidden.take(targets.rare, axis=0), self._outputs[1], out=logits[:, size:])
+        for digit in range(DIGITS):
+            logits[digit] += self._biases.take(targets.rows[digit], axis=0)
+        if max(logits.max(), -logits.min()) > _LOGIT_BOUND:
+            logits.clip(-_LOGIT_BOUND, _LOGIT_BOUND, out=logits)
+        return np.exp(logits, out=logits), np.arange(0, logits.size, base) + targets.digits.ravel()
+
+
+def _pieces(values: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    return (values[start : start + size] for start in range(0, len(values), size))
+
+
+def _batches(tokens: int, rare: np.ndarray, size: int) -> Iterator[tuple[slice, slice, np.ndarray]]:
+    """Each batch's part of the tokens and of the ``rare`` ones, and the places of these in it."""
+    starts, (_, places) = range(0, tokens, size), _divided(rare, size)
+    bounds = [*np.searchsorted(rare, starts).tolist(), len(rare)]
+    for start, (first, last) in zip(starts, pairwise(bounds)):
+        yield slice(start, start + size), slice(first, last), places[first:last]
+
+
+def _divided(numbers: np.ndarray, divisor: int) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``divmod``, of which NumPy has no vectorised form."""
+    quotients = numbers // divisor
+    return quotients, numbers - quotients * divisor
+
+
+def _sum_of_rows(values: np.ndarray) -> np.ndarray:
+    """For short rows, a product is several times faster than ``sum``."""
+    return np.ones(len(values), values.dtype) @ values

@@ -8,6 +8,7 @@ import pytest
 
 from orthoweave.llm import pseudo_likelihood
 from orthoweave.llm.characters import split_words
+from orthoweave.llm.gradients import Adagrad, TableAdagrad
 from orthoweave.llm.pseudo_likelihood import TrainingSettings, fit_masked_model, score_documents
 from orthoweave.llm.queries import pseudo_likelihood_scores
 from orthoweave.llm.window_network import WindowNetwork, WindowShape
@@ -74,6 +75,46 @@ def test_learning_follows_the_gradient_of_the_log_likelihood(network, tokens):
         assert step == pytest.approx(slope / math.sqrt(10 + slope**2), abs=1e-5)
 
 
+@pytest.mark.parametrize("width", [1, 5, 16])
+def test_a_table_takes_the_same_steps_as_dense_weights(width):
+    generator = np.random.default_rng(0)
+    table, dense = np.ones((2, 50, width), np.float32)
+    of_table, of_dense = TableAdagrad(table, 0.1, 10), Adagrad(dense, 0.1, 10)
+    for mentions in (1, 30, 400, 30):
+        rows = generator.integers(0, 40, mentions)
+        gradients = generator.standard_normal((mentions, width), np.float32)
+        of_dense.step(np.eye(50, dtype=np.float32)[rows].T @ gradients)
+        of_table.step_rows(rows, gradients)
+    assert table == pytest.approx(dense, abs=1e-6)
+
+
+def test_batches_that_are_looked_up_together_are_learned_one_by_one(network):
+    tokens = np.random.default_rng(0).integers(-30, SMALL.vocabulary, 40_001)
+    line, places = network.with_margins(tokens, np.array([0, 7, 7, len(tokens)]))
+    stepwise = WindowNetwork(SMALL, network.weights.copy())
+    optimisers = stepwise.optimisers(0.1, batch_tokens=100)
+    for start in range(0, len(places), 100):
+        stepwise.learn(line, places[start : start + 100], optimisers)
+    network.learn(line, places, network.optimisers(0.1, batch_tokens=100))
+    assert network.weights == pytest.approx(stepwise.weights)
+
+
+def test_scoring_reads_an_embedding_once_and_not_for_every_window(network):
+    read = []
+
+    class CountedTable(np.ndarray):
+        def take(self, rows, axis):
+            read.append(len(rows))
+            return np.asarray(self).take(rows, axis)
+
+    tokens = np.random.default_rng(0).integers(-30, SMALL.vocabulary, 40_001)
+    line, places = network.with_margins(tokens, np.array([0, len(tokens)]))
+    singly = [network.log_probabilities(line, place)[0] for place in places[::500, None]]
+    network._embeddings = network._embeddings.view(CountedTable)
+    assert network.log_probabilities(line, places)[::500] == pytest.approx(singly)
+    assert sum(read) == pytest.approx(len(tokens) + 2 * np.sum(tokens < 0), rel=0.01)
+
+
 def test_replicas_learn_word_order_from_the_whole_corpus(spark):
     docs = corpus(spark, [(n, " ".join(counting(n))) for n in range(400)])
     model = fit_masked_model(docs, TrainingSettings(SMALL, mask_rate=1, batch_tokens=64))
