@@ -63,11 +63,11 @@ def scrambled(values: np.ndarray) -> np.ndarray:
     return (values ^ (values >> np.uint64(32))) * _MULTIPLIER
 
 
-def split_words(texts: Sequence[str], at_symbols: bool = True) -> Words:
+def split_words(texts: Sequence[str], at_symbols: bool = True, stems: bool = True) -> Words:
     """Split texts, in lower case, into runs of letters and digits and runs of symbols.
 
     Without ``at_symbols``, symbols stay part of the word that they touch. Scripts that are written
-    without spaces give a word per ideograph.
+    without spaces give a word per ideograph. Without ``stems``, the result's stems are empty.
     """
     texts = [f" {text.lower()}" for text in texts]
     powers = np.cumprod(np.full(_SEGMENT_LENGTH, _MULTIPLIER))
@@ -85,10 +85,12 @@ def split_words(texts: Sequence[str], at_symbols: bool = True) -> Words:
         np.cumsum(codes * powers[: len(codes)], out=sums[1:])
         before, shift = sums.take(starts), powers.take(_SEGMENT_LENGTH - 1 - starts)
         whole = (sums.take(stops) - before) * shift
-        stem = (sums.take(np.minimum(stops, starts + STEM_LENGTH)) - before) * shift
+        stem = whole[:0]
+        if stems:
+            stem = (sums.take(np.minimum(stops, starts + STEM_LENGTH)) - before) * shift
         found.append((scrambled(whole), scrambled(~stem), starts + offset))
-    hashes, stems, starts = map(np.concatenate, zip(*found))
-    return Words(hashes, stems, np.searchsorted(starts, bounds_of([len(text) for text in texts])))
+    *hashes, starts = map(np.concatenate, zip(*found))
+    return Words(*hashes, np.searchsorted(starts, bounds_of([len(text) for text in texts])))
 
 
 def _segments(text: str) -> Iterator[tuple[int, str]]:

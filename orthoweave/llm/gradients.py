@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from functools import cache
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
@@ -31,20 +33,59 @@ class Adagrad:
         self._weights[rows] -= self._rate * gradient / np.sqrt(squares)
 
 
+class Mentions(NamedTuple):
+    """A step's distinct ``rows``, a gradient of each, and the others with the cells they add to."""
+
+    rows: np.ndarray
+    firsts: np.ndarray
+    repeats: np.ndarray
+    cells: np.ndarray
+
+
 class TableAdagrad(Adagrad):
-    """Adagrad for a table of which every step names thousands of rows; they are never sorted."""
+    """Adagrad for a table of which every step names thousands of rows."""
 
     def __init__(self, weights: np.ndarray, rate: float, caution: float):
         super().__init__(weights, rate, caution)
-        self._mention = np.zeros(len(weights), np.int32)
         # Two neighbouring gradients are added as one complex number, which halves the lookups.
         is_even = weights.shape[1] % 2 == 0
         self._cell = np.result_type(weights, np.complex64) if is_even else weights.dtype
-        self._cells = np.zeros((0, 0), np.intp)
 
     def step_rows(self, rows: np.ndarray, gradients: np.ndarray) -> None:
-        """As for any table, but ``gradients`` must be of the weights' type, and is overwritten."""
-        rows, gradient = self._sums_by_row(rows, np.ascontiguousarray(gradients))
+        """As for any table, but ``gradients`` must be of the weights' type."""
+        (mentions,) = self.group(rows, np.arange(len(rows)), np.array([0, len(rows)]))
+        self.step_grouped(mentions, gradients)
+
+    def group(self, rows: np.ndarray, sources: np.ndarray, bounds: np.ndarray) -> list[Mentions]:
+        """Prepare a step between each two ``bounds``; ``sources`` say where its gradients will lie.
+
+        This needs no weights, and is much cheaper for many steps at once than within each.
+        """
+        rows, sources = _sorted_in_steps(rows, sources, bounds)
+        is_first = np.empty(len(rows) + 1, bool)
+        np.not_equal(rows[1:], rows[:-1], out=is_first[1:-1])
+        is_first[bounds] = True
+        firsts, repeats = np.flatnonzero(is_first[:-1]), np.flatnonzero(~is_first)
+        of_firsts, of_repeats = firsts.searchsorted(bounds), repeats.searchsorted(bounds)
+
+        # A repeat adds to the last first mention before it, counted from the start of its step.
+        sums_at = repeats - np.arange(1, len(repeats) + 1)
+        sums_at -= of_firsts[:-1].repeat(np.diff(of_repeats))
+        width = self._weights.view(self._cell).shape[1]
+        cells = np.arange(np.diff(of_firsts).max() * width).reshape(-1, width).take(sums_at, axis=0)
+
+        rows = rows.take(firsts).astype(np.intp)
+        firsts, repeats = (sources.take(part).astype(np.intp) for part in (firsts, repeats))
+        return [
+            Mentions(rows[first], firsts[first], repeats[repeat], cells[repeat].ravel())
+            for first, repeat in zip(_slices(of_firsts), _slices(of_repeats))
+        ]
+
+    def step_grouped(self, mentions: Mentions, gradients: np.ndarray) -> None:
+        """Take a step that ``group`` has prepared."""
+        rows, firsts, repeats, cells = mentions
+        gradient, further = gradients.take(firsts, axis=0), gradients.take(repeats, axis=0)
+        np.add.at(gradient.view(self._cell).ravel(), cells, further.view(self._cell).ravel())
         squares = self._squares.take(rows, axis=0)
         squares += np.square(gradient)
         put_rows(self._squares, rows, squares)
@@ -53,19 +94,6 @@ class TableAdagrad(Adagrad):
         moved = np.subtract(self._weights.take(rows, axis=0), gradient, out=gradient)
         put_rows(self._weights, rows, moved)
 
-    def _sums_by_row(self, rows: np.ndarray, gradients: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The distinct rows and their gradients, which are summed at one mention of each row."""
-        cells = gradients.view(self._cell)
-        if len(cells) > len(self._cells):
-            self._cells = np.arange(2 * cells.size).reshape(-1, cells.shape[1])
-        mentions = np.arange(len(rows), dtype=np.int32)
-        self._mention[rows] = mentions
-        chosen = self._mention.take(rows)
-        (kept,), (repeats,) = (chosen == mentions).nonzero(), (chosen != mentions).nonzero()
-        sums_at = self._cells.take(chosen.take(repeats), axis=0)
-        np.add.at(cells.ravel(), sums_at.ravel(), cells.take(repeats, axis=0).ravel())
-        return rows.take(kept), gradients.take(kept, axis=0)
-
 
 def put_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     """``table[rows] = values`` for tables of one type, but faster: a row is copied as one item."""
@@ -82,6 +110,22 @@ def aligned_copy(values: np.ndarray) -> np.ndarray:
     return copy
 
 
+def _sorted_in_steps(
+    rows: np.ndarray, sources: np.ndarray, bounds: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each step's pairs in the order of their rows. Packed into one number, they sort fastest."""
+    bits = int(sources.max(initial=0)).bit_length()
+    kind = np.promote_types(np.uint32, np.min_scalar_type(int(rows.max(initial=1)) << bits))
+    keys = rows.astype(kind) << bits | sources.astype(kind)
+    for step in _slices(bounds):
+        keys[step].sort()
+    return keys >> bits, keys & (2**bits - 1)
+
+
+def _slices(bounds: np.ndarray) -> list[slice]:
+    return [slice(start, stop) for start, stop in pairwise(bounds.tolist())]
+
+
 @cache
 def _item_of(size: int) -> np.dtype:
     return np.dtype((np.void, size))

@@ -185,7 +185,7 @@ def _hashed_tokens(hashes: np.ndarray, shape: WindowShape) -> np.ndarray:
 
 def _words(texts: pa.Array) -> Words:
     """As tokens of their own, stray symbols would be easy to predict and make junk look fluent."""
-    return split_words(texts.to_pylist(), at_symbols=False)
+    return split_words(texts.to_pylist(), at_symbols=False, stems=False)
 
 
 def _portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Array]:

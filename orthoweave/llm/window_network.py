@@ -12,15 +12,16 @@ more digits, as its hashed class.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
 from orthoweave.llm.batches import bounds_of
-from orthoweave.llm.gradients import Adagrad, TableAdagrad, put_rows
+from orthoweave.llm.gradients import Adagrad, Mentions, TableAdagrad, put_rows
 
 DIGITS = 3
 # The token whose probability the classes of all negative tokens divide among themselves.
@@ -31,6 +32,9 @@ _TOKENS_AT_ONCE = 1024
 _TOKENS_LOOKED_UP_AT_ONCE = 2**15
 # Logits within this bound cannot overflow a single-precision softmax.
 _LOGIT_BOUND = 40
+_LEAST_ODDS, _GREATEST_ODDS = math.exp(-_LOGIT_BOUND), math.exp(_LOGIT_BOUND)
+# A single-precision sum above this is the same whether or not its smallest odds are bounded.
+_SAFE_SUM = _LEAST_ODDS * 2**32
 
 
 @dataclass(frozen=True)
@@ -53,30 +57,56 @@ class WindowShape:
             (2 * self.vocabulary + 1, self.dimensions),
             (2 * self.reach * self.dimensions, self.hidden),
             (1, self.hidden),
-            (2, DIGITS, self.hidden, self.base),
+            (2, DIGITS * self.base, self.hidden),
             (2 * sum(self.base**digit for digit in range(DIGITS)), self.base),
         ]
 
     def classes(self, tokens: np.ndarray) -> np.ndarray:
         """The class of each negative token. There are as many classes as numbered tokens."""
-        return ~tokens % self.vocabulary
+        return _divided(~tokens, self.vocabulary)[1]
 
 
 class Optimisers(NamedTuple):
     """What moves the layers after every ``batch_tokens``; ``dense`` has all but the two tables."""
 
-    embeddings: Adagrad
+    embeddings: TableAdagrad
     dense: Adagrad
-    biases: Adagrad
+    biases: TableAdagrad
     batch_tokens: int
 
 
-class _Targets(NamedTuple):
-    """A batch's tokens and then the classes of its ``rare`` ones, as rows of biases and digits."""
+class _Lookup(NamedTuple):
+    """The ``rows`` of embeddings that some tokens read, and the places of the ``rare`` tokens.
+
+    A row for each token comes first, which for a rare one is its first hashed row. The second
+    hashed rows follow, and then the row of ``RARE`` once for each rare token.
+    """
 
+    tokens: int
+    rows: np.ndarray
     rare: np.ndarray
+
+
+class _Targets(NamedTuple):
+    """The digits of a sorted batch's tokens, and then of the classes of its first ``rare`` ones.
+
+    Each digit has one of the ``rows`` of biases, and its true value is at ``right`` among all the
+    logits. The digits of one of the ``runs`` share their row.
+    """
+
+    rare: int
     rows: np.ndarray
-    digits: np.ndarray
+    right: np.ndarray
+    runs: list[slice]
+
+
+class _Batch(NamedTuple):
+    """All that a step needs and that does not depend on the weights."""
+
+    context: _Lookup
+    targets: _Targets
+    embeddings: Mentions
+    biases: Mentions
 
 
 class WindowNetwork:
@@ -89,9 +119,9 @@ class WindowNetwork:
         self._embeddings, self._hidden, self._hidden_bias = self._layers[:3]
         self._outputs, self._biases = self._layers[3:]
         self._offsets = [*range(-shape.reach, 0), *range(1, shape.reach + 1)]
-        # Each digit has its own rows of biases, of which the digits before it select one.
-        self._first_rows = bounds_of(shape.base ** np.arange(DIGITS - 1)).tolist()
         self._ones = np.ones(shape.base, weights.dtype)
+        # A product with this repeats a number for all values of its digit, faster than ``repeat``.
+        self._spread = np.eye(DIGITS, dtype=weights.dtype).repeat(shape.base, axis=1)
 
     @classmethod
     def untrained(cls, shape: WindowShape, counts: np.ndarray, seed: int) -> WindowNetwork:
@@ -126,14 +156,15 @@ class WindowNetwork:
             # The windows overlap, so each token of their stretch is embedded only once.
             first = masked.min() - reach
             stretch = line[first : masked.max() + reach + 1]
-            vectors = self._embed(*next(self._lookups(stretch, len(stretch))))
+            vectors = self._embed(next(self._lookups(stretch, len(stretch))))
+            order = _sorted_in_batches(line.take(masked), _TOKENS_AT_ONCE)
+            masked, scores = masked.take(order), np.empty(len(masked))
             windows = _pieces(self._neighbours(masked - first), _TOKENS_AT_ONCE)
-            for around, targets in zip(windows, self._targets(line.take(masked), _TOKENS_AT_ONCE)):
-                odds, right = self._predict(self._activate(vectors.take(around, axis=0)), targets)
-                by_digit = np.log(odds.take(right).reshape(DIGITS, -1) / (odds @ self._ones))
-                by_target = by_digit.astype(np.float64).sum(axis=0)
-                by_target[targets.rare] += by_target[len(around) :]
-                result.append(by_target[: len(around)])
+            batches = zip(windows, self._targets(line.take(masked), _TOKENS_AT_ONCE))
+            scores[order] = np.concatenate(
+                [self._score(vectors.take(around, axis=0), targets) for around, targets in batches]
+            )
+            result.append(scores)
         return np.concatenate(result)
 
     def optimisers(self, rate: float, batch_tokens: int = _TOKENS_AT_ONCE) -> Optimisers:
@@ -143,104 +174,169 @@ class WindowNetwork:
 
     def learn(self, line: np.ndarray, masked: np.ndarray, optimisers: Optimisers) -> None:
         """Learn to predict the tokens at the ``masked`` places, by one step for each batch."""
-        size = optimisers.batch_tokens
+        size, window = optimisers.batch_tokens, len(self._offsets)
+        # For short rows, a product with ones is several times faster than ``sum``.
+        ones = np.ones(min(size, len(masked)) * window, self.weights.dtype)
         for places in _pieces(masked, size * math.ceil(_TOKENS_LOOKED_UP_AT_ONCE / size)):
-            context = line.take(self._neighbours(places)).ravel()
-            lookups = self._lookups(context, size * len(self._offsets))
-            for (rows, rare), targets in zip(lookups, self._targets(line.take(places), size)):
-                self._step(rows, rare, targets, optimisers)
-
-    def _step(
-        self, rows: np.ndarray, rare: np.ndarray, targets: _Targets, optimisers: Optimisers
-    ) -> None:
+            places = places.take(_sorted_in_batches(line.take(places), size))
+            around = line.take(self._neighbours(places)).ravel()
+            contexts = list(self._lookups(around, size * window))
+            targets = list(self._targets(line.take(places), size))
+            embeddings = _grouped(optimisers.embeddings, map(_embedding_mentions, contexts))
+            biases = _grouped(optimisers.biases, map(_bias_mentions, targets))
+            for batch in map(_Batch, contexts, targets, embeddings, biases):
+                self._step(batch, optimisers, ones)
+
+    def _score(self, seen: np.ndarray, targets: _Targets) -> np.ndarray:
+        """The log probability of each token of a batch, from the vectors of its neighbours."""
+        odds, sums = self._predict(self._activate(seen.reshape(len(seen), -1)), targets)
+        by_digit = np.log(np.maximum(odds.take(targets.right), _LEAST_ODDS) / sums)
+        by_target = by_digit.astype(np.float64).reshape(-1, DIGITS) @ np.ones(DIGITS)
+        by_target[: targets.rare] += by_target[len(seen) :]
+        return by_target[: len(seen)]
+
+    def _step(self, batch: _Batch, optimisers: Optimisers, ones: np.ndarray) -> None:
         """Backpropagation. Gradients overwrite their values, so that it stays in the CPU cache."""
-        vectors, dimensions = self._embed(rows, rare), self.shape.dimensions
-        neighbours = len(rows) - 2 * len(rare)
-        seen = vectors[:neighbours].reshape(-1, len(self._offsets), dimensions)
+        vectors, (neighbours, _, rare) = self._embed(batch.context), batch.context
+        seen = vectors[:neighbours].reshape(-1, len(self._hidden))
         hidden = self._activate(seen)
-        to_hidden, to_outputs = self._correct_outputs(hidden, targets, optimisers.biases)
-        to_hidden *= np.abs(hidden, out=hidden) < 1
+        to_hidden, to_outputs = self._correct_outputs(hidden, batch, optimisers.biases, ones)
+        to_hidden *= np.less(np.abs(hidden, out=hidden), 1, out=hidden)
 
-        gradients = [seen.transpose(1, 2, 0) @ to_hidden, _sum_of_rows(to_hidden), *to_outputs]
-        np.matmul(to_hidden, self._hidden.T, out=seen.reshape(len(hidden), -1))
+        gradients = [seen.T @ to_hidden, ones[: len(seen)] @ to_hidden, *to_outputs]
+        np.matmul(to_hidden, self._hidden.T, out=seen)
+        vectors[neighbours : neighbours + 1] = ones[: len(rare)] @ vectors.take(rare, axis=0)
+        optimisers.embeddings.step_grouped(batch.embeddings, vectors)
         optimisers.dense.step(np.concatenate(gradients, axis=None))
-        vectors[neighbours:].reshape(2, -1, dimensions)[:] = vectors.take(rare, axis=0)
-        optimisers.embeddings.step_rows(rows, vectors)
 
     def _correct_outputs(
-        self, hidden: np.ndarray, targets: _Targets, biases: Adagrad
+        self, hidden: np.ndarray, batch: _Batch, biases: TableAdagrad, ones: np.ndarray
     ) -> tuple[np.ndarray, list[np.ndarray]]:
         """Move the outputs' biases; give the gradients of ``hidden`` and of their weights."""
-        error, right = self._predict(hidden, targets)
-        error *= np.reciprocal(error @ self._ones).repeat(self.shape.base).reshape(error.shape)
-        error.ravel()[right] -= 1
-        to_token, to_class, rare = error[:, : len(hidden)], error[:, len(hidden) :], targets.rare
-        of_token, of_class = self._outputs.mT.copy()
-        to_hidden = np.add.reduce(to_token @ of_token)
-        put_rows(to_hidden, rare, to_hidden.take(rare, axis=0) + np.add.reduce(to_class @ of_class))
-        to_outputs = [hidden.T @ to_token, hidden.take(rare, axis=0).T @ to_class]
-
-        # All tokens share the biases of their first digit, so the last one can carry the sum.
-        last = len(hidden) - 1
-        to_token[0, last] = _sum_of_rows(to_token[0])
-        biases.step_rows(targets.rows.ravel()[last:], error.reshape(-1, self.shape.base)[last:])
+        targets, size = batch.targets, len(hidden)
+        error, sums = self._predict(hidden, targets)
+        by_target = error.reshape(size + targets.rare, -1)
+        by_target *= np.reciprocal(sums).reshape(-1, DIGITS) @ self._spread
+        np.subtract.at(error.ravel(), targets.right, ones[0])
+        to_token, to_class = by_target[:size], by_target[size:]
+        to_hidden = to_token @ self._outputs[0]
+        to_hidden[: targets.rare] += to_class @ self._outputs[1]
+        to_outputs = [to_token.T @ hidden, to_class.T @ hidden[: targets.rare]]
+
+        for run in targets.runs:
+            shared = error[run]
+            shared[0] = ones[: len(shared)] @ shared
+        biases.step_grouped(batch.biases, error)
         return to_hidden, to_outputs
 
     def _neighbours(self, masked: np.ndarray) -> np.ndarray:
         """The places around each masked one."""
         return np.stack([masked + offset for offset in self._offsets], axis=1)
 
-    def _lookups(self, tokens: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For every ``size`` tokens: the rows of embeddings that they read, and which are rare.
-
-        A row for each token comes first, then the first and the second hashed rows of rare ones.
-        """
+    def _lookups(self, tokens: np.ndarray, size: int) -> Iterator[_Lookup]:
+        """What there is to embed for every ``size`` tokens."""
         vocabulary, rare = self.shape.vocabulary, np.flatnonzero(tokens < 0)
-        numbered, hashes = np.maximum(tokens, RARE), ~tokens.take(rare)
-        first, second = (part + vocabulary + 1 for part in _divided(hashes, vocabulary))
+        first, shared = tokens.copy(), np.full(len(rare), RARE)
+        hashes = _divided(~tokens.take(rare), vocabulary)
+        first[rare], second = (part + vocabulary + 1 for part in hashes)
         for batch, hashed, places in _batches(len(tokens), rare, size):
-            yield np.concatenate([numbered[batch], first[hashed], second[hashed]]), places
+            own = first[batch]
+            yield _Lookup(len(own), np.concatenate([own, second[hashed], shared[hashed]]), places)
 
     def _targets(self, tokens: np.ndarray, size: int) -> Iterator[_Targets]:
-        """What there is to predict for every ``size`` tokens."""
-        rare = np.flatnonzero(tokens < 0)
-        numbers = np.concatenate([np.maximum(tokens, RARE), self.shape.classes(tokens.take(rare))])
-        rows, digits = both = np.empty((2, DIGITS, len(numbers)), np.intp)
+        """What there is to predict for every ``size`` tokens, which must be sorted."""
+        base, (rows, digits) = self.shape.base, self._paths
+        numbers = np.maximum(tokens, RARE)
+        classes = self.shape.classes(tokens) + self.shape.vocabulary
+        first_logits = np.arange(2 * min(size, len(tokens)) * DIGITS) * base
+        # Tokens below a digit's limit have only zeros before it, and so share a row of biases.
+        limits = np.array([0, *(base ** (DIGITS - digit) for digit in range(DIGITS))])
+        for start in range(0, len(tokens), size):
+            rare, *sharing = tokens[start : start + size].searchsorted(limits).tolist()
+            own = np.concatenate([numbers[start : start + size], classes[start : start + rare]])
+            runs = [slice(digit, DIGITS * n, DIGITS) for digit, n in enumerate(sharing) if n]
+            if rare:
+                runs.append(slice(-DIGITS * rare, None, DIGITS))
+            right = first_logits[: DIGITS * len(own)] + digits.take(own, axis=0).ravel()
+            yield _Targets(rare, rows.take(own, axis=0).ravel(), right, runs)
+
+    @cached_property
+    def _paths(self) -> tuple[np.ndarray, np.ndarray]:
+        """For every token and then every class: the rows of biases that it reads, and its digits.
+
+        Each digit has its own rows of biases, of which the digits before it select one.
+        """
+        base, kind = self.shape.base, np.min_scalar_type(len(self._biases))
+        numbers, first_rows = np.arange(self.shape.vocabulary), bounds_of(base ** np.arange(DIGITS))
+        rows, digits = np.empty((2, 2, len(numbers), DIGITS), kind)
         for digit in reversed(range(DIGITS)):
-            numbers, digits[digit] = _divided(numbers, self.shape.base)
-            np.add(numbers, self._first_rows[digit], out=rows[digit])
-        rows[:, len(tokens) :] += len(self._biases) // 2
-        of_tokens, of_classes = both[..., : len(tokens)], both[..., len(tokens) :]
-        for batch, classes, places in _batches(len(tokens), rare, size):
-            own = np.concatenate([of_tokens[..., batch], of_classes[..., classes]], axis=2)
-            yield _Targets(places, own[0], own[1])
-
-    def _embed(self, rows: np.ndarray, rare: np.ndarray) -> np.ndarray:
-        """The vectors of ``rows``, with the hashed ones added to those of their ``rare`` tokens."""
+            numbers, digits[..., digit] = _divided(numbers, base)
+            rows[..., digit] = numbers + first_rows[digit]
+        rows[1] += len(self._biases) // 2
+        return rows.reshape(-1, DIGITS), digits.reshape(-1, DIGITS)
+
+    def _embed(self, lookup: _Lookup) -> np.ndarray:
+        """The vectors of the rows, with all three of each rare token summed at its place."""
+        tokens, rows, rare = lookup
         vectors = self._embeddings.take(rows, axis=0)
-        hashed = vectors[len(rows) - 2 * len(rare) :]
-        whole = hashed[: len(rare)] + hashed[len(rare) :]
+        further = vectors[tokens:]
+        whole = further[: len(rare)] + further[len(rare) :]
         whole += vectors.take(rare, axis=0)
         put_rows(vectors, rare, whole)
         return vectors
 
     def _activate(self, seen: np.ndarray) -> np.ndarray:
-        """The hidden layer of each window, from the vectors of its tokens."""
-        hidden = seen.reshape(len(seen), -1) @ self._hidden
+        """The hidden layer of each window, from the vectors of its tokens side by side."""
+        hidden = seen @ self._hidden
         hidden += self._hidden_bias.repeat(len(hidden), axis=0)
         return hidden.clip(-1, 1, out=hidden)
 
     def _predict(self, hidden: np.ndarray, targets: _Targets) -> tuple[np.ndarray, np.ndarray]:
-        """Per digit and target: the odds of each value, and where among all the true one lies."""
+        """Per digit of the targets: the odds of each value, and their sum."""
         size, base = len(hidden), self.shape.base
-        logits = np.empty((*targets.rows.shape, base), hidden.dtype)
-        np.matmul(hidden, self._outputs[0], out=logits[:, :size])
-        np.matmul(hidden.take(targets.rare, axis=0), self._outputs[1], out=logits[:, size:])
-        for digit in range(DIGITS):
-            logits[digit] += self._biases.take(targets.rows[digit], axis=0)
-        if max(logits.max(), -logits.min()) > _LOGIT_BOUND:
-            logits.clip(-_LOGIT_BOUND, _LOGIT_BOUND, out=logits)
-        return np.exp(logits, out=logits), np.arange(0, logits.size, base) + targets.digits.ravel()
+        logits = np.empty((size + targets.rare, DIGITS * base), hidden.dtype)
+        np.matmul(hidden, self._outputs[0].T, out=logits[:size])
+        np.matmul(hidden[: targets.rare], self._outputs[1].T, out=logits[size:])
+        logits = logits.reshape(-1, base)
+        logits += self._biases.take(targets.rows, axis=0)
+        with np.errstate(over="ignore", invalid="ignore"):
+            odds = np.exp(logits, out=logits)
+            sums = odds @ self._ones
+        if sums.min() < _SAFE_SUM or sums.max() > _GREATEST_ODDS:
+            sums = odds.clip(_LEAST_ODDS, _GREATEST_ODDS, out=odds) @ self._ones
+        return odds, sums
+
+
+def _sorted_in_batches(tokens: np.ndarray, size: int) -> np.ndarray:
+    """The order that sorts every ``size`` tokens among themselves, negative ones as equals.
+
+    A step sums over its batch in any order, and in this one what tokens share lies together.
+    """
+    places, ranks = np.arange(len(tokens)), np.maximum(tokens, -1) + 1
+    bits = len(tokens).bit_length()
+    keys = (places // size * (ranks.max() + 1) + ranks) << bits | places
+    return np.sort(keys) & (2**bits - 1)
+
+
+def _embedding_mentions(context: _Lookup) -> tuple[np.ndarray, np.ndarray]:
+    """The rows to move and where their gradients lie; the sum for ``RARE`` follows the tokens'."""
+    tokens, rows, rare = context
+    sources = np.concatenate([np.arange(tokens), rare, [tokens]])[: len(rows)]
+    return rows[: len(sources)], sources
+
+
+def _bias_mentions(targets: _Targets) -> tuple[np.ndarray, np.ndarray]:
+    """The rows to move and where their gradients lie; the first digit of a run has its sum."""
+    is_kept = np.ones(len(targets.rows), bool)
+    for run in targets.runs:
+        is_kept[run][1:] = False
+    (kept,) = is_kept.nonzero()
+    return targets.rows.take(kept), kept
+
+
+def _grouped(table: TableAdagrad, steps: Iterable[tuple[np.ndarray, np.ndarray]]) -> list[Mentions]:
+    rows, sources = zip(*steps)
+    return table.group(np.concatenate(rows), np.concatenate(sources), bounds_of([*map(len, rows)]))
 
 
 def _pieces(values: np.ndarray, size: int) -> Iterator[np.ndarray]:
@@ -259,8 +355,3 @@ def _divided(numbers: np.ndarray, divisor: int) -> tuple[np.ndarray, np.ndarray]
     """Like ``divmod``, of which NumPy has no vectorised form."""
     quotients = numbers // divisor
     return quotients, numbers - quotients * divisor
-
-
-def _sum_of_rows(values: np.ndarray) -> np.ndarray:
-    """For short rows, a product is several times faster than ``sum``."""
-    return np.ones(len(values), values.dtype) @ values

@@ -1,4 +1,6 @@
+import cProfile
 import math
+import pstats
 import random
 from collections import Counter
 
@@ -36,6 +38,14 @@ def test_words_hash_alike_wherever_they_stand():
     assert len(set(words.hashes[3:30_003])) == len(set(prose(1, 30_000).split()))
 
 
+def test_words_hash_alike_without_their_stems():
+    texts = ["Painting, painted", "", prose(1, 30_000), "日本 a1-b"]
+    whole, bare = split_words(texts), split_words(texts, stems=False)
+    assert bare.hashes.tolist() == whole.hashes.tolist()
+    assert bare.bounds.tolist() == whole.bounds.tolist()
+    assert bare.stems.size == 0
+
+
 def test_the_probabilities_of_all_tokens_at_a_place_sum_to_one(network):
     lines = [np.array([5, 9, token, 2, 63]) for token in range(SMALL.vocabulary)]
     chances = [math.exp(network.log_probabilities(line, np.array([2]))[0]) for line in lines]
@@ -88,6 +98,39 @@ def test_a_table_takes_the_same_steps_as_dense_weights(width):
     assert table == pytest.approx(dense, abs=1e-6)
 
 
+def test_steps_that_are_grouped_together_stay_apart():
+    generator = np.random.default_rng(0)
+    table, dense = np.ones((2, 9, 4), np.float32)
+    of_table, of_dense = TableAdagrad(table, 0.1, 10), Adagrad(dense, 0.1, 10)
+    rows, sources = np.array([[3, 0, 3, 3, 8, 3, 8], [0, 1, 2, 2, 0, 2, 1]])
+    bounds = np.array([0, 3, 3, 6, 7])
+    for mentions, start, stop in zip(of_table.group(rows, sources, bounds), bounds, bounds[1:]):
+        gradients = generator.standard_normal((3, 4), np.float32)
+        of_dense.step(np.eye(9)[rows[start:stop]].T @ gradients[sources[start:stop]])
+        of_table.step_grouped(mentions, gradients)
+    assert table == pytest.approx(dense, abs=1e-6)
+
+
+def test_a_training_step_makes_few_calls(network, monkeypatch):
+    tokens = np.random.default_rng(0).integers(-30, SMALL.vocabulary, 64 * 512)
+    line, places = network.with_margins(tokens, np.array([0, len(tokens)]))
+    profile, step = cProfile.Profile(), network._step
+    monkeypatch.setattr(network, "_step", lambda *batch: profile.runcall(step, *batch))
+    network.learn(line, places, network.optimisers(0.1, batch_tokens=512))
+    assert pstats.Stats(profile).total_calls / 64 < 100
+
+
+@pytest.mark.filterwarnings("error")
+@pytest.mark.parametrize("own, others, expected", [(-500, 500, -80), (-500, 0, -40)])
+def test_extreme_logits_are_bounded(own, others, expected):
+    network = WindowNetwork.untrained(SMALL, np.ones(1), 0)
+    network._biases[:] = [others, own, others, others]
+    line, places = network.with_margins(np.array([int("111", SMALL.base)]), np.array([0, 1]))
+    assert network.log_probabilities(line, places) == pytest.approx(3 * (expected - math.log(3)))
+    network.learn(line, places, network.optimisers(0.1))
+    assert np.isfinite(network.weights).all()
+
+
 def test_batches_that_are_looked_up_together_are_learned_one_by_one(network):
     tokens = np.random.default_rng(0).integers(-30, SMALL.vocabulary, 40_001)
     line, places = network.with_margins(tokens, np.array([0, 7, 7, len(tokens)]))
