@@ -61,7 +61,7 @@ class TableAdagrad(Adagrad):
 
         This needs no weights, and is much cheaper for many steps at once than within each.
         """
-        rows, sources = _sorted_in_steps(rows, sources, bounds)
+        rows, sources = sorted_in_steps(rows, sources, bounds)
         is_first = np.empty(len(rows) + 1, bool)
         np.not_equal(rows[1:], rows[:-1], out=is_first[1:-1])
         is_first[bounds] = True
@@ -86,12 +86,12 @@ class TableAdagrad(Adagrad):
         rows, firsts, repeats, cells = mentions
         gradient, further = gradients.take(firsts, axis=0), gradients.take(repeats, axis=0)
         np.add.at(gradient.view(self._cell).ravel(), cells, further.view(self._cell).ravel())
-        squares = self._squares.take(rows, axis=0)
+        squares = _take_rows(self._squares, rows)
         squares += np.square(gradient)
         put_rows(self._squares, rows, squares)
         gradient *= self._rate
         gradient /= np.sqrt(squares, out=squares)
-        moved = np.subtract(self._weights.take(rows, axis=0), gradient, out=gradient)
+        moved = np.subtract(_take_rows(self._weights, rows), gradient, out=gradient)
         put_rows(self._weights, rows, moved)
 
 
@@ -110,7 +110,7 @@ def aligned_copy(values: np.ndarray) -> np.ndarray:
     return copy
 
 
-def _sorted_in_steps(
+def sorted_in_steps(
     rows: np.ndarray, sources: np.ndarray, bounds: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each step's pairs in the order of their rows. Packed into one number, they sort fastest."""
@@ -122,6 +122,13 @@ def _sorted_in_steps(
     return keys >> bits, keys & (2**bits - 1)
 
 
+def _take_rows(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """``table[rows]`` for a table that is larger than the CPU cache."""
+    # Reading one cell of each row first lets the CPU wait for many rows at once, not one by one.
+    table.take(rows * table.shape[1])
+    return table.take(rows, axis=0)
+
+
 def _slices(bounds: np.ndarray) -> list[slice]:
     return [slice(start, stop) for start, stop in pairwise(bounds.tolist())]
 

@@ -10,6 +10,7 @@ are averaged before the next stage.
 Every word has a probability of its own. The network predicts the commonest words directly. Of any
 other word it predicts the hashed class, and the word takes its exact share of that class's uses
 (Brown et al., 1992). These counts grow with the corpus, so they stay in a table and are joined.
+Scoring tasks hold a bounded number of the greatest counts, which spares the join its busiest keys.
 """
 
 from __future__ import annotations
@@ -22,12 +23,12 @@ from functools import partial
 from itertools import islice
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orthoweave.llm.batches import binary_array, map_texts, text_portions
+from orthoweave.llm.batches import binary_array, bounds_of, map_texts, text_portions
 from orthoweave.llm.characters import Words, split_words
 from orthoweave.llm.gradients import aligned_copy
 from orthoweave.llm.window_network import RARE, WindowNetwork, WindowShape
@@ -36,7 +37,7 @@ from orthoweave.runtime.workspace import materialize
 _PORTIONS_COUNTED_AT_ONCE = 16
 _BLOCK_WEIGHTS = 1024
 _CHANGES = "block long, examples long, change binary"
-_PREDICTED = "n_tokens long, log_likelihood double, rare array<long>"
+_PREDICTED = "n_tokens long, log_likelihood double, held long, rare array<long>"
 # Logarithms are summed as whole multiples of this, so that the order of the rows changes no digit.
 _LOG_UNIT = 2.0**-28
 
@@ -68,14 +69,16 @@ class WordPredictor:
 
     def tokens(self, words: Words) -> np.ndarray:
         """Each word's number, or the negative token that its hash gives it."""
-        places = pc.index_in(words.hashes.view(np.int64), pa.array(self.words))
-        tokens = places.fill_null(-1).to_numpy().astype(np.int64) + 1
+        tokens = pd.Index(self.words).get_indexer(words.hashes.view(np.int64)) + 1
         rare = np.flatnonzero(tokens == RARE)
         tokens[rare] = _hashed_tokens(words.hashes[rare], self.shape)
         return tokens
 
-    def predict(self, texts: pa.Array) -> pa.Array:
-        """Per text: its length, its log likelihood if each rare word had one use, and these."""
+    def predict(self, texts: pa.Array, log_uses: pd.Series) -> pa.Array:
+        """Per text: its length, and its log likelihood if each rare word had one use.
+
+        ``held`` sums the ``log_uses`` of the rare words in that index; ``rare`` lists the others.
+        """
         network, words = WindowNetwork(self.shape, self.weights), _words(texts)
         tokens, sizes = self.tokens(words), np.diff(words.bounds)
         scores = network.log_probabilities(*network.with_margins(tokens, words.bounds))
@@ -84,10 +87,15 @@ class WordPredictor:
         scores[rare] -= np.log(class_uses + self.unseen_uses)
         owners = np.repeat(np.arange(len(texts)), sizes)
         sums = np.bincount(owners, scores, len(texts)).astype(np.float64)
-        offsets = np.searchsorted(rare, words.bounds).astype(np.int32)
-        hashes = pa.ListArray.from_arrays(offsets, words.hashes[rare].view(np.int64))
-        names = ["n_tokens", "log_likelihood", "rare"]
-        return pa.StructArray.from_arrays([sizes, sums, hashes], names)
+
+        places = log_uses.index.get_indexer(words.hashes[rare].view(np.int64))
+        found, others = rare[places >= 0], rare[places < 0]
+        running = bounds_of(log_uses.to_numpy()[places[places >= 0]])
+        held = np.diff(running[np.searchsorted(found, words.bounds)])
+        offsets = np.searchsorted(others, words.bounds).astype(np.int32)
+        hashes = pa.ListArray.from_arrays(offsets, words.hashes[others].view(np.int64))
+        names = ["n_tokens", "log_likelihood", "held", "rare"]
+        return pa.StructArray.from_arrays([sizes, sums, held, hashes], names)
 
     @property
     def unseen_uses(self) -> float:
@@ -137,23 +145,27 @@ def fit_masked_model(
     return MaskedModel(model, counts)
 
 
-def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
+def score_documents(docs: DataFrame, model: MaskedModel, held_words: int = 2**20) -> DataFrame:
     """Per row: ``doc_id``, ``n_tokens``, ``log_likelihood`` and ``pseudo_perplexity``.
 
     A text that is null or has no token gets 0 tokens, a log likelihood of 0 and a null perplexity.
+    Each task holds the counts of at most ``held_words`` words, and all other counts are joined.
+    This trades memory for time and changes no score.
     """
-    prediction = map_texts("text", model.predictor.predict, _PREDICTED).alias("prediction")
+    predict = partial(model.predictor.predict, log_uses=_greatest_log_uses(model, held_words))
+    prediction = map_texts("text", predict, _PREDICTED).alias("prediction")
     predicted = docs.select("doc_id", prediction).select("doc_id", "prediction.*")
     # Ids may be null or repeated, so rows get numbers of their own, which writing them fixes.
     predicted = materialize(predicted.withColumn("row", F.monotonically_increasing_id()), "scores")
-    log_uses = F.log(F.coalesce("uses", F.lit(model.predictor.unseen_uses)))
+    log_uses = _log_units(F.coalesce("uses", F.lit(model.predictor.unseen_uses)))
     shares = (
         predicted.select("row", F.explode("rare").alias("word"))
         .join(model.counts, "word", "left")
         .groupBy("row")
-        .agg((F.sum(F.rint(log_uses / _LOG_UNIT).cast("long")) * _LOG_UNIT).alias("log_uses"))
+        .agg(F.sum(log_uses).alias("joined"))
     )
-    likelihood = F.col("log_likelihood") + F.coalesce("log_uses", F.lit(0.0))
+    units = F.col("held") + F.coalesce("joined", F.lit(0))
+    likelihood = F.col("log_likelihood") + units * _LOG_UNIT
     scored = predicted.join(shares, "row", "left").select(
         "doc_id", "n_tokens", likelihood.alias("log_likelihood")
     )
@@ -161,6 +173,21 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     return scored.withColumn("pseudo_perplexity", perplexity)
 
 
+def _log_units(uses: Column) -> Column:
+    return F.rint(F.log(uses) / _LOG_UNIT).cast("long")
+
+
+def _greatest_log_uses(model: MaskedModel, limit: int) -> pd.Series:
+    """By word, for ``limit`` words at most: those whose uses reach some power of two."""
+    level = F.floor(F.log2("uses"))
+    levels = model.counts.groupBy(level.alias("level")).count().toArrow()
+    levels = levels.sort_by([("level", "descending")])
+    fitting = levels["level"].to_numpy()[np.cumsum(levels["count"].to_numpy()) <= limit]
+    held = model.counts.where(level.isin(fitting.tolist()))
+    held = held.select("word", _log_units(F.col("uses")).alias("units")).toArrow()
+    return pd.Series(held["units"].to_numpy(), held["word"].to_numpy())
+
+
 def _untrained_predictor(counts: DataFrame, settings: TrainingSettings) -> WordPredictor:
     shape = settings.shape
     common = counts.sort(F.desc("uses"), "word").limit(shape.vocabulary - 1).toArrow()

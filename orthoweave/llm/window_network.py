@@ -21,7 +21,7 @@ from typing import NamedTuple
 import numpy as np
 
 from orthoweave.llm.batches import bounds_of
-from orthoweave.llm.gradients import Adagrad, Mentions, TableAdagrad, put_rows
+from orthoweave.llm.gradients import Adagrad, Mentions, TableAdagrad, put_rows, sorted_in_steps
 
 DIGITS = 3
 # The token whose probability the classes of all negative tokens divide among themselves.
@@ -120,8 +120,6 @@ class WindowNetwork:
         self._outputs, self._biases = self._layers[3:]
         self._offsets = [*range(-shape.reach, 0), *range(1, shape.reach + 1)]
         self._ones = np.ones(shape.base, weights.dtype)
-        # A product with this repeats a number for all values of its digit, faster than ``repeat``.
-        self._spread = np.eye(DIGITS, dtype=weights.dtype).repeat(shape.base, axis=1)
 
     @classmethod
     def untrained(cls, shape: WindowShape, counts: np.ndarray, seed: int) -> WindowNetwork:
@@ -215,13 +213,13 @@ class WindowNetwork:
         """Move the outputs' biases; give the gradients of ``hidden`` and of their weights."""
         targets, size = batch.targets, len(hidden)
         error, sums = self._predict(hidden, targets)
+        error *= np.reciprocal(sums)[:, None]
         by_target = error.reshape(size + targets.rare, -1)
-        by_target *= np.reciprocal(sums).reshape(-1, DIGITS) @ self._spread
         np.subtract.at(error.ravel(), targets.right, ones[0])
         to_token, to_class = by_target[:size], by_target[size:]
         to_hidden = to_token @ self._outputs[0]
         to_hidden[: targets.rare] += to_class @ self._outputs[1]
-        to_outputs = [to_token.T @ hidden, to_class.T @ hidden[: targets.rare]]
+        to_outputs = [(hidden.T @ to_token).T, (hidden[: targets.rare].T @ to_class).T]
 
         for run in targets.runs:
             shared = error[run]
@@ -312,10 +310,10 @@ def _sorted_in_batches(tokens: np.ndarray, size: int) -> np.ndarray:
 
     A step sums over its batch in any order, and in this one what tokens share lies together.
     """
-    places, ranks = np.arange(len(tokens)), np.maximum(tokens, -1) + 1
-    bits = len(tokens).bit_length()
-    keys = (places // size * (ranks.max() + 1) + ranks) << bits | places
-    return np.sort(keys) & (2**bits - 1)
+    batches, places = _divided(np.arange(len(tokens)), size)
+    bounds = np.append(np.arange(0, len(tokens), size), len(tokens))
+    _, places = sorted_in_steps(np.maximum(tokens, -1) + 1, places, bounds)
+    return batches * size + places.astype(np.intp)
 
 
 def _embedding_mentions(context: _Lookup) -> tuple[np.ndarray, np.ndarray]:

@@ -14,6 +14,7 @@ from orthoweave.llm.gradients import Adagrad, TableAdagrad
 from orthoweave.llm.pseudo_likelihood import TrainingSettings, fit_masked_model, score_documents
 from orthoweave.llm.queries import pseudo_likelihood_scores
 from orthoweave.llm.window_network import WindowNetwork, WindowShape
+from orthoweave.runtime.workspace import materialize
 from tests.llm.corpora import ODD_ROWS, corpus, prose
 
 SMALL = WindowShape(reach=2, dimensions=8, hidden=16, base=4)
@@ -198,6 +199,44 @@ def test_before_training_every_word_has_its_own_share_of_the_corpus(spark, at_sc
     assert found == pytest.approx(expected, abs=0.05)
 
 
+@pytest.fixture
+def joined_words(monkeypatch):
+    """A function that counts the uses of words that the latest scoring left to its join."""
+    tables = {}
+
+    def keep(rows, label):
+        tables[label] = materialize(rows, label)
+        return tables[label]
+
+    monkeypatch.setattr(pseudo_likelihood, "materialize", keep)
+    return lambda: Counter(word for row in tables["scores"].collect() for word in row.rare)
+
+
+def test_words_whose_counts_fit_a_task_are_not_shuffled(spark, joined_words):
+    docs = corpus(spark, [(n, prose(n, 200)) for n in range(40)])
+    model = fit_masked_model(docs, TrainingSettings(SMALL, epochs=0))
+    score_documents(docs, model)
+    assert model.rare_words > 0
+    assert not joined_words()
+
+
+def test_counts_that_do_not_fit_a_task_are_joined_with_the_same_scores(spark, joined_words):
+    texts = [prose(n, 200 + n) for n in range(40)]
+    model = fit_masked_model(corpus(spark, list(enumerate(texts))), TrainingSettings(SMALL))
+    uses = dict(model.counts.collect())
+    # A made-up word that the corpus lacks.
+    texts += [f"{texts[0]} {texts[1]} x0x0x", None, ""]
+    docs = corpus(spark, [(n // 2 or None, text) for n, text in enumerate(texts)])
+    expected = Counter(score_documents(docs, model, held_words=0).collect())
+    assert len(joined_words()) == model.rare_words + 1
+    for limit in (len(uses) - 1, len(uses)):
+        assert Counter(score_documents(docs, model, limit).collect()) == expected
+        joined = joined_words()
+        held = [count for word, count in uses.items() if word not in joined]
+        assert len(model.words) < len(held) <= limit
+        assert min(held) >= max(joined.values())
+
+
 def test_rare_words_predict_and_are_predicted_by_their_neighbours(spark):
     # Made-up words: the fillers take every number, so all words of the counting texts are rare.
     fillers = " ".join(f"filler{n}" for n in range(SMALL.vocabulary))
